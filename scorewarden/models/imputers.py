@@ -59,7 +59,7 @@ def fit_model_imputer(
     shared_folder(rows.sparkSession)
     predictors = {name: fallbacks[name] for name in FEATURES if name not in IMPUTED}
     steps = [*constant_imputer(caps, {}).stages, PredictorVector(fills=predictors)]
-    prepared = PipelineModel(steps).transform(rows)
+    prepared = PipelineModel(steps).transform(compact(rows))
 
     def fit(feature: str) -> GBTRegressionModel | None:
         known = prepared.where(F.col(feature).isNotNull()).select("predictors", feature)

@@ -4,14 +4,17 @@ On standardised inputs it minimises ``C * sum(weight * log-loss) + |coefficients
 intercept is not penalised.
 """
 
-from collections.abc import Callable, Sequence
-from math import log
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import Any
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
@@ -20,6 +23,7 @@ from scorewarden.models.steps import StandardizedVector
 from scorewarden.operators.frames import (
     broadcast_if_small,
     checkpoint,
+    compact,
     join_groups,
     until_converged,
 )
@@ -46,7 +50,7 @@ def fit_baseline(train: DataFrame, inputs: Sequence[str]) -> PipelineModel:
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )
-    weighted = scaling.transform(balanced_weights(train)).select("features", LABEL, "weight")
+    weighted = scaling.transform(balanced_weights(compact(train))).select("features", LABEL, "weight")
     return PipelineModel([scaling, regression.fit(weighted)])
 
 
@@ -62,40 +66,34 @@ def baseline_coefficients(model: PipelineModel) -> list[tuple[str, float, float,
 def fit_baselines_by_group(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Fit one baseline for every group with both classes, all in the same passes over the data.
 
-    Each pass sums every group's loss, gradient and Hessian with an ordinary aggregate, so no task
-    holds a group however large it is. A Newton step follows, halved while it fails to improve.
-    The result has one row per group and ``term``: ``n``, ``coefficient`` and ``objective``.
+    In each pass the tasks sum loss, gradient and Hessian per group and Spark adds up their sums, so
+    no task holds a group however large it is. A Newton step follows, halved while it fails to
+    improve. The result has one row per group and ``term``: ``n``, ``coefficient`` and ``objective``.
     """
-    size = len(inputs) + 1
-    groups = checkpoint(_group_scales(rows, inputs, by))
-    standardized = (
-        f"({sql.quoted(name)} - means[{i}]) / scales[{i}] AS x{i + 1}" for i, name in enumerate(inputs)
-    )
+    terms = ["intercept", *inputs]
+    groups = checkpoint(_groups(rows, inputs, by))
     design = checkpoint(
         join_groups(rows, broadcast_if_small(groups, groups.count()), by).selectExpr(
-            *by,
+            "group_no",
             LABEL,
-            f"{C}D * n / (2 * IF({LABEL} = 1, defaulters, n - defaulters)) AS weight",
+            f"{sql.double(C)} * n / (2 * IF({LABEL} = 1, defaulters, n - defaulters)) AS weight",
             "1D AS x0",
-            *standardized,
+            *(f"({sql.quoted(x)} - means[{i}]) / scales[{i}] x{i + 1}" for i, x in enumerate(inputs)),
         )
     )
-    start = groups.selectExpr(
-        *by,
-        "n",
-        f"array_repeat(0D, {size}) AS coefficients",
-        f"array_repeat(0D, {size}) AS trial",
-        "double('inf') AS objective",
-        f"{sql.double(C * log(2))} * n AS gain",
-        "false AS done",
-    )
-    fitted = until_converged(start, lambda active: _newton_pass(design, active, by, size), MAX_ITERATIONS)
-    return fitted.select("*", F.posexplode("coefficients").alias("i", "coefficient")).select(
-        *by, term_name(["intercept", *inputs], "i + 1").alias("term"), "n", "coefficient", "objective"
+    zeros = f"array_repeat(0D, {len(terms)})"
+    start = groups.selectExpr("group_no", zeros, zeros, "double('inf')", "double('inf')", "false")
+    start = start.toDF("group_no", "coefficients", "trial", "objective", "gain", "done")
+    fitted = until_converged(start, partial(_newton_pass, design, len(terms)), MAX_ITERATIONS)
+    return (
+        fitted.join(groups, "group_no")
+        .select("*", F.posexplode("coefficients").alias("i", "coefficient"))
+        .select(*by, term_name(terms, "i + 1").alias("term"), "n", "coefficient", "objective")
     )
 
 
-def _group_scales(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _groups(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The groups with both classes, numbered, with their class counts and input scaling."""
     columns = [sql.quoted(name) for name in inputs]
     scales = (f"IF(min({x}) = max({x}), 1D, stddev_pop({x}))" for x in columns)
     groups = rows.groupBy(*by).agg(
@@ -104,61 +102,50 @@ def _group_scales(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) ->
         F.expr(sql.array(f"avg({x})" for x in columns)).alias("means"),
         F.expr(sql.array(scales)).alias("scales"),
     )
-    return groups.where("defaulters > 0 AND defaulters < n")
+    both_classes = groups.where("defaulters > 0 AND defaulters < n")
+    return both_classes.withColumn("group_no", F.monotonically_increasing_id())
 
 
-def _newton_pass(design: DataFrame, active: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+def _newton_pass(design: DataFrame, size: int, active: DataFrame) -> DataFrame:
     """Evaluate each group's ``trial`` coefficients, keep them if they are better, and pick the next."""
-    terms = range(size)
-    log_loss = f"greatest(margin, 0) + log1p(exp(-abs(margin))) - {LABEL} * margin"
-    products = (f"sum(curvature * x{i} * x{j})" for i in terms for j in terms[i:])
-    sums = (
-        join_groups(design, active.select(*by, "trial"), by)
-        .withColumn("margin", F.expr(" + ".join(f"x{i} * trial[{i}]" for i in terms)))
-        .withColumn("p", F.expr("1 / (1 + exp(-margin))"))
-        .selectExpr("*", f"weight * (p - {LABEL}) AS error", "weight * p * (1 - p) AS curvature")
-        .groupBy(*by)
-        .agg(
-            F.expr(f"sum(weight * ({log_loss})) AS loss"),
-            F.expr(sql.array(f"sum(error * x{i})" for i in terms)).alias("gradient"),
-            F.expr(sql.array(products)).alias("hessian"),
-        )
-    )
-
-    def dot(left: str, right: str) -> str:
-        return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
-
-    forward = "zip_with(trial, step, (b, s) -> b - s)"
-    halfway_back = "zip_with(coefficients, trial, (b, t) -> (b + t) / 2)"
+    columns = [f"x{i}" for i in range(size)]
+    penalty = np.diag([0.0] + [1.0] * (size - 1))
+
+    # Nested functions are shipped by value, so the executors need no copy of this package.
+    def sums(rows: pd.DataFrame) -> np.ndarray:
+        x, margin = rows[columns].to_numpy(), rows["margin"].to_numpy()
+        label, weight = rows[LABEL].to_numpy(), rows["weight"].to_numpy()
+        softplus = np.logaddexp(0, margin)
+        p = np.exp(margin - softplus)
+        loss, gradient = weight @ (softplus - label * margin), (weight * (p - label)) @ x
+        return np.concatenate([[loss], gradient, ((x.T * weight * p * (1 - p)) @ x).ravel()])
+
+    def advance(group: Any) -> tuple:
+        objective = group.sums[0] + group.trial @ penalty @ group.trial / 2
+        if objective <= group.objective:
+            gradient = group.sums[1 : size + 1] + penalty @ group.trial
+            step = np.linalg.solve(group.sums[size + 1 :].reshape(size, size) + penalty, gradient)
+            best, trial, gain = group.trial, group.trial - step, gradient @ step / 2
+        else:
+            best, objective = group.coefficients, group.objective
+            trial, gain = (best + group.trial) / 2, group.gain / 2
+        return group.group_no, best, trial, objective, gain, gain < _RELATIVE_GAIN * objective
+
+    def sum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([(number, sums(rows)) for number, rows in batch.groupby("group_no")])
+
+    def advance_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(map(advance, batch.itertuples()))
+
+    margin = " + ".join(f"{column} * trial[{i}]" for i, column in enumerate(columns))
     return (
-        join_groups(sums, active, by)
-        .withColumn("penalised", F.expr("transform(trial, (b, i) -> IF(i = 0, 0D, b))"))
-        .withColumn("loss", F.expr(f"loss + {dot('penalised', 'penalised')} / 2"))
-        .withColumn("gradient", F.expr("zip_with(gradient, penalised, (g, b) -> g + b)"))
-        .withColumn("step", _newton_step_udf(size)("gradient", "hessian"))
-        .withColumns(
-            {
-                "coefficients": F.expr("IF(loss <= objective, trial, coefficients)"),
-                "trial": F.expr(f"IF(loss <= objective, {forward}, {halfway_back})"),
-                "gain": F.expr(f"IF(loss <= objective, {dot('gradient', 'step')}, gain) / 2"),
-                "objective": F.least("loss", "objective"),
-            }
-        )
-        .withColumn("done", F.col("gain") < _RELATIVE_GAIN * F.col("objective"))
+        design.join(active, "group_no")
+        .selectExpr(*design.columns, f"{margin} AS margin")
+        .mapInPandas(sum_batches, "group_no bigint, sums array<double>")
+        .groupBy("group_no")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+        .join(active, "group_no")
+        .mapInPandas(advance_batches, active.schema.toNullable())
     )
-
-
-def _newton_step_udf(size: int) -> Callable[..., Column]:
-    """Solve each group's small linear system, given the upper triangle of its unpenalised Hessian."""
-
-    def solve(gradients: pa.Array, triangles: pa.Array) -> pa.Array:
-        count, (rows, columns) = len(gradients), np.triu_indices(size)
-        hessians = np.empty((count, size, size))
-        upper = triangles.flatten().to_numpy().reshape(count, len(rows))
-        hessians[:, rows, columns] = hessians[:, columns, rows] = upper
-        hessians += np.diag(np.arange(size) > 0)
-        slopes = gradients.flatten().to_numpy().reshape(count, size, 1)
-        steps = np.linalg.pinv(hessians, hermitian=True) @ slopes
-        return pa.ListArray.from_arrays(np.arange(count + 1) * size, steps.ravel())
-
-    return F.arrow_udf(solve, "array<double>")

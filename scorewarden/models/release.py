@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from scorewarden.features import IMPUTED, INPUTS, Cap, Caps
 from scorewarden.functions import sqltext as sql
-from scorewarden.functions.numeric import lookup, sigmoid
+from scorewarden.functions.numeric import sigmoid
 from scorewarden.operators.attribution import shap_values
 from scorewarden.operators.cleaning import Fills, cap_outliers, fill_gaps, missing_indicators
 from scorewarden.operators.frames import collect_at_most, with_derived
 from scorewarden.operators.metrics import DECISION_THRESHOLD
 from scorewarden.operators.scaling import Power, yeo_johnson_transform
-from scorewarden.operators.segments import Centres, assign_segments
+from scorewarden.operators.segments import Centres, encode_segments
 from scorewarden.operators.terms import polynomial_terms
 from scorewarden.operators.trees import Node, TreeEnsemble, with_log_odds
 from scorewarden.sources.tables import Tables
@@ -110,8 +110,7 @@ class Release:
 
     def _segment(self, transformed: DataFrame) -> DataFrame:
         woe = {segment.segment_id: segment.stored_woe for segment in self._segments}
-        segmented = assign_segments(transformed, self.inputs, self.centres)
-        return segmented.withColumn("woe", lookup("segment_id", woe))
+        return encode_segments(transformed, self.inputs, self.centres, woe)
 
     def _score(self, segmented: DataFrame) -> DataFrame:
         scored = with_log_odds(segmented, self.ensemble)

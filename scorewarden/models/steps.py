@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from scorewarden.features import Cap
 from scorewarden.functions import sqltext as sql
-from scorewarden.functions.numeric import lookup
 from scorewarden.operators.cleaning import cap_outliers, fill_gaps, missing_indicators
 from scorewarden.operators.frames import with_derived
 from scorewarden.operators.scaling import Power, Scale, standardize, yeo_johnson_transform
-from scorewarden.operators.segments import assign_segments
-from scorewarden.operators.terms import with_term_values
+from scorewarden.operators.segments import encode_segments
+from scorewarden.operators.terms import term_values
 
 
 def score(rows: DataFrame, model: PipelineModel, name: str = "score") -> DataFrame:
@@ -117,8 +116,7 @@ class SegmentEncoding(FittedStep):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         powers = {name: Power(*fit) for name, fit in self.getOrDefault(self.powers).items()}
         centres, woe = (dict(enumerate(self.getOrDefault(p))) for p in (self.centres, self.woe))
-        segmented = assign_segments(yeo_johnson_transform(dataset, powers), list(powers), centres)
-        return segmented.withColumn("woe", lookup("segment_id", woe))
+        return encode_segments(yeo_johnson_transform(dataset, powers), list(powers), centres, woe)
 
 
 class TermVector(FittedStep):
@@ -128,5 +126,5 @@ class TermVector(FittedStep):
     settings = _param("settings", "the settings the model was fitted with, for the record")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = with_term_values(dataset, self.getOrDefault(self.terms))
-        return values.withColumn("features", array_to_vector(F.col("term_values")))
+        values = term_values(self.getOrDefault(self.terms))
+        return dataset.withColumn("features", array_to_vector(values))

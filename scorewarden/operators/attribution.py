@@ -4,7 +4,8 @@ A split on a term that is left out averages both children by their cover (Lundbe
 2018). The base value plus a row's attributions equals its log-odds.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from scorewarden.functions import sqltext as sql
 from scorewarden.functions.numeric import at_decimals
 from scorewarden.operators.frames import with_long_formula, with_place
-from scorewarden.operators.terms import factors_of, term_name, with_term_values
+from scorewarden.operators.terms import factors_of, term_name, term_values
 from scorewarden.operators.trees import TreeEnsemble
 
 TOP_TERMS = 20
@@ -28,8 +29,8 @@ _NOISE = 1e-13
 
 def shap_values(rows: DataFrame, ensemble: TreeEnsemble, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` and the arrays ``term_values`` and ``attributions``, ordered as ``ensemble.terms``."""
-    values = with_term_values(rows, ensemble.terms).select(*keep, "term_values")
-    return values.withColumn("attributions", _shapley_udf(ensemble)("term_values"))
+    values = term_values(ensemble.terms).alias("term_values")
+    return rows.select(*keep, values, _attributions(ensemble).alias("attributions"))
 
 
 def with_term_names(explained: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
@@ -120,7 +121,8 @@ def direction_check(effects: DataFrame, expected_signs: Mapping[str, int]) -> Da
         CASE WHEN correlation * expected_sign > 0 THEN 'confirmed'
              WHEN correlation * expected_sign < 0 THEN 'contradicted'
              ELSE 'unknown' END"""
-    checked = effects.agg(F.expr(sql.array(lines)).alias("lines")).select(F.inline_outer("lines"))
+    own_terms = effects.where(F.col("term").isin(*expected_signs))
+    checked = own_terms.agg(F.expr(sql.array(lines)).alias("lines")).select(F.inline_outer("lines"))
     return checked.withColumn("verdict", F.expr(verdict))
 
 
@@ -173,8 +175,8 @@ def top_reasons(explained: DataFrame, ensemble: TreeEnsemble, top: int) -> DataF
     )
 
 
-def _shapley_udf(ensemble: TreeEnsemble) -> Callable[..., Column]:
-    """A vectorised function from arrays of term values to arrays of attributions.
+def _attributions(ensemble: TreeEnsemble) -> Column:
+    """Each row's array of attributions, computed a whole Arrow batch at a time.
 
     Each leaf is a small game among the terms on its path. Let ``met`` be 1 if the row meets the
     leaf's condition on a term, and ``share`` the cover share that does. A term then earns
@@ -182,31 +184,41 @@ def _shapley_udf(ensemble: TreeEnsemble) -> Callable[..., Column]:
     terms, of ``met * t + share * (1 - t)``. That is a polynomial, which Gauss-Legendre nodes
     integrate exactly. It is worked out once per pattern of met conditions and looked up per row.
     """
-    width = len(ensemble.terms)
+    if not ensemble.terms:
+        return term_values([])
+    columns = sorted({name for term in ensemble.terms for name in factors_of(term)})
+    factors = [[columns.index(name) for name in factors_of(term)] for term in ensemble.terms]
     leaves = [
-        (value, [ensemble.terms.index(term) for term in path], np.array(list(path.values())))
+        (value, [(ensemble.terms.index(term), *condition) for term, condition in path.items()])
         for value, path in ensemble.leaves()
         if path
     ]
-    depth = max((len(positions) for _, positions, _ in leaves), default=1)
-    nodes, weights = np.polynomial.legendre.leggauss((depth + 1) // 2)
+    nodes, weights = np.polynomial.legendre.leggauss((max(len(path) for _, path in leaves) + 1) // 2)
     nodes, weights = (nodes + 1) / 2, weights / 2
 
-    # Nested, so that it is shipped by value and the executors need no copy of this package.
-    def shapley(term_values: pa.Array) -> pa.Array:
-        count = len(term_values)
-        values = term_values.flatten().to_numpy().reshape(count, width).T.copy()
-        totals = np.zeros_like(values)
-        for value, positions, conditions in leaves:
-            low, high, share = conditions.T[:, :, None]
-            bits = np.arange(len(positions), dtype=np.int32)[:, None]
-            met = (np.arange(2 ** len(positions)) >> bits) & 1
-            factors = met[:, :, None] * nodes + share[:, :, None] * (1 - nodes)
-            earnings = value * (met - share) * (factors.prod(axis=0) / factors * weights).sum(axis=2)
-            on_path = values[positions]
-            patterns = (((on_path > low) & (on_path <= high)) << bits).sum(axis=0)
-            totals[positions] += earnings.take(patterns, axis=1)
-        return pa.ListArray.from_arrays(np.arange(count + 1) * width, totals.T.ravel())
+    # Nested functions are shipped by value, so the executors need no copy of this package.
+    def earnings(value: float, shares: list[float]) -> np.ndarray:
+        share = np.array(shares)[:, None, None]
+        met = (np.arange(2 ** len(shares))[:, None] >> np.arange(len(shares))[:, None, None]) & 1
+        reach = met * nodes + share * (1 - nodes)
+        return (value * (met - share) * weights * reach.prod(axis=0) / reach).sum(axis=2)
+
+    def shapley(*batch: pa.Array) -> pa.Array:
+        values = [np.prod([batch[i].to_numpy() for i in term], axis=0) for term in factors]
+        totals = np.zeros((len(factors), len(batch[0])))
+
+        @lru_cache(maxsize=4096)
+        def meets(term: int, low: float, high: float) -> np.ndarray:
+            return ((values[term] > low) & (values[term] <= high)).view(np.uint8)
+
+        for value, path in leaves:
+            patterns = np.zeros(len(batch[0]), np.min_scalar_type(2 ** len(path) - 1))
+            for term, low, high, _ in reversed(path):
+                patterns += patterns + meets(term, low, high)
+            patterns = patterns.astype(np.intp)
+            for (term, *_), earned in zip(path, earnings(value, [share for *_, share in path])):
+                totals[term] += earned.take(patterns, mode="wrap")
+        return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(factors)), totals.T.ravel())
 
     # The flag only stops the optimiser from running the function again inside a filter.
-    return F.arrow_udf(shapley, "array<double>").asNondeterministic()
+    return F.arrow_udf(shapley, "array<double>").asNondeterministic()(*map(sql.quoted, columns))

@@ -13,6 +13,7 @@ from scorewarden.functions import sqltext as sql
 from scorewarden.session import shared_folder
 
 MAX_BROADCAST_ROWS = 200_000
+_MIN_ROWS_PER_TASK = 15_000
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -65,6 +66,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """Merge nearly empty partitions, each of which would cost a learner a task in every iteration."""
+    return rows.coalesce(rows.count() // _MIN_ROWS_PER_TASK + 1)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)
@@ -148,6 +154,6 @@ def until_converged(
         size = active.count()
         if size == 0:
             return state.drop("done")
-        advanced = advance(broadcast_if_small(active, size))
-        state = state.where("done").unionByName(advanced.select(state.columns))
+        advanced = advance(broadcast_if_small(active, size)).select(state.columns)
+        state = state.where("done").union(advanced).hint("rebalance")
     raise ArithmeticError(f"{size} groups did not converge in {max_passes} passes")

@@ -8,6 +8,7 @@ shuffles, and no task sees more of a group than its cell counts or ``MAX_SORTED_
 
 from collections.abc import Sequence
 from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,33 +19,42 @@ from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_gr
 MAX_SORTED_ROWS = 250_000
 _PARTS_PER_SPLIT = 1024
 
-# Cells are 1.6% wide on a log scale. All doubles together make fewer than 190,000 of them.
-_CELL = "coalesce(CAST(signum(value) * (ln(abs(CAST(value AS DOUBLE))) + 750) * 64 AS INT), 0)"
+# Cells are 3% wide on a log scale. All doubles together make fewer than 100,000 of them.
+_CELL = "coalesce(CAST(signum(value) * (ln(abs(CAST(value AS DOUBLE))) + 750) * 32 AS INT), 0)"
 
+# A run of ``size`` values with ``below`` values before it holds the wanted rank or the next one.
+_HOLDS_RANK = "below <= rank + 1 AND rank < below + size AND size > 0"
 
-def order_statistics(values: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    """Pick the values at given ranks of each group's sorted, non-null ``value`` column.
 
-    ``ranks`` are SQL expressions of the group's size ``n`` and count from 0. The result has one row
-    per group: ``n`` and ``picks``, which holds for each rank the ``value``, the number of values
-    ``below`` it and the number of ``ties`` with it, or NULL if there is no such rank.
+def order_statistics(values: DataFrame, by: Sequence[str], targets: int, rank: str) -> DataFrame:
+    """Pick values by their rank, from 0, in each group's sorted, non-null ``value`` column.
+
+    ``rank`` is a SQL expression of the group's size ``n`` and of ``target``, which runs from 0 up to
+    ``targets``. The result has one row per group: ``n`` and the array ``picks``. A pick has its
+    ``target``, the ``value``, the ``next`` one in order, and the number of values ``below`` it and
+    ``tied`` with it. A rank that the group does not have gives no pick.
     """
-    wanted = f"CAST({sql.array(ranks)} AS ARRAY<BIGINT>)"
     values = values.select(*by, "value", F.expr(_CELL).alias("cell"))
-    cells = _summarise(values, [*by, "cell"])
-    cells = cells.withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
-    # Rank 0 is always looked for, so that a group stays even if none of its ranks exists.
-    cells = cells.selectExpr("*", "0L AS below", f"array_union({wanted}, array(0L)) AS ranks")
-    brackets = _narrow(values, _holding_ranks(cells, by), by)
-
-    pick = F.struct(F.col("low").alias("value"), "below", F.col("size").alias("ties"))
-    entry = F.when(F.col("rank").isNotNull(), F.struct("rank", pick))
-    return (
-        brackets.withColumn("rank", F.explode_outer("ranks"))
-        .groupBy(*by, "n")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
-        .select(*by, "n", F.expr(f"transform({wanted}, rank -> found[rank])").alias("picks"))
+    brackets = (
+        _runs(values.withColumn("below", F.lit(0)), [*by, "below"], ["cell"], within=by)
+        .withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
+        .withColumn("target", F.expr(f"explode(sequence(0, {targets - 1}))"))
+        .withColumn("rank", F.expr(rank))
+        .where(f"({_HOLDS_RANK}) OR (below + size = n AND (n = 0 OR rank >= n))")
     )
+    picks = (
+        _narrow(values, brackets, by)
+        .repartition(*by, "n")
+        .groupBy(*by, "n", "target", "rank")
+        .agg(
+            F.expr("min(low) AS value"),
+            F.expr("max(low) AS next"),
+            F.expr("min(below) AS below"),
+            F.expr("min(below + size) - min(below) AS tied"),
+        )
+    )
+    pick = "CASE WHEN rank < n AND n > 0 THEN struct(target, value, next, below, tied) END"
+    return picks.groupBy(*by, "n").agg(F.expr(f"sort_array(collect_list({pick})) AS picks"))
 
 
 def exact_quantiles(
@@ -53,56 +63,48 @@ def exact_quantiles(
     """Linearly interpolated quantiles of each group's ``value``, at positions ``(n - 1) * f``.
 
     One row per group: ``n``, the ``quantiles``, and ``counts_below``, the number of values strictly
-    below each of them. A group without values has NULL in both arrays.
+    below each of them. Both arrays are empty for a group without values.
     """
-    ranks, points = [], []
-    for fraction in fractions:
-        position, scale = f"((n - 1) * {fraction.numerator})", fraction.denominator
-        low, high = f"picks[{len(ranks)}]", f"picks[{len(ranks) + 1}]"
-        ranks += [f"{position} DIV {scale}", f"({position} + {scale - 1}) DIV {scale}"]
-        quantile = f"{low}.value + ({high}.value - {low}.value) * ({position} % {scale}) / {scale}"
-        points.append(sql.struct({"quantile": quantile, "low": low}))
-    below = "transform(points, p -> p.low.below + IF(p.quantile > p.low.value, p.low.ties, 0))"
-    return (
-        order_statistics(values, by, ranks)
-        .withColumn("points", F.expr(sql.array(points)))
-        .withColumns({"quantiles": F.col("points.quantile"), "counts_below": F.expr(below)})
-        .select(*by, "n", "quantiles", "counts_below")
+    scale = lcm(*(fraction.denominator for fraction in fractions))
+    steps = sql.array(str(int(fraction * scale)) for fraction in fractions)
+    picked = order_statistics(values, by, len(fractions), f"(n - 1) * {steps}[target] DIV {scale}")
+    quantile = f"p.value + (p.next - p.value) * ((n - 1) * {steps}[p.target] % {scale}) / {scale}"
+    return picked.withColumn("quantiles", F.expr(f"transform(picks, p -> {quantile})")).select(
+        *by,
+        "n",
+        "quantiles",
+        F.expr("zip_with(picks, quantiles, (p, q) -> p.below + IF(q > p.value, p.tied, 0)) counts_below"),
     )
 
 
 def exact_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``median`` of ``value``; an even count averages the middle two."""
     halves = exact_quantiles(values, by, [Fraction(1, 2)])
-    return halves.select(*by, F.col("quantiles")[0].alias("median"))
+    return halves.select(*by, F.get("quantiles", 0).alias("median"))
 
 
-def _summarise(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-
-
-def _holding_ranks(parts: DataFrame, whole: Sequence[str]) -> DataFrame:
-    """Of the parts that each ``whole`` was cut into, keep those in which a wanted rank lies."""
-    earlier = Window.partitionBy(*whole).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+def _runs(
+    values: DataFrame, whole: Sequence[str], parts: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """Cut each ``whole`` into runs of neighbouring values, and count the values ``below`` each."""
+    so_far = Window.partitionBy(*within).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        parts.withColumn("below", F.expr("below - size") + F.sum("size").over(earlier))
-        .withColumn("ranks", F.expr("filter(ranks, rank -> rank >= below AND rank < below + size)"))
-        .where("size(ranks) > 0 OR n = 0")
+        values.groupBy(*whole, *parts)
+        .agg(F.expr("count(value) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        .withColumn("below", F.expr("below - size") + F.sum("size").over(so_far))
     )
 
 
 def _narrow(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Split the brackets around the wanted ranks until each holds a single distinct value."""
+    """Split the runs around the wanted ranks until each holds a single distinct value."""
+    is_wide = "size > 0 AND low < high AND rank < n"
     while True:
         brackets = checkpoint(brackets)
-        wide = brackets.where("low < high")
-        count, largest = wide.selectExpr("count(*)", "max(size)").first()
+        count, largest = brackets.where(is_wide).selectExpr("count(*)", "max(size)").first()
         if count == 0:
             return brackets
         inside = (
-            join_groups(values, broadcast_if_small(wide, count), [*by, "cell"])
+            join_groups(values, broadcast_if_small(brackets.where(is_wide), count), [*by, "cell"])
             .where("value BETWEEN low AND high")
             .selectExpr(
                 "*",
@@ -110,8 +112,8 @@ def _narrow(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFr
                 f"IF(size <= {MAX_SORTED_ROWS}, value, NULL) AS own_part",
             )
         )
-        parts = _summarise(inside, [*by, "cell", "n", "below", "ranks", "part", "own_part"])
-        narrowed = _holding_ranks(parts.drop("part", "own_part"), [*by, "below"])
-        brackets = brackets.where("low <=> high").unionByName(narrowed)
+        bracket = [*by, "cell", "n", "target", "rank", "below"]
+        narrowed = _runs(inside, bracket, ["part", "own_part"], within=bracket).where(_HOLDS_RANK)
+        brackets = brackets.where(f"NOT ({is_wide})").union(narrowed.select(brackets.columns))
         if largest <= MAX_SORTED_ROWS:
             return brackets

@@ -48,6 +48,7 @@ def running_totals(
     totals |= {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in counts}
     return (
         ranged.unionByName(carries, allowMissingColumns=True)
+        .repartitionById(max(ranged.rdd.getNumPartitions(), 1), "range")
         .withColumns(totals)
         .where(F.col(key).isNotNull() | F.col("starts_group"))
         .drop("range", "starts_group")

@@ -44,6 +44,20 @@ def assign_segments(rows: DataFrame, inputs: Sequence[str], centres: Centres) ->
     )
 
 
+def encode_segments(
+    rows: DataFrame, inputs: Sequence[str], centres: Centres, woe: Mapping[int, float]
+) -> DataFrame:
+    """``assign_segments`` on standardised inputs, plus the segment's weight of evidence ``woe``.
+
+    Anything still missing becomes the neutral 0. That also spares the long formulas built on these
+    columns a null check for every operand.
+    """
+    complete = rows.withColumns({x: F.expr(f"coalesce({sql.quoted(x)}, 0D)") for x in inputs})
+    cases = " ".join(f"WHEN {segment} THEN {sql.double(value)}" for segment, value in woe.items())
+    evidence = F.expr(f"CASE segment_id {cases} ELSE 0D END")
+    return assign_segments(complete, inputs, centres).withColumn("woe", evidence)
+
+
 def fit_centres(
     rows: DataFrame, inputs: Sequence[str], segments: int = SEGMENTS, starts: int = 1, seed: int = SEED
 ) -> Centres:

@@ -42,12 +42,11 @@ class Baseline:
 def freeze_bins(expected: DataFrame, keys: Sequence[str], bins: int = DECILES) -> Baseline:
     """Cut each group's ``value`` at its distinct exact quantiles, minimum and maximum included."""
     quantiles = exact_quantiles(expected, keys, [Fraction(k, bins) for k in range(bins + 1)])
-    points = "filter(arrays_zip(quantiles, counts_below), point -> n > 0)"
     counts = """
         transform(slice(below, 2, size(below)),
                   (upto, i) -> IF(i = size(below) - 2, n, upto) - below[i])"""
     table = (
-        quantiles.withColumn("points", F.array_distinct(F.expr(points)))
+        quantiles.withColumn("points", F.expr("array_distinct(arrays_zip(quantiles, counts_below))"))
         .withColumns({"edges": F.col("points.quantiles"), "below": F.col("points.counts_below")})
         .select(*keys, "edges", F.expr(counts).alias("expected"))
     )

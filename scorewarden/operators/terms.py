@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
 from scorewarden.functions import sqltext as sql
-from scorewarden.operators.frames import with_long_formula, with_place
+from scorewarden.operators.frames import with_place
 from scorewarden.operators.profile import moments
 
 KEPT_PERCENT = 95
@@ -47,17 +47,14 @@ def polynomial_features(rows: DataFrame, terms: Sequence[str], keep: Sequence[st
     return rows.selectExpr(*map(sql.quoted, keep), *columns)
 
 
-def with_term_values(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Add the terms as one array, ``term_values``."""
-    values = f"CAST({sql.array(map(term_formula, terms))} AS ARRAY<DOUBLE>)"
-    return with_long_formula(rows, "term_values", values)
+def term_values(terms: Sequence[str]) -> Column:
+    """The terms as one array."""
+    return F.expr(f"CAST({sql.array(map(term_formula, terms))} AS ARRAY<DOUBLE>)")
 
 
 def term_moments(rows: DataFrame, terms: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``moments`` of every term, by ``term_no`` from 1 and ``term``."""
-    values = with_term_values(rows, terms).select(
-        *by, F.posexplode("term_values").alias("term_no", "value")
-    )
+    values = rows.select(*by, F.posexplode(term_values(terms)).alias("term_no", "value"))
     return (
         moments(values, [*by, "term_no"])
         .withColumn("term_no", F.col("term_no") + 1)

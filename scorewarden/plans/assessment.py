@@ -12,7 +12,7 @@ from scorewarden.features import DEFAULT_CAPS, FEATURES, INPUTS, Caps
 from scorewarden.models.champion import ChampionSettings
 from scorewarden.models.imputers import RegressorSettings, fit_model_imputer
 from scorewarden.models.release import Release
-from scorewarden.models.steps import score, score_models, stack_scores
+from scorewarden.models.steps import score, stack_scores
 from scorewarden.operators.cleaning import assign_bands, cap_outliers, fit_medians
 from scorewarden.operators.fairness import breaks_four_fifths
 from scorewarden.operators.frames import checkpoint, parameter_table, spread
@@ -106,8 +106,8 @@ def _develop_and_validate(
     sample: DataFrame, prepared: Prepared, outputs: Outputs, options: AssessmentOptions
 ) -> DataFrame:
     spark, held_out = outputs.spark, sample.where("split = 'validation'")
-    models = fit_and_save(sample, prepared.imputer, standard_learners(options.champion), outputs)
-    scores = outputs.table("scores", score_models(sample, models).drop(*INPUTS))
+    learners = standard_learners(options.champion)
+    models, scores = fit_and_save(sample, prepared.imputer, learners, outputs)
     stability = prepared.stability.withColumn("model_id", F.lit("champion"))
     pair = parameter_table(spark, [("champion", "baseline")], "model_id string, baseline_id string")
 

@@ -94,8 +94,8 @@ def explain_trained_champion(
     outputs = Outputs.of_job(tables, "explain_trained_champion", output_dir)
     sample, imputer = development_sample(tables)
     learners = {"champion": standard_learners(settings)["champion"]}
-    champion = fit_and_save(sample, imputer, learners, outputs)["champion"]
-    return write_explanations(sample.where("split = 'validation'"), champion, outputs)
+    models, _ = fit_and_save(sample, imputer, learners, outputs)
+    return write_explanations(sample.where("split = 'validation'"), models["champion"], outputs)
 
 
 def write_explanations(rows: DataFrame, champion: PipelineModel, outputs: Outputs) -> DataFrame:

@@ -56,18 +56,20 @@ def standard_learners(settings: ChampionSettings) -> dict[str, Learner]:
 
 def fit_and_save(
     sample: DataFrame, imputer: PipelineModel, learners: Mapping[str, Learner], outputs: Outputs
-) -> dict[str, PipelineModel]:
-    """Fit each learner on the train rows and save it under its name.
+) -> tuple[dict[str, PipelineModel], DataFrame]:
+    """Fit each learner on the train rows, save it under its name, and write everyone's ``scores``.
 
     A saved model starts with the ``imputer`` and takes raw rows; the ones returned take inputs.
     """
-
-    def fit(name: str) -> PipelineModel:
-        model = learners[name](sample.where("split = 'train'"))
-        outputs.model(name, chain(imputer, model))
-        return model
-
-    return dict(zip(learners, concurrently(outputs.spark, *(partial(fit, x) for x in learners))))
+    spark, train = outputs.spark, sample.where("split = 'train'")
+    fitted = concurrently(spark, *(partial(learner, train) for learner in learners.values()))
+    models = dict(zip(learners, fitted))
+    scores, *_ = concurrently(
+        spark,
+        lambda: outputs.table("scores", score_models(sample, models).drop(*INPUTS)),
+        *(partial(outputs.model, name, chain(imputer, model)) for name, model in models.items()),
+    )
+    return models, scores
 
 
 def model_development_run(
@@ -83,11 +85,10 @@ def model_development_run(
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "model_development_run", output_dir)
     sample, imputer = development_sample(tables)
-    models = fit_and_save(sample, imputer, standard_learners(settings), outputs)
-    scores = outputs.table("scores", score_models(sample, models).drop("band", *INPUTS))
+    models, scores = fit_and_save(sample, imputer, standard_learners(settings), outputs)
     calibration = calibration_curve(_held_out(scores, models), ["model_id"])
     outputs.report("calibration", calibration, "model_id", "bin_no")
-    return scores
+    return scores.drop("band")
 
 
 def age_blind_retraining(
@@ -106,8 +107,8 @@ def age_blind_retraining(
     outputs = Outputs.of_job(tables, "age_blind_retraining", output_dir)
     sample, imputer = development_sample(tables)
     blind = partial(fit_champion, inputs=[x for x in INPUTS if x != "age"], settings=settings)
-    models = fit_and_save(sample, imputer, {**standard_learners(settings), "blind": blind}, outputs)
-    scores = outputs.table("scores", score_models(sample, models).drop(*INPUTS))
+    learners = {**standard_learners(settings), "blind": blind}
+    models, scores = fit_and_save(sample, imputer, learners, outputs)
 
     scored, model = _held_out(scores, models), ["model_id"]
     metrics, bands = concurrently(
@@ -145,7 +146,8 @@ def logistic_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic baseline for every portfolio, all in the same passes over the borrowers."""
     tables = Tables(spark, data_dir)
     imputer = fit_median_imputer(tables.borrowers(), Release(tables).caps)
-    return fit_baselines_by_group(imputer.transform(tables.borrowers()), INPUTS, ["portfolio"])
+    rows = imputer.transform(spread(tables.borrowers(), "borrower_id"))
+    return fit_baselines_by_group(rows, INPUTS, ["portfolio"])
 
 
 def cross_validate_champion(

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from scorewarden.session import session_builder
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +37,11 @@ def small_dir() -> str:
 def medium_dir() -> str:
     """About 8,000 borrowers, enough for a trained model to show its skill."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(small_dir, tmp_path_factory) -> str:
+    """The small tables with edge cases added."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(Path(small_dir), folder)
+    return str(folder)
