@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scorewarden.features import FEATURES, IMPUTED, SEED, Caps
 from scorewarden.models.steps import Cleaning, EstimateFill, PredictorVector
 from scorewarden.operators.cleaning import Fills, cap_outliers, fit_medians
+from scorewarden.operators.frames import compact
 from scorewarden.session import concurrently, shared_folder
 
 

@@ -22,6 +22,9 @@ _POWER_PRECISION = 1e-8
 # Cells are 1/1024 wide in u, so values up to a billion make about 21,000 cells per feature.
 _CELLS_PER_UNIT = 1024
 
+# Beyond exp(300), the square of a transformed value comes close to overflowing a double.
+_MAX_EXPONENT = 300.0
+
 # A spread below this fraction of the mean is rounding noise in a double.
 _MIN_RELATIVE_SPREAD = 1e-12
 
@@ -39,7 +42,14 @@ class Power(NamedTuple):
     power: float
     mean: float
     scale: float
-    log_likelihood: float | None = None
+
+
+class PowerFit(NamedTuple):
+    """The most likely power, and a ``transform`` whose power is as near to it as doubles allow."""
+
+    power: float
+    log_likelihood: float | None
+    transform: Power
 
 
 def fit_scales(rows: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
@@ -73,7 +83,7 @@ def yeo_johnson_transform(rows: DataFrame, powers: Mapping[str, Power]) -> DataF
     )
 
 
-def yeo_johnson_fit(rows: DataFrame, features: Sequence[str]) -> dict[str, Power]:
+def yeo_johnson_fit(rows: DataFrame, features: Sequence[str]) -> dict[str, PowerFit]:
     """The maximum-likelihood power of each feature, from a single pass over the table.
 
     Spark reduces every narrow cell of ``u`` to its count and first three moments. Two weighted
@@ -88,7 +98,7 @@ def yeo_johnson_fit(rows: DataFrame, features: Sequence[str]) -> dict[str, Power
     cells = cells.select("feature", "cell", "n", "mean", "population_std", "skewness")
     summary = cells.toArrow().to_pandas().sort_values("cell")
     found = {name: _best_power(*_stand_ins(part)) for name, part in summary.groupby("feature")}
-    return {name: found.get(name, Power(1.0, 0.0, 1.0)) for name in features}
+    return {name: found.get(name, PowerFit(1.0, None, Power(1.0, 0.0, 1.0))) for name in features}
 
 
 def _standardized(value: str, mean: float, scale: float) -> str:
@@ -104,19 +114,26 @@ def _stand_ins(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return u.ravel(), weights.ravel()
 
 
-def _best_power(u: np.ndarray, weights: np.ndarray) -> Power:
+def _best_power(u: np.ndarray, weights: np.ndarray) -> PowerFit:
     """Zoom a grid in on the maximum; the likelihood is concave in the power."""
     if u.min() == u.max():
-        return Power(1.0, float(_curve(u, 1.0)[0]), 1.0)
+        return PowerFit(1.0, None, _standardizing(u, weights, 1.0))
     low, high = -MAX_POWER, MAX_POWER
     while high - low > _POWER_PRECISION:
         grid = np.linspace(low, high, 7)
         likelihoods = [_log_likelihood(u, weights, power) for power in grid]
         best = int(np.nanargmax(likelihoods))
         low, high = grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)]
-    mean, variance = _mean_and_variance(_curve(u, grid[best]), weights)
-    scale = variance**0.5 if variance**0.5 > _MIN_RELATIVE_SPREAD * abs(mean) else 1.0
-    return Power(float(grid[best]), mean, scale, likelihoods[best])
+    power = float(grid[best])
+    return PowerFit(power, likelihoods[best], _standardizing(u, weights, power))
+
+
+def _standardizing(u: np.ndarray, weights: np.ndarray, power: float) -> Power:
+    lowest, highest = 2 + _MAX_EXPONENT / min(u.min(), -1), _MAX_EXPONENT / max(u.max(), 1)
+    power = float(np.clip(power, lowest, highest))
+    mean, variance = _mean_and_variance(_curve(u, power), weights)
+    varies = variance**0.5 > _MIN_RELATIVE_SPREAD * abs(mean)
+    return Power(power, mean, variance**0.5 if varies else 1.0)
 
 
 def _log_likelihood(u: np.ndarray, weights: np.ndarray, power: float) -> float:

@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorewarden.features import FEATURES, IMPUTED, INPUTS, LABEL, SEED, Caps
 from scorewarden.models.imputers import (

@@ -21,13 +21,13 @@ class AppendTable:
     """A table to which each batch adds its rows. Any Parquet reader can read its folder."""
 
     def __init__(self, outputs: Outputs, name: str, schema: str):
-        self._spark, self._path, self._schema = outputs.spark, outputs.path(name), schema
+        self._spark, self.path, self._schema = outputs.spark, outputs.path(name), schema
         self._empty = self._spark.createDataFrame([], schema).limit(0)
         self.columns = self._empty.columns
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in rising order."""
-        markers = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._path}/batch=*/_SUCCESS")
+        markers = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/_SUCCESS")
         storage = markers.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
         folders = (one.getPath().getParent().getName() for one in storage.globStatus(markers) or ())
         numbers = sorted(int(folder.removeprefix("batch=")) for folder in folders)
@@ -49,7 +49,7 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:
-        return f"{self._path}/batch={batch}"
+        return f"{self.path}/batch={batch}"
 
 
 class UpsertTable:

@@ -8,6 +8,9 @@ import pytest
 from scorewarden.session import session_builder
 from tests.awkward import write_awkward_tables
 
+# The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         session_builder("scorewarden-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -45,3 +49,11 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(Path(small_dir), folder)
     return str(folder)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffles in several partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

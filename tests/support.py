@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.sources.tables import SCHEMAS
 
@@ -22,6 +22,11 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def from_columns(spark: SparkSession, **columns) -> DataFrame:
+    """A table from equally long lists or arrays, spread over several partitions."""
+    return spark.createDataFrame(pa.table(columns)).repartition(3)
+
+
 def to_pandas(rows: DataFrame) -> pd.DataFrame:
     """Collect a small result."""
     return rows.toArrow().to_pandas()
