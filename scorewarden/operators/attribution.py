@@ -33,9 +33,20 @@ def shap_values(rows: DataFrame, ensemble: TreeEnsemble, keep: Sequence[str] = (
     return rows.select(*keep, values, _attributions(ensemble).alias("attributions"))
 
 
-def with_term_names(explained: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
-    """Add the array ``terms``, so that stored ``shap_values`` can be read without the model."""
-    return explained.withColumn("terms", F.expr(sql.strings(ensemble.terms)))
+def by_term_name(explained: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
+    """Turn both arrays of ``shap_values`` into structs with one field per term, for storing.
+
+    Parquet then keeps each term in a column of its own, and names it once instead of in every row.
+    """
+    arrays = ("term_values", "attributions")
+    if not ensemble.terms:
+        return explained.drop(*arrays)
+    return explained.withColumns(
+        {
+            array: F.expr(sql.struct({x: f"{array}[{i}]" for i, x in enumerate(ensemble.terms)}))
+            for array in arrays
+        }
+    )
 
 
 def attribution_rows(explained: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
@@ -52,15 +63,16 @@ def attribution_rows(explained: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
 
 def shap_breakdown(explained: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
     """Add each row's base value, log-odds, upward and downward sums and strongest term."""
-    strengths = F.transform("attributions", lambda value: at_decimals(F.abs(value), _DECIMALS))
+    parts = [f"get(attributions, {i})" for i in range(len(ensemble.terms))] or [sql.double(None)]
+    sums = {
+        "base_value": sql.double(ensemble.base_value),
+        "positive_sum": " + ".join(f"greatest({part}, 0D)" for part in parts),
+        "negative_sum": " + ".join(f"least({part}, 0D)" for part in parts),
+        "strengths": sql.array(f"rint(abs({part}) * 1e{_DECIMALS})" for part in parts),
+    }
     return (
-        explained.select(
-            "*",
-            F.lit(ensemble.base_value).alias("base_value"),
-            F.expr("aggregate(attributions, 0D, (sum, x) -> IF(x > 0, sum + x, sum)) positive_sum"),
-            F.expr("aggregate(attributions, 0D, (sum, x) -> IF(x < 0, sum + x, sum)) negative_sum"),
-            strengths.alias("strengths"),
-        )
+        with_long_formula(explained, "sums", sql.struct(sums))
+        .select("*", "sums.*")
         .withColumn("top", F.expr("int(array_position(strengths, array_max(strengths)))"))
         .select(
             *explained.columns,

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewarden.features import AGE_BANDS, Cap, Caps
+from scorewarden.features import AGE_BANDS, INPUTS, Cap, Caps
 from scorewarden.functions import sqltext as sql
 from scorewarden.operators.frames import aggregate_features, long_form
 from scorewarden.operators.quantiles import exact_medians
@@ -64,6 +64,11 @@ def fill_gaps(rows: DataFrame, fills: Fills) -> DataFrame:
     )
 
 
+def select_features(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:
+    """The model inputs that ``rows`` has, in their usual order, leaving out protected ones."""
+    return [name for name in INPUTS if name in rows.columns and name not in without]
+
+
 def assign_bands(rows: DataFrame, feature: str = "age", bands: Bands = AGE_BANDS) -> DataFrame:
     """Add the ``band`` with ``low <= feature < high``; NULL for a missing value or outside all."""
     value = sql.present(feature)

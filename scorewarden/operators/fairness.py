@@ -169,6 +169,30 @@ def alternative_verdict(pairs: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def swap_sets(scored: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+    """Per pair of ``model_id`` and ``blind_id`` and per band, whose decision the blind model changes.
+
+    Each model approves below its own median. Among the ``n`` rows that both scored, ``gained`` are
+    approved only by the blind model and ``lost`` only by the champion.
+    """
+    decided = median_approval(scored, ["model_id"])
+    blind = decided.selectExpr(key, "model_id AS blind_id", "approved AS blind_approved")
+    changes = {"gained": "blind_approved AND NOT approved", "lost": "approved AND NOT blind_approved"}
+    return (
+        decided.join(broadcast_if_small(pairs), "model_id")
+        .join(blind, [key, "blind_id"])
+        .groupBy("model_id", "blind_id", "band")
+        .agg(
+            F.count("*").alias("n"),
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in changes.items()),
+            *(
+                F.expr(f"avg({LABEL}) FILTER (WHERE {test}) AS {name}_default_rate")
+                for name, test in changes.items()
+            ),
+        )
+    )
+
+
 def _trusted() -> Column:
     return F.col("band").isNotNull() & (F.col("n") >= MIN_BAND_ROWS)
 

@@ -129,8 +129,10 @@ def with_derived(
     rows: DataFrame, transform: Callable[[DataFrame], DataFrame], **results: Column
 ) -> DataFrame:
     """Add ``results`` of a row-by-row ``transform`` that overwrites columns, keeping the originals."""
-    transformed = transform(rows.withColumn("_original", F.struct("*")))
-    return transformed.select("_original.*", *(one.alias(name) for name, one in results.items()))
+    copies = {f"_original_{i}": sql.quoted(name) for i, name in enumerate(rows.columns)}
+    transformed = transform(rows.selectExpr("*", *(f"{x} AS {copy}" for copy, x in copies.items())))
+    originals = (F.expr(f"{copy} AS {x}") for copy, x in copies.items())
+    return transformed.select(*originals, *(result.alias(name) for name, result in results.items()))
 
 
 def with_long_formula(rows: DataFrame, name: str, formula: str) -> DataFrame:

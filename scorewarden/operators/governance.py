@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorewarden.functions import sqltext as sql
 from scorewarden.functions.numeric import lookup, round_half_even
-from scorewarden.operators.fairness import breaks_four_fifths
+from scorewarden.operators.fairness import MIN_IMPACT_RATIO, breaks_four_fifths
 from scorewarden.operators.frames import latest, with_place
 from scorewarden.operators.metrics import MAX_AUC_GAP
 from scorewarden.operators.stability import MONITOR_PSI
@@ -22,6 +22,14 @@ TIER_2_POINTS = 50
 
 SEVERITY_LEVELS = {"high": 3, "medium": 2, "low": 1}
 
+# What each computed control asks of its evidence, in the words of the written checklist.
+CONTROL_STANDARDS = {
+    "benchmarking": "The champion's AUC is above its baseline's",
+    "outcomes": f"Train and validation AUC differ by at most {MAX_AUC_GAP}",
+    "monitoring": f"Every input's PSI is below {MONITOR_PSI}",
+    "fair_lending": f"No age band's impact ratio is below {MIN_IMPACT_RATIO}",
+}
+
 _REVIEW_ORDER = ("reviewed_at", "review_id")
 _NAMED_DRIFTS = 3
 
@@ -125,8 +133,12 @@ def champion_evidence(
     )
 
 
-def control_checklist(evidence: DataFrame) -> DataFrame:
-    """Grade ``champion_evidence`` on the four computed controls. Missing evidence needs 'Review'."""
+def control_checklist(evidence: DataFrame, attested: DataFrame | None = None) -> DataFrame:
+    """Grade ``champion_evidence`` on the four computed controls; missing evidence needs 'Review'.
+
+    Controls that only a person can grade, such as purpose and scope, can be added as ``attested``
+    rows of ``model_id``, ``control``, ``status`` and ``standard``.
+    """
 
     def control(name: str, figure: Column, passes: Column, failure: str) -> Column:
         status = F.when(figure.isNull(), "Review").when(passes, "Pass").otherwise(failure)
@@ -139,7 +151,9 @@ def control_checklist(evidence: DataFrame) -> DataFrame:
         control("monitoring", F.col("max_psi"), F.col("max_psi") < MONITOR_PSI, "Monitor"),
         control("fair_lending", F.col("min_dir"), ~breaks_four_fifths("min_dir"), "Issue"),
     )
-    return evidence.select("model_id", F.inline(controls))
+    checklist = evidence.select("model_id", F.inline(controls))
+    checklist = checklist.withColumn("standard", lookup("control", CONTROL_STANDARDS))
+    return checklist if attested is None else checklist.unionByName(attested, True)
 
 
 def validation_summary(evidence: DataFrame, tiers: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ makes tied scores count as half, and it shrinks heavy ties before anything is sh
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
 from scorewarden.functions import sqltext as sql
 from scorewarden.functions.numeric import rate_difference, round_half_even
-from scorewarden.operators.frames import checkpoint, join_groups
+from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_groups
 from scorewarden.operators.profile import SKETCH_ACCURACY
 from scorewarden.operators.running import running_totals
 
@@ -125,7 +125,7 @@ def splits_side_by_side(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def roc_curve(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every point of the ROC curve. Plotted against the threshold, it is also the KS chart."""
+    """Every point of the ROC curve."""
     return thresholds.select(*by, "point_no", "threshold", "tp", "fp", *_rates())
 
 
@@ -157,6 +157,36 @@ def ks_cutoff(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def ks_curve(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Both cumulative rates and their ``gap`` at every threshold, with the ``peak`` marked."""
+    peaks = ks_cutoff(thresholds, by).select(*by, F.col("threshold").alias("peak"))
+    return join_groups(thresholds, broadcast_if_small(peaks), by).select(
+        *by, "threshold", *_rates(), _separation().alias("gap"), F.expr("threshold <=> peak AS peak")
+    )
+
+
+def score_deciles(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Defaults by tenth of the ranking, riskiest first; tied scores go where their middle lies.
+
+    ``captured`` is the share of all defaulters down to this decile, and ``inversion`` marks a decile
+    that defaults more often than the riskier one before it.
+    """
+    decile = "1 + (10 * (tp + fp) - 5 * (bad + good)) DIV (bad_total + good_total)"
+    deciles = (
+        thresholds.where("point_no > 0")
+        .groupBy(*by, F.expr(f"int({decile}) AS decile"))
+        .agg(
+            F.expr("sum(bad + good) AS n"),
+            F.expr("min(threshold) AS min_score"),
+            F.expr("max(threshold) AS max_score"),
+            F.expr("sum(bad) / sum(bad + good) AS default_rate"),
+            F.expr("try_divide(max(tp), max(bad_total)) AS captured"),
+        )
+    )
+    riskier = F.lag("default_rate", default=1.0).over(Window.partitionBy(*by).orderBy("decile"))
+    return deciles.withColumn("inversion", F.col("default_rate") > riskier)
+
+
 def confusion_matrix(
     scored: DataFrame, by: Sequence[str], cutoff: float = DECISION_THRESHOLD
 ) -> DataFrame:

@@ -111,15 +111,21 @@ def segment_drift(
     )
 
 
-def override_counts(decisions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: decisions ``n`` and the overrides ``to_approve`` and ``to_decline``.
+def clear_decisions(decisions: DataFrame) -> DataFrame:
+    """The decisions whose advice and outcome are both one of ``DECISIONS``, spelt that way.
 
-    Staff type their decisions, so case and padding are ignored. A decision counts only if both the
-    advice and the outcome are one of ``DECISIONS``.
+    Staff type their decisions, so case and padding are ignored.
     """
-    advised, final = (F.lower(F.trim(name)) for name in ("model_decision", "final_decision"))
+    tidy = {name: F.lower(F.trim(name)) for name in ("model_decision", "final_decision")}
+    advised, final = (F.col(name).isin(*DECISIONS) for name in tidy)
+    return decisions.withColumns(tidy).where(advised & final)
+
+
+def override_counts(decisions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: ``n`` clear decisions and the overrides ``to_approve`` and ``to_decline``."""
+    advised, final = F.col("model_decision"), F.col("final_decision")
     return (
-        decisions.where(advised.isin(*DECISIONS) & final.isin(*DECISIONS))
+        clear_decisions(decisions)
         .groupBy(*by)
         .agg(
             F.count("*").alias("n"),

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
 from scorewarden.functions.numeric import logit, sigmoid
+from scorewarden.functions.periods import month_start
 from scorewarden.operators.frames import checkpoint, join_groups, latest, until_converged
 
 # Monitoring triggers: drops from the validation AUC and KS, and the relative error of the mean score.
@@ -34,6 +35,25 @@ def current_labels(reports: DataFrame) -> DataFrame:
     return latest_reports(reports).select("application_id", LABEL).where(F.col(LABEL).isNotNull())
 
 
+def default_vintages(applications: DataFrame, reports: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per cohort of ``n`` applications and ``months_on_book`` with defaults, the rate reached so far.
+
+    Months are calendar months from ``applied_at`` to the report that currently says default.
+    """
+    defaults = latest_reports(reports).where(F.col(LABEL) == 1)
+    months = F.months_between(month_start("reported_at"), month_start("applied_at")).cast("int")
+    cohort = Window.partitionBy(*by)
+    so_far = F.sum("defaults").over(cohort.orderBy("months_on_book"))
+    return (
+        applications.join(defaults, "application_id", "left")
+        .groupBy(*by, months.alias("months_on_book"))
+        .agg(F.count("*").alias("n"), F.count(LABEL).alias("defaults"))
+        .withColumn("n", F.sum("n").over(cohort))
+        .withColumn("cumulative_rate", so_far / F.col("n"))
+        .where("defaults > 0")
+    )
+
+
 def meets_standard() -> Column:
     """Whether a row of metrics exceeds every figure of ``STANDARD``; false if one is unknown."""
     return F.expr(" AND ".join(f"({name} > {low}D) IS TRUE" for name, low in STANDARD.items()))

@@ -22,6 +22,9 @@ _POWER_PRECISION = 1e-8
 # Cells are 1/1024 wide in u, so values up to a billion make about 21,000 cells per feature.
 _CELLS_PER_UNIT = 1024
 
+# Below this rate, subtracting 1 from a power cancels too many digits to use the faster ``pow``.
+_SMALL_RATE = 0.01
+
 # Beyond exp(300), the square of a transformed value comes close to overflowing a double.
 _MAX_EXPONENT = 300.0
 
@@ -71,12 +74,16 @@ def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
 def yeo_johnson_transform(rows: DataFrame, powers: Mapping[str, Power]) -> DataFrame:
     """Replace each feature by its power transform, standardised."""
 
-    def curve(u: str, rate: float) -> str:
-        return u if rate == 0 else f"expm1({sql.double(rate)} * {u}) / {sql.double(rate)}"
+    def curve(size: str, rate: float) -> str:
+        if rate == 0:
+            return f"log1p({size})"
+        if abs(rate) < _SMALL_RATE:
+            return f"expm1({sql.double(rate)} * log1p({size})) * {sql.double(1 / rate)}"
+        return f"(pow(1 + {size}, {sql.double(rate)}) - 1) * {sql.double(1 / rate)}"
 
     def transformed(x: str, fit: Power) -> str:
-        upper, lower = curve(f"log1p({x})", fit.power), curve(f"-log1p(-{x})", fit.power - 2)
-        return _standardized(f"IF({x} >= 0, {upper}, {lower})", fit.mean, fit.scale)
+        upper, lower = curve(x, fit.power), curve(f"-{x}", 2 - fit.power)
+        return _standardized(f"IF({x} >= 0, {upper}, -{lower})", fit.mean, fit.scale)
 
     return rows.withColumns(
         {name: F.expr(transformed(sql.quoted(name), fit)) for name, fit in powers.items()}
@@ -102,7 +109,8 @@ def yeo_johnson_fit(rows: DataFrame, features: Sequence[str]) -> dict[str, Power
 
 
 def _standardized(value: str, mean: float, scale: float) -> str:
-    return f"({value} - {sql.double(mean)}) / {sql.double(scale)}"
+    """Multiplying by the reciprocal generates far less code than a checked division."""
+    return f"({value} - {sql.double(mean)}) * {sql.double(1 / scale)}"
 
 
 def _stand_ins(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

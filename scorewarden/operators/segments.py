@@ -61,10 +61,14 @@ def encode_segments(
 def fit_centres(
     rows: DataFrame, inputs: Sequence[str], segments: int = SEGMENTS, starts: int = 1, seed: int = SEED
 ) -> Centres:
-    """Run MLlib's k-means from several seeded starts and keep the tightest, numbered from 0."""
+    """Run MLlib's k-means from several seeded starts and keep the tightest, numbered from 0.
+
+    Each start reads ``rows`` several times, so they should be stored.
+    """
     points = rows.select(array_to_vector(F.array(*map(sql.quoted, inputs))).alias("features"))
-    learners = [KMeans(k=segments, seed=seed + i, tol=_SETTLED_DISTANCE) for i in range(starts)]
-    fits = concurrently(rows.sparkSession, *(partial(one.fit, points) for one in learners))
+    learner = partial(KMeans, k=segments, tol=_SETTLED_DISTANCE, solver="row")
+    runs = (partial(learner(seed=seed + start).fit, points) for start in range(starts))
+    fits = concurrently(rows.sparkSession, *runs)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return {number: centre.tolist() for number, centre in enumerate(best.clusterCenters())}
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewarden.features import FEATURES, INPUTS, SEED
 from scorewarden.models.release import Release
 from scorewarden.operators import scaling, segments, terms
-from scorewarden.operators.frames import parameter_table, spread
+from scorewarden.operators.frames import checkpoint, compact, parameter_table, spread
 from scorewarden.operators.weights import woe_encode, woe_table
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
@@ -51,6 +51,7 @@ def kmeans_segments(
     tables = Tables(spark, data_dir)
     release = Release(tables)
     transformed = release.transformed(spread(tables.borrowers(), "borrower_id"))
+    transformed = compact(checkpoint(transformed.select("borrower_id", *INPUTS)))
     centres = segments.fit_centres(transformed, release.inputs, starts=starts, seed=seed)
     outputs = Outputs.of_job(tables, "kmeans_segments", output_dir)
     outputs.table("centres", parameter_table(spark, list(centres.items()), _CENTRE_SCHEMA))
@@ -108,7 +109,8 @@ def polynomial_terms(
     release = Release(tables)
     segmented = release.segmented(spread(tables.borrowers(), "borrower_id"))
     expanded = terms.polynomial_features(segmented, release.terms, ["borrower_id"])
-    Outputs.of_job(tables, "polynomial_terms", output_dir).table("terms", expanded)
+    outputs = Outputs.of_job(tables, "polynomial_terms", output_dir)
+    outputs.table("terms", expanded, dictionary=False)
     return terms.term_moments(segmented, release.terms).selectExpr(
         "term_no", "term", "mean", "population_std AS std", "min_value", "max_value"
     )

@@ -8,8 +8,9 @@ from scorewarden.models.champion import ChampionSettings, saved_ensemble, with_c
 from scorewarden.models.release import Release
 from scorewarden.operators import attribution, sensitivity
 from scorewarden.operators.cleaning import assign_bands
-from scorewarden.operators.frames import spread
+from scorewarden.operators.frames import cached, spread
 from scorewarden.operators.splitting import seeded_sample
+from scorewarden.operators.trees import TreeEnsemble
 from scorewarden.plans.training import development_sample, fit_and_save, standard_learners
 from scorewarden.session import concurrently
 from scorewarden.sources.outputs import Outputs
@@ -23,9 +24,10 @@ def shap_values(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     release, borrowers = _release_and_borrowers(spark, data_dir)
     outputs = Outputs.of_job(Tables(spark, data_dir), "shap_values", output_dir)
-    explained = attribution.with_term_names(release.explain(borrowers, "borrower_id"), release.ensemble)
-    written = outputs.table("attributions", attribution.shap_breakdown(explained, release.ensemble))
-    return written.drop("terms", "term_values", "attributions")
+    explained = release.explain(borrowers, "borrower_id")
+    breakdown = attribution.shap_breakdown(explained, release.ensemble)
+    written = _write_attributions(breakdown, release.ensemble, outputs)
+    return written.drop("term_values", "attributions")
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +106,12 @@ def write_explanations(rows: DataFrame, champion: PipelineModel, outputs: Output
     scored = with_champion_log_odds(rows, champion)
 
     def rank_terms() -> DataFrame:
-        explained = attribution.shap_values(scored, ensemble, ["borrower_id"])
-        written = outputs.table("attributions", attribution.with_term_names(explained, ensemble))
-        ranked = attribution.shap_importance(attribution.term_effects(written, ensemble), top=None)
-        ranked = ranked.selectExpr("*", f"place <= {attribution.TOP_TERMS} AS top_term")
-        return outputs.report("term_importance", ranked, "place")
+        with cached(attribution.shap_values(scored, ensemble, ["borrower_id"])) as explained:
+            _write_attributions(explained, ensemble, outputs)
+            effects = attribution.term_effects(explained, ensemble)
+            ranked = attribution.shap_importance(effects, top=None)
+            ranked = ranked.selectExpr("*", f"place <= {attribution.TOP_TERMS} AS top_term")
+            return outputs.report("term_importance", ranked, "place")
 
     top_risk = attribution.shap_top_risk(scored, ensemble, "borrower_id")
     importance, riskiest = concurrently(
@@ -142,6 +145,13 @@ def auc_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.auc_sensitivity(inputs, release.rescore, release.inputs)
 
 
+def _write_attributions(
+    explained: DataFrame, ensemble: TreeEnsemble, outputs: Outputs
+) -> DataFrame:
+    named = attribution.by_term_name(explained, ensemble)
+    return outputs.table("attributions", named, dictionary=False)
+
+
 def _release_and_borrowers(spark: SparkSession, data_dir: str) -> tuple[Release, DataFrame]:
     tables = Tables(spark, data_dir)
     return Release(tables), spread(tables.borrowers(), "borrower_id")

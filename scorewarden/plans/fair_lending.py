@@ -28,16 +28,25 @@ def fairness_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     return outputs.report("fairness_table", table, *_MODEL, "band")
 
 
-def alternative_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether each champion's age-blind variant is a viable, less discriminatory alternative."""
-    tables = Tables(spark, data_dir)
-    scored = _banded_backtest(tables)
+def alternative_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set every model's AUC and KS beside its lowest impact ratio, to show what fairness costs."""
+    scored = _banded_backtest(Tables(spark, data_dir))
     metrics, bands = concurrently(
         spark, lambda: evaluate(scored, _MODEL), lambda: fairness.fairness_table(scored, _MODEL)
     )
-    summary = checkpoint(fairness.alternative_summary(metrics, bands))
-    pairs = tables.read("model_inventory").where("blind_id IS NOT NULL")
-    return fairness.alternative_verdict(pairs.select("model_id", "blind_id"), summary)
+    return fairness.alternative_summary(metrics, bands)
+
+
+def alternative_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say whether each champion's age-blind variant is a viable, fairer alternative."""
+    summary = checkpoint(alternative_summary(spark, data_dir))
+    return fairness.alternative_verdict(Tables(spark, data_dir).blind_variants(), summary)
+
+
+def blind_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per age band who would gain or lose approval under the age-blind variant."""
+    tables = Tables(spark, data_dir)
+    return fairness.swap_sets(_banded_backtest(tables), tables.blind_variants(), "borrower_id")
 
 
 def fairness_proportionality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,16 @@ FAIRNESS_BY_HALF_YEAR = f"""
            coalesce(round(dir, 12) < 0.8, false) AS flagged
     FROM (SELECT model_id, half_start, band, count(*) AS n, avg(approved::INT) AS approval_rate
           FROM decided WHERE band IS NOT NULL GROUP BY ALL HAVING n >= 30)"""
+
+ALTERNATIVE_SUMMARY = f"SELECT model_id, auc, ks, min_dir FROM {MODEL_FIGURES}"
+
+BLIND_SWAP_SETS = f"""
+    WITH decided AS {_DECIDED}
+    SELECT m.model_id, m.blind_id, c.band, count(*) AS n,
+           count(*) FILTER (b.approved > c.approved) AS gained,
+           count(*) FILTER (b.approved < c.approved) AS lost,
+           avg(c.defaulted) FILTER (b.approved > c.approved) AS gained_default_rate,
+           avg(c.defaulted) FILTER (b.approved < c.approved) AS lost_default_rate
+    FROM model_inventory m JOIN decided c ON c.model_id = m.model_id
+    JOIN decided b ON b.model_id = m.blind_id AND b.borrower_id = c.borrower_id
+    GROUP BY ALL"""

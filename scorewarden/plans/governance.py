@@ -47,7 +47,7 @@ def validate(
         outputs.tables(
             roc_curve=metrics.roc_curve(points, _MODEL),
             pr_curve=metrics.pr_curve(points, _MODEL),
-            ks_cutoff=metrics.ks_cutoff(points, _MODEL),
+            ks_curve=metrics.ks_curve(points, _MODEL),
             confusion_matrix=metrics.confusion_matrix(held_out, _MODEL),
             calibration_curve=metrics.calibration_curve(held_out, _MODEL),
         )
@@ -61,7 +61,7 @@ def validate(
         lambda: outputs.report("fairness_table", fairness_table(held_out, _MODEL), *_MODEL, "band"),
     )
     evidence = governance.champion_evidence(champions, benchmark, drift, fairness, INPUTS)
-    evidence = checkpoint(evidence)
+    evidence = outputs.table("champion_evidence", evidence)
     outputs.report("control_checklist", governance.control_checklist(evidence), *_MODEL, "control")
     return Validation(benchmark, fairness, evidence)
 
@@ -82,7 +82,7 @@ def model_validation_run(
         tables.champions(),
         outputs,
     )
-    return governance.control_checklist(validation.evidence)
+    return governance.control_checklist(validation.evidence).drop("standard")
 
 
 def risk_tiering_run(

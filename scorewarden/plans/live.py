@@ -3,7 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scorewarden.features import LABEL
 from scorewarden.functions.periods import month_start, quarter_start
 from scorewarden.operators import cutoffs, metrics, monitoring, outcomes
 from scorewarden.operators.frames import checkpoint
@@ -98,11 +100,34 @@ def recalibrate_scores(
 
 def override_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how often staff overrule each model, in which direction, and the monthly trend."""
-    decisions = Tables(spark, data_dir).read("credit_decisions").drop("application_id", "note")
-    monthly = decisions.distinct().withColumn("month_start", month_start("decided_at"))
+    decisions = Tables(spark, data_dir).decisions()
+    monthly = decisions.withColumn("month_start", month_start("decided_at"))
     return monitoring.override_trend(monitoring.override_counts(monthly, _MODEL_MONTH), _MODEL)
 
 
+def override_outcomes(
+    spark: SparkSession, data_dir: str, matured_before: datetime = MATURITY_CUTOFF
+) -> DataFrame:
+    """Tell whether overrides were right: matured default rates by advice and final decision."""
+    tables = Tables(spark, data_dir)
+    matured = tables.decisions("application_id").where(F.col("decided_at") < matured_before)
+    return (
+        monitoring.clear_decisions(matured)
+        .groupBy("application_id", "model_id", "model_decision", "final_decision")
+        .count()
+        .join(tables.labels(), "application_id")
+        .groupBy("model_id", "model_decision", "final_decision")
+        .agg(F.expr("sum(count) AS n"), F.expr(f"sum(count * {LABEL}) / sum(count) AS default_rate"))
+    )
+
+
+def default_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace how defaults build up in each quarter's applications, to see when labels are mature."""
+    tables = Tables(spark, data_dir)
+    cohorts = tables.applications("applied_at").withColumn("vintage", quarter_start("applied_at"))
+    return outcomes.default_vintages(cohorts, tables.read("outcome_reports"), ["vintage"])
+
+
 def _quarterly_scores(tables: Tables, matured_before: datetime) -> DataFrame:
     matured = tables.matured_scores(before=matured_before)
     return matured.withColumn("quarter_start", quarter_start("scored_at"))

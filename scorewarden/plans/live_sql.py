@@ -1,6 +1,17 @@
 """The results of the jobs on the live logs in DuckDB SQL."""
 
-from scorewarden.plans.shared_sql import MATURED, SUBMITTED, VALIDATION, metrics, percentiles, period
+from scorewarden.plans.shared_sql import (
+    APPLICATIONS,
+    LABELS,
+    LATEST_REPORTS,
+    MATURED,
+    MATURITY,
+    SUBMITTED,
+    VALIDATION,
+    metrics,
+    percentiles,
+    period,
+)
 
 _VALIDATION_SCORES = f"(SELECT model_id, score AS value FROM {SUBMITTED} WHERE split = 'validation')"
 
@@ -36,8 +47,8 @@ ACTUAL_VS_PREDICTED = f"""
     FROM {MATURED} GROUP BY model_id, quarter_start"""
 
 COUNTED_DECISIONS = """(
-    SELECT DISTINCT decision_id, model_id, decided_at, lower(trim(model_decision, ' ')) AS advised,
-           lower(trim(final_decision, ' ')) AS decided
+    SELECT DISTINCT decision_id, application_id, model_id, decided_at,
+           lower(trim(model_decision, ' ')) AS advised, lower(trim(final_decision, ' ')) AS decided
     FROM credit_decisions
     WHERE advised IN ('approve', 'decline') AND decided IN ('approve', 'decline'))"""
 
@@ -52,3 +63,21 @@ OVERRIDE_RATE_BY_MONTH = f"""
            ['down', 'flat', 'up'][2 + sign(this.override_rate - earlier.override_rate)] AS trend
     FROM months this LEFT JOIN months earlier
     ON earlier.model_id = this.model_id AND earlier.month_start = this.month_start - INTERVAL 1 MONTH"""
+
+OVERRIDE_OUTCOMES = f"""
+    SELECT model_id, advised AS model_decision, decided AS final_decision, count(*) AS n,
+           avg(defaulted) AS default_rate
+    FROM {COUNTED_DECISIONS} JOIN {LABELS} USING (application_id)
+    WHERE decided_at < {MATURITY} GROUP BY ALL"""
+
+DEFAULT_VINTAGES = f"""
+    WITH cohorts AS (
+        SELECT *, count(*) OVER (PARTITION BY vintage) AS n
+        FROM (SELECT *, {period("quarter", "applied_at")} AS vintage FROM {APPLICATIONS}))
+    SELECT *, sum(defaults) OVER (PARTITION BY vintage ORDER BY months_on_book) / n cumulative_rate
+    FROM (SELECT vintage,
+                 date_diff('month', month_start, {period("month", "reported_at")})::INT
+                     AS months_on_book,
+                 n, count(*) AS defaults
+          FROM cohorts JOIN {LATEST_REPORTS} USING (application_id)
+          WHERE defaulted = 1 GROUP BY ALL)"""

@@ -32,6 +32,11 @@ def ks_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ks_cutoff(_validation_thresholds(spark, data_dir), _MODEL)
 
 
+def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review each model's rank ordering: does the default rate fall from decile to decile?"""
+    return metrics.score_deciles(_validation_thresholds(spark, data_dir), _MODEL)
+
+
 def confusion_matrix(
     spark: SparkSession, data_dir: str, cutoff: float = metrics.DECISION_THRESHOLD
 ) -> DataFrame:

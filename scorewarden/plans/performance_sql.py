@@ -51,3 +51,17 @@ COST_OPTIMAL_CUTOFF = f"""
            fp AS declined_good, 1 - (tp + fp) / (bads + goods) AS approval_rate
     FROM {_POINTS}
     QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY total_cost, approval_rate DESC) = 1"""
+
+SCORE_DECILES = f"""
+    WITH ranked AS (
+        SELECT *, (2 * rank() OVER (PARTITION BY model_id ORDER BY score DESC) - 2
+                   + count(*) OVER (PARTITION BY model_id, score))
+                  * 5 // count(*) OVER (PARTITION BY model_id) + 1 AS decile
+        FROM {VALIDATION})
+    SELECT model_id, decile::INT AS decile, count(*) AS n, min(score) AS min_score,
+           max(score) AS max_score, avg(defaulted) AS default_rate,
+           sum(sum(defaulted)) OVER down
+           / nullif(sum(sum(defaulted)) OVER (PARTITION BY model_id), 0) AS captured,
+           coalesce(avg(defaulted) > lag(avg(defaulted)) OVER down, false) AS inversion
+    FROM ranked GROUP BY model_id, ranked.decile
+    WINDOW down AS (PARTITION BY model_id ORDER BY ranked.decile)"""

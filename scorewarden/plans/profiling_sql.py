@@ -67,9 +67,11 @@ CAP_AUDIT = f"""
     SELECT origin, feature, count(raw) AS n_present, count(*) FILTER (raw < lower_cap) AS low_hits,
            count(*) FILTER (raw > upper_cap) AS high_hits, max(raw) AS raw_max,
            max(value) AS capped_max, max(raw) IS DISTINCT FROM max(value) AS max_changed
-    FROM (FROM {feature_values("borrowers", "'borrowers' AS origin")}
-          UNION ALL FROM {feature_values(APPLICATIONS, "'applications' AS origin")})
-    WHERE coalesce(lower_cap, upper_cap) IS NOT NULL GROUP BY origin, feature"""
+    FROM (SELECT unnest(['borrowers', 'applications']) AS origin, feature
+          FROM feature_specs WHERE coalesce(lower_cap, upper_cap) IS NOT NULL)
+    LEFT JOIN (FROM {feature_values("borrowers", "'borrowers' AS origin")}
+               UNION ALL FROM {feature_values(APPLICATIONS, "'applications' AS origin")})
+    USING (origin, feature) GROUP BY origin, feature"""
 
 MISSINGNESS_BY_BRANCH = f"""
     SELECT branch_id, feature, a AS missing_bad, b AS missing_good, c AS present_bad,

@@ -16,7 +16,7 @@ from scorewarden.models.logistic import baseline_coefficients, fit_baseline, fit
 from scorewarden.models.release import Release
 from scorewarden.models.steps import chain, score, score_models, stack_scores
 from scorewarden.operators import fairness
-from scorewarden.operators.cleaning import assign_bands, missing_indicators
+from scorewarden.operators.cleaning import assign_bands, missing_indicators, select_features
 from scorewarden.operators.frames import checkpoint, parameter_table, spread
 from scorewarden.operators.metrics import calibration_curve, evaluate
 from scorewarden.operators.splitting import HOLD_OUT, stratified_split
@@ -31,6 +31,8 @@ SEARCH_SETTINGS = ChampionSettings(trees=5, learning_rate=0.4)
 SEARCH_DEGREES = (1, 2)
 SEARCH_DEPTHS = (3, 8)
 
+_RELOAD_TOLERANCE = 1e-12
+
 
 def development_sample(
     tables: Tables, held_out: Mapping[str, float] = HOLD_OUT
@@ -72,6 +74,15 @@ def fit_and_save(
     return models, scores
 
 
+def verify_saved_model(name: str, raw: DataFrame, scores: DataFrame, outputs: Outputs) -> None:
+    """Raise an error unless the saved model turns the ``raw`` borrowers into their ``scores``."""
+    rescored = score(raw, PipelineModel.load(outputs.model_path(name)))
+    pairs = rescored.select("borrower_id", "score").join(scores, "borrower_id")
+    (largest,) = pairs.agg(F.expr(f"max(abs(score - {name}_score))")).first()
+    if not largest <= _RELOAD_TOLERANCE:
+        raise RuntimeError(f"the saved {name} scores up to {largest} away from the fitted one")
+
+
 def model_development_run(
     spark: SparkSession,
     data_dir: str,
@@ -80,14 +91,19 @@ def model_development_run(
 ) -> DataFrame:
     """Stage two: train and save the baseline and the champion, and score every borrower.
 
-    Writes both ``models``, the table ``scores`` and the validation ``calibration`` report.
+    Writes both ``models``, the table ``scores`` and the validation ``calibration`` report. The run
+    fails unless the saved models, loaded again, give the raw borrowers the same scores.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "model_development_run", output_dir)
     sample, imputer = development_sample(tables)
     models, scores = fit_and_save(sample, imputer, standard_learners(settings), outputs)
     calibration = calibration_curve(_held_out(scores, models), ["model_id"])
-    outputs.report("calibration", calibration, "model_id", "bin_no")
+    concurrently(
+        spark,
+        partial(outputs.report, "calibration", calibration, "model_id", "bin_no"),
+        *(partial(verify_saved_model, name, tables.borrowers(), scores, outputs) for name in models),
+    )
     return scores.drop("band")
 
 
@@ -106,7 +122,7 @@ def age_blind_retraining(
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "age_blind_retraining", output_dir)
     sample, imputer = development_sample(tables)
-    blind = partial(fit_champion, inputs=[x for x in INPUTS if x != "age"], settings=settings)
+    blind = partial(fit_champion, inputs=select_features(sample, ["age"]), settings=settings)
     learners = {**standard_learners(settings), "blind": blind}
     models, scores = fit_and_save(sample, imputer, learners, outputs)
 

@@ -45,9 +45,13 @@ class Outputs:
         """Where the output of that name lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as read back, so that it is computed only once."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def table(self, name: str, rows: DataFrame, dictionary: bool = True) -> DataFrame:
+        """Write a Parquet table and return it as read back, so that it is computed only once.
+
+        Many columns of ever-different doubles are written much faster without a ``dictionary``.
+        """
+        writer = rows.write.mode("overwrite").option("parquet.enable.dictionary", dictionary)
+        writer.parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def tables(self, **named: DataFrame) -> list[DataFrame]:

@@ -75,8 +75,12 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A table as a stream of its files. The glob makes a single file a valid source too."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """A table as a stream of its files.
+
+        The glob makes a single file a valid source too. It would also hide a wrong path, so the
+        declared schema is taken from ``read``, which fails on one.
+        """
+        reader = self.spark.readStream.schema(self.read(name).schema)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
@@ -131,5 +135,15 @@ class Tables:
         models = self.read("model_inventory")
         return models.where("baseline_id IS NOT NULL").select("model_id", "baseline_id")
 
+    def blind_variants(self) -> DataFrame:
+        """The ``model_id`` and ``blind_id`` of every model that has a variant without age."""
+        models = self.read("model_inventory")
+        return models.where("blind_id IS NOT NULL").select("model_id", "blind_id")
+
+    def decisions(self, *columns: str) -> DataFrame:
+        """Each credit decision once, with its model, advice, outcome and the named columns."""
+        always = ("decision_id", "model_id", "decided_at", "model_decision", "final_decision")
+        return self.read("credit_decisions").select(*always, *columns).distinct()
+
     def _with_borrowers(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         return rows.join(self.borrowers().select("borrower_id", *columns), "borrower_id")

@@ -19,8 +19,8 @@ FEW_TREES = ["--champion-trees", "2", "--folds-trees", "1", "--regressors-trees"
 
 ALWAYS_WRITTEN = {
     *("feature_profile", "cap_audit", "class_balance", "medians", "imputation_report"),
-    *("train", "validation", "unlabelled", "stability_table", "models", "scores"),
-    *("benchmark_table", "fold_scores", "cross_validation", "roc_curve", "pr_curve", "ks_cutoff"),
+    *("train", "validation", "unlabelled", "stability_table", "models", "scores", "champion_evidence"),
+    *("benchmark_table", "fold_scores", "cross_validation", "roc_curve", "pr_curve", "ks_curve"),
     *("calibration_curve", "confusion_matrix", "fairness_table", "control_checklist", "summary"),
 }
 

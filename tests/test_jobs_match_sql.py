@@ -65,6 +65,7 @@ STATEMENTS = {
     performance.roc_curve: performance_sql.ROC_CURVE,
     performance.pr_curve: performance_sql.PR_CURVE,
     performance.ks_cutoff: performance_sql.KS_CUTOFF,
+    performance.score_deciles: performance_sql.SCORE_DECILES,
     performance.confusion_matrix: performance_sql.CONFUSION_MATRIX,
     performance.calibration_curve: performance_sql.CALIBRATION_CURVE,
     performance.cost_optimal_cutoff: performance_sql.COST_OPTIMAL_CUTOFF,
@@ -79,7 +80,9 @@ STATEMENTS = {
     explanation.auc_sensitivity: explanation_sql.AUC_SENSITIVITY,
     fair_lending.median_approval: fair_lending_sql.MEDIAN_APPROVAL,
     fair_lending.fairness_table: fair_lending_sql.FAIRNESS_TABLE,
+    fair_lending.alternative_summary: fair_lending_sql.ALTERNATIVE_SUMMARY,
     fair_lending.alternative_verdict: fair_lending_sql.ALTERNATIVE_VERDICT,
+    fair_lending.blind_swap_sets: fair_lending_sql.BLIND_SWAP_SETS,
     fair_lending.fairness_proportionality: fair_lending_sql.FAIRNESS_PROPORTIONALITY,
     fair_lending.cutoff_tradeoff: fair_lending_sql.CUTOFF_TRADEOFF,
     fair_lending.fairness_by_half_year: fair_lending_sql.FAIRNESS_BY_HALF_YEAR,
@@ -93,6 +96,8 @@ STATEMENTS = {
     live.performance_decay: live_sql.PERFORMANCE_DECAY,
     live.actual_vs_predicted: live_sql.ACTUAL_VS_PREDICTED,
     live.override_rate_by_month: live_sql.OVERRIDE_RATE_BY_MONTH,
+    live.override_outcomes: live_sql.OVERRIDE_OUTCOMES,
+    live.default_vintages: live_sql.DEFAULT_VINTAGES,
     monthly.monthly_monitoring_run: monthly_sql.MONITORING_HISTORY,
     arrivals.stream_file_intake: arrivals_sql.FILE_TALLIES,
     arrivals.stream_score_applications: arrivals_sql.SCORED_APPLICATIONS,

@@ -20,8 +20,9 @@ def test_metrics_of_tied_scores(spark):
     found = metrics.evaluate(tied_scores(spark), []).first()
     assert found == approx((8, 3, 0.8667, 0.6, 0.7333, 0.7556, 0.8824, 0.1625), abs=1e-4)
     assert metrics.confusion_matrix(tied_scores(spark), []).first()[:4] == (3, 2, 0, 3)
-    thresholds = metrics.threshold_table(tied_scores(spark), [])
-    assert metrics.ks_cutoff(thresholds, []).first() == (0.6, 0.5, 1.0, 0.4)
+    thresholds = metrics.threshold_table(tied_scores(spark).withColumn("model", F.lit(1)), ["model"])
+    curve = metrics.ks_curve(thresholds, ["model"]).collect()
+    assert len(curve) == 6 and [row for row in curve if row.peak] == [(1, 0.5, 1.0, 0.4, 0.6, True)]
 
 
 def test_grouped_metrics_match_brute_force_and_depend_only_on_order(spark, uncoalesced):
@@ -102,8 +103,10 @@ def test_checklist_grades_each_control_on_its_limit(spark):
         max_psi=[0.0005, 0.1],
         min_dir=[0.3051, 0.8],
     )
-    found = to_pandas(governance.control_checklist(evidence)).groupby("model_id").status.agg(list)
-    assert found[1] == ["Pass", "Review", "Pass", "Issue"]
+    attested = from_columns(spark, model_id=[1], control=["purpose"], status=["Pass"])
+    checklist = to_pandas(governance.control_checklist(evidence, attested))
+    found = checklist.groupby("model_id").status.agg(list)
+    assert found[1] == ["Pass", "Review", "Pass", "Issue", "Pass"]
     assert found[2] == ["Review", "Pass", "Monitor", "Pass"]
 
 

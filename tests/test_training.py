@@ -182,6 +182,8 @@ def test_attributions_of_a_trained_champion_add_up_to_its_scores(spark, small_di
     rows = pd.read_parquet(tmp_path / "attributions").merge(pd.read_parquet(tmp_path / "scores"))
     log_odds = np.log(rows.champion_score / (1 - rows.champion_score))
     assert set(rows.split) == {"validation"}
-    assert (terms.base_value[0] + rows.attributions.map(sum)).to_numpy() == approx(log_odds.to_numpy())
+    attributions = pd.DataFrame(rows.attributions.tolist())
+    assert set(attributions.columns) == set(terms.term)
+    assert list(terms.base_value[0] + attributions.sum(axis=1)) == approx(list(log_odds))
     assert terms.base_value[0] + terms.attribution.sum() == approx(log_odds.max())
     assert sorted(terms.place) == list(range(1, len(terms) + 1))
