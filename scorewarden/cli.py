@@ -71,7 +71,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, path: str, default: Any, kind: Any) -> None:
-    """Add a flag, or one for each field of a settings object: ``options.folds.trees`` is ``--folds-trees``."""
+    """Add a flag, or one per field of a settings object: ``options.folds.trees`` is ``--folds-trees``."""
     flag = "--" + path.split(".", 1)[-1].replace(".", "-").replace("_", "-")
     kind = (*get_args(kind), kind)[0] if default is None else type(default)
     if dataclasses.is_dataclass(default):

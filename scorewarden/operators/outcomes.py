@@ -20,6 +20,9 @@ STANDARD = {"auc": 0.75, "ks": 0.40, "gini": 0.60}
 
 LATEST_REPORT_SCHEMA = f"application_id bigint, report_id bigint, reported_at timestamp, {LABEL} int"
 
+# A difference that is exactly on a limit must not pass it through rounding noise.
+_NOISE = 1e-14
+
 _SHIFT_PRECISION = 1e-10
 _MAX_SHIFT_PASSES = 100
 
@@ -61,7 +64,7 @@ def meets_standard() -> Column:
 
 def needs_recalibration(predicted: Column, actual: Column) -> Column:
     """Whether the default rate strays from the mean score by more than ``MAX_DEVIATION`` of it."""
-    return F.abs(actual - predicted) > predicted * MAX_DEVIATION
+    return F.abs(actual - predicted) > predicted * (MAX_DEVIATION + _NOISE)
 
 
 def actual_vs_predicted(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -167,5 +170,4 @@ def recalibrate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _exceeds(change: str, limit: float) -> Column:
-    """A change that equals the limit but for subtraction noise does not exceed it, nor does NULL."""
-    return F.coalesce(F.round(change, 14) > limit, F.lit(False))
+    return F.coalesce(F.col(change) > limit + _NOISE, F.lit(False))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewarden.features import FEATURES, IMPUTED, INPUTS, LABEL, SEED, Caps
+from scorewarden.features import FEATURES, IMPUTED, INPUTS, LABEL, SEED, Cap, Caps
 from scorewarden.models.imputers import (
     RegressorSettings,
     capped_medians,
@@ -109,12 +109,13 @@ def impute_by_model(
 ) -> DataFrame:
     """Fill income and dependents of borrowers and applications with boosted regressors.
 
-    Writes the table ``imputed`` and the report ``filled_values``.
+    Present values stay as they are. Writes the table ``imputed`` and the report ``filled_values``.
     """
     tables = Tables(spark, data_dir)
     outputs, release = Outputs.of_job(tables, "impute_by_model", output_dir), Release(tables)
     borrowers = spread(tables.borrowers(), "borrower_id")
-    imputer = fit_model_imputer(borrowers, release.caps, release.fills, regressors)
+    predictor_caps = {**release.caps, **dict.fromkeys(IMPUTED, Cap())}
+    imputer = fit_model_imputer(borrowers, predictor_caps, release.fills, regressors)
     rows = imputer.transform(_both_origins(borrowers, tables.applications(*FEATURES)))
     columns = (f"{name}{suffix}" for suffix in ("_missing", "", "_estimate") for name in IMPUTED)
     imputed = outputs.table("imputed", rows.select("origin", "row_id", *columns))

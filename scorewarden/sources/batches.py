@@ -112,6 +112,12 @@ def frozen(outputs: Outputs, name: str, schema: str, compute: Callable[[], DataF
     return table.read() if table.batches() else table.append(0, compute())
 
 
+def time_span(rows: DataFrame, instant: str) -> tuple[int, int] | None:
+    """A timestamp column's first and last value in microseconds since the epoch, if it has any."""
+    first, last = rows.agg(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
+    return None if first is None else (first, last)
+
+
 def arrival_marks(
     rows: DataFrame, after: int | None, until: datetime | None, batches: int
 ) -> list[int]:
@@ -122,10 +128,10 @@ def arrival_marks(
     pending = received_between(rows, after, None)
     if until is not None:
         pending = pending.where(F.col("received_at") <= until)
-    arrival = F.unix_micros("received_at")
-    first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
+    span = time_span(pending, "received_at")
+    if span is None:
         return []
+    first, last = span
     return sorted({first + (last - first) * k // batches for k in range(1, batches + 1)})
 
 

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewarden.operators.frames import cached
-from scorewarden.sources.batches import AppendTable, UpsertTable
+from scorewarden.operators.frames import checkpoint
+from scorewarden.sources.batches import AppendTable, UpsertTable, time_span
 from scorewarden.sources.outputs import Outputs
 
 FILES_PER_BATCH = 10_000
@@ -32,11 +32,11 @@ def unseen(rows: DataFrame, batch: int, seen: AppendTable, key: str, event_time:
     statistics let the scan skip the rest of the history.
     """
     earlier = seen.batches(before=batch)
-    if not earlier:
+    span = time_span(rows, event_time) if earlier else None
+    if span is None:
         return rows.distinct()
-    micros = F.unix_micros(event_time)
-    span = (F.timestamp_micros(F.lit(end or 0)) for end in rows.agg(F.min(micros), F.max(micros)).first())
-    recent = seen.read_batches(earlier).where(F.col(event_time).between(*span))
+    first, last = (F.timestamp_micros(F.lit(end)) for end in span)
+    recent = seen.read_batches(earlier).where(F.col(event_time).between(first, last))
     return rows.join(recent, key, "left_anti").distinct()
 
 
@@ -52,9 +52,9 @@ def count_once(
     seen = AppendTable(outputs, "seen", f"{key} bigint, {event_time} timestamp")
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        with cached(unseen(rows, batch, seen, key, event_time)) as fresh:
-            seen.append(batch, fresh)
-            counts.upsert(batch, tally(fresh))
+        fresh = checkpoint(unseen(rows, batch, seen, key, event_time))
+        seen.append(batch, fresh)
+        counts.upsert(batch, tally(fresh))
 
     catch_up(stream, outputs, take_in)
     return counts.read()

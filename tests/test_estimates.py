@@ -36,7 +36,8 @@ def test_quantile_sketch_of_a_large_group(spark):
 
 def test_monthly_feature_quantiles(spark, awkward_dir):
     source = shared_sql.feature_values(shared_sql.APPLICATIONS, "month_start")
-    groups = run_sql(f"SELECT month_start, feature, list(raw) FROM {source} WHERE raw IS NOT NULL GROUP BY ALL", awkward_dir)
+    query = f"SELECT month_start, feature, list(raw) FROM {source} WHERE raw IS NOT NULL GROUP BY ALL"
+    groups = run_sql(query, awkward_dir)
     values = {(month, name): x for month, name, x in map(dict.values, groups.to_pylist())}
     found = profiling.approx_feature_quantiles(spark, awkward_dir).collect()
     assert len(found) == 10 * len(values)
@@ -66,7 +67,8 @@ def test_sketched_ranking_metrics_when_scores_crowd_or_tie(spark):
 
 
 def test_sketched_ranking_metrics_of_live_models(spark, awkward_dir):
-    query = f"SELECT model_id, n, defaulters, auc, ks FROM {shared_sql.metrics(shared_sql.MATURED, 'model_id')}"
+    every_metric = shared_sql.metrics(shared_sql.MATURED, "model_id")
+    query = f"SELECT model_id, n, defaulters, auc, ks FROM {every_metric}"
     exact = sorted(tuple(row.values()) for row in run_sql(query, awkward_dir).to_pylist())
     found = sorted(live.approx_ranking_metrics(spark, awkward_dir).collect())
     assert found == [approx(row, abs=0.002) for row in exact]
