@@ -4,6 +4,8 @@ Spark's ``percentile`` keeps all distinct values of a group in one task's memory
 counts values in narrow cells, which tells the cell that holds each wanted rank. Later passes look
 only inside those cells, splitting them until one value is left. Every pass aggregates before it
 shuffles, and no task sees more of a group than its cell counts or ``MAX_SORTED_ROWS`` values.
+
+The input is read once per pass, so give these operators a scan or a checkpoint, not a costly join.
 """
 
 from collections.abc import Sequence
@@ -34,7 +36,9 @@ def order_statistics(values: DataFrame, by: Sequence[str], targets: int, rank: s
     ``target``, the ``value``, the ``next`` one in order, and the number of values ``below`` it and
     ``tied`` with it. A rank that the group does not have gives no pick.
     """
-    values = values.select(*by, "value", F.expr(_CELL).alias("cell"))
+    # A table of one partition is small enough to give every distinct value a cell at once.
+    small = values.rdd.getNumPartitions() <= 1
+    values = values.select(*by, "value", F.expr("value" if small else _CELL).alias("cell"))
     brackets = (
         _runs(values.withColumn("below", F.lit(0)), [*by, "below"], ["cell"], within=by)
         .withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
@@ -43,7 +47,7 @@ def order_statistics(values: DataFrame, by: Sequence[str], targets: int, rank: s
         .where(f"({_HOLDS_RANK}) OR (below + size = n AND (n = 0 OR rank >= n))")
     )
     picks = (
-        _narrow(values, brackets, by)
+        (brackets if small else _narrow(values, brackets, by))
         .repartition(*by, "n")
         .groupBy(*by, "n", "target", "rank")
         .agg(

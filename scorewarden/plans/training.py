@@ -42,9 +42,9 @@ def development_sample(
     imputer, split = concurrently(
         tables.spark,
         lambda: fit_median_imputer(borrowers, Release(tables).caps),
-        lambda: stratified_split(spread(borrowers, "borrower_id"), "borrower_id", held_out=held_out),
+        lambda: stratified_split(borrowers, "borrower_id", held_out=held_out),
     )
-    sample = imputer.transform(assign_bands(split))
+    sample = imputer.transform(assign_bands(spread(split, "borrower_id")))
     return checkpoint(sample.select("borrower_id", LABEL, "band", "split", *INPUTS)), imputer
 
 
@@ -202,7 +202,7 @@ def simpler_champion_search(
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "simpler_champion_search", output_dir)
     imputer = fit_median_imputer(tables.borrowers(), Release(tables).caps)
-    rows = imputer.transform(spread(tables.borrowers(), "borrower_id"))
+    rows = imputer.transform(tables.borrowers())
     versions = [
         replace(settings, degree=degree, max_depth=depth)
         for degree in SEARCH_DEGREES
@@ -248,7 +248,7 @@ def imputation_comparison(
     """
     tables = Tables(spark, data_dir)
     outputs, release = Outputs.of_job(tables, "imputation_comparison", output_dir), Release(tables)
-    borrowers = stratified_split(spread(tables.borrowers(), "borrower_id"), "borrower_id")
+    borrowers = spread(stratified_split(tables.borrowers(), "borrower_id"), "borrower_id")
     train = checkpoint(borrowers.where("split = 'train'"))
 
     def with_baseline(imputer: PipelineModel) -> PipelineModel:

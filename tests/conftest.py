@@ -52,8 +52,15 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    """Keep small shuffles in several partitions, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+def many_partitions(spark):
+    """Keep small scans and shuffles in several partitions, so that they are treated as large ones."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.files.minPartitionNum": "2",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in settings:
+        spark.conf.unset(name)

@@ -112,7 +112,7 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, awkward_dir, job):
+def test_job_matches_its_sql(spark, awkward_dir, many_partitions, job):
     result = job(spark, awkward_dir)
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS[job], awkward_dir))
     plan = result._jdf.queryExecution().executedPlan().toString()

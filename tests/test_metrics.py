@@ -25,7 +25,7 @@ def test_metrics_of_tied_scores(spark):
     assert len(curve) == 6 and [row for row in curve if row.peak] == [(1, 0.5, 1.0, 0.4, 0.6, True)]
 
 
-def test_grouped_metrics_match_brute_force_and_depend_only_on_order(spark, uncoalesced):
+def test_grouped_metrics_match_brute_force_and_depend_only_on_order(spark, many_partitions):
     random = np.random.default_rng(3)
     scores = random.random(3000).round(3)
     groups = random.choice(np.array(["hot", "cold", None]), 3000, p=[0.8, 0.1, 0.1])

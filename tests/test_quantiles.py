@@ -15,10 +15,10 @@ from tests.support import from_columns, to_pandas
 FRACTIONS = [Fraction(k, 10) for k in range(11)] + [Fraction(99, 100)]
 
 
-def check_quantiles(spark, groups):
+def check_quantiles(spark, groups, partitions=3):
     keys = [key for key, values in groups.items() for _ in values]
     rows = from_columns(spark, key=keys, value=np.concatenate(list(groups.values())))
-    found = {row.key: row for row in exact_quantiles(rows, ["key"], FRACTIONS).collect()}
+    found = {row.key: row for row in exact_quantiles(rows.coalesce(partitions), ["key"], FRACTIONS).collect()}
     assert set(found) == set(groups)
     for key, values in groups.items():
         ordered, row = sorted(values), found[key]
@@ -31,9 +31,9 @@ def check_quantiles(spark, groups):
             assert below == sum(value < quantile for value in values)
 
 
-@pytest.mark.parametrize("large_table_limits", [False, True])
-def test_quantiles_of_skewed_crowded_and_tied_groups(spark, monkeypatch, large_table_limits):
-    if large_table_limits:
+@pytest.mark.parametrize("size", ["one partition", "several partitions", "beyond every limit"])
+def test_quantiles_of_skewed_crowded_and_tied_groups(spark, monkeypatch, size):
+    if size == "beyond every limit":
         monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", 4)
         monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     random = np.random.default_rng(1)
@@ -46,6 +46,7 @@ def test_quantiles_of_skewed_crowded_and_tied_groups(spark, monkeypatch, large_t
             None: np.array([-0.0, 0.0, 5e-324]),
             "single": np.array([7.0]),
         },
+        partitions=1 if size == "one partition" else 3,
     )
 
 
@@ -60,7 +61,7 @@ def test_median_interpolates_skips_nulls_and_keeps_empty_groups(spark):
     assert dict(exact_medians(rows, ["key"]).collect()) == {"a": 3.0, "b": None}
 
 
-def test_running_totals_carry_across_ranges_and_split_a_hot_group(spark, uncoalesced):
+def test_running_totals_carry_across_ranges_and_split_a_hot_group(spark, many_partitions):
     random = np.random.default_rng(2)
     keys = ["hot"] * 1600 + [None] * 300 + [f"small{i % 20}" for i in range(100)]
     rows = from_columns(spark, key=keys, x=random.permutation(2000), n=random.integers(0, 9, 2000))
