@@ -8,14 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewarden.features import DEFAULT_CAPS, FEATURES, INPUTS, Caps
+from scorewarden.features import DEFAULT_CAPS, FEATURES, IMPUTED, INPUTS, Caps
 from scorewarden.models.champion import ChampionSettings
 from scorewarden.models.imputers import RegressorSettings, fit_model_imputer
 from scorewarden.models.release import Release
 from scorewarden.models.steps import score, stack_scores
 from scorewarden.operators.cleaning import assign_bands, cap_outliers, fit_medians
 from scorewarden.operators.fairness import breaks_four_fifths
-from scorewarden.operators.frames import checkpoint, parameter_table, spread
+from scorewarden.operators.frames import checkpoint, long_form, parameter_table, spread
 from scorewarden.operators.sensitivity import sensitivity_rank
 from scorewarden.operators.stability import MONITOR_PSI
 from scorewarden.plans.explanation import write_explanations
@@ -83,17 +83,18 @@ def assess(
     outputs: Outputs,
     options: AssessmentOptions,
 ) -> DataFrame:
-    """Prepare the data, train and validate a baseline and a champion, and write their ``summary``.
-
-    Among the labelled rows only income and dependents may be missing.
-    """
+    """Prepare the data, train and validate a baseline and a champion, and write their ``summary``."""
+    complete = [name for name in FEATURES if name not in IMPUTED]
+    if gap := long_form(labelled, complete).where("value IS NULL").first():
+        raise ValueError(f"a labelled row lacks {gap.feature}; only {' and '.join(IMPUTED)} are imputed")
     imputer = None
     if options.imputation == "model":
         medians = fit_medians(cap_outliers(labelled, caps), FEATURES)
         fallbacks = {name: median or 0.0 for name, median in medians.items()}
         imputer = fit_model_imputer(labelled, caps, fallbacks, options.regressors)
     prepared = prepare(labelled, unlabelled, caps, outputs, imputer)
-    sample = checkpoint(assign_bands(spread(prepared.labelled, "borrower_id").fillna(0.0)))
+    # A feature that is never present has no median; the models see it as a constant.
+    sample = checkpoint(assign_bands(spread(prepared.labelled, "borrower_id").fillna(0.0, IMPUTED)))
     summary, _ = concurrently(
         outputs.spark,
         lambda: _develop_and_validate(sample, prepared, outputs, options),

@@ -110,7 +110,7 @@ def write_explanations(rows: DataFrame, champion: PipelineModel, outputs: Output
             _write_attributions(explained, ensemble, outputs)
             effects = attribution.term_effects(explained, ensemble)
             ranked = attribution.shap_importance(effects, top=None)
-            ranked = ranked.selectExpr("*", f"place <= {attribution.TOP_TERMS} AS top_term")
+            ranked = ranked.selectExpr("*", f"place <= {attribution.TOP_TERMS} AS among_top")
             return outputs.report("term_importance", ranked, "place")
 
     top_risk = attribution.shap_top_risk(scored, ensemble, "borrower_id")

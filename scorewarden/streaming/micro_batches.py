@@ -37,7 +37,7 @@ def unseen(rows: DataFrame, batch: int, seen: AppendTable, key: str, event_time:
         return rows.distinct()
     first, last = (F.timestamp_micros(F.lit(end)) for end in span)
     recent = seen.read_batches(earlier).where(F.col(event_time).between(first, last))
-    return rows.join(recent, key, "left_anti").distinct()
+    return rows.distinct().join(recent, key, "left_anti")
 
 
 def count_once(

@@ -167,10 +167,12 @@ def stream_actual_vs_predicted(
     )
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        mentioned = broadcast_if_small(rows.select("application_id").distinct())
-        old_scores = scores.read(before=batch).join(mentioned, "application_id", "left_semi")
-        old_reports = reports.read(before=batch).join(mentioned, "application_id", "left_semi")
-        arrived = rows.where("model_id IS NOT NULL").select(scores.columns)
+        old_scores, old_reports = scores.read(before=batch), reports.read(before=batch)
+        if batch > 0:
+            mentioned = broadcast_if_small(rows.select("application_id").distinct())
+            old_scores = old_scores.join(mentioned, "application_id", "left_semi")
+            old_reports = old_reports.join(mentioned, "application_id", "left_semi")
+        arrived = rows.where("model_id IS NOT NULL").select(scores.columns).distinct()
         new_scores, new_reports = concurrently(
             spark,
             lambda: scores.append(batch, arrived.subtract(old_scores)),

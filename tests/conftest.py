@@ -1,8 +1,12 @@
 """One local Spark session for all tests, and the folders of tables they read."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from scorewarden.session import session_builder
@@ -12,6 +16,14 @@ from tests.awkward import write_awkward_tables
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+class Run(NamedTuple):
+    """A finished job: its result, the result's physical plan and the folder of its outputs."""
+
+    table: pa.Table
+    plan: str
+    folder: Path
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The time zone is far from UTC on purpose: no result may depend on it."""
@@ -20,6 +32,8 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -51,7 +65,7 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def many_partitions(spark):
     """Keep small scans and shuffles in several partitions, so that they are treated as large ones."""
     settings = {
@@ -64,3 +78,28 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, tmp_path_factory):
+    """Start the jobs of the module's selected tests side by side; one alone leaves most cores idle."""
+
+    def finish(job, data_dir, folder, arguments) -> Run:
+        if "output_dir" in inspect.signature(job).parameters:
+            arguments = {"output_dir": str(folder), **arguments}
+        result = job(spark, data_dir, **arguments)
+        return Run(result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), folder)
+
+    pool, futures = ThreadPoolExecutor(5), {}
+    for test in request.session.items:
+        if test.module is request.module and (mark := test.get_closest_marker("job")):
+            job, data_dir = mark.args[0], request.getfixturevalue(mark.args[1])
+            futures[test] = pool.submit(finish, job, data_dir, tmp_path_factory.mktemp("job"), mark.kwargs)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_jobs) -> Run:
+    """The outcome of the job that the test's ``job`` mark names."""
+    return started_jobs[request.node].result()

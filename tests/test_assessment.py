@@ -1,6 +1,7 @@
 """The whole assessment, and the command line that starts it."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -13,7 +14,7 @@ from scorewarden.features import INPUTS
 from scorewarden.plans.monthly import monthly_monitoring_run
 from scorewarden.session import shared_folder
 from scorewarden.sources.csv_files import BORROWER_COLUMNS
-from tests.support import brute_force_ks, pairwise_auc, read_report, to_pandas
+from tests.support import brute_force_ks, pairwise_auc, read_report
 
 FEW_TREES = ["--champion-trees", "2", "--folds-trees", "1", "--regressors-trees", "1"]
 
@@ -25,23 +26,33 @@ ALWAYS_WRITTEN = {
 }
 
 
-def run(spark, *argv):
-    job, arguments, _ = cli.parse([*map(str, argv), *FEW_TREES])
-    return to_pandas(job(spark, **arguments))
+def from_command_line(spark, data_dir, output_dir, command):
+    """Run a job into a folder where a stopped run has left a broken file, made up for the test."""
+    Path(output_dir, "scores").mkdir()
+    Path(output_dir, "scores/broken.parquet").touch()
+    job, arguments, _ = cli.parse([*command.split(), data_dir, "--output-dir", output_dir, *FEW_TREES])
+    return job(spark, **arguments)
 
 
-def test_the_summary_follows_from_what_the_run_wrote(spark, small_dir, tmp_path):
-    (tmp_path / "scores").mkdir()
-    (tmp_path / "scores/left_by_a_stopped_run.parquet").touch()
-    summary = run(spark, "full_validation_run", small_dir, "--output-dir", tmp_path)
+@pytest.fixture(scope="module")
+def csv_dir(small_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("csv")
+    rows = pd.read_parquet(f"{small_dir}/borrowers.parquet", columns=list(BORROWER_COLUMNS))
+    rows.to_csv(folder / "labelled.csv", index=False, na_rep="NA")
+    rows.assign(defaulted=None).to_csv(folder / "unlabelled.csv", index=False)
+    return str(folder)
+
 
+@pytest.mark.job(from_command_line, "small_dir", command="full_validation_run")
+def test_the_summary_follows_from_what_the_run_wrote(run):
+    summary = run.table.to_pandas()
     optional = {"attributions", "term_importance", "riskiest_borrower", "sensitivity_rank"}
-    written = {path.name for path in tmp_path.iterdir()}
+    written = {path.name for path in run.folder.iterdir()}
     assert written == ALWAYS_WRITTEN | optional | {"scorecard", "findings"}
-    assert set(read_report(tmp_path / "sensitivity_rank").feature) == set(INPUTS)
+    assert set(read_report(run.folder / "sensitivity_rank").feature) == set(INPUTS)
     assert dict(zip(summary.model_name, summary.trees)) == {"baseline": 0, "champion": 2}
 
-    splits = dict(list(pd.read_parquet(tmp_path / "scores").groupby("split")))
+    splits = dict(list(pd.read_parquet(run.folder / "scores").groupby("split")))
     train, held_out = splits["train"], splits["validation"]
     for line in summary.itertuples():
         column = f"{line.model_name}_score"
@@ -52,22 +63,21 @@ def test_the_summary_follows_from_what_the_run_wrote(spark, small_dir, tmp_path)
         assert line.ks == approx(brute_force_ks(held_out.defaulted, held_out[column]), abs=5.1e-5)
         assert line.auc_gap == approx(pairwise_auc(train.defaulted, train[column]) - auc, abs=5.1e-5)
         assert line.min_dir == approx(approval.min() / approval.max(), abs=5.1e-5)
-        assert line.drifted_inputs == (read_report(tmp_path / "stability_table").psi > 0.1).sum()
+        assert line.drifted_inputs == (read_report(run.folder / "stability_table").psi > 0.1).sum()
 
 
-def test_csv_files_with_model_imputation_and_skipped_steps(spark, small_dir, tmp_path):
-    rows = pd.read_parquet(f"{small_dir}/borrowers.parquet", columns=list(BORROWER_COLUMNS))
-    rows.to_csv(tmp_path / "labelled.csv", index=False, na_rep="NA")
-    rows.assign(defaulted=None).to_csv(tmp_path / "unlabelled.csv", index=False)
-    out = tmp_path / "out"
-    switches = ["--imputation", "model", "--skip-attributions", "--skip-sensitivity"]
-    summary = run(spark, "assess_csv_files", tmp_path, "--output-dir", out, *switches)
-
-    assert {path.name for path in out.iterdir()} == ALWAYS_WRITTEN
+@pytest.mark.job(
+    from_command_line,
+    "csv_dir",
+    command="assess_csv_files --imputation model --skip-attributions --skip-sensitivity",
+)
+def test_csv_files_with_model_imputation_and_skipped_steps(run, csv_dir):
+    summary, rows = run.table.to_pandas(), pd.read_csv(f"{csv_dir}/labelled.csv")
+    assert {path.name for path in run.folder.iterdir()} == ALWAYS_WRITTEN
     assert set(summary.n_train + summary.n_validation) == {len(rows)}
-    filled = pd.read_parquet(out / "unlabelled").query("income_missing == 1").income
+    filled = pd.read_parquet(run.folder / "unlabelled").query("income_missing == 1").income
     assert filled.notna().all() and filled.nunique() > 1
-    stages = PipelineModel.load(str(out / "models/baseline")).stages
+    stages = PipelineModel.load(str(run.folder / "models/baseline")).stages
     assert [type(stage).__name__ for stage in stages].count("GBTRegressionModel") == 2
 
 

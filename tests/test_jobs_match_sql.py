@@ -111,9 +111,14 @@ STATEMENTS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, awkward_dir, many_partitions, job):
-    result = job(spark, awkward_dir)
-    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[job], awkward_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    "statement",
+    [
+        pytest.param(statement, id=job.__name__, marks=pytest.mark.job(job, "awkward_dir"))
+        for job, statement in STATEMENTS.items()
+    ],
+)
+def test_job_matches_its_sql(run, awkward_dir, statement):
+    assert_same_rows(run.table, run_sql(statement, awkward_dir))
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in run.plan]

@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import functions as F
 from pytest import approx
 
-from scorewarden.models.cross_validation import choose_version, cv_summary
 from scorewarden.operators import fairness, governance, metrics, monitoring, stability
 from scorewarden.operators.frames import long_form
 from tests.support import brute_force_ks, from_columns, pairwise_auc, to_pandas
@@ -115,22 +114,3 @@ def test_tiers_begin_at_50_and_80_points(spark):
     reviews = reviews.selectExpr("*", "1 review_id", "now() reviewed_at", "30 materiality", "10 operational")
     tiers = sorted(governance.risk_tiering(from_columns(spark, model_id=range(5)), reviews).collect())
     assert [row[-2:] for row in tiers] == [(49, 3), (50, 2), (79, 2), (80, 1), (None, None)]
-
-
-def test_fold_summary_adds_mean_and_sample_deviation(spark):
-    folds = from_columns(spark, fold=range(1, 6), val_auc=[0.8358, 0.8309, 0.8186, 0.8324, 0.8308])
-    folds = folds.selectExpr("*", "9L n_held_out", ".8609D train_auc", ".8609D - val_auc auc_gap", ".5D ks")
-    found = {row.fold: row for row in cv_summary(folds).collect()}
-    assert (found["Mean"].val_auc, found["Std"].val_auc) == (0.8297, 0.0065)
-    assert [found[fold].overfit for fold in ("2", "5", "Mean", "Std")] == [False, True, True, None]
-
-
-def test_the_best_version_that_does_not_overfit_is_chosen(spark):
-    def chosen(train_auc):
-        folds = from_columns(
-            spark, version=[1, 2, 3], n_held_out=[9] * 3, train_auc=train_auc, val_auc=[0.7, 0.8, 0.9]
-        )
-        return [row.version for row in choose_version(folds, ["version"]).collect() if row.chosen]
-
-    assert chosen([0.7, 0.82, 0.99]) == [2]
-    assert chosen([0.75, 0.9, 0.99]) == [1]

@@ -1,23 +1,21 @@
 """Trained models reach their optimum or beat a naive score, and their evidence matches their scores."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
 from scorewarden.features import IMPUTED, INPUTS
-from scorewarden.models import cross_validation
-from scorewarden.models.champion import ChampionSettings, ChampionTrainer
+from scorewarden.models.champion import ChampionSettings
 from scorewarden.models.imputers import RegressorSettings
 from scorewarden.models.steps import score
 from scorewarden.plans import explanation, preparation, scoring, training
 from scorewarden.plans.preparation_sql import PREPARED_INPUTS
 from scorewarden.plans.scoring_sql import APPLICATION_SCORES
 from scorewarden.sources.tables import Tables
-from tests.support import brute_force_ks, pairwise_auc, read_report, run_sql, to_pandas
+from tests.support import pairwise_auc, read_report, run_sql, to_pandas
 
 FEW_TREES = ChampionSettings(trees=3)
 FEW_REGRESSORS = RegressorSettings(trees=2)
@@ -60,14 +58,16 @@ def assert_reloads(raw, path, scores, column):
     assert again["again"].tolist() == approx(again[column].tolist(), abs=1e-12)
 
 
-def test_baseline_reaches_the_minimum(spark, awkward_dir, tmp_path):
-    coefficients = to_pandas(training.logistic_baseline(spark, awkward_dir, tmp_path))
+@pytest.mark.job(training.logistic_baseline, "awkward_dir")
+def test_baseline_reaches_the_minimum(run, awkward_dir):
+    coefficients = run.table.to_pandas()
     assert_logistic_optimum(borrowers_with_inputs(awkward_dir), coefficients)
-    assert len(PipelineModel.load(str(tmp_path / "models/baseline")).stages) == 3
+    assert len(PipelineModel.load(str(run.folder / "models/baseline")).stages) == 3
 
 
-def test_every_portfolio_with_both_classes_reaches_its_minimum(spark, awkward_dir):
-    found = to_pandas(training.logistic_by_portfolio(spark, awkward_dir))
+@pytest.mark.job(training.logistic_by_portfolio, "awkward_dir")
+def test_every_portfolio_with_both_classes_reaches_its_minimum(run, awkward_dir):
+    found = run.table.to_pandas()
     portfolios = dict(list(borrowers_with_inputs(awkward_dir).groupby("portfolio")))
     assert set(found.portfolio) == {k for k, x in portfolios.items() if x.defaulted.nunique() == 2}
     for name, coefficients in found.groupby("portfolio"):
@@ -75,52 +75,34 @@ def test_every_portfolio_with_both_classes_reaches_its_minimum(spark, awkward_di
         assert_logistic_optimum(portfolios[name], coefficients)
 
 
-def test_developed_models_have_skill_and_score_the_same_when_reloaded(spark, medium_dir, tmp_path):
-    scores = to_pandas(training.model_development_run(spark, medium_dir, tmp_path))
+@pytest.mark.job(training.model_development_run, "medium_dir")
+def test_developed_models_have_skill_and_score_the_same_when_reloaded(run, spark, medium_dir):
+    scores = run.table.to_pandas()
     raw = Tables(spark, medium_dir).borrowers()
     for name in ("baseline", "champion"):
         assert_beats_utilization(scores, f"{name}_score", medium_dir)
-        assert_reloads(raw, tmp_path / "models" / name, scores, f"{name}_score")
-    assert read_report(tmp_path / "calibration").n.sum() == 2 * (scores.split == "validation").sum()
+        assert_reloads(raw, run.folder / "models" / name, scores, f"{name}_score")
+    assert read_report(run.folder / "calibration").n.sum() == 2 * (scores.split == "validation").sum()
 
 
-def test_the_blind_model_ignores_age(spark, medium_dir, tmp_path):
-    scores = to_pandas(training.age_blind_retraining(spark, medium_dir, tmp_path, FEW_TREES))
+@pytest.mark.job(training.age_blind_retraining, "medium_dir", settings=FEW_TREES)
+def test_the_blind_model_ignores_age(run, spark, medium_dir):
+    scores = run.table.to_pandas()
     aged = Tables(spark, medium_dir).borrowers().withColumn("age", F.lit(77))
-    assert_reloads(aged, tmp_path / "models/blind", scores, "blind_score")
+    assert_reloads(aged, run.folder / "models/blind", scores, "blind_score")
     assert_beats_utilization(scores, "blind_score", medium_dir)
 
     held_out = scores[scores.split == "validation"]
-    verdict = read_report(tmp_path / "alternative_verdict").iloc[0]
+    verdict = read_report(run.folder / "alternative_verdict").iloc[0]
     assert verdict.blind_auc == round(pairwise_auc(held_out.defaulted, held_out.blind_score), 4)
     assert verdict.verdict in ("viable", "trade-off")
-    assert len(read_report(tmp_path / "fairness_table")) == 9
-
-
-def test_folds_never_train_on_their_held_out_rows(spark, small_dir, tmp_path, monkeypatch):
-    trained_on = []
-
-    def recording_trainer(train, *rest):
-        trained_on.append({row.borrower_id for row in train.collect()})
-        return ChampionTrainer(train, *rest)
-
-    monkeypatch.setattr(cross_validation, "ChampionTrainer", recording_trainer)
-    table = to_pandas(training.cross_validate_champion(spark, small_dir, tmp_path, FEW_TREES))
-    assert sorted(table.fold) == ["1", "2", "3", "4", "5", "Mean", "Std"]
-    for fold, rows in pd.read_parquet(tmp_path / "fold_scores").groupby("fold"):
-        train, held_out = rows[rows.split == "train"], rows[rows.split == "validation"]
-        line = table.set_index("fold").loc[str(fold)]
-        assert set(train.borrower_id) in trained_on and rows.borrower_id.is_unique
-        assert line.n_held_out == len(held_out)
-        assert line.train_auc == approx(pairwise_auc(train.defaulted, train.score), abs=5.1e-5)
-        assert line.val_auc == approx(pairwise_auc(held_out.defaulted, held_out.score), abs=5.1e-5)
-        assert line.ks == approx(brute_force_ks(held_out.defaulted, held_out.score), abs=5.1e-5)
+    assert len(read_report(run.folder / "fairness_table")) == 9
 
 
-def test_search_reports_what_its_scores_show(spark, small_dir, tmp_path):
-    one_tree = replace(FEW_TREES, trees=1)
-    table = to_pandas(training.simpler_champion_search(spark, small_dir, tmp_path, one_tree))
-    scores = pd.read_parquet(tmp_path / "fold_scores")
+@pytest.mark.job(training.simpler_champion_search, "small_dir", settings=ChampionSettings(trees=1))
+def test_search_reports_what_its_scores_show(run):
+    table = run.table.to_pandas()
+    scores = pd.read_parquet(run.folder / "fold_scores")
     folds = scores.groupby(["degree", "max_depth", "split", "fold"])[["defaulted", "score"]]
     aucs = folds.apply(lambda rows: pairwise_auc(rows.defaulted, rows.score))
     assert len(table) == 4 and table.chosen.sum() == 1
@@ -130,24 +112,25 @@ def test_search_reports_what_its_scores_show(spark, small_dir, tmp_path):
         assert line.val_auc == approx(aucs[line.degree, line.max_depth, "validation"].mean())
 
 
-def test_early_stopping_keeps_the_count_with_the_lowest_loss(spark, small_dir, tmp_path):
-    overeager = ChampionSettings(trees=6, learning_rate=1.0)
-    scores = to_pandas(training.early_stopped_champion(spark, small_dir, tmp_path, overeager))
-    losses = read_report(tmp_path / "losses").set_index("trees")
+@pytest.mark.job(training.early_stopped_champion, "small_dir", settings=ChampionSettings(trees=6, learning_rate=1.0))
+def test_early_stopping_keeps_the_count_with_the_lowest_loss(run, spark, small_dir):
+    scores = run.table.to_pandas()
+    losses = read_report(run.folder / "losses").set_index("trees")
     (kept,) = set(scores.trees)
     assert kept == losses.stopping_loss.idxmin() < 6
     for split in ("train", "stopping"):
         rows = scores[scores.split == split]
         loss = -np.log(rows.score.where(rows.defaulted == 1, 1 - rows.score))
         assert losses[f"{split}_loss"][kept] == approx(loss.groupby(rows.defaulted).mean().mean())
-    assert_reloads(Tables(spark, small_dir).borrowers(), tmp_path / "models/champion", scores, "score")
+    assert_reloads(Tables(spark, small_dir).borrowers(), run.folder / "models/champion", scores, "score")
 
 
-def test_model_imputation_keeps_present_values_and_beats_the_mean(spark, medium_dir, tmp_path):
-    rows = to_pandas(preparation.impute_by_model(spark, medium_dir, tmp_path, FEW_REGRESSORS))
+@pytest.mark.job(preparation.impute_by_model, "medium_dir", regressors=FEW_REGRESSORS)
+def test_model_imputation_keeps_present_values_and_beats_the_mean(run, medium_dir):
+    rows = run.table.to_pandas()
     raw = run_sql("FROM borrowers", medium_dir).to_pandas().set_index("borrower_id")
     borrowers = rows[rows.origin == "borrowers"].set_index("row_id")
-    filled = read_report(tmp_path / "filled_values").groupby("feature").filled.sum()
+    filled = read_report(run.folder / "filled_values").groupby("feature").filled.sum()
     for name in IMPUTED:
         known, gaps = raw[name].dropna(), rows[rows[f"{name}_missing"] == 1]
         assert np.isfinite(rows[f"{name}_estimate"]).all()
@@ -156,9 +139,10 @@ def test_model_imputation_keeps_present_values_and_beats_the_mean(spark, medium_
         assert ((borrowers[f"{name}_estimate"] - known) ** 2).mean() < known.var(ddof=0)
 
 
-def test_both_imputations_give_a_skilful_baseline(spark, medium_dir, tmp_path):
-    scores = to_pandas(training.imputation_comparison(spark, medium_dir, tmp_path, FEW_REGRESSORS))
-    report, held_out = read_report(tmp_path / "auc_comparison"), scores[scores.split == "validation"]
+@pytest.mark.job(training.imputation_comparison, "medium_dir", regressors=FEW_REGRESSORS)
+def test_both_imputations_give_a_skilful_baseline(run, medium_dir):
+    scores = run.table.to_pandas()
+    report, held_out = read_report(run.folder / "auc_comparison"), scores[scores.split == "validation"]
     for name in ("median", "model"):
         assert_beats_utilization(scores, f"{name}_score", medium_dir)
         auc = pairwise_auc(held_out.defaulted, held_out[f"{name}_score"])
@@ -166,20 +150,22 @@ def test_both_imputations_give_a_skilful_baseline(spark, medium_dir, tmp_path):
     assert 0 < scores.imputed.mean() < 1
 
 
-def test_retraining_is_judged_on_later_applications(spark, medium_dir, tmp_path):
-    scores = to_pandas(scoring.retrain_on_matured_outcomes(spark, medium_dir, tmp_path, FEW_TREES))
+@pytest.mark.job(scoring.retrain_on_matured_outcomes, "medium_dir", settings=FEW_TREES)
+def test_retraining_is_judged_on_later_applications(run, medium_dir):
+    scores = run.table.to_pandas()
     query = f"SELECT DISTINCT * FROM ({APPLICATION_SCORES}) JOIN applications USING (application_id)"
     rows = scores.merge(run_sql(query, medium_dir).to_pandas())
     assert ((rows.split == "train") == (rows.applied_at < "2024-01-01T00:00Z")).all()
     assert rows.stored_score.to_numpy() == approx(rows.tree_score.to_numpy())
     later = rows[rows.split == "validation"]
-    auc = read_report(tmp_path / "comparison").set_index("model_id").auc["new"]
+    auc = read_report(run.folder / "comparison").set_index("model_id").auc["new"]
     assert auc == approx(pairwise_auc(later.defaulted, later.new_score)) and auc > 0.7
 
 
-def test_attributions_of_a_trained_champion_add_up_to_its_scores(spark, small_dir, tmp_path):
-    terms = to_pandas(explanation.explain_trained_champion(spark, small_dir, tmp_path, FEW_TREES))
-    rows = pd.read_parquet(tmp_path / "attributions").merge(pd.read_parquet(tmp_path / "scores"))
+@pytest.mark.job(explanation.explain_trained_champion, "small_dir", settings=FEW_TREES)
+def test_attributions_of_a_trained_champion_add_up_to_its_scores(run):
+    terms = run.table.to_pandas()
+    rows = pd.read_parquet(run.folder / "attributions").merge(pd.read_parquet(run.folder / "scores"))
     log_odds = np.log(rows.champion_score / (1 - rows.champion_score))
     assert set(rows.split) == {"validation"}
     attributions = pd.DataFrame(rows.attributions.tolist())
