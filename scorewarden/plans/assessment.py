@@ -109,7 +109,8 @@ def _develop_and_validate(
     spark, held_out = outputs.spark, sample.where("split = 'validation'")
     learners = standard_learners(options.champion)
     models, scores = fit_and_save(sample, prepared.imputer, learners, outputs)
-    stability = prepared.stability.withColumn("model_id", F.lit("champion"))
+    # Stored, because Spark would turn a join on a visible constant into a nested loop.
+    stability = checkpoint(prepared.stability.withColumn("model_id", F.lit("champion")))
     pair = parameter_table(spark, [("champion", "baseline")], "model_id string, baseline_id string")
 
     steps = [partial(validate, stack_scores(scores, models), lambda: stability, pair, outputs)]

@@ -209,7 +209,7 @@ def simpler_champion_search(
         for depth in SEARCH_DEPTHS
     ]
     scores = cross_validation.fold_scores(rows, "borrower_id", INPUTS, versions)
-    version = ["degree", "max_depth"]
+    version = cross_validation.VERSION_COLUMNS
     folds = cross_validation.fold_metrics(outputs.table("fold_scores", scores), version)
     return cross_validation.choose_version(folds, version)
 
