@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorewarden.features import LABEL
 from scorewarden.functions import sqltext as sql
 from scorewarden.functions.numeric import at_decimals, round_half_even
-from scorewarden.operators.frames import with_place
+from scorewarden.operators.frames import checkpoint, with_place
 from scorewarden.operators.metrics import evaluate
 from scorewarden.operators.terms import term_name
 from scorewarden.session import concurrently
@@ -20,7 +20,7 @@ CHANGE_PCT = 10
 
 
 def perturbed_scores(
-    rows: DataFrame,
+    scored: DataFrame,
     scorer: Scorer,
     inputs: Sequence[str],
     keep: Sequence[str] = (),
@@ -28,12 +28,12 @@ def perturbed_scores(
 ) -> DataFrame:
     """Per row and scenario (``input_no`` from 1, ``change_pct``): the ``score`` and its ``delta``.
 
-    All scenarios go through the model in one pass, and caps are not applied again. An input of 0
-    cannot change, which holds for most late counts and flags, so those scenarios skip the model.
+    ``scored`` holds the inputs and their unperturbed ``score``. All scenarios go through the model in
+    one pass, and caps are not applied again. An input of 0 cannot change, which holds for most late
+    counts and flags, so those scenarios skip the model.
     """
     scenarios = (
-        scorer(rows.select(*keep, *map(sql.quoted, inputs)))
-        .withColumnRenamed("score", "original")
+        scored.withColumnRenamed("score", "original")
         .select("*", F.posexplode(F.array(*map(sql.quoted, inputs))).alias("input_no", "value"))
         .withColumn("input_no", F.col("input_no") + 1)
         .withColumn("change_pct", F.explode(F.lit([change_pct, -change_pct])))
@@ -56,7 +56,7 @@ def perturbation_deltas(
 ) -> DataFrame:
     """The signed ``mean_delta`` of the score per group, ``feature`` and ``change_pct``."""
     return (
-        perturbed_scores(rows, scorer, inputs, by)
+        perturbed_scores(_scored_once(rows, scorer, inputs, by), scorer, inputs, by)
         .groupBy(*by, "input_no", "change_pct")
         .agg(F.avg("delta").alias("mean_delta"))
         .select(*by, term_name(inputs, "input_no").alias("feature"), "change_pct", "mean_delta")
@@ -79,11 +79,11 @@ def sensitivity_rank(rows: DataFrame, scorer: Scorer, inputs: Sequence[str]) ->
 
 def auc_sensitivity(rows: DataFrame, scorer: Scorer, inputs: Sequence[str]) -> DataFrame:
     """Rank the inputs by how far their two scenarios move the AUC from its unperturbed value."""
-    scenario = ["input_no", "change_pct"]
+    scored, scenario = _scored_once(rows, scorer, inputs, [LABEL]), ["input_no", "change_pct"]
     base, moved = concurrently(
         rows.sparkSession,
-        lambda: evaluate(scorer(rows), []).select("auc").first().auc,
-        lambda: evaluate(perturbed_scores(rows, scorer, inputs, [LABEL]), scenario),
+        lambda: evaluate(scored, []).select("auc").first().auc,
+        lambda: evaluate(perturbed_scores(scored, scorer, inputs, [LABEL]), scenario),
     )
     aucs = moved.groupBy(term_name(inputs, "input_no").alias("feature")).agg(
         F.expr(sql.double(base)).alias("base_auc"),
@@ -94,6 +94,10 @@ def auc_sensitivity(rows: DataFrame, scorer: Scorer, inputs: Sequence[str]) -> D
     return _ranked(aucs.withColumn("avg_abs_change", change), "avg_abs_change", inputs)
 
 
+def _scored_once(rows: DataFrame, scorer: Scorer, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    return checkpoint(scorer(rows.select(*keep, *map(sql.quoted, inputs))))
+
+
 def _going(column: str, direction: str) -> Column:
     return F.expr(f"max({column}) FILTER (WHERE change_pct {direction})")
 

@@ -50,7 +50,12 @@ def full_validation_run(
     output_dir: str | None = None,
     options: AssessmentOptions = AssessmentOptions(),
 ) -> DataFrame:
-    """Run all four stages from raw borrowers to evidence tables, and sum up the two new models."""
+    """Run all four stages from raw borrowers to evidence tables, and sum up the two new models.
+
+    Writes what the stages write on their own: the prepared tables and their reports, both models and
+    their scores, the validation tables and checklist, the scorecard and the findings. To that it adds
+    the cross-validation, the attributions, the sensitivity rank and the ``summary``.
+    """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "full_validation_run", output_dir)
     applications = tables.applications(*FEATURES)
@@ -113,12 +118,15 @@ def _develop_and_validate(
     stability = checkpoint(prepared.stability.withColumn("model_id", F.lit("champion")))
     pair = parameter_table(spark, [("champion", "baseline")], "model_id string, baseline_id string")
 
+    def write_sensitivity() -> None:
+        ranking = sensitivity_rank(held_out, partial(score, model=models["champion"]), INPUTS)
+        outputs.report("sensitivity_rank", ranking, "place")
+
     steps = [partial(validate, stack_scores(scores, models), lambda: stability, pair, outputs)]
     if not options.skip_attributions:
         steps.append(partial(write_explanations, held_out, models["champion"], outputs))
     if not options.skip_sensitivity:
-        ranking = sensitivity_rank(held_out, partial(score, model=models["champion"]), INPUTS)
-        steps.append(partial(outputs.report, "sensitivity_rank", ranking, "place"))
+        steps.append(write_sensitivity)
     validation, *_ = concurrently(spark, *steps)
     return _summary(validation, scores, stability, models["champion"])
 
