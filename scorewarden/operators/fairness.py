@@ -149,7 +149,7 @@ def alternative_summary(metrics: DataFrame, fairness: DataFrame) -> DataFrame:
 
 
 def alternative_verdict(pairs: DataFrame, summary: DataFrame) -> DataFrame:
-    """Judge each pair of ``model_id`` and ``blind_id`` by their ``alternative_summary`` rows.
+    """Compare each pair of ``model_id`` and ``blind_id`` by their ``alternative_summary`` rows.
 
     The blind model is 'viable' if it is fairer at about the same AUC, else a 'trade-off'.
     """

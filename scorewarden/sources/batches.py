@@ -16,6 +16,9 @@ from scorewarden.sources.outputs import Outputs
 # Reduces rows to one per key. Merging in steps must give the same as merging everything at once.
 Merge = Callable[[DataFrame], DataFrame]
 
+# Some clusters turn the marker of a complete folder off, and no batch would then count.
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class AppendTable:
     """A table to which each batch adds its rows. Any Parquet reader can read its folder."""
@@ -35,7 +38,8 @@ class AppendTable:
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as read back."""
-        rows.select(self.columns).write.mode("overwrite").parquet(self._folder(batch))
+        writer = rows.select(self.columns).write.mode("overwrite").option(_MARK_COMPLETE, True)
+        writer.parquet(self._folder(batch))
         return self.read_batches([batch])
 
     def read(self, before: int | None = None) -> DataFrame:

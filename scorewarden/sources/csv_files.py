@@ -47,19 +47,18 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_borrower_lines(lines: DataFrame) -> DataFrame:
-    """Judge each ``raw_line`` and add ``accepted``, a ``reason`` if not, and the typed columns.
+    """Check each ``raw_line`` and add ``accepted``, a ``reason`` if not, and the typed columns.
 
     Spark's CSV parser is lenient: it takes ``NaN``, ``1d`` and stray quotes. The fields are
     therefore checked against strict patterns first, and only lines that pass reach the parser.
     """
-    line = F.regexp_replace("raw_line", r"\r\z", "")
-    # The patterns allow quotes and spaces only around a value, so all of them can go.
-    bare = F.when(F.col("reason").isNull(), F.translate(line, '" ', ""))
+    # The patterns allow quotes, spaces and a carriage return only around values, so all can go.
+    bare = F.when(F.col("reason").isNull(), F.regexp_replace("raw_line", r'[" \r]', ""))
     overflow = " ".join(
         f"WHEN abs(parsed.{name}) = double('inf') THEN '{name} is too large'" for name in FEATURES
     )
     return (
-        lines.withColumn("fields", F.split(line, ","))
+        lines.withColumn("fields", F.split("raw_line", ","))
         .withColumn("reason", _format_problem())
         .withColumn("parsed", F.from_csv(bare, BORROWER_SCHEMA, {"nullValue": "NA"}))
         .withColumn("reason", F.coalesce("reason", F.expr(f"CASE {overflow} END")))
@@ -96,12 +95,13 @@ def read_evidence(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def _format_problem() -> Column:
     """The first way in which the array ``fields`` breaks the format, or NULL."""
+    width = len(BORROWER_COLUMNS)
 
     def breaks(position: int, value: str) -> str:
-        field = rf'\A *+(?:" *+(?:{value}) *+"|(?:{value})) *+\z'
+        end = r"\r?\z" if position == width - 1 else r"\z"
+        field = rf'\A *+(?:" *+(?:{value}) *+"|(?:{value})) *+{end}'
         return f"fields[{position}] NOT RLIKE {sql.string(field)}"
 
-    width = len(BORROWER_COLUMNS)
     problems = {
         f"size(fields) <> {width}": f"the line does not have {width} fields",
         breaks(0, _ID): "borrower_id is not 1 to 18 digits",

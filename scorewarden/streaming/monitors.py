@@ -24,7 +24,7 @@ from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import MATURITY_CUTOFF, USABLE_SCORE, Tables
 from scorewarden.streaming.micro_batches import FILES_PER_BATCH, catch_up, count_once
 
-# An override rate is judged only over at least this many decisions.
+# An override rate is flagged only over at least this many decisions.
 MIN_DECISIONS = 30
 
 _MONTH = ["month_start"]

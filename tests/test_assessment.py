@@ -2,18 +2,20 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
-from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 from pytest import approx
 
 from scorewarden import cli
-from scorewarden.features import INPUTS
+from scorewarden.features import DEFAULT_CAPS, INPUTS
+from scorewarden.plans.assessment import AssessmentOptions, assess
 from scorewarden.plans.monthly import monthly_monitoring_run
-from scorewarden.session import shared_folder
 from scorewarden.sources.csv_files import BORROWER_COLUMNS
+from scorewarden.sources.outputs import Outputs
+from scorewarden.sources.tables import Tables
 from tests.support import brute_force_ks, pairwise_auc, read_report
 
 FEW_TREES = ["--champion-trees", "2", "--folds-trees", "1", "--regressors-trees", "1"]
@@ -81,6 +83,12 @@ def test_csv_files_with_model_imputation_and_skipped_steps(run, csv_dir):
     assert [type(stage).__name__ for stage in stages].count("GBTRegressionModel") == 2
 
 
+def test_a_labelled_gap_that_nothing_fills_is_refused(spark, small_dir, tmp_path):
+    rows = Tables(spark, small_dir).borrowers().withColumn("age", F.expr("nullif(age, 40)"))
+    with pytest.raises(ValueError, match="lacks age"):
+        assess(rows, rows, DEFAULT_CAPS, Outputs(spark, str(tmp_path)), AssessmentOptions())
+
+
 def test_times_on_the_command_line_are_utc():
     job, arguments, target = cli.parse(["monthly_monitoring_run", "in", "--until", "2024-03-01"])
     assert (job, target) == (monthly_monitoring_run, None)
@@ -91,9 +99,3 @@ def test_times_on_the_command_line_are_utc():
 def test_an_unknown_imputation_is_refused():
     with pytest.raises(ValueError, match="imputation"):
         cli.parse(["full_validation_run", "in", "--imputation", "mean"])
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

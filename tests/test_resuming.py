@@ -7,7 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from scorewarden.plans import intake, intake_sql, monthly, monthly_sql
 from scorewarden.sources.batches import AppendTable, UpsertTable, adding_up, frozen
@@ -69,6 +69,11 @@ def test_stream_resumes_after_a_crash_in_mid_batch(spark, awkward_dir, tmp_path,
     assert_same_rows(job(spark, data, state).toArrow(), run_sql(STREAMS[job], awkward_dir))
 
 
+def test_a_stream_on_a_missing_table_fails(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        monitors.stream_override_rate(spark, tmp_path)
+
+
 def test_monthly_run_resumes_with_other_batch_sizes(spark, awkward_dir, tmp_path, monkeypatch):
     first_year = datetime(2024, 1, 1, tzinfo=UTC)
     early = monthly.monthly_monitoring_run(spark, awkward_dir, tmp_path, first_year, batches=1)

@@ -151,7 +151,7 @@ def test_both_imputations_give_a_skilful_baseline(run, medium_dir):
 
 
 @pytest.mark.job(scoring.retrain_on_matured_outcomes, "medium_dir", settings=FEW_TREES)
-def test_retraining_is_judged_on_later_applications(run, medium_dir):
+def test_retraining_is_measured_on_later_applications(run, medium_dir):
     scores = run.table.to_pandas()
     query = f"SELECT DISTINCT * FROM ({APPLICATION_SCORES}) JOIN applications USING (application_id)"
     rows = scores.merge(run_sql(query, medium_dir).to_pandas())
