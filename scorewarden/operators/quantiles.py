@@ -40,7 +40,7 @@ def order_statistics(values: DataFrame, by: Sequence[str], targets: int, rank: s
     small = values.rdd.getNumPartitions() <= 1
     values = values.select(*by, "value", F.expr("value" if small else _CELL).alias("cell"))
     brackets = (
-        _runs(values.withColumn("below", F.lit(0)), [*by, "below"], ["cell"], within=by)
+        _runs(values.withColumn("below", F.lit(0)), by, ["below", "cell"])
         .withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
         .withColumn("target", F.expr(f"explode(sequence(0, {targets - 1}))"))
         .withColumn("rank", F.expr(rank))
@@ -87,11 +87,12 @@ def exact_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return halves.select(*by, F.get("quantiles", 0).alias("median"))
 
 
-def _runs(
-    values: DataFrame, whole: Sequence[str], parts: Sequence[str], within: Sequence[str]
-) -> DataFrame:
-    """Cut each ``whole`` into runs of neighbouring values, and count the values ``below`` each."""
-    so_far = Window.partitionBy(*within).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+def _runs(values: DataFrame, whole: Sequence[str], parts: Sequence[str]) -> DataFrame:
+    """Cut each ``whole`` by ``parts`` into runs of neighbouring values: ``size``, ``low`` and ``high``.
+
+    ``below`` comes in as the number of values before the whole and goes out as that before the run.
+    """
+    so_far = Window.partitionBy(*whole).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
     return (
         values.groupBy(*whole, *parts)
         .agg(F.expr("count(value) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
@@ -117,7 +118,7 @@ def _narrow(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFr
             )
         )
         bracket = [*by, "cell", "n", "target", "rank", "below"]
-        narrowed = _runs(inside, bracket, ["part", "own_part"], within=bracket).where(_HOLDS_RANK)
+        narrowed = _runs(inside, bracket, ["part", "own_part"]).where(_HOLDS_RANK)
         brackets = brackets.where(f"NOT ({is_wide})").union(narrowed.select(brackets.columns))
         if largest <= MAX_SORTED_ROWS:
             return brackets

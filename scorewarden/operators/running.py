@@ -46,10 +46,12 @@ def running_totals(
     )
     totals = {f"{name}_so_far": F.sum(name).over(so_far) for name in counts}
     totals |= {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in counts}
+    headed = ranged.unionByName(carries, allowMissingColumns=True)
+    if (tasks := ranged.rdd.getNumPartitions()) > 1:
+        # One task per range; hashing would give some tasks several ranges and others none.
+        headed = headed.repartitionById(tasks, "range")
     return (
-        ranged.unionByName(carries, allowMissingColumns=True)
-        .repartitionById(max(ranged.rdd.getNumPartitions(), 1), "range")
-        .withColumns(totals)
+        headed.withColumns(totals)
         .where(F.col(key).isNotNull() | F.col("starts_group"))
         .drop("range", "starts_group")
     )
