@@ -31,7 +31,7 @@ class Network(NamedTuple):
         inputs = rng.normal(0, 0.3, (2, 3, PAD + 1, hidden))
         inputs[:, 0] += 1
         # Padding saturates the update gate: it leaves the state alone and gets no gradient.
-        inputs[:, 0, PAD] = 1e4
+        inputs[:, 0, PAD] = 60
         recurrent = rng.normal(0, hidden**-0.5, (2, 3, hidden, hidden))
         output = rng.normal(0, hidden**-0.5, (2, classes, hidden))
         return cls(*(x.astype(np.float32) for x in (inputs, recurrent, output, np.zeros((classes, 1)))))
@@ -75,10 +75,11 @@ class Network(NamedTuple):
             for symbols, step_logits in zip(windows[order], logits[order]):
                 given, carried = self.inputs[side].take(symbols, axis=1), state @ self.recurrent[side]
                 given[:2] += carried[:2]
-                z, r = _sigmoid_in_place(given[:2])
+                z, r = _logistic_in_place(given[:2], 1)
                 n = given[2]
                 n += r * carried[2]
-                np.tanh(n, out=n)
+                _logistic_in_place(n, 2)
+                n -= 1
                 before, state = state, state - n
                 state *= z
                 state += n
@@ -111,9 +112,9 @@ def train(
     return network
 
 
-def _sigmoid_in_place(x: np.ndarray) -> np.ndarray:
-    x *= 0.5
-    np.tanh(x, out=x)
-    x *= 0.5
-    x += 0.5
-    return x
+def _logistic_in_place(x: np.ndarray, scale: int) -> np.ndarray:
+    """``scale * sigmoid(scale * x)``. With scale 2 that is ``1 + tanh(x)``, at half the cost of ``np.tanh``."""
+    x *= -scale
+    np.exp(x, out=x)
+    x += 1
+    return np.divide(scale, x, out=x)
