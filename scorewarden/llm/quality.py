@@ -24,7 +24,7 @@ class QualityLimits:
     min_words: int = 50
     max_repeated_percent: int = 50
     # In nats per n-gram. Text like the trusted documents scores around 0 or above.
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.125
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class LikelihoodRatio:
 
 
 def fit_likelihood_ratio(
-    trusted: DataFrame, raw: DataFrame, text_column: str = "text", buckets: int = 1 << 15, smoothing: float = 4.0
+    trusted: DataFrame, raw: DataFrame, text_column: str = "text", buckets: int = 1 << 17, smoothing: float = 16.0
 ) -> LikelihoodRatio:
     """Count the n-grams of both tables. Tasks combine their counts, so only the buckets are shuffled.
 
@@ -65,7 +65,7 @@ def fit_likelihood_ratio(
         return LikelihoodRatio((0.0,) * buckets)
     scale = sum(in_trusted) / sum(in_raw)
     ratios = ((seen + smoothing) / (scale * usual + smoothing) for seen, usual in zip(in_trusted, in_raw))
-    return LikelihoodRatio(tuple(round(math.log(ratio), 5) for ratio in ratios))
+    return LikelihoodRatio(tuple(round(math.log(ratio), 3) for ratio in ratios))
 
 
 def judge_quality(
