@@ -7,8 +7,9 @@ and a span of the final text is traced back through the alignments of the whole
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
-from operator import attrgetter
+from collections.abc import Callable, Iterable
+from itertools import groupby
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 # Cyrillic and Greek letters, and punctuation, that look like ASCII but have no such decomposition.
@@ -105,12 +106,24 @@ def _plain_character(match: re.Match) -> str:
     return plain if plain.isascii() else character
 
 
+def _written_digits(match: re.Match) -> str:
+    """A run of spelled digits as one number."""
+    return "".join(_SPELLED.get(name, name) for name in re.findall(r"\w+", match[0].lower()))
+
+
 def _disguise(word: str, symbol: str) -> str:
     """``[at]``, ``(at)``, ``{@}``, ``<at>``, ``_at_`` and the like, with the spaces around them."""
     return rf" ?(?:[\[({{<] ?(?:{word}|{symbol}) ?[\])}}>]|_{word}_) ?"
 
 
-_NAME = "|".join(name for name in _SPELLED if name != "plus")
+def _any_word(words: Iterable[str]) -> str:
+    """One of the words, in any case. Branching on the first letter rejects other words at once."""
+    branches = groupby(sorted(words), itemgetter(0))
+    endings = (f"[{first}{first.upper()}](?i:{'|'.join(word[1:] for word in own)})" for first, own in branches)
+    return rf"(?:{'|'.join(endings)})\b"
+
+
+_DIGIT = _any_word(_SPELLED)
 _DOT = rf"(?:{_disguise('dot', '[.]')}| dot )"
 _LABEL = "[a-z0-9-]{1,63}+"
 # A bare "at" is an everyday word, so it counts only before a domain whose last dot is disguised too.
@@ -119,10 +132,7 @@ _AT = rf"{_disguise('at', '@')}| @ | at (?=(?:{_LABEL}(?:\.|{_DOT})){{0,8}}{_LAB
 CASCADE = (
     # Everything but ASCII and the accented letters of Latin-1.
     Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), _plain_character),
-    Transducer(
-        re.compile(rf"\b(?:(?:{_NAME})\b|plus (?=[0-9]|(?:{_NAME})\b))", re.IGNORECASE),
-        lambda match: _SPELLED.get(match[0].lower().rstrip(), match[0]),
-    ),
+    Transducer(re.compile(rf"\b{_DIGIT}(?:[ -]{_DIGIT})*+(?:(?<=(?i:plus)) )?"), _written_digits),
     Transducer(
         re.compile(rf"(?<=[a-z0-9])(?:(?P<at>{_AT})|{_DOT})(?=[a-z0-9])", re.IGNORECASE),
         lambda match: "@" if match["at"] else ".",
