@@ -10,6 +10,7 @@ space and marks the ends of words. The ids are those that the library gives with
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -17,12 +18,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from scorewarden.llm.arrays import Ragged, chunks, split_words, utf8_bytes
+from scorewarden.llm.arrays import Ragged, chunks, offsets, split_words, utf8_bytes
 from scorewarden.llm.columns import constant_array
 from scorewarden.llm.corpus import scratch_path
 from scorewarden.llm.mapped import map_arrays, write_arrays
@@ -43,6 +43,12 @@ _PRE_TOKENIZERS = [
 ]
 _MAX_LEXICON_WORD_BYTES = 64
 
+# What words cannot be cut by character class alone: anything beyond Latin Extended-A, apostrophes, the
+# white space of Latin-1, and the one capital whose lower case is two characters.
+_UNUSUAL = r"[^\x00-\x{17f}]|['\x85\xa0İ]"
+_LETTER, _NUMBER, _SIGN = range(3)
+_CLASSES = np.array([{"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(chr(x))[0], _SIGN) for x in range(0x180)], np.int8)
+
 
 @dataclass(frozen=True)
 class WordSplitter:
@@ -54,32 +60,31 @@ class WordSplitter:
         """The distinct words, and every text as indexes into them.
 
         No word spans white space, so only the distinct stretches between white space are looked at.
-        Latin ones are cut in one sweep. The others are left to the tokenizer library's normaliser and
-        pattern, because its Unicode tables differ from Python's in the newer scripts.
+        Plain Latin ones are cut all at once. The others are left to the tokenizer library's normaliser
+        and pattern, because its Unicode tables differ from Python's in the newer scripts.
         """
         stretches, layout = split_words(texts)
-        unusual = "|".join([r"[^\x00-\x{17f}]", *map(re.escape, self.special)])
-        latin = pc.invert(pc.match_substring_regex(stretches, unusual)).to_numpy(zero_copy_only=False)
-        words = regex.findall(_WORD + "|\n", "\n".join([*stretches.filter(latin).to_pylist(), ""]).lower())
-        words = pa.array([*words, *self._split_unusual(stretches.filter(~latin).to_pylist())], pa.string())
-
-        ends = pc.equal(words, "\n").to_numpy(zero_copy_only=False)
-        encoded = words.filter(~ends).dictionary_encode()
-        by_stretch = Ragged(encoded.indices.to_numpy(), np.diff(np.flatnonzero(ends), prepend=-1) - 1)
-        return encoded.dictionary, _expand(Ragged(_places(latin)[layout.values], layout.lengths), by_stretch)
-
-    def _split_unusual(self, stretches: list[str]) -> Iterator[str]:
+        unusual = "|".join([_UNUSUAL, *map(re.escape, self.special)])
+        plain = ~pc.match_substring_regex(stretches, unusual).to_numpy(zero_copy_only=False)
+        cut = pa.concat_arrays([_cut_plain(stretches.filter(plain)), self._cut_unusual(stretches.filter(~plain))])
+        encoded = cut.flatten().dictionary_encode()
+        by_stretch = Ragged(encoded.indices.to_numpy(), cut.value_lengths().to_numpy())
+        return encoded.dictionary, _expand(Ragged(_places(plain)[layout.values], layout.lengths), by_stretch)
+
+    def _cut_unusual(self, stretches: pa.Array) -> pa.ListArray:
         normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         pattern = pre_tokenizers.Split(Regex(_WORD), "removed", invert=True)
         longest_first = sorted(self.special, key=len, reverse=True)
         special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        for stretch in stretches:
+
+        def words(stretch: str) -> Iterator[str]:
             for part in special.split(stretch):
                 if part in self.special:
                     yield part
                 else:
                     yield from (word for word, _ in pattern.pre_tokenize_str(normalizer.normalize_str(part)))
-            yield "\n"
+
+        return pa.array([list(words(stretch)) for stretch in stretches.to_pylist()], pa.list_(pa.string()))
 
 
 @dataclass(frozen=True)
@@ -177,6 +182,22 @@ def _check_supported(config: dict) -> None:
         raise ValueError("expected a lower-casing byte-level BPE with word ends and no decoder")
 
 
+def _cut_plain(stretches: pa.Array) -> pa.ListArray:
+    """The lower-case words of each stretch: one starts at every digit and wherever the class changes."""
+    data, lengths = utf8_bytes(pc.utf8_lower(stretches))
+    leads = np.flatnonzero(data >> 6 != 0b10)
+    codes = data[leads].astype(np.int16)
+    long = codes >= 0x80
+    codes[long] = (codes[long] & 0x1F) << 6 | data[leads[long] + 1] & 0x3F
+    classes = _CLASSES[codes]
+    starts = np.zeros(len(data) + 1, bool)
+    starts[leads] = (classes != np.roll(classes, 1)) | (classes == _NUMBER)
+    starts[offsets(lengths)] = True
+    edges = np.flatnonzero(starts).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(edges, offsets(lengths)).astype(np.int32), words)
+
+
 def _count_words(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batch[0] for batch in batches):
