@@ -1,7 +1,7 @@
 """The stored release: a tree model and a linear model with their shared preparation.
 
-Its three tables hold parameters, not data. They are collected under fixed limits and turned into
-column expressions, so scoring needs no join, no shuffle and no Python, and also works on a stream.
+Its three tables hold parameters, not data. They are collected under stated limits and turned into
+column expressions, so scoring needs no join and no shuffle, and also works on a stream.
 """
 
 from functools import cached_property
@@ -14,17 +14,16 @@ from scorewarden.functions import sqltext as sql
 from scorewarden.functions.numeric import sigmoid
 from scorewarden.operators.attribution import shap_values
 from scorewarden.operators.cleaning import Fills, cap_outliers, fill_gaps, missing_indicators
-from scorewarden.operators.frames import collect_at_most, with_derived
+from scorewarden.operators.frames import collect_at_most, parameter_table, with_derived
 from scorewarden.operators.metrics import DECISION_THRESHOLD
 from scorewarden.operators.scaling import Power, yeo_johnson_transform
 from scorewarden.operators.segments import Centres, encode_segments
 from scorewarden.operators.terms import polynomial_terms
 from scorewarden.operators.trees import Node, TreeEnsemble, with_log_odds
+from scorewarden.sources.batches import AppendTable
+from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
 
-MAX_SEGMENTS = 100
-MAX_TREES = 1000
-
 
 class Release:
     """Loads each part of the release when it is first needed.
@@ -33,8 +32,16 @@ class Release:
     each of these includes the steps before it.
     """
 
-    def __init__(self, tables: Tables):
-        self._tables = tables
+    def __init__(self, tables: Tables, max_trees: int = 20_000, max_segments: int = 1000):
+        """A release with more trees or segments than stated is refused rather than collected."""
+        self._tables, self._max_trees, self._max_segments = tables, max_trees, max_segments
+
+    @classmethod
+    def current(cls, tables: Tables, release_dir: str | None) -> "Release":
+        """The release last published into ``release_dir``, or without one, that among the ``tables``."""
+        if release_dir is None:
+            return cls(tables)
+        return ReleaseShelf(Outputs(tables.spark, str(release_dir).rstrip("/"))).current()
 
     @cached_property
     def inputs(self) -> list[str]:
@@ -64,7 +71,7 @@ class Release:
     @cached_property
     def ensemble(self) -> TreeEnsemble:
         """The tree model."""
-        trees = sorted(collect_at_most(self._tables.read("boosted_trees"), MAX_TREES))
+        trees = sorted(collect_at_most(self._tables.read("boosted_trees"), self._max_trees))
         return TreeEnsemble([[Node(*node) for node in tree.nodes] for tree in trees], self.terms)
 
     def stored_inputs(self, rows: DataFrame) -> DataFrame:
@@ -91,17 +98,18 @@ class Release:
             for spec in self._specs
         )
         inputs = self.stored_inputs(rows).withColumn("linear_score", sigmoid(F.expr(log_odds)))
-        return self._from_inputs(inputs)
+        return self.scored_inputs(inputs)
 
     def rescore(self, inputs: DataFrame) -> DataFrame:
         """Add the tree model's ``score`` to ``stored_inputs``, which are not capped again."""
-        return with_derived(inputs, self._from_inputs, score=F.col("tree_score"))
+        return with_derived(inputs, self.scored_inputs, score=F.col("tree_score"))
 
     def explain(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The tree model's ``shap_values`` for raw rows, beside the ``keep`` columns."""
         return shap_values(self.segmented(rows), self.ensemble, keep)
 
-    def _from_inputs(self, inputs: DataFrame) -> DataFrame:
+    def scored_inputs(self, inputs: DataFrame) -> DataFrame:
+        """``with_tree_score`` for rows that are ``stored_inputs`` already."""
         return self._score(self._segment(self._transform(inputs)))
 
     def _transform(self, inputs: DataFrame) -> DataFrame:
@@ -125,4 +133,37 @@ class Release:
 
     @cached_property
     def _segments(self) -> list[Row]:
-        return sorted(collect_at_most(self._tables.read("segment_centres"), MAX_SEGMENTS))
+        return sorted(collect_at_most(self._tables.read("segment_centres"), self._max_segments))
+
+
+class ReleaseShelf:
+    """Published releases, each in a numbered folder of its own, and the record of which is current.
+
+    That record is written last and at once. So readers never see tables of two fits, and a draft that
+    was stopped or rejected is simply overwritten by the next.
+    """
+
+    _RECORD = "trees int, segments int"
+
+    def __init__(self, outputs: Outputs):
+        self._outputs, self._approved = outputs, AppendTable(outputs, "current", self._RECORD)
+
+    def draft(self) -> tuple[int, Outputs]:
+        """The number and the folder of the next release."""
+        number = next(self._approved.newest_first(), 0) + 1
+        return number, Outputs(self._outputs.spark, self._folder(number))
+
+    def make_current(self, number: int, trees: int, segments: int) -> None:
+        """Put a complete draft into use. Its sizes become the limits under which it is loaded."""
+        self._approved.append(number, parameter_table(self._outputs.spark, [(trees, segments)], self._RECORD))
+
+    def current(self) -> Release:
+        """The release in use."""
+        number = next(self._approved.newest_first(), None)
+        if number is None:
+            raise ValueError(f"no release has been published in {self._outputs.folder}")
+        limits = self._approved.read_batches([number]).first()
+        return Release(Tables(self._outputs.spark, self._folder(number)), *limits)
+
+    def _folder(self, number: int) -> str:
+        return self._outputs.path(f"releases/{number}")

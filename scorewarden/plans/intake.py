@@ -9,7 +9,7 @@ from scorewarden.features import LABEL
 from scorewarden.functions.periods import arrived_late, month_start
 from scorewarden.operators.frames import checkpoint, spread
 from scorewarden.operators.outcomes import LATEST_REPORT_SCHEMA, latest_reports
-from scorewarden.sources.batches import UpsertTable, arrival_marks, received_between
+from scorewarden.sources.batches import UpsertTable
 from scorewarden.sources.csv_files import (
     BORROWER_COLUMNS,
     parse_borrower_lines,
@@ -17,6 +17,7 @@ from scorewarden.sources.csv_files import (
     sort_deliveries,
     write_evidence,
 )
+from scorewarden.sources.feeds import pending_batches
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import USABLE_SCORE, Tables
 
@@ -44,15 +45,15 @@ def merge_outcome_reports(
 ) -> DataFrame:
     """Keep each application's latest bureau report as corrections and withdrawals arrive.
 
-    Reports received since the last run in ``output_dir``, up to ``until``, are merged into the
-    stored table ``labels`` in ``batches`` steps.
+    The files that earlier runs in ``output_dir`` have not consumed are merged into the stored table
+    ``labels`` in ``batches`` steps, as far as they were received by ``until``. Merging a report twice
+    changes nothing.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_resumable_job(tables, "merge_outcome_reports", output_dir)
     labels = UpsertTable(outputs, "labels", LATEST_REPORT_SCHEMA, latest_reports, snapshot_every=8)
-    reports = tables.read("outcome_reports")
-    for mark in arrival_marks(reports, labels.last_batch(), until, batches):
-        labels.upsert(mark, received_between(reports, labels.last_batch(), mark))
+    for reports in pending_batches(tables, "outcome_reports", outputs, until, batches):
+        labels.upsert(labels.next_batch(), reports)
     return labels.read()
 
 

@@ -13,15 +13,11 @@ from scorewarden.operators import monitoring, stability
 from scorewarden.operators.cleaning import cap_outliers
 from scorewarden.operators.frames import checkpoint, latest, long_form
 from scorewarden.session import concurrently
-from scorewarden.sources.batches import (
-    UpsertTable,
-    adding_up,
-    arrival_marks,
-    frozen,
-    received_between,
-)
+from scorewarden.sources.batches import UpsertTable, adding_up, frozen
+from scorewarden.sources.feeds import pending_batches
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
+from scorewarden.streaming.micro_batches import by_event_day, unseen
 
 _MONTH = ["month_start"]
 
@@ -42,17 +38,19 @@ def monthly_monitoring_run(
     output_dir: str | None = None,
     until: datetime | None = None,
     batches: int = 3,
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Keep a monthly history of drift, data quality and segment shifts, with the action each needs.
 
-    Takes in the applications received since the last run in ``output_dir``, in ``batches`` steps.
-    Pass as ``until`` the time up to which the feed is complete; by default that is all of it.
+    Takes in the files that earlier runs in ``output_dir`` have not consumed, in ``batches`` steps, and
+    counts every application once. Rows received after ``until`` wait for a later run.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_resumable_job(tables, "monthly_monitoring_run", output_dir)
-    monitor = MonthlyMonitor(tables, outputs)
-    monitor.catch_up(until, batches)
-    return monitor.history.read().drop("revised_at")
+    monitor = MonthlyMonitor(tables.borrowers(), Release.current(tables, release_dir), outputs)
+    for applications in pending_batches(tables, "applications", outputs, until, batches):
+        monitor.take_in(applications.select("application_id", "applied_at", *FEATURES))
+    return monitor.history.read().drop("revision")
 
 
 class MonthlyMonitor:
@@ -60,20 +58,20 @@ class MonthlyMonitor:
 
     The borrowers' baseline is frozen on the first run. Each batch adds to three tables of counts
     and then revises the evidence and the history of the months that it has rows for. The history is
-    written last, so its last batch marks what has been taken in completely.
+    written last, so a batch that stopped before it is redone under the same number.
     """
 
-    def __init__(self, tables: Tables, outputs: Outputs):
-        self._spark, self._release = tables.spark, Release(tables)
-        self._applications = tables.read("applications").drop("portfolio", "branch_id")
-        self._freeze_baseline(tables.borrowers(), outputs)
+    def __init__(self, borrowers: DataFrame, release: Release, outputs: Outputs):
+        self._spark, self._release = outputs.spark, release
+        self._seen = by_event_day(outputs, "seen", "application_id bigint", "application_id", "applied_at")
+        self._freeze_baseline(borrowers, outputs)
 
         def counts(name: str, schema: str, *keys: str) -> UpsertTable:
             return UpsertTable(outputs, name, f"month_start date, {schema}", adding_up(*_MONTH, *keys))
 
         def report(name: str, schema: str, *keys: str) -> UpsertTable:
-            newest = partial(latest, by=[*_MONTH, *keys], order=["revised_at"])
-            return UpsertTable(outputs, name, f"{schema}, revised_at timestamp", newest)
+            newest = partial(latest, by=[*_MONTH, *keys], order=["revision"])
+            return UpsertTable(outputs, name, f"{schema}, revision bigint", newest)
 
         self._bins = counts("bin_counts", stability.BIN_COUNT_SCHEMA, "feature", "bin_no")
         self._quality = counts("quality_counts", monitoring.QUALITY_COUNT_SCHEMA, "feature")
@@ -82,13 +80,19 @@ class MonthlyMonitor:
         self.segment_evidence = report("segment_evidence", _SEGMENT_EVIDENCE, "segment_id")
         self.history = report("history", _HISTORY)
 
-    def catch_up(self, until: datetime | None, batches: int) -> None:
-        """Finish a batch that a stopped run left half done, then take in what arrived since."""
-        begun = {table.last_batch() for table in (self._bins, self._quality, self._segments)}
-        for mark in begun - {self.history.last_batch()}:
-            self._take_in(mark)
-        for mark in arrival_marks(self._applications, self.history.last_batch(), until, batches):
-            self._take_in(mark)
+    def take_in(self, applications: DataFrame) -> None:
+        """Count the applications not seen before as the next batch, and revise their months."""
+        batch = self.history.next_batch()
+        arrived = unseen(applications, batch, self._seen)
+        arrived = checkpoint(arrived.withColumn("month_start", month_start("applied_at")))
+        features, segments, _ = concurrently(
+            self._spark,
+            lambda: self._revise(self.feature_evidence, batch, self._add_features(batch, arrived), arrived),
+            lambda: self._revise(self.segment_evidence, batch, self._add_segments(batch, arrived), arrived),
+            lambda: self._seen.append(batch, arrived),
+        )
+        actions = monitoring.period_actions(features, segments, self._release.inputs, _MONTH)
+        self.history.upsert(batch, _stamped(actions, batch))
 
     def _freeze_baseline(self, borrowers: DataFrame, outputs: Outputs) -> None:
         def bins() -> DataFrame:
@@ -109,46 +113,34 @@ class MonthlyMonitor:
         )
         self._base_bins = stability.Baseline(edges, ("feature",))
 
-    def _take_in(self, mark: int) -> None:
-        # Copies of an application share its time of arrival, so they all fall into one batch.
-        arrived = received_between(self._applications, self.history.last_batch(), mark).distinct()
-        arrived = checkpoint(arrived.select(month_start("applied_at").alias("month_start"), *FEATURES))
-        features, segments = concurrently(
-            self._spark,
-            lambda: self._revise(self.feature_evidence, mark, self._add_features(mark, arrived), arrived),
-            lambda: self._revise(self.segment_evidence, mark, self._add_segments(mark, arrived), arrived),
-        )
-        actions = monitoring.period_actions(features, segments, self._release.inputs, _MONTH)
-        self.history.upsert(mark, _stamped(actions, mark))
-
-    def _add_features(self, mark: int, arrived: DataFrame) -> DataFrame:
+    def _add_features(self, batch: int, arrived: DataFrame) -> DataFrame:
         """Add the batch to the bin and quality counts, and report on every month's features."""
         caps = self._release.caps
         values = long_form(cap_outliers(arrived, caps), FEATURES, _MONTH)
         quality = monitoring.quality_counts(arrived, FEATURES, caps, _MONTH)
         concurrently(
             self._spark,
-            lambda: self._bins.upsert(mark, stability.bin_counts(values, self._base_bins, _MONTH)),
-            lambda: self._quality.upsert(mark, quality),
+            lambda: self._bins.upsert(batch, stability.bin_counts(values, self._base_bins, _MONTH)),
+            lambda: self._quality.upsert(batch, quality),
         )
         drift = stability.psi(self._bins.read(), self._base_bins, _MONTH)
         drift = drift.select(*_MONTH, "feature", "psi", stability.monitoring_status())
         rates = monitoring.data_quality(self._quality.read(), self._base_quality, _MONTH)
         return drift.join(rates, [*_MONTH, "feature"])
 
-    def _add_segments(self, mark: int, arrived: DataFrame) -> DataFrame:
+    def _add_segments(self, batch: int, arrived: DataFrame) -> DataFrame:
         """Add the batch to the segment counts, and report on every month's segments."""
-        self._segments.upsert(mark, monitoring.segment_counts(self._release.segmented(arrived), _MONTH))
+        self._segments.upsert(batch, monitoring.segment_counts(self._release.segmented(arrived), _MONTH))
         counts = self._segments.read()
         return monitoring.segment_drift(counts, self._base_segments, self._release.centres, _MONTH)
 
     @staticmethod
-    def _revise(table: UpsertTable, mark: int, evidence: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _revise(table: UpsertTable, batch: int, evidence: DataFrame, arrived: DataFrame) -> DataFrame:
         """Store and return the evidence of the months in which rows arrived."""
         revised = checkpoint(evidence.join(arrived.select(*_MONTH).distinct(), _MONTH))
-        table.upsert(mark, _stamped(revised, mark))
+        table.upsert(batch, _stamped(revised, batch))
         return revised
 
 
-def _stamped(rows: DataFrame, mark: int) -> DataFrame:
-    return rows.withColumn("revised_at", F.timestamp_micros(F.lit(mark)))
+def _stamped(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("revision", F.lit(batch).cast("long"))

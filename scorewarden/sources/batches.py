@@ -5,12 +5,14 @@ complete. Repeating a batch overwrites its folder and reads only the batches bef
 neither loses nor doubles a row.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import datetime
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewarden.operators.frames import broadcast_if_small, checkpoint
 from scorewarden.sources.outputs import Outputs
 
 # Reduces rows to one per key. Merging in steps must give the same as merging everything at once.
@@ -19,6 +21,9 @@ Merge = Callable[[DataFrame], DataFrame]
 # Some clusters turn the marker of a complete folder off, and no batch would then count.
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# A longer list of parts would cost more to plan than pushing it into the scan saves.
+_MAX_PUSHED_PARTS = 1000
+
 
 class AppendTable:
     """A table to which each batch adds its rows. Any Parquet reader can read its folder."""
@@ -30,11 +35,21 @@ class AppendTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in rising order."""
-        markers = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/_SUCCESS")
-        storage = markers.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
-        folders = (one.getPath().getParent().getName() for one in storage.globStatus(markers) or ())
-        numbers = sorted(int(folder.removeprefix("batch=")) for folder in folders)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(self.newest_first(before))
+
+    def newest_first(self, before: int | None = None, after: int = -1) -> Iterator[int]:
+        """The numbers of the complete batches. A folder is opened only when its turn comes."""
+        jvm = self._spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path
+        storage = path(self.path).getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
+        if not storage.exists(path(self.path)):
+            return
+        folders = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(path(self.path)))
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(folders)
+        for number in sorted(map(int, re.findall(r"/batch=(\d+)[,}]", listing)), reverse=True):
+            wanted = after < number and (before is None or number < before)
+            if wanted and storage.exists(path(f"{self._folder(number)}/_SUCCESS")):
+                yield number
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as read back."""
@@ -70,15 +85,22 @@ class UpsertTable:
         self._snapshots = AppendTable(outputs, f"{name}/snapshots", schema)
         self._changes = AppendTable(outputs, f"{name}/changes", schema)
         self._merge, self._snapshot_every = merge, snapshot_every
+        self.columns = self._changes.columns
 
     def last_batch(self) -> int | None:
         """The number of the last batch merged, if any."""
-        return max([*self._snapshots.batches(), *self._changes.batches()], default=None)
+        snapshot, changes = self._parts(before=None)
+        return max([*snapshot, *changes], default=None)
+
+    def next_batch(self) -> int:
+        """The number that follows the last batch merged."""
+        last = self.last_batch()
+        return 0 if last is None else last + 1
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Merge a batch's rows into the table. Batches come in rising order and may repeat."""
         snapshot, changes = self._parts(before=batch)
-        rows = rows.select(self._changes.columns)
+        rows = rows.select(self.columns)
         if len(changes) + 1 < self._snapshot_every:
             self._changes.append(batch, self._merge(rows))
         else:
@@ -92,14 +114,51 @@ class UpsertTable:
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the changes since."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        changes = self._changes.batches(before)
-        return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]
+        snapshot = list(islice(self._snapshots.newest_first(before), 1))
+        return snapshot, list(self._changes.newest_first(before, *snapshot))
 
     def _stored(self, snapshot: list[int], changes: list[int]) -> DataFrame:
         return self._snapshots.read_batches(snapshot).union(self._changes.read_batches(changes))
 
 
+class IndexedTable:
+    """An ``AppendTable`` in which a batch looks up its keys without reading the whole history.
+
+    Every row belongs to a numbered ``part``, such as the day of its event, and rows with the same
+    ``key`` belong to the same. A small index says which batches hold which parts. A lookup opens only
+    those, and as they are sorted by part, Parquet's statistics skip their other rows.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, schema: str, key: str, part: Column):
+        self._rows = AppendTable(outputs, name, f"{schema}, part int")
+        self._index = UpsertTable(
+            outputs, f"{name}_index", "part int, held_by bigint", lambda rows: rows, snapshot_every=8
+        )
+        self.key, self.columns, self._part = key, self._rows.columns[:-1], part.cast("int")
+
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows and return them as read back."""
+        written = self._rows.append(batch, rows.withColumn("part", self._part).sortWithinPartitions("part"))
+        self._index.upsert(batch, written.select("part", F.lit(batch).cast("long").alias("held_by")).distinct())
+        return written.drop("part")
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self._rows.read().drop("part")
+
+    def matching(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows of earlier batches that have the key of one of ``rows``, computed once."""
+        if before == 0:
+            return self._rows.read_batches([]).drop("part")
+        holders = checkpoint(self._index.read(before).join(rows.select(self._part.alias("part")).distinct(), "part"))
+        earlier = self._rows.read_batches([row.held_by for row in holders.select("held_by").distinct().collect()])
+        parts = [row.part for row in holders.select("part").distinct().take(_MAX_PUSHED_PARTS + 1)]
+        if len(parts) <= _MAX_PUSHED_PARTS:
+            earlier = earlier.where(F.col("part").isin(parts))
+        keys = broadcast_if_small(rows.select(self.key).distinct())
+        return checkpoint(earlier.join(keys, self.key, "left_semi").select(self.columns))
+
+
 def adding_up(*keys: str) -> Merge:
     """A merge that sums every column but the keys."""
 
@@ -114,33 +173,3 @@ def frozen(outputs: Outputs, name: str, schema: str, compute: Callable[[], DataF
     """A table that is computed and stored on first use, and read back unchanged ever after."""
     table = AppendTable(outputs, name, schema)
     return table.read() if table.batches() else table.append(0, compute())
-
-
-def time_span(rows: DataFrame, instant: str) -> tuple[int, int] | None:
-    """A timestamp column's first and last value in microseconds since the epoch, if it has any."""
-    first, last = rows.agg(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
-    return None if first is None else (first, last)
-
-
-def arrival_marks(
-    rows: DataFrame, after: int | None, until: datetime | None, batches: int
-) -> list[int]:
-    """Cut the time in which the pending rows were received into equal spans, and give their ends.
-
-    A mark is an instant in microseconds since the epoch. It numbers the batch that it ends.
-    """
-    pending = received_between(rows, after, None)
-    if until is not None:
-        pending = pending.where(F.col("received_at") <= until)
-    span = time_span(pending, "received_at")
-    if span is None:
-        return []
-    first, last = span
-    return sorted({first + (last - first) * k // batches for k in range(1, batches + 1)})
-
-
-def received_between(rows: DataFrame, after: int | None, up_to: int | None) -> DataFrame:
-    """The rows received after one mark and up to another; ``None`` leaves that side open."""
-    if after is not None:
-        rows = rows.where(f"received_at > timestamp_micros({after})")
-    return rows if up_to is None else rows.where(f"received_at <= timestamp_micros({up_to})")

@@ -59,9 +59,9 @@ class Outputs:
         return concurrently(self.spark, *(partial(self.table, *one) for one in named.items()))
 
     def partitions(self, name: str, rows: DataFrame, by: str) -> DataFrame:
-        """Replace the partitions of a Parquet table that ``rows`` covers, and keep the others."""
+        """Write a Parquet table with a folder per value of ``by``. No earlier folder stays behind."""
         rows = checkpoint(rows)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(by).parquet(self.path(name))
         return rows
 
@@ -71,6 +71,10 @@ class Outputs:
         write_evidence(rows.orderBy(*order) if order else rows, self.path(name))
         return rows
 
+    def blank(self, name: str) -> None:
+        """Replace an output that this run does not make by one without rows, so no earlier run's shows."""
+        self.spark.createDataFrame([], "skipped string").write.mode("overwrite").parquet(self.path(name))
+
     def model(self, name: str, model: PipelineModel) -> None:
         """Save a fitted model with all its stages and their settings."""
         model.write().overwrite().save(self.model_path(name))

@@ -74,6 +74,11 @@ class Tables:
         """A table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
+    def files(self, name: str) -> DataFrame:
+        """The path, size and time of change of each of a table's files, none of which is opened."""
+        listing = self.spark.read.format("binaryFile").load(f"{self.data_dir}/{name}.parquet")
+        return listing.select("_metadata.*")
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files.
 

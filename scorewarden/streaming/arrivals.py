@@ -11,9 +11,10 @@ from scorewarden.operators.frames import cached
 from scorewarden.session import concurrently
 from scorewarden.sources.batches import AppendTable, UpsertTable, adding_up
 from scorewarden.sources.csv_files import parse_borrower_lines, sort_deliveries
+from scorewarden.sources.feeds import FILES_PER_BATCH
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
-from scorewarden.streaming.micro_batches import FILES_PER_BATCH, catch_up, unseen
+from scorewarden.streaming.micro_batches import by_event_day, catch_up, unseen
 
 _FILE_TALLIES = {
     "accepted_lines": "accepted",
@@ -39,7 +40,7 @@ def stream_file_intake(
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_resumable_job(tables, "stream_file_intake", output_dir)
     schema = ", ".join(["file_name string", *(f"{name} bigint" for name in _FILE_TALLIES)])
-    tallies = UpsertTable(outputs, "file_tallies", schema, adding_up("file_name"))
+    tallies = UpsertTable(outputs, "file_tallies", schema, adding_up("file_name"), snapshot_every=32)
     counts = [f"count_if(line_no > 1 AND {test}) AS {name}" for name, test in _FILE_TALLIES.items()]
 
     def take_in(lines: DataFrame, batch: int) -> None:
@@ -60,16 +61,16 @@ def stream_score_applications(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Score applications with the stored tree model as they arrive, once each, into ``scores``."""
     tables = Tables(spark, data_dir)
-    release = Release(tables)
+    release = Release.current(tables, release_dir)
     outputs = Outputs.of_resumable_job(tables, "stream_score_applications", output_dir)
-    scores = AppendTable(outputs, "scores", _SCORE_SCHEMA)
+    scores = by_event_day(outputs, "scores", _SCORE_SCHEMA, "application_id", "applied_at")
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        fresh = unseen(rows, batch, scores, "application_id", "applied_at")
-        scores.append(batch, release.with_tree_score(fresh))
+        scores.append(batch, release.with_tree_score(unseen(rows, batch, scores)))
 
     stream = tables.stream("applications", files_per_batch)
     catch_up(stream.select("application_id", "applied_at", *FEATURES), outputs, take_in)

@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewarden.functions.periods import utc_day
 from scorewarden.operators.frames import checkpoint
-from scorewarden.sources.batches import AppendTable, UpsertTable, time_span
+from scorewarden.session import concurrently
+from scorewarden.sources.batches import IndexedTable, UpsertTable
 from scorewarden.sources.outputs import Outputs
 
-FILES_PER_BATCH = 10_000
-
 
 def catch_up(stream: DataFrame, outputs: Outputs, take_in: Callable[[DataFrame, int], None]) -> None:
     """Hand each new batch and its number to ``take_in``, until nothing is left.
@@ -25,19 +25,14 @@ def catch_up(stream: DataFrame, outputs: Outputs, take_in: Callable[[DataFrame,
         query.stop()
 
 
-def unseen(rows: DataFrame, batch: int, seen: AppendTable, key: str, event_time: str) -> DataFrame:
-    """The distinct rows of a batch whose ``key`` no earlier batch has put into ``seen``.
+def by_event_day(outputs: Outputs, name: str, schema: str, key: str, event_time: str) -> IndexedTable:
+    """A table of the rows taken in. Copies share their event time, so a batch looks up only its own days."""
+    return IndexedTable(outputs, name, schema, key, F.unix_date(utc_day(event_time)))
 
-    Copies share their event time, so only the batch's span of time is looked up; Parquet's
-    statistics let the scan skip the rest of the history.
-    """
-    earlier = seen.batches(before=batch)
-    span = time_span(rows, event_time) if earlier else None
-    if span is None:
-        return rows.distinct()
-    first, last = (F.timestamp_micros(F.lit(end)) for end in span)
-    recent = seen.read_batches(earlier).where(F.col(event_time).between(first, last))
-    return rows.distinct().join(recent, key, "left_anti")
+
+def unseen(rows: DataFrame, batch: int, seen: IndexedTable) -> DataFrame:
+    """The distinct rows of a batch whose key no earlier batch has put into ``seen``."""
+    return rows.distinct().join(seen.matching(rows, before=batch), seen.key, "left_anti")
 
 
 def count_once(
@@ -49,12 +44,11 @@ def count_once(
     counts: UpsertTable,
 ) -> DataFrame:
     """Add the ``tally`` of every row that is not a repeat to ``counts``, and return their state."""
-    seen = AppendTable(outputs, "seen", f"{key} bigint, {event_time} timestamp")
+    seen = by_event_day(outputs, "seen", f"{key} bigint", key, event_time)
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        fresh = checkpoint(unseen(rows, batch, seen, key, event_time))
-        seen.append(batch, fresh)
-        counts.upsert(batch, tally(fresh))
+        fresh = checkpoint(unseen(rows, batch, seen))
+        concurrently(outputs.spark, lambda: seen.append(batch, fresh), lambda: counts.upsert(batch, tally(fresh)))
 
     catch_up(stream, outputs, take_in)
     return counts.read()

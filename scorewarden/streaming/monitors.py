@@ -11,7 +11,7 @@ from scorewarden.functions.periods import arrived_late, month_start, utc_day
 from scorewarden.models.release import Release
 from scorewarden.operators import monitoring, stability
 from scorewarden.operators.cleaning import cap_outliers
-from scorewarden.operators.frames import broadcast_if_small, long_form
+from scorewarden.operators.frames import long_form
 from scorewarden.operators.outcomes import (
     LATEST_REPORT_SCHEMA,
     current_labels,
@@ -19,10 +19,11 @@ from scorewarden.operators.outcomes import (
     needs_recalibration,
 )
 from scorewarden.session import concurrently
-from scorewarden.sources.batches import AppendTable, UpsertTable, adding_up, frozen
+from scorewarden.sources.batches import IndexedTable, UpsertTable, adding_up, frozen
+from scorewarden.sources.feeds import FILES_PER_BATCH
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import MATURITY_CUTOFF, USABLE_SCORE, Tables
-from scorewarden.streaming.micro_batches import FILES_PER_BATCH, catch_up, count_once
+from scorewarden.streaming.micro_batches import catch_up, count_once
 
 # An override rate is flagged only over at least this many decisions.
 MIN_DECISIONS = 30
@@ -32,6 +33,9 @@ _MONTH = ["month_start"]
 # Scores are summed as decimals, so that taking one back leaves no rounding residue.
 _EXACT_SUM = "decimal(38, 24)"
 
+# Applications with neighbouring ids are scored and reported on at about the same times.
+_APPLICATION_BUCKET = "pmod(application_id DIV 1024, 1048576)"
+
 
 def stream_psi_alerts(
     spark: SparkSession,
@@ -152,13 +156,18 @@ def stream_actual_vs_predicted(
 
     Either side may come first. For the applications that a batch mentions, what they added to the
     ``monthly_figures`` before is taken back and what they add now is put in, which also covers
-    corrections and withdrawals.
+    corrections and withdrawals. Of the stored scores and reports, only their buckets are read.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_resumable_job(tables, "stream_actual_vs_predicted", output_dir)
     keys, group = ["model_id", *_MONTH], "model_id bigint, month_start date"
-    scores = AppendTable(outputs, "scores", f"application_id bigint, {group}, score double")
-    reports = AppendTable(outputs, "reports", LATEST_REPORT_SCHEMA)
+    scores, reports = (
+        IndexedTable(outputs, name, schema, "application_id", F.expr(_APPLICATION_BUCKET))
+        for name, schema in (
+            ("scores", f"application_id bigint, {group}, score double"),
+            ("reports", LATEST_REPORT_SCHEMA),
+        )
+    )
     figures = UpsertTable(
         outputs,
         "monthly_figures",
@@ -167,16 +176,12 @@ def stream_actual_vs_predicted(
     )
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        old_scores, old_reports = scores.read(before=batch), reports.read(before=batch)
-        if batch > 0:
-            mentioned = broadcast_if_small(rows.select("application_id").distinct())
-            old_scores = old_scores.join(mentioned, "application_id", "left_semi")
-            old_reports = old_reports.join(mentioned, "application_id", "left_semi")
-        arrived = rows.where("model_id IS NOT NULL").select(scores.columns).distinct()
-        new_scores, new_reports = concurrently(
+        scored = rows.where("model_id IS NOT NULL").select(scores.columns)
+        reported = latest_reports(rows.where("report_id IS NOT NULL"))
+        (old_scores, new_scores), (old_reports, new_reports) = concurrently(
             spark,
-            lambda: scores.append(batch, arrived.subtract(old_scores)),
-            lambda: reports.append(batch, latest_reports(rows.where("report_id IS NOT NULL"))),
+            lambda: _look_up_and_extend(scores, rows, scored, batch),
+            lambda: _look_up_and_extend(reports, rows, reported, batch),
         )
         before = _contributions(old_scores, old_reports, sign=-1)
         after = _contributions(old_scores.union(new_scores), old_reports.union(new_reports), sign=1)
@@ -198,6 +203,14 @@ def stream_actual_vs_predicted(
     )
 
 
+def _look_up_and_extend(
+    table: IndexedTable, mentioned: DataFrame, arrived: DataFrame, batch: int
+) -> tuple[DataFrame, DataFrame]:
+    """What the table held of the mentioned applications, and the new rows that it has now."""
+    known = table.matching(mentioned, before=batch)
+    return known, table.append(batch, arrived.subtract(known))
+
+
 def _contributions(scores: DataFrame, reports: DataFrame, sign: int) -> DataFrame:
     """What each labelled score adds to its month's figures, or with ``sign`` -1 takes from them."""
     return scores.join(current_labels(reports), "application_id").selectExpr(

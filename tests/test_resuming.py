@@ -1,17 +1,20 @@
 """Incremental jobs give the batch result however rows are delivered, and survive a crash."""
 
 import shutil
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from scorewarden.plans import intake, intake_sql, monthly, monthly_sql
-from scorewarden.sources.batches import AppendTable, UpsertTable, adding_up, frozen
+from scorewarden.plans import intake, intake_sql, live, monthly, monthly_sql
+from scorewarden.sources import feeds
+from scorewarden.sources.batches import AppendTable, IndexedTable, UpsertTable, adding_up, frozen
 from scorewarden.sources.outputs import Outputs
+from scorewarden.sources.tables import Tables
 from scorewarden.streaming import arrivals, arrivals_sql, monitors, monitors_sql
 from tests.support import assert_same_rows, from_columns, run_sql
 
@@ -26,6 +29,7 @@ STREAMS = {
     monitors.stream_override_rate: monitors_sql.SLIDING_OVERRIDE_RATE,
     monitors.stream_actual_vs_predicted: monitors_sql.MONTHLY_ACTUAL_VS_PREDICTED,
 }
+LAST_WRITTEN = {arrivals.stream_score_applications: "scores", arrivals.stream_file_intake: "file_tallies"}
 
 
 class Crash(Exception):
@@ -64,7 +68,7 @@ def test_stream_resumes_after_a_crash_in_mid_batch(spark, awkward_dir, tmp_path,
     deliver(awkward_dir, data, 1)
     deliver(awkward_dir, data, 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-        crash_after_write(patch, "scores" if job is arrivals.stream_score_applications else "snapshots")
+        crash_after_write(patch, LAST_WRITTEN.get(job, "snapshots"))
         job(spark, data, state)
     assert_same_rows(job(spark, data, state).toArrow(), run_sql(STREAMS[job], awkward_dir))
 
@@ -92,6 +96,94 @@ def test_labels_do_not_depend_on_how_reports_are_batched(spark, awkward_dir, tmp
         assert_same_rows(labels.toArrow(), run_sql(intake_sql.CURRENT_REPORTS, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "crash_at", "statement"),
+    [
+        (intake.merge_outcome_reports, "outcome_reports", "labels", intake_sql.CURRENT_REPORTS),
+        (monthly.monthly_monitoring_run, "applications", "history", monthly_sql.MONITORING_HISTORY),
+    ],
+    ids=["labels", "monthly"],
+)
+def test_files_that_land_out_of_order_lose_and_double_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job, feed, crash_at, statement
+):
+    data, state = tmp_path / "data dir", tmp_path / "state"
+    deliver(awkward_dir, data, 2)
+    job(spark, data, state, batches=1)
+
+    # The newest row so far comes again, beside a new one that was received at the same instant.
+    landed = pq.read_table(data / f"{feed}.parquet")
+    newest = max(landed.to_pylist(), key=lambda row: row["received_at"])
+    tied = {**newest, "application_id": 10**12, "report_id": 10**12}
+    pq.write_table(pa.Table.from_pylist([newest, tied], landed.schema), data / f"{feed}.parquet/tie.parquet")
+    deliver(awkward_dir, data, 0)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        crash_after_write(patch, crash_at)
+        job(spark, data, state, batches=1)
+    deliver(awkward_dir, data, 1)
+    assert_same_rows(job(spark, data, state, batches=1).toArrow(), run_sql(statement, data))
+
+
+def test_a_file_is_read_again_only_while_it_has_rows_to_come_or_after_a_rewrite(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "FILES_PER_BATCH", 1)
+    tables, outputs = Tables(spark, tmp_path), Outputs(spark, str(tmp_path / "state"))
+    reports = pq.read_table(f"{small_dir}/outcome_reports.parquet").sort_by("received_at")
+    (folder := tmp_path / "outcome_reports.parquet").mkdir()
+    pq.write_table(reports[:5], folder / "early.parquet")
+    pq.write_table(reports.take([0, len(reports) - 1]), folder / "mixed.parquet")
+
+    def rows_read(until=None):
+        return sum(rows.count() for rows in feeds.pending_batches(tables, "outcome_reports", outputs, until, 2))
+
+    assert [rows_read(reports["received_at"][4].as_py()), rows_read(), rows_read()] == [6, 2, 0]
+    pq.write_table(reports[:7], folder / "early.parquet")
+    assert rows_read() == 7
+
+
+def test_a_small_batch_opens_only_the_batches_of_its_own_days(spark, tmp_path, monkeypatch):
+    (folder := tmp_path / "credit_decisions.parquet").mkdir()
+    start = datetime(2024, 1, 1, tzinfo=UTC)
+
+    def land(name, decisions):
+        ids, days = zip(*decisions)
+        rows = pd.DataFrame({"decision_id": ids, "decided_at": [start + timedelta(day) for day in days]})
+        rows = rows.assign(model_id=1, model_decision="approve", final_decision="approve")
+        rows.to_parquet(folder / f"{name}.parquet", coerce_timestamps="us")
+
+    for day in range(20):
+        land(f"{day:02}", [(10 * day + k, day) for k in range(10)])
+    monitors.stream_override_rate(spark, tmp_path, tmp_path / "state", files_per_batch=1)
+
+    opened, matched, read_batches, matching = [], [], AppendTable.read_batches, IndexedTable.matching
+
+    def recording_read(table, batches):
+        opened.extend(batches if table.path.endswith("seen") else ())
+        return read_batches(table, batches)
+
+    def recording_match(*args, **kwargs):
+        matched.append(matching(*args, **kwargs))
+        return matched[-1]
+
+    monkeypatch.setattr(AppendTable, "read_batches", recording_read)
+    monkeypatch.setattr(IndexedTable, "matching", recording_match)
+    land("late", [(1000, 19), (1001, 0), (3, 0)])
+    windows = monitors.stream_override_rate(spark, tmp_path, tmp_path / "state").orderBy("window_start")
+    assert [row.n for row in windows.collect()] == [71, 141, 202, 202, 131, 61]
+    assert len(opened) == 2 and [rows.collect() for rows in matched] == [[(3,)]]
+
+
+def test_a_quarter_whose_labels_are_withdrawn_leaves_the_stored_table(spark, small_dir, tmp_path):
+    data = shutil.copytree(small_dir, tmp_path / "data", copy_function=shutil.copyfile)
+    before = {row.quarter_start for row in live.performance_decay(spark, data, tmp_path).collect()}
+    scores, reports = (pd.read_parquet(data / f"{name}.parquet") for name in ("score_log", "outcome_reports"))
+    withdrawn = reports.application_id.isin(scores.application_id[scores.scored_at < "2023-04-01T00:00Z"])
+    reports.assign(defaulted=reports.defaulted.mask(withdrawn).astype("Int32")).to_parquet(data / "outcome_reports.parquet")
+    returned = live.performance_decay(spark, data, tmp_path)
+    stored = spark.read.parquet(str(tmp_path / "performance_decay"))
+    assert {row.quarter_start for row in stored.collect()} == before - {min(before)}
+    assert stored.count() == returned.count()
+
+
 def test_merging_a_batch_twice_changes_nothing(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     table = UpsertTable(outputs, "counts", "key string, n bigint", adding_up("key"), snapshot_every=2)
