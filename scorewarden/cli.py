@@ -47,6 +47,10 @@ def parse(argv: Sequence[str] | None) -> tuple[Job, dict[str, Any], str | None]:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
+        if any(dataclasses.is_dataclass(option.default) for option in _options(job)):
+            command.add_argument(
+                "--full-size", action="store_true", help="train at production size, unless a flag says otherwise"
+            )
         for option in _options(job):
             _add_option(command, option.name, option.default, option.annotation)
     given = vars(parser.parse_args(argv))
@@ -84,15 +88,17 @@ def _add_option(command: argparse.ArgumentParser, path: str, default: Any, kind:
             flag,
             dest=path,
             type=_instant if kind is datetime else kind,
-            default=default,
+            default=argparse.SUPPRESS,
             metavar=kind.__name__.upper(),
-            help="default: %(default)s",
+            help=f"default: {default}",
         )
 
 
 def _value(given: dict[str, Any], path: str, default: Any) -> Any:
     if not dataclasses.is_dataclass(default):
-        return given[path]
+        return given.get(path, default)
+    if given["full_size"] and hasattr(default, "at_full_size"):
+        default = default.at_full_size()
     fields = {name: _value(given, f"{path}.{name}", old) for name, old in vars(default).items()}
     return dataclasses.replace(default, **fields)
 

@@ -3,33 +3,35 @@
 Both are fitted on one table and can be applied to any other, so a hold-out need not leak into them.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.features import FEATURES, IMPUTED, SEED, Caps
 from scorewarden.models.steps import Cleaning, EstimateFill, PredictorVector
 from scorewarden.operators.cleaning import Fills, cap_outliers, fit_medians
-from scorewarden.operators.frames import compact
-from scorewarden.session import concurrently, shared_folder
+from scorewarden.operators.frames import TRAINING_PARTITIONS, training_layout
+from scorewarden.session import concurrently
 
 
 @dataclass(frozen=True)
 class RegressorSettings:
-    """Size of the imputation regressors. Every tree level costs one pass over the data."""
+    """Size of the imputation regressors. Every tree level costs one pass over ``partitions`` tasks."""
 
-    trees: int = 10
-    learning_rate: float = 0.15
+    trees: int = 100
+    learning_rate: float = 0.05
     max_depth: int = 4
     min_leaf_rows: int = 20
+    partitions: int = TRAINING_PARTITIONS
     seed: int = SEED
 
-
-FULL_REGRESSORS = RegressorSettings(trees=300, learning_rate=0.05, max_depth=6)
+    def at_full_size(self) -> "RegressorSettings":
+        """These settings with the trees of a production regressor."""
+        return replace(self, trees=300, learning_rate=0.05, max_depth=6)
 
 
 def capped_medians(rows: DataFrame, caps: Caps) -> Fills:
@@ -49,24 +51,26 @@ def fit_median_imputer(rows: DataFrame, caps: Caps) -> PipelineModel:
     return constant_imputer(caps, {name: median or 0.0 for name, median in medians.items()})
 
 
-def fit_model_imputer(
-    rows: DataFrame, caps: Caps, fallbacks: Fills, settings: RegressorSettings = RegressorSettings()
-) -> PipelineModel:
-    """Fill each imputed feature with ``<feature>_estimate``, predicted from the other features.
+def fit_regressors(
+    rows: DataFrame,
+    caps: Caps,
+    fallbacks: Fills,
+    settings: RegressorSettings = RegressorSettings(),
+    key: str = "borrower_id",
+) -> dict[str, PipelineModel]:
+    """For each imputed feature that is ever present, a model that adds ``<feature>_estimate`` to raw rows.
 
-    The label is never a predictor. ``fallbacks`` stand in for gaps in the predictors, and for the
-    estimate of a feature that is never present.
+    The predictors are the other features, never the label. ``fallbacks`` stand in for their gaps.
     """
-    shared_folder(rows.sparkSession)
+    cleaning = constant_imputer(caps, {})
+    cleaned = training_layout(cleaning.transform(rows).select(key, *FEATURES), key, settings.partitions)
     predictors = {name: fallbacks[name] for name in FEATURES if name not in IMPUTED}
-    steps = [*constant_imputer(caps, {}).stages, PredictorVector(fills=predictors)]
-    prepared = PipelineModel(steps).transform(compact(rows))
-
-    def fit(feature: str) -> GBTRegressionModel | None:
-        known = prepared.where(F.col(feature).isNotNull()).select("predictors", feature)
-        if known.isEmpty():
-            return None
-        return GBTRegressor(
+    sizes = cleaned.agg(*(F.count(name).alias(name) for name in IMPUTED)).first().asDict()
+
+    def fit(feature: str) -> tuple[str, PipelineModel]:
+        vector = PredictorVector(fills=predictors, settings=asdict(settings), training_rows=sizes[feature])
+        known = vector.transform(cleaned.where(F.col(feature).isNotNull()))
+        regressor = GBTRegressor(
             featuresCol="predictors",
             labelCol=feature,
             predictionCol=f"{feature}_estimate",
@@ -75,9 +79,18 @@ def fit_model_imputer(
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
-        ).fit(known)
+        ).fit(known.select("predictors", feature))
+        return feature, PipelineModel([*cleaning.stages, vector, regressor])
 
-    fits = dict(zip(IMPUTED, concurrently(rows.sparkSession, *(partial(fit, f) for f in IMPUTED))))
-    regressors = [model for model in fits.values() if model is not None]
-    constants = {name: fallbacks[name] for name, model in fits.items() if model is None}
-    return PipelineModel([*steps, *regressors, EstimateFill(features=IMPUTED, constants=constants)])
+    return dict(concurrently(rows.sparkSession, *(partial(fit, name) for name in IMPUTED if sizes[name])))
+
+
+def fit_model_imputer(
+    rows: DataFrame, caps: Caps, fallbacks: Fills, settings: RegressorSettings = RegressorSettings()
+) -> PipelineModel:
+    """Fill gaps with the estimates of ``fit_regressors``; a feature that is never present gets its fallback."""
+    regressors = fit_regressors(rows, caps, fallbacks, settings)
+    estimating = (stage for model in regressors.values() for stage in model.stages[1:])
+    constants = {name: fallbacks[name] for name in IMPUTED if name not in regressors}
+    filling = EstimateFill(features=IMPUTED, constants=constants)
+    return PipelineModel([*constant_imputer(caps, {}).stages, *estimating, filling])

@@ -20,13 +20,7 @@ from pyspark.sql import functions as F
 from scorewarden.features import LABEL
 from scorewarden.functions import sqltext as sql
 from scorewarden.models.steps import StandardizedVector
-from scorewarden.operators.frames import (
-    broadcast_if_small,
-    checkpoint,
-    compact,
-    join_groups,
-    until_converged,
-)
+from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_groups, until_converged
 from scorewarden.operators.scaling import fit_scales
 from scorewarden.operators.terms import term_name
 from scorewarden.operators.weights import balanced_weights
@@ -50,7 +44,7 @@ def fit_baseline(train: DataFrame, inputs: Sequence[str]) -> PipelineModel:
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )
-    weighted = scaling.transform(balanced_weights(compact(train))).select("features", LABEL, "weight")
+    weighted = scaling.transform(balanced_weights(train)).select("features", LABEL, "weight")
     return PipelineModel([scaling, regression.fit(weighted)])
 
 

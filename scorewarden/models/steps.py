@@ -72,6 +72,8 @@ class PredictorVector(FittedStep):
     """Packs the imputation predictors into the vector ``predictors``, without filling the columns."""
 
     fills = _param("fills", "the predictors, each with what stands in for its gaps")
+    settings = _param("settings", "the settings the regressor was fitted with, for the record")
+    training_rows = _param("training_rows", "how many rows it was fitted on, for the record")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fills = self.getOrDefault(self.fills).items()

@@ -7,13 +7,14 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scorewarden.functions import sqltext as sql
 from scorewarden.session import shared_folder
 
 MAX_BROADCAST_ROWS = 200_000
-_MIN_ROWS_PER_TASK = 15_000
+TRAINING_PARTITIONS = 4
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def parameter_table(spark: SparkSession, rows: Sequence[Sequence], schema: str)
     """Fitted values as a table. It goes through Arrow, so reading it starts no Python workers."""
     fields = StructType.fromDDL(schema)
     columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields).coalesce(1)
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(fields)), fields).coalesce(1)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -66,9 +67,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def compact(rows: DataFrame) -> DataFrame:
-    """Merge nearly empty partitions, each of which would cost a learner a task in every iteration."""
-    return rows.coalesce(rows.count() // _MIN_ROWS_PER_TASK + 1)
+def training_layout(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Store rows in an arrangement that depends only on their unique ``key`` and on ``partitions``.
+
+    MLlib draws its samples by partition and position. So only with this does a seed fix a model,
+    whatever the order and the partitioning of the input and the size of the cluster.
+    """
+    return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorewarden.features import LABEL
 from scorewarden.functions import sqltext as sql
 from scorewarden.functions.numeric import chi2_tail, rate_ratio, round_half_even, yates_chi2
-from scorewarden.operators.cleaning import Fills, missing_indicators
+from scorewarden.operators.cleaning import Fills
 from scorewarden.operators.frames import aggregate_features
 from scorewarden.operators.profile import feature_profile
 
@@ -55,17 +55,22 @@ def missingness_tests(crosstab: DataFrame) -> DataFrame:
 
 
 def imputation_consistency(raw: DataFrame, filled: DataFrame, key: str, medians: Fills) -> DataFrame:
-    """Per feature, whether every gap in ``raw`` that ``filled`` closes holds the ``median``."""
-    flags = [sql.quoted(f"{name}_missing") for name in medians]
-    gaps = missing_indicators(raw, list(medians)).where(f"{' + '.join(flags)} > 0")
+    """Per feature, whether every gap in ``raw`` that ``filled`` closes holds what it should.
+
+    That is the row's ``<feature>_estimate`` if ``raw`` has such a column, and else the ``median``.
+    """
+    due = {
+        name: sql.quoted(f"{name}_estimate") if f"{name}_estimate" in raw.columns else sql.double(median)
+        for name, median in medians.items()
+    }
+    gaps = raw.where(" OR ".join(f"{sql.present(name)} IS NULL" for name in medians))
+    fills = sql.struct({name: f"IF({sql.present(name)} IS NULL, {due[name]}, NULL)" for name in medians})
 
     def check(name: str) -> dict[str, str]:
-        median = sql.double(medians[name])
-        strays = f"abs({sql.present(name)} - {median}) > {sql.double(FILL_TOLERANCE)}"
-        was_gap = f"{sql.quoted(f'{name}_missing')} = 1"
-        return {"median": median, "consistent": f"count_if({was_gap} AND {strays}) = 0"}
+        strays = f"abs({sql.present(name)} - _due.{sql.quoted(name)}) > {sql.double(FILL_TOLERANCE)}"
+        return {"median": sql.double(medians[name]), "consistent": f"count_if({strays}) = 0"}
 
-    pairs = gaps.select(key, *flags).join(filled.select(key, *medians), key)
+    pairs = gaps.selectExpr(key, f"{fills} AS _due").join(filled.select(key, *medians), key)
     return aggregate_features(pairs, medians, check)
 
 
@@ -94,3 +99,18 @@ def imputation_report(raw: DataFrame, filled: DataFrame, key: str, medians: Fill
             "consistent",
         )
     )
+
+
+def imputation_errors(estimates: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and ``method``, how far ``estimate`` and ``median_fill`` lie from the ``observed`` values.
+
+    ``n`` counts the rows compared, and ``filled_share`` is the share of the group without an observation.
+    """
+    fills = estimates.unpivot([*by, "observed"], ["estimate", "median_fill"], "method", "fill")
+    return fills.groupBy(*by, "method").agg(
+        F.expr("count(fill - observed) AS n"),
+        F.expr("avg(fill - observed) AS bias"),
+        F.expr("avg(abs(fill - observed)) AS mean_absolute_error"),
+        F.expr("sqrt(avg(pow(fill - observed, 2))) AS root_mean_squared_error"),
+        F.expr("count_if(observed IS NULL) / count(*) AS filled_share"),
+    )

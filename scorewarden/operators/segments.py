@@ -17,9 +17,7 @@ from scorewarden.session import concurrently
 Centres = Mapping[int, Sequence[float]]
 
 SEGMENTS = 11
-
-# k-means stops when no centre moves further than this, in standard deviations of the inputs.
-_SETTLED_DISTANCE = 0.05
+SEGMENT_STARTS = 10
 
 
 def assign_segments(rows: DataFrame, inputs: Sequence[str], centres: Centres) -> DataFrame:
@@ -59,14 +57,18 @@ def encode_segments(
 
 
 def fit_centres(
-    rows: DataFrame, inputs: Sequence[str], segments: int = SEGMENTS, starts: int = 1, seed: int = SEED
+    rows: DataFrame,
+    inputs: Sequence[str],
+    segments: int = SEGMENTS,
+    starts: int = SEGMENT_STARTS,
+    seed: int = SEED,
 ) -> Centres:
     """Run MLlib's k-means from several seeded starts and keep the tightest, numbered from 0.
 
-    Each start reads ``rows`` several times, so they should be stored.
+    The points are stored once for all starts. Give ``rows`` a ``training_layout`` to make them repeatable.
     """
-    points = rows.select(array_to_vector(F.array(*map(sql.quoted, inputs))).alias("features"))
-    learner = partial(KMeans, k=segments, tol=_SETTLED_DISTANCE, solver="row")
+    points = checkpoint(rows.select(array_to_vector(F.array(*map(sql.quoted, inputs))).alias("features")))
+    learner = partial(KMeans, k=segments, solver="row")
     runs = (partial(learner(seed=seed + start).fit, points) for start in range(starts))
     fits = concurrently(rows.sparkSession, *runs)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -1,6 +1,7 @@
 """The whole assessment in one run: prepare, train, validate, explain, tier and summarise."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Literal
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewarden.features import DEFAULT_CAPS, FEATURES, IMPUTED, INPUTS, Caps
-from scorewarden.models.champion import ChampionSettings
+from scorewarden.models.champion import ChampionSettings, RefitSettings
 from scorewarden.models.imputers import RegressorSettings, fit_model_imputer
 from scorewarden.models.release import Release
 from scorewarden.models.steps import score, stack_scores
@@ -36,13 +37,19 @@ class AssessmentOptions:
     skip_attributions: bool = False
     skip_sensitivity: bool = False
     champion: ChampionSettings = ChampionSettings()
-    folds: ChampionSettings = ChampionSettings()
+    folds: ChampionSettings = RefitSettings()
     regressors: RegressorSettings = RegressorSettings()
 
     def __post_init__(self) -> None:
         if self.imputation not in ("median", "model"):
             raise ValueError(f"imputation must be 'median' or 'model', not {self.imputation!r}")
 
+    @property
+    def skipped_outputs(self) -> list[str]:
+        """The outputs of the steps that are switched off."""
+        explanations = ["attributions", "term_importance", "riskiest_borrower"]
+        return explanations * self.skip_attributions + ["sensitivity_rank"] * self.skip_sensitivity
+
 
 def full_validation_run(
     spark: SparkSession,
@@ -54,7 +61,8 @@ def full_validation_run(
 
     Writes what the stages write on their own: the prepared tables and their reports, both models and
     their scores, the validation tables and checklist, the scorecard and the findings. To that it adds
-    the cross-validation, the attributions, the sensitivity rank and the ``summary``.
+    the cross-validation, the attributions, the sensitivity rank and the ``summary``. The outputs of a
+    skipped step are emptied, and the ``manifest`` gives the settings and says if the run was complete.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "full_validation_run", output_dir)
@@ -92,12 +100,16 @@ def assess(
     complete = [name for name in FEATURES if name not in IMPUTED]
     if gap := long_form(labelled, complete).where("value IS NULL").first():
         raise ValueError(f"a labelled row lacks {gap.feature}; only {' and '.join(IMPUTED)} are imputed")
-    imputer = None
-    if options.imputation == "model":
-        medians = fit_medians(cap_outliers(labelled, caps), FEATURES)
+    _write_manifest(outputs, options, "running")
+    concurrently(outputs.spark, *(partial(outputs.blank, name) for name in options.skipped_outputs))
+
+    def fit_imputer(train: DataFrame) -> PipelineModel:
+        medians = fit_medians(cap_outliers(train, caps), FEATURES)
         fallbacks = {name: median or 0.0 for name, median in medians.items()}
-        imputer = fit_model_imputer(labelled, caps, fallbacks, options.regressors)
-    prepared = prepare(labelled, unlabelled, caps, outputs, imputer)
+        return fit_model_imputer(train, caps, fallbacks, options.regressors)
+
+    by_model = options.imputation == "model"
+    prepared = prepare(labelled, unlabelled, caps, outputs, fit_imputer if by_model else None)
     # A feature that is never present has no median; the models see it as a constant.
     sample = checkpoint(assign_bands(spread(prepared.labelled, "borrower_id").fillna(0.0, IMPUTED)))
     summary, _ = concurrently(
@@ -105,7 +117,16 @@ def assess(
         lambda: _develop_and_validate(sample, prepared, outputs, options),
         lambda: write_cross_validation(sample, options.folds, outputs),
     )
-    return outputs.report("summary", summary, "model_name")
+    summary = outputs.report("summary", summary, "model_name")
+    _write_manifest(outputs, options, "complete")
+    return summary
+
+
+def _write_manifest(outputs: Outputs, options: AssessmentOptions, status: str) -> None:
+    """While the status is 'running', the folder may mix this run's outputs with an earlier one's."""
+    line = (status, " ".join(options.skipped_outputs), json.dumps(asdict(options)))
+    schema = "status string, skipped_outputs string, options string"
+    outputs.report("manifest", parameter_table(outputs.spark, [line], schema))
 
 
 def _develop_and_validate(

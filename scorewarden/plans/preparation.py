@@ -1,20 +1,25 @@
 """Jobs of the first stage: from raw borrowers to complete inputs, splits, folds and weights."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewarden.features import FEATURES, IMPUTED, INPUTS, LABEL, SEED, Cap, Caps
+from scorewarden.functions import sqltext as sql
 from scorewarden.models.imputers import (
     RegressorSettings,
     capped_medians,
     constant_imputer,
     fit_model_imputer,
+    fit_regressors,
 )
 from scorewarden.models.release import Release
 from scorewarden.operators import cleaning, missingness, splitting, weights
-from scorewarden.operators.frames import aggregate_features, parameter_table, spread
+from scorewarden.operators.frames import aggregate_features, parameter_table, spread, with_derived
 from scorewarden.operators.profile import class_balance, feature_profile
 from scorewarden.operators.stability import psi_between
 from scorewarden.plans.drift import write_stability_table
@@ -37,11 +42,12 @@ def prepare(
     unlabelled: DataFrame,
     caps: Caps,
     outputs: Outputs,
-    imputer: PipelineModel | None = None,
+    fit_imputer: Callable[[DataFrame], PipelineModel] | None = None,
 ) -> Prepared:
     """Cap, flag and fill both populations, split the labelled one 70/30, and write the evidence.
 
-    Without an ``imputer``, gaps get the medians of all labelled rows.
+    Gaps get the medians of all labelled rows, or else the estimates of the model that ``fit_imputer``
+    makes of the train rows. The reports name the ``method`` and check the fills against it.
     """
     spark = outputs.spark
     medians, split, _, _ = concurrently(
@@ -51,7 +57,13 @@ def prepare(
         lambda: outputs.report("feature_profile", feature_profile(labelled, FEATURES), "feature"),
         lambda: outputs.report("cap_audit", cleaning.cap_audit(labelled, caps), "feature"),
     )
-    imputer = imputer or constant_imputer(caps, medians)
+    capped = cleaning.cap_outliers(labelled, caps)
+    if fit_imputer is None:
+        method, imputer, used = "median", constant_imputer(caps, medians), medians
+    else:
+        method, imputer, used = "model", fit_imputer(split.where("split = 'train'")), dict.fromkeys(medians)
+        estimates = {f"{name}_estimate": F.col(f"{name}_estimate") for name in IMPUTED}
+        capped = with_derived(capped, imputer.transform, **estimates)
     filled = imputer.transform(split).select("borrower_id", LABEL, "split", *INPUTS)
     train, validation, applicants = outputs.tables(
         train=filled.where("split = 'train'"),
@@ -59,15 +71,14 @@ def prepare(
         unlabelled=imputer.transform(unlabelled),
     )
     written = train.union(validation)
-    capped = cleaning.cap_outliers(labelled, caps)
     report = missingness.imputation_report(capped, written, "borrower_id", medians)
-    used = parameter_table(spark, list(medians.items()), "feature string, median double")
+    fills = parameter_table(spark, list(used.items()), "feature string, median double")
     stability, *_ = concurrently(
         spark,
         lambda: write_stability_table(outputs, psi_between(train, validation, INPUTS)),
-        lambda: outputs.report("imputation_report", report, "feature"),
+        lambda: outputs.report("imputation_report", report.withColumn("method", F.lit(method)), "feature"),
         lambda: outputs.report("class_balance", class_balance(written), "split"),
-        lambda: outputs.report("medians", used),
+        lambda: outputs.report("medians", fills.withColumn("method", F.lit(method))),
     )
     return Prepared(written, applicants, imputer, stability)
 
@@ -84,7 +95,7 @@ def data_preparation_run(
     outputs = Outputs.of_job(tables, "data_preparation_run", output_dir)
     applications = tables.applications(*FEATURES)
     prepared = prepare(tables.borrowers(), applications, Release(tables).caps, outputs)
-    stacked = _both_origins(prepared.labelled, prepared.unlabelled)
+    stacked = both_origins(prepared.labelled, prepared.unlabelled)
     return stacked.select("origin", "row_id", LABEL, "split", *INPUTS)
 
 
@@ -114,9 +125,8 @@ def impute_by_model(
     tables = Tables(spark, data_dir)
     outputs, release = Outputs.of_job(tables, "impute_by_model", output_dir), Release(tables)
     borrowers = spread(tables.borrowers(), "borrower_id")
-    predictor_caps = {**release.caps, **dict.fromkeys(IMPUTED, Cap())}
-    imputer = fit_model_imputer(borrowers, predictor_caps, release.fills, regressors)
-    rows = imputer.transform(_both_origins(borrowers, tables.applications(*FEATURES)))
+    imputer = fit_model_imputer(borrowers, _predictor_caps(release), release.fills, regressors)
+    rows = imputer.transform(both_origins(borrowers, tables.applications(*FEATURES)))
     columns = (f"{name}{suffix}" for suffix in ("_missing", "", "_estimate") for name in IMPUTED)
     imputed = outputs.table("imputed", rows.select("origin", "row_id", *columns))
     filled = aggregate_features(
@@ -126,6 +136,59 @@ def impute_by_model(
     return imputed
 
 
+def imputer_validation_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    regressors: RegressorSettings = RegressorSettings(),
+) -> DataFrame:
+    """Validate the imputation regressors as models of their own, against the median that they replace.
+
+    Regressors and medians see only the train borrowers. The saved ``models``, loaded again, estimate
+    every borrower and application. Writes those ``estimates``, the ``errors_by_cohort``, and for the
+    live applicants the ``errors_by_month``.
+    """
+    tables = Tables(spark, data_dir)
+    outputs, release = Outputs.of_job(tables, "imputer_validation_run", output_dir), Release(tables)
+    borrowers = spread(splitting.stratified_split(tables.borrowers(), "borrower_id"), "borrower_id")
+    train = borrowers.where("split = 'train'")
+    models, medians = concurrently(
+        spark,
+        lambda: fit_regressors(train, _predictor_caps(release), release.fills, regressors),
+        lambda: cleaning.fit_medians(train, IMPUTED),
+    )
+    rows = both_origins(borrowers, tables.monthly_applications(*FEATURES))
+    for name in IMPUTED:
+        if name in models:
+            outputs.model(name, models[name])
+            rows = PipelineModel.load(outputs.model_path(name)).transform(rows)
+        else:
+            outputs.blank(f"models/{name}")
+
+    def line(name: str) -> dict[str, str]:
+        return {
+            "feature": sql.string(name),
+            "cohort": "coalesce(split, 'live')",
+            "observed": sql.present(name),
+            "estimate": f"{name}_estimate" if name in models else sql.double(None),
+            "median_fill": sql.double(medians[name]),
+        }
+
+    lines = F.inline(F.expr(sql.array(sql.struct(line(name)) for name in IMPUTED)))
+    estimates = outputs.table("estimates", rows.select("origin", "row_id", lines, "month_start"))
+
+    def report(name: str, compared: DataFrame, group: str) -> None:
+        errors = missingness.imputation_errors(compared, ["feature", group])
+        outputs.report(name, errors, "feature", group, "method")
+
+    concurrently(
+        spark,
+        partial(report, "errors_by_cohort", estimates, "cohort"),
+        partial(report, "errors_by_month", estimates.where("cohort = 'live'"), "month_start"),
+    )
+    return estimates.drop("month_start")
+
+
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Hold out exactly 30% of each class of each portfolio, the same rows on every run."""
     borrowers = Tables(spark, data_dir).borrowers().select("borrower_id", "portfolio", LABEL)
@@ -146,9 +209,14 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.balanced_weights(borrowers, ["portfolio"])
 
 
-def _both_origins(borrowers: DataFrame, applications: DataFrame) -> DataFrame:
+def both_origins(borrowers: DataFrame, applications: DataFrame) -> DataFrame:
     """Stack the two populations, told apart by ``origin`` and ``row_id``."""
     return borrowers.selectExpr("'borrowers' AS origin", "borrower_id AS row_id", "*").unionByName(
         applications.selectExpr("'applications' AS origin", "application_id AS row_id", "*"),
         allowMissingColumns=True,
     )
+
+
+def _predictor_caps(release: Release) -> Caps:
+    """The release's caps, but none for the features to be estimated."""
+    return {**release.caps, **dict.fromkeys(IMPUTED, Cap())}

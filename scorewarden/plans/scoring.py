@@ -20,11 +20,11 @@ RETRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def score_applications(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, release_dir: str | None = None
 ) -> DataFrame:
     """Score every applicant with both models of the release, and write the ``scores``."""
     tables = Tables(spark, data_dir)
-    scored = Release(tables).with_both_scores(tables.applications(*FEATURES))
+    scored = Release.current(tables, release_dir).with_both_scores(tables.applications(*FEATURES))
     scores = scored.select(
         "application_id", "segment_id", "tree_score", "linear_score", "predicted_default"
     )
@@ -32,7 +32,10 @@ def score_applications(
 
 
 def out_of_time_backtest(
-    spark: SparkSession, data_dir: str, matured_before: datetime = MATURITY_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    matured_before: datetime = MATURITY_CUTOFF,
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Measure both models of the release on the borrowers and on later, matured applications."""
     tables = Tables(spark, data_dir)
@@ -41,7 +44,7 @@ def out_of_time_backtest(
     cohorts = borrowers.selectExpr("'development' AS cohort", LABEL, *FEATURES).union(
         matured.selectExpr("'out_of_time' AS cohort", LABEL, *FEATURES)
     )
-    scored = stack_scores(Release(tables).with_both_scores(cohorts), ["tree", "linear"])
+    scored = stack_scores(Release.current(tables, release_dir).with_both_scores(cohorts), ["tree", "linear"])
     return (
         evaluate(scored, ["model_id", "cohort"])
         .withColumns({"model_name": F.col("model_id"), "meets_standard": meets_standard()})
@@ -68,7 +71,7 @@ def retrain_on_matured_outcomes(
     matured = release.stored_inputs(tables.matured_applications(*FEATURES, before=matured_before))
     sample = checkpoint(matured.select("application_id", LABEL, split.alias("split"), *INPUTS))
 
-    model = fit_champion(sample.where("split = 'train'"), INPUTS, settings)
+    model = fit_champion(sample.where("split = 'train'"), INPUTS, settings, "application_id")
     outputs.model("retrained", chain(constant_imputer(release.caps, release.fills), model))
     both = score(release.rescore(sample).withColumnRenamed("score", "stored_score"), model, "new_score")
     scores = outputs.table("scores", both.drop(*INPUTS))

@@ -1,6 +1,6 @@
 """Jobs of the second stage: training models, and the experiments that retrain them."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorewarden.features import IMPUTED, INPUTS, LABEL
 from scorewarden.models import cross_validation
-from scorewarden.models.champion import ChampionSettings, ChampionTrainer, fit_champion
+from scorewarden.models.champion import ChampionSettings, ChampionTrainer, RefitSettings, fit_champion
 from scorewarden.models.imputers import RegressorSettings, fit_median_imputer, fit_model_imputer
 from scorewarden.models.logistic import baseline_coefficients, fit_baseline, fit_baselines_by_group
 from scorewarden.models.release import Release
@@ -26,11 +26,14 @@ from scorewarden.sources.tables import Tables
 
 Learner = Callable[[DataFrame], PipelineModel]
 
-# The search fits twenty ensembles, half of them eight levels deep, so each gets few trees.
-SEARCH_SETTINGS = ChampionSettings(trees=5, learning_rate=0.4)
+# The search fits twenty ensembles, half of them eight levels deep, so each learns in fewer steps.
+SEARCH_SETTINGS = RefitSettings(trees=25, learning_rate=0.2)
 SEARCH_DEGREES = (1, 2)
 SEARCH_DEPTHS = (3, 8)
 
+# Enough steps to run into overfitting, so that the stopping sample ends the ensemble and not the limit.
+EARLY_STOPPING_SETTINGS = ChampionSettings(trees=150, learning_rate=0.25)
+
 _RELOAD_TOLERANCE = 1e-12
 
 
@@ -48,11 +51,11 @@ def development_sample(
     return checkpoint(sample.select("borrower_id", LABEL, "band", "split", *INPUTS)), imputer
 
 
-def standard_learners(settings: ChampionSettings) -> dict[str, Learner]:
-    """The logistic baseline and the boosted champion, both on all twelve inputs."""
+def standard_learners(settings: ChampionSettings, inputs: Sequence[str] = INPUTS) -> dict[str, Learner]:
+    """The logistic baseline and the boosted champion, both on the same inputs."""
     return {
-        "baseline": lambda train: fit_baseline(train, INPUTS),
-        "champion": lambda train: fit_champion(train, INPUTS, settings),
+        "baseline": lambda train: fit_baseline(train, inputs),
+        "champion": lambda train: fit_champion(train, inputs, settings),
     }
 
 
@@ -74,13 +77,17 @@ def fit_and_save(
     return models, scores
 
 
-def verify_saved_model(name: str, raw: DataFrame, scores: DataFrame, outputs: Outputs) -> None:
-    """Raise an error unless the saved model turns the ``raw`` borrowers into their ``scores``."""
-    rescored = score(raw, PipelineModel.load(outputs.model_path(name)))
-    pairs = rescored.select("borrower_id", "score").join(scores, "borrower_id")
-    (largest,) = pairs.agg(F.expr(f"max(abs(score - {name}_score))")).first()
-    if not largest <= _RELOAD_TOLERANCE:
-        raise RuntimeError(f"the saved {name} scores up to {largest} away from the fitted one")
+def verify_saved_models(
+    raw: DataFrame, imputer: PipelineModel, models: Mapping[str, PipelineModel], outputs: Outputs
+) -> None:
+    """Raise an error unless the saved models score ``raw`` rows as the fitted ones do, side by side."""
+    loads = (partial(PipelineModel.load, outputs.model_path(name)) for name in models)
+    saved = {f"saved_{name}": model for name, model in zip(models, concurrently(outputs.spark, *loads))}
+    scored = score_models(imputer.transform(score_models(raw, saved)), models)
+    gaps = scored.agg(*(F.expr(f"max(abs(saved_{name}_score - {name}_score))") for name in models))
+    for name, largest in zip(models, gaps.first()):
+        if not largest <= _RELOAD_TOLERANCE:
+            raise RuntimeError(f"the saved {name} scores up to {largest} away from the fitted one")
 
 
 def model_development_run(
@@ -102,7 +109,7 @@ def model_development_run(
     concurrently(
         spark,
         partial(outputs.report, "calibration", calibration, "model_id", "bin_no"),
-        *(partial(verify_saved_model, name, tables.borrowers(), scores, outputs) for name in models),
+        partial(verify_saved_models, spread(tables.borrowers(), "borrower_id"), imputer, models, outputs),
     )
     return scores.drop("band")
 
@@ -170,7 +177,7 @@ def cross_validate_champion(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: ChampionSettings = ChampionSettings(),
+    settings: ChampionSettings = RefitSettings(),
 ) -> DataFrame:
     """Tell overfitting from split luck by refitting the champion in five folds of the train rows."""
     tables = Tables(spark, data_dir)
@@ -218,7 +225,7 @@ def early_stopped_champion(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: ChampionSettings = ChampionSettings(),
+    settings: ChampionSettings = EARLY_STOPPING_SETTINGS,
 ) -> DataFrame:
     """Train the champion with only as many trees as help a held-back fifth of the train rows.
 

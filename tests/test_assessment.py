@@ -1,6 +1,8 @@
 """The whole assessment, and the command line that starts it."""
 
+import json
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -11,17 +13,24 @@ from pytest import approx
 
 from scorewarden import cli
 from scorewarden.features import DEFAULT_CAPS, INPUTS
+from scorewarden.models.imputers import RegressorSettings, fit_model_imputer
+from scorewarden.operators.splitting import stratified_split
 from scorewarden.plans.assessment import AssessmentOptions, assess
 from scorewarden.plans.monthly import monthly_monitoring_run
+from scorewarden.plans.preparation import prepare
+from scorewarden.session import concurrently
 from scorewarden.sources.csv_files import BORROWER_COLUMNS
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
 from tests.support import brute_force_ks, pairwise_auc, read_report
 
-FEW_TREES = ["--champion-trees", "2", "--folds-trees", "1", "--regressors-trees", "1"]
+FEW_TREES = (
+    "--champion-trees 2 --champion-segment-starts 1 --folds-trees 1 --folds-segment-starts 1 --regressors-trees 1"
+).split()
 
+OPTIONAL = {"attributions", "term_importance", "riskiest_borrower", "sensitivity_rank"}
 ALWAYS_WRITTEN = {
-    *("feature_profile", "cap_audit", "class_balance", "medians", "imputation_report"),
+    *("feature_profile", "cap_audit", "class_balance", "medians", "imputation_report", "manifest"),
     *("train", "validation", "unlabelled", "stability_table", "models", "scores", "champion_evidence"),
     *("benchmark_table", "fold_scores", "cross_validation", "roc_curve", "pr_curve", "ks_curve"),
     *("calibration_curve", "confusion_matrix", "fairness_table", "control_checklist", "summary"),
@@ -29,9 +38,10 @@ ALWAYS_WRITTEN = {
 
 
 def from_command_line(spark, data_dir, output_dir, command):
-    """Run a job into a folder where a stopped run has left a broken file, made up for the test."""
-    Path(output_dir, "scores").mkdir()
-    Path(output_dir, "scores/broken.parquet").touch()
+    """Run a job into a folder where an earlier run has left files, made up for the test."""
+    for name in ("scores", *OPTIONAL):
+        Path(output_dir, name).mkdir()
+        Path(output_dir, name, "earlier.parquet").touch()
     job, arguments, _ = cli.parse([*command.split(), data_dir, "--output-dir", output_dir, *FEW_TREES])
     return job(spark, **arguments)
 
@@ -45,17 +55,18 @@ def csv_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.job(from_command_line, "small_dir", command="full_validation_run")
+@pytest.mark.job(from_command_line, "medium_dir", command="full_validation_run")
 def test_the_summary_follows_from_what_the_run_wrote(run):
     summary = run.table.to_pandas()
-    optional = {"attributions", "term_importance", "riskiest_borrower", "sensitivity_rank"}
     written = {path.name for path in run.folder.iterdir()}
-    assert written == ALWAYS_WRITTEN | optional | {"scorecard", "findings"}
+    assert written == ALWAYS_WRITTEN | OPTIONAL | {"scorecard", "findings"}
     assert set(read_report(run.folder / "sensitivity_rank").feature) == set(INPUTS)
     assert dict(zip(summary.model_name, summary.trees)) == {"baseline": 0, "champion": 2}
 
     splits = dict(list(pd.read_parquet(run.folder / "scores").groupby("split")))
     train, held_out = splits["train"], splits["validation"]
+    inputs = pd.read_parquet(run.folder / "validation")
+    assert summary.auc.min() > pairwise_auc(inputs.defaulted, inputs.utilization) + 0.03
     for line in summary.itertuples():
         column = f"{line.model_name}_score"
         bands = (held_out[column] < held_out[column].median()).groupby(held_out.band)
@@ -75,7 +86,15 @@ def test_the_summary_follows_from_what_the_run_wrote(run):
 )
 def test_csv_files_with_model_imputation_and_skipped_steps(run, csv_dir):
     summary, rows = run.table.to_pandas(), pd.read_csv(f"{csv_dir}/labelled.csv")
-    assert {path.name for path in run.folder.iterdir()} == ALWAYS_WRITTEN
+    assert {path.name for path in run.folder.iterdir()} == ALWAYS_WRITTEN | OPTIONAL
+    assert not list(run.folder.glob("*/earlier.parquet"))
+    assert all(pd.read_parquet(run.folder / name).empty for name in OPTIONAL)
+    manifest = read_report(run.folder / "manifest").iloc[0]
+    assert manifest.status == "complete" and set(manifest.skipped_outputs.split()) == OPTIONAL
+    assert json.loads(manifest.options)["champion"]["trees"] == 2
+    report = read_report(run.folder / "imputation_report")
+    assert report.consistent.all() and set(report.method) == {"model"}
+    assert read_report(run.folder / "medians")["median"].isna().all()
     assert set(summary.n_train + summary.n_validation) == {len(rows)}
     filled = pd.read_parquet(run.folder / "unlabelled").query("income_missing == 1").income
     assert filled.notna().all() and filled.nunique() > 1
@@ -83,6 +102,27 @@ def test_csv_files_with_model_imputation_and_skipped_steps(run, csv_dir):
     assert [type(stage).__name__ for stage in stages].count("GBTRegressionModel") == 2
 
 
+def test_validation_incomes_change_no_training_fill(spark, small_dir, tmp_path):
+    borrowers = stratified_split(Tables(spark, small_dir).borrowers(), "borrower_id")
+    fit = partial(fit_model_imputer, caps=DEFAULT_CAPS, fallbacks=dict.fromkeys(INPUTS, 0.0), settings=RegressorSettings(1))
+
+    def training_rows(factor):
+        rows = borrowers.withColumn("income", F.expr(f"income * IF(split = 'train', 1, {factor})")).drop("split")
+        prepared = prepare(rows, rows, DEFAULT_CAPS, Outputs(spark, str(tmp_path / str(factor))), fit)
+        return sorted(prepared.labelled.where("split = 'train'").collect())
+
+    usual, inflated = concurrently(spark, partial(training_rows, 1), partial(training_rows, 50))
+    assert usual == inflated
+
+
+def test_the_full_size_preset_gives_every_model_its_own_size_and_yields_to_flags():
+    options = cli.parse(["full_validation_run", "in", "--full-size", "--regressors-trees", "7"])[1]["options"]
+    sizes = [(x.trees, x.learning_rate, x.max_depth) for x in (options.champion, options.folds, options.regressors)]
+    assert sizes == [(5000, 0.0018, 8), (1000, 0.05, 8), (7, 0.05, 6)] and options.champion.segment_starts == 10
+    assert cli.parse(["publish_release", "in", "--full-size"])[1]["settings"] == options.champion
+    assert cli.parse(["imputer_validation_run", "in", "--full-size"])[1]["regressors"].trees == 300
+
+
 def test_a_labelled_gap_that_nothing_fills_is_refused(spark, small_dir, tmp_path):
     rows = Tables(spark, small_dir).borrowers().withColumn("age", F.expr("nullif(age, 40)"))
     with pytest.raises(ValueError, match="lacks age"):

@@ -1,5 +1,7 @@
 """Trained models reach their optimum or beat a naive score, and their evidence matches their scores."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,8 +19,8 @@ from scorewarden.plans.scoring_sql import APPLICATION_SCORES
 from scorewarden.sources.tables import Tables
 from tests.support import pairwise_auc, read_report, run_sql, to_pandas
 
-FEW_TREES = ChampionSettings(trees=3)
-FEW_REGRESSORS = RegressorSettings(trees=2)
+FEW_TREES = ChampionSettings(trees=3, learning_rate=0.3, segment_starts=1)
+FEW_REGRESSORS = RegressorSettings(trees=2, learning_rate=0.15)
 
 
 def borrowers_with_inputs(data_dir):
@@ -52,6 +54,16 @@ def assert_beats_utilization(scores, column, data_dir):
     assert pairwise_auc(rows.defaulted, rows[column]) > naive + 0.03
 
 
+def utilization_auc(data_dir):
+    rows = borrowers_with_inputs(data_dir)
+    return pairwise_auc(rows.defaulted, rows.utilization)
+
+
+def lowest_impact_ratio(scores, column):
+    approval = (scores[column] < scores[column].median()).groupby(scores.band).mean().round(4)
+    return round(approval.min() / approval.max(), 4)
+
+
 def assert_reloads(raw, path, scores, column):
     again = to_pandas(score(raw, PipelineModel.load(str(path)), "again")).merge(scores, on="borrower_id")
     assert len(again) == len(scores)
@@ -95,24 +107,28 @@ def test_the_blind_model_ignores_age(run, spark, medium_dir):
     held_out = scores[scores.split == "validation"]
     verdict = read_report(run.folder / "alternative_verdict").iloc[0]
     assert verdict.blind_auc == round(pairwise_auc(held_out.defaulted, held_out.blind_score), 4)
-    assert verdict.verdict in ("viable", "trade-off")
+    assert verdict.champion_auc == round(pairwise_auc(held_out.defaulted, held_out.champion_score), 4)
+    fairer = lowest_impact_ratio(held_out, "blind_score") > lowest_impact_ratio(held_out, "champion_score")
+    comparable = round(abs(verdict.blind_auc - verdict.champion_auc), 4) < 0.02
+    assert verdict.verdict == ("viable" if fairer and comparable else "trade-off")
     assert len(read_report(run.folder / "fairness_table")) == 9
 
 
-@pytest.mark.job(training.simpler_champion_search, "small_dir", settings=ChampionSettings(trees=1))
-def test_search_reports_what_its_scores_show(run):
+@pytest.mark.job(training.simpler_champion_search, "medium_dir", settings=replace(FEW_TREES, trees=1))
+def test_search_reports_what_its_scores_show(run, medium_dir):
     table = run.table.to_pandas()
     scores = pd.read_parquet(run.folder / "fold_scores")
     folds = scores.groupby(["degree", "max_depth", "split", "fold"])[["defaulted", "score"]]
     aucs = folds.apply(lambda rows: pairwise_auc(rows.defaulted, rows.score))
     assert len(table) == 4 and table.chosen.sum() == 1
+    assert table.val_auc.max() >= utilization_auc(medium_dir)
     for line in table.itertuples():
         assert line.n == scores.borrower_id.nunique()
         assert line.train_auc == approx(aucs[line.degree, line.max_depth, "train"].mean())
         assert line.val_auc == approx(aucs[line.degree, line.max_depth, "validation"].mean())
 
 
-@pytest.mark.job(training.early_stopped_champion, "small_dir", settings=ChampionSettings(trees=6, learning_rate=1.0))
+@pytest.mark.job(training.early_stopped_champion, "small_dir", settings=replace(FEW_TREES, trees=6, learning_rate=1.0))
 def test_early_stopping_keeps_the_count_with_the_lowest_loss(run, spark, small_dir):
     scores = run.table.to_pandas()
     losses = read_report(run.folder / "losses").set_index("trees")
@@ -125,6 +141,29 @@ def test_early_stopping_keeps_the_count_with_the_lowest_loss(run, spark, small_d
     assert_reloads(Tables(spark, small_dir).borrowers(), run.folder / "models/champion", scores, "score")
 
 
+@pytest.mark.job(training.early_stopped_champion, "medium_dir", settings=FEW_TREES)
+def test_the_early_stopped_champion_has_skill(run, medium_dir):
+    assert_beats_utilization(run.table.to_pandas(), "score", medium_dir)
+
+
+@pytest.mark.job(preparation.imputer_validation_run, "medium_dir", regressors=FEW_REGRESSORS)
+def test_regressors_are_validated_against_the_train_median(run):
+    rows = run.table.to_pandas()
+    errors = read_report(run.folder / "errors_by_cohort").set_index(["feature", "cohort", "method"])
+    assert not rows.duplicated(["origin", "row_id", "feature"]).any() and np.isfinite(rows.estimate).all()
+    for (feature, cohort), own in rows.groupby(["feature", "cohort"]):
+        assert own[["estimate", "observed"]].dropna().rank().corr().iloc[0, 1] > 0.05
+        for method in ("estimate", "median_fill"):
+            miss = own[method] - own.observed
+            figures = [miss.count(), miss.mean(), miss.abs().mean(), (miss**2).mean() ** 0.5, miss.isna().mean()]
+            assert errors.loc[feature, cohort, method].tolist() == approx(figures)
+        if cohort == "train":
+            vector = PipelineModel.load(str(run.folder / "models" / feature)).stages[1]
+            assert vector.getOrDefault("training_rows") == own.observed.count()
+            assert set(rows[rows.feature == feature].median_fill) == {own.observed.median()}
+    assert read_report(run.folder / "errors_by_month").n.sum() == errors.xs("live", level="cohort").n.sum()
+
+
 @pytest.mark.job(preparation.impute_by_model, "medium_dir", regressors=FEW_REGRESSORS)
 def test_model_imputation_keeps_present_values_and_beats_the_mean(run, medium_dir):
     rows = run.table.to_pandas()
