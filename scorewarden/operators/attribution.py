@@ -4,7 +4,7 @@ A split on a term that is left out averages both children by their cover (Lundbe
 2018). The base value plus a row's attributions equals its log-odds.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +26,9 @@ _DECIMALS = 9
 # Attributions that vary by less than this differ only by rounding noise.
 _NOISE = 1e-13
 
+# A task keeps the leaves' tables up to this size; those of further leaves are rebuilt for each batch.
+_TABLE_BYTES = 256 << 20
+
 
 def shap_values(rows: DataFrame, ensemble: TreeEnsemble, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` and the arrays ``term_values`` and ``attributions``, ordered as ``ensemble.terms``."""
@@ -194,7 +197,7 @@ def _attributions(ensemble: TreeEnsemble) -> Column:
     leaf's condition on a term, and ``share`` the cover share that does. A term then earns
     ``value * (met - share)`` times the integral over t in [0, 1] of the product, over the other
     terms, of ``met * t + share * (1 - t)``. That is a polynomial, which Gauss-Legendre nodes
-    integrate exactly. It is worked out once per pattern of met conditions and looked up per row.
+    integrate exactly. Each task works it out once per pattern of met conditions, and rows look it up.
     """
     if not ensemble.terms:
         return term_values([])
@@ -209,13 +212,14 @@ def _attributions(ensemble: TreeEnsemble) -> Column:
     nodes, weights = (nodes + 1) / 2, weights / 2
 
     # Nested functions are shipped by value, so the executors need no copy of this package.
-    def earnings(value: float, shares: list[float]) -> np.ndarray:
+    def earnings(value: float, path: list[tuple]) -> np.ndarray:
+        shares = [share for *_, share in path]
         share = np.array(shares)[:, None, None]
         met = (np.arange(2 ** len(shares))[:, None] >> np.arange(len(shares))[:, None, None]) & 1
         reach = met * nodes + share * (1 - nodes)
         return (value * (met - share) * weights * reach.prod(axis=0) / reach).sum(axis=2)
 
-    def shapley(*batch: pa.Array) -> pa.Array:
+    def shapley(batch: list[pa.Array], tables: list[np.ndarray]) -> pa.Array:
         values = [np.prod([batch[i].to_numpy() for i in term], axis=0) for term in factors]
         totals = np.zeros((len(factors), len(batch[0])))
 
@@ -223,14 +227,19 @@ def _attributions(ensemble: TreeEnsemble) -> Column:
         def meets(term: int, low: float, high: float) -> np.ndarray:
             return ((values[term] > low) & (values[term] <= high)).view(np.uint8)
 
-        for value, path in leaves:
+        for leaf, (value, path) in enumerate(leaves):
             patterns = np.zeros(len(batch[0]), np.min_scalar_type(2 ** len(path) - 1))
             for term, low, high, _ in reversed(path):
                 patterns += patterns + meets(term, low, high)
             patterns = patterns.astype(np.intp)
-            for (term, *_), earned in zip(path, earnings(value, [share for *_, share in path])):
+            for (term, *_), earned in zip(path, tables[leaf] if leaf < len(tables) else earnings(value, path)):
                 totals[term] += earned.take(patterns, mode="wrap")
         return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(factors)), totals.T.ravel())
 
+    def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sizes = np.cumsum([8 * len(path) << len(path) for _, path in leaves])
+        tables = [earnings(*leaf) for leaf in leaves[: np.searchsorted(sizes, _TABLE_BYTES)]]
+        return (shapley(batch.flatten(), tables) for batch in batches)
+
     # The flag only stops the optimiser from running the function again inside a filter.
-    return F.arrow_udf(shapley, "array<double>").asNondeterministic()(*map(sql.quoted, columns))
+    return F.arrow_udf(explain, "array<double>").asNondeterministic()(F.struct(*map(sql.quoted, columns)))

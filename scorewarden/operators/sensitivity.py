@@ -1,15 +1,16 @@
-"""How scores respond when one input at a time rises or falls by a fixed percentage."""
+"""How scores respond when one input at a time rises or falls by a fixed percentage, or sweeps its range."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
 from scorewarden.functions import sqltext as sql
 from scorewarden.functions.numeric import at_decimals, round_half_even
-from scorewarden.operators.frames import checkpoint, with_place
-from scorewarden.operators.metrics import evaluate
+from scorewarden.operators.frames import checkpoint, long_form, parameter_table, with_place
+from scorewarden.operators.quantiles import order_statistics
+from scorewarden.operators.running import running_totals
 from scorewarden.operators.terms import term_name
 from scorewarden.session import concurrently
 
@@ -17,6 +18,10 @@ from scorewarden.session import concurrently
 Scorer = Callable[[DataFrame], DataFrame]
 
 CHANGE_PCT = 10
+SWEEP_PERCENTILES = (10, 20, 30, 40, 50, 60, 70, 80, 90, 95, 99)
+
+# Log-odds that differ by no more than this have not moved.
+_NOISE = 1e-9
 
 
 def perturbed_scores(
@@ -26,7 +31,7 @@ def perturbed_scores(
     keep: Sequence[str] = (),
     change_pct: int = CHANGE_PCT,
 ) -> DataFrame:
-    """Per row and scenario (``input_no`` from 1, ``change_pct``): the ``score`` and its ``delta``.
+    """Per row and scenario (``input_no`` from 1, ``change_pct``): ``original``, ``score`` and ``delta``.
 
     ``scored`` holds the inputs and their unperturbed ``score``. All scenarios go through the model in
     one pass, and caps are not applied again. An input of 0 cannot change, which holds for most late
@@ -47,7 +52,7 @@ def perturbed_scores(
     return (
         rescored.withColumn("delta", F.expr("score - original"))
         .unionByName(unchanged.withColumn("delta", F.lit(0.0)))
-        .select(*keep, "input_no", "change_pct", "score", "delta")
+        .select(*keep, "input_no", "change_pct", "original", "score", "delta")
     )
 
 
@@ -79,21 +84,80 @@ def sensitivity_rank(rows: DataFrame, scorer: Scorer, inputs: Sequence[str]) ->
 
 def auc_sensitivity(rows: DataFrame, scorer: Scorer, inputs: Sequence[str]) -> DataFrame:
     """Rank the inputs by how far their two scenarios move the AUC from its unperturbed value."""
-    scored, scenario = _scored_once(rows, scorer, inputs, [LABEL]), ["input_no", "change_pct"]
-    base, moved = concurrently(
-        rows.sparkSession,
-        lambda: evaluate(scored, []).select("auc").first().auc,
-        lambda: evaluate(perturbed_scores(scored, scorer, inputs, [LABEL]), scenario),
-    )
-    aucs = moved.groupBy(term_name(inputs, "input_no").alias("feature")).agg(
-        F.expr(sql.double(base)).alias("base_auc"),
-        _going("auc", "> 0").alias("auc_up"),
-        _going("auc", "< 0").alias("auc_down"),
-    )
+    scored = _scored_once(rows, scorer, inputs, [LABEL])
+    base, shifts = _auc_shifts(scored, perturbed_scores(scored, scorer, inputs, [LABEL]).where("delta <> 0"))
+
+    def moved(number: int, change_pct: int) -> float | None:
+        return None if base is None else base + shifts.get((number, change_pct), 0.0)
+
+    lines = [(name, base, moved(i, CHANGE_PCT), moved(i, -CHANGE_PCT)) for i, name in enumerate(inputs, 1)]
+    aucs = parameter_table(rows.sparkSession, lines, "feature string, base_auc double, auc_up double, auc_down double")
     change = F.expr("(abs(auc_up - base_auc) + abs(auc_down - base_auc)) / 2")
     return _ranked(aucs.withColumn("avg_abs_change", change), "avg_abs_change", inputs)
 
 
+def monotonicity(
+    rows: DataFrame, model: Callable[[DataFrame], DataFrame], expected_signs: Mapping[str, int], key: str
+) -> DataFrame:
+    """Set one feature at a time to each of its distinct ``SWEEP_PERCENTILES``, and compare neighbouring steps.
+
+    ``model`` adds ``log_odds``, ``tree_score`` and ``segment_id``. Per ``feature`` and ``grid_no``, the
+    result counts the rows that move the ``wrong_way``, those with ``segment_changes``, and those with
+    both. The rows are shuffled once, by ``key``, before they multiply.
+    """
+    features = list(expected_signs)
+    rank = f"(n * {sql.array(map(str, SWEEP_PERCENTILES))}[target] + 99) DIV 100 - 1"
+    grids = order_statistics(long_form(rows, features), ["feature"], len(SWEEP_PERCENTILES), rank)
+    steps = (
+        f"({sql.string(feature)}, {number}, {sql.double(value)}, {expected_signs[feature]})"
+        for feature, values in grids.select("feature", "picks.value").collect()
+        for number, value in enumerate(sorted(set(values)), start=1)
+    )
+    grid = F.expr(sql.array(steps)).cast("array<struct<feature string, grid_no int, grid_value double, sign int>>")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    swept = rows.repartition(partitions, key).select("*", F.inline(grid))
+    values = {x: F.expr(f"IF(feature = {sql.string(x)}, grid_value, {sql.quoted(x)})") for x in features}
+
+    sweep = Window.partitionBy(key, "feature").orderBy("grid_no")
+    wrong = F.col("sign") * (F.col("log_odds") - F.lag("log_odds").over(sweep)) < -_NOISE
+    changed = F.col("segment_id") != F.lag("segment_id").over(sweep)
+    events = {"wrong_way": wrong, "segment_changes": changed, "wrong_way_changed": wrong & changed}
+    return (
+        model(swept.withColumns(values))
+        .withColumns(events)
+        .groupBy("feature", "grid_no", "grid_value")
+        .agg(F.avg("tree_score").alias("mean_score"), *(F.sum(F.col(x).cast("long")).alias(x) for x in events))
+    )
+
+
+def _auc_shifts(scored: DataFrame, moved: DataFrame) -> tuple[float | None, dict[tuple[int, int], float]]:
+    """The AUC of ``scored``, and by how much the ``moved`` rows of each scenario shift it.
+
+    A move takes a row away from one score and adds it to another. The number of rightly ranked pairs is
+    linear in each class's tally, so its change follows from the moves and the one unperturbed tally.
+    """
+    scenario, classes = ["input_no", "change_pct"], ["bad", "good"]
+    sums = [F.sum(name).alias(name) for name in classes]
+    moves = moved.selectExpr(*scenario, LABEL, "stack(2, original, -1, score, 1) AS (threshold, rows)")
+    moves = moves.selectExpr(*scenario, "threshold", f"rows * {LABEL} AS bad", f"rows * (1 - {LABEL}) AS good")
+    moves = checkpoint(moves.groupBy(*scenario, "threshold").agg(*sums))
+    tally = moves.selectExpr("threshold", "0 AS bad", "0 AS good")
+    tally = tally.union(scored.selectExpr("score", LABEL, f"1 - {LABEL}")).groupBy("threshold").agg(*sums)
+    unmoved, moves = concurrently(
+        scored.sparkSession,
+        lambda: checkpoint(running_totals(tally, [], "threshold", classes)),
+        lambda: running_totals(moves, scenario, "threshold", classes),
+    )
+    bad_above, pairs = "(bad_so_far - bad / 2)", "double(bad_total) * good_total"
+    (base,) = unmoved.agg(F.expr(f"try_divide(sum(good * {bad_above}), max({pairs}))")).first()
+    standing = unmoved.selectExpr(
+        "threshold", f"{bad_above} AS above", "good_total - good_so_far + good / 2 AS below", f"{pairs} AS pairs"
+    )
+    shift = F.expr(f"try_divide(sum(good * (above + {bad_above}) + bad * below), max(pairs))")
+    shifts = moves.join(standing, "threshold").groupBy(*scenario).agg(shift)
+    return base, {(number, change_pct): value for number, change_pct, value in shifts.collect()}
+
+
 def _scored_once(rows: DataFrame, scorer: Scorer, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
     return checkpoint(scorer(rows.select(*keep, *map(sql.quoted, inputs))))
 

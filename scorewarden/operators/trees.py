@@ -1,4 +1,4 @@
-"""An ensemble of decision trees over named terms, scored by an expression inside the JVM."""
+"""An ensemble of decision trees over named terms, and scoring rows with it."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -6,11 +6,17 @@ from functools import cached_property
 from math import fsum, inf
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from scorewarden.functions import sqltext as sql
 from scorewarden.operators.frames import with_long_formula
-from scorewarden.operators.terms import term_formula
+from scorewarden.operators.terms import term_formula, term_values
+
+# Beyond this many nodes, planning and compiling a formula takes longer than it saves.
+MAX_FORMULA_NODES = 10_000
 
 
 class Node(NamedTuple):
@@ -69,7 +75,13 @@ class TreeEnsemble:
 
 
 def with_log_odds(rows: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
-    """Add ``log_odds``. Trees are summed in a fixed order, so equal leaves give equal doubles."""
+    """Add ``log_odds``. Trees are summed in a fixed order, so equal leaves give equal doubles.
+
+    The trees become a formula inside the JVM. A very large ensemble is walked in NumPy instead, which
+    adds in the same order and so gives the same doubles.
+    """
+    if ensemble.terms and sum(map(len, ensemble.trees)) > MAX_FORMULA_NODES:
+        return rows.withColumn("log_odds", F.explode_outer(F.array(_walked_log_odds(ensemble))))
     formulas = [_formula(tree, tree[0]) for tree in ensemble.trees] or [sql.double(0)]
     return with_long_formula(rows, "log_odds", _balanced_sum(formulas))
 
@@ -89,6 +101,35 @@ def _balanced_sum(formulas: Sequence[str]) -> str:
     return f"({_balanced_sum(formulas[:half])} + {_balanced_sum(formulas[half:])})"
 
 
+def _walked_log_odds(ensemble: TreeEnsemble) -> Column:
+    """Send all rows of an Arrow batch down each tree together. A leaf leads to itself."""
+    place = {term: position for position, term in enumerate(ensemble.terms)}
+
+    def as_arrays(tree: Tree) -> list[np.ndarray]:
+        nodes = (
+            (0, 0.0, at, at, x.leaf_value) if x.term is None else (place[x.term], *x[1:4], 0.0)
+            for at, x in enumerate(tree)
+        )
+        return [np.array(column) for column in zip(*nodes)]
+
+    # Nested functions are shipped by value, so the executors need no copy of this package.
+    def total(trees: list, values: np.ndarray) -> np.ndarray:
+        if half := len(trees) // 2:
+            return total(trees[:half], values) + total(trees[half:], values)
+        term, threshold, left, right, leaf_value = trees[0]
+        rows, node = np.arange(len(values)), np.zeros(len(values), np.intp)
+        while (left[node] != node).any():
+            node = np.where(values[rows, term[node]] <= threshold[node], left[node], right[node])
+        return leaf_value[node]
+
+    forest = [as_arrays(tree) for tree in ensemble.trees]
+
+    def log_odds(terms: pa.Array) -> pa.Array:
+        return pa.array(total(forest, terms.flatten().to_numpy().reshape(len(terms), len(place))))
+
+    return F.arrow_udf(log_odds, "double")(term_values(ensemble.terms))
+
+
 def _leaves(tree: Tree, node: Node, conditions: dict[str, Condition]) -> Iterator[Leaf]:
     if node.term is None:
         yield node.leaf_value, conditions

@@ -1,4 +1,7 @@
-"""Jobs that explain a tree model's scores and probe how they respond to the inputs."""
+"""Jobs that explain a tree model's scores and probe how they respond to the inputs.
+
+They use the release among the input tables, or with ``release_dir`` the one last published there.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +20,14 @@ from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
 
 
-def shap_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shap_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, release_dir: str | None = None
+) -> DataFrame:
     """Explain every borrower's tree score as a sum of contributions, one per term.
 
     Writes ``attributions``: per borrower the terms, their values and their contributions.
     """
-    release, borrowers = _release_and_borrowers(spark, data_dir)
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
     outputs = Outputs.of_job(Tables(spark, data_dir), "shap_values", output_dir)
     explained = release.explain(borrowers, "borrower_id")
     breakdown = attribution.shap_breakdown(explained, release.ensemble)
@@ -30,50 +35,52 @@ def shap_values(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return written.drop("term_values", "attributions")
 
 
-def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_importance(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Rank the 20 terms that drive the tree model most, with the direction in which each pushes."""
-    release, borrowers = _release_and_borrowers(spark, data_dir)
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
     effects = attribution.term_effects(release.explain(borrowers), release.ensemble)
     return attribution.shap_importance(effects)
 
 
 def sampled_shap_importance(
-    spark: SparkSession, data_dir: str, size: int = 2000, seed: int = SEED
+    spark: SparkSession, data_dir: str, size: int = 2000, seed: int = SEED, release_dir: str | None = None
 ) -> DataFrame:
     """Estimate each term's importance from a uniform sample, when explaining everyone costs too much."""
     tables = Tables(spark, data_dir)
-    release = Release(tables)
+    release = Release.current(tables, release_dir)
     sample = seeded_sample(tables.borrowers(), "borrower_id", size, seed)
     effects = attribution.term_effects(release.explain(sample), release.ensemble)
     return effects.selectExpr("term", "n AS sample_n", "mean_abs")
 
 
-def shap_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_top_risk(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Break the score of the riskiest borrower down, term by term."""
-    release, borrowers = _release_and_borrowers(spark, data_dir)
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
     scored = release.with_tree_score(borrowers)
     return attribution.shap_top_risk(scored, release.ensemble, "borrower_id")
 
 
-def shap_direction_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_direction_check(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Check that each feature pushes the tree score the way credit theory expects."""
-    release, borrowers = _release_and_borrowers(spark, data_dir)
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
     effects = attribution.term_effects(release.explain(borrowers), release.ensemble)
     return attribution.direction_check(effects, EXPECTED_SIGNS)
 
 
-def age_attribution_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_attribution_by_band(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Show how much age, alone and in products, adds to the tree score per portfolio and age band."""
-    release, borrowers = _release_and_borrowers(spark, data_dir)
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
     groups = ["portfolio", "band"]
     explained = release.explain(assign_bands(borrowers), *groups)
     return attribution.feature_effect(explained, release.ensemble, "age", groups)
 
 
-def high_risk_reasons(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
+def high_risk_reasons(
+    spark: SparkSession, data_dir: str, reasons: int = 3, release_dir: str | None = None
+) -> DataFrame:
     """List the terms that raise the score most for every applicant predicted to default."""
     tables = Tables(spark, data_dir)
-    release = Release(tables)
+    release = Release.current(tables, release_dir)
     risky = release.with_tree_score(tables.applications(*FEATURES)).where("predicted_default = 1")
     explained = attribution.shap_values(risky, release.ensemble, ["application_id", "tree_score"])
     return attribution.top_reasons(explained, release.ensemble, reasons).select(
@@ -120,31 +127,39 @@ def write_explanations(rows: DataFrame, champion: PipelineModel, outputs: Output
     return importance.join(riskiest, "term")
 
 
-def perturbation_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def perturbation_deltas(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Measure per portfolio how the mean tree score moves when one input changes by 10%."""
-    release, borrowers = _release_and_borrowers(spark, data_dir)
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
     inputs = release.stored_inputs(borrowers)
     return sensitivity.perturbation_deltas(inputs, release.rescore, release.inputs, ["portfolio"])
 
 
 def sensitivity_rank(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, release_dir: str | None = None
 ) -> DataFrame:
     """Rank the inputs by how far a 10% change moves the mean tree score, and write the ranking."""
-    release, borrowers = _release_and_borrowers(spark, data_dir)
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
     outputs = Outputs.of_job(Tables(spark, data_dir), "sensitivity_rank", output_dir)
     inputs = release.stored_inputs(borrowers)
     ranking = sensitivity.sensitivity_rank(inputs, release.rescore, release.inputs)
     return outputs.report("sensitivity_rank", ranking, "place")
 
 
-def auc_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_sensitivity(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Rank the inputs by how far a 10% change moves the tree model's AUC."""
-    release, borrowers = _release_and_borrowers(spark, data_dir)
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
     inputs = release.stored_inputs(borrowers)
     return sensitivity.auc_sensitivity(inputs, release.rescore, release.inputs)
 
 
+def monotonicity_check(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
+    """Sweep each feature over its range, and count the borrowers whose score moves against credit theory."""
+    tables = Tables(spark, data_dir)
+    release = Release.current(tables, release_dir)
+    inputs = release.stored_inputs(tables.borrowers().select("borrower_id", *FEATURES))
+    return sensitivity.monotonicity(inputs, release.scored_inputs, EXPECTED_SIGNS, "borrower_id")
+
+
 def _write_attributions(
     explained: DataFrame, ensemble: TreeEnsemble, outputs: Outputs
 ) -> DataFrame:
@@ -152,6 +167,8 @@ def _write_attributions(
     return outputs.table("attributions", named, dictionary=False)
 
 
-def _release_and_borrowers(spark: SparkSession, data_dir: str) -> tuple[Release, DataFrame]:
+def _release_and_borrowers(
+    spark: SparkSession, data_dir: str, release_dir: str | None
+) -> tuple[Release, DataFrame]:
     tables = Tables(spark, data_dir)
-    return Release(tables), spread(tables.borrowers(), "borrower_id")
+    return Release.current(tables, release_dir), spread(tables.borrowers(), "borrower_id")

@@ -146,3 +146,26 @@ AUC_SENSITIVITY = f"""
                  up.auc AS auc_up, down.auc AS auc_down
           FROM feature_specs JOIN aucs up ON up.scenario = feature_no
           JOIN aucs down ON down.scenario = -feature_no)"""
+
+_BORROWER_INPUTS = input_values("borrowers", "borrower_id")
+_GRID = f"""(
+    SELECT *, row_number() OVER (PARTITION BY swept ORDER BY grid_value)::INT AS grid_no
+    FROM (SELECT DISTINCT feature AS swept, min(x) AS grid_value
+          FROM (SELECT feature, x, unnest([10, 20, 30, 40, 50, 60, 70, 80, 90, 95, 99]) AS pct,
+                       count(*) OVER (PARTITION BY feature ORDER BY x) AS up_to,
+                       count(*) OVER (PARTITION BY feature) AS n
+                FROM {_BORROWER_INPUTS}
+                WHERE feature LIKE 'late%' OR feature IN ('utilization', 'debt_ratio', 'age', 'income'))
+          WHERE 100 * up_to >= pct * n GROUP BY feature, pct))"""
+_SWEPT_INPUTS = f"(SELECT * REPLACE (IF(feature = swept, grid_value, x) AS x) FROM {_BORROWER_INPUTS}, {_GRID})"
+
+MONOTONICITY = f"""
+    SELECT swept AS feature, grid_no, grid_value, avg(score) AS mean_score,
+           sum(wrong)::BIGINT AS wrong_way, sum(changed)::BIGINT AS segment_changes,
+           sum(wrong * changed)::BIGINT AS wrong_way_changed
+    FROM (SELECT *, log_odds - lag(log_odds) OVER sweep AS rise,
+                 IF(swept IN ('age', 'income'), rise > 1e-9, rise < -1e-9)::INT AS wrong,
+                 (segment_id <> lag(segment_id) OVER sweep)::INT AS changed
+          FROM {tree_scores(segmented(_SWEPT_INPUTS, "borrower_id, swept, grid_no, grid_value"))}
+          WINDOW sweep AS (PARTITION BY borrower_id, swept ORDER BY grid_no))
+    GROUP BY ALL"""
