@@ -1,7 +1,8 @@
 """Exact ranking, classification and calibration metrics of a scored table, for any grouping.
 
 The ranking metrics and curves all read one ``threshold_table``. Grouping by score first is what
-makes tied scores count as half, and it shrinks heavy ties before anything is shuffled.
+makes tied scores count as half, and it shrinks heavy ties before anything is shuffled. The caller
+may name any numeric column as the ``score`` and any 0/1 column as the ``label``.
 """
 
 from collections.abc import Sequence
@@ -28,15 +29,18 @@ CALIBRATION_BINS = 10
 _SKETCH_POINTS = 1000
 
 
-def threshold_table(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def threshold_table(
+    scored: DataFrame, by: Sequence[str], score: str = "score", label: str = LABEL
+) -> DataFrame:
     """One row per group and distinct score (``threshold``), numbered by ``point_no`` from the top.
 
     ``bad`` and ``good`` count the defaulters and the others at that score, ``tp`` and ``fp`` those
     at or above it, ``bad_total`` and ``good_total`` those in the group. Point 0 has a NULL
     threshold, at which nobody is predicted to default.
     """
-    tallies = scored.groupBy(*by, F.col("score").alias("threshold")).agg(
-        F.sum(LABEL).alias("bad"), F.sum(1 - F.col(LABEL)).alias("good"), F.lit(1).alias("point")
+    event = F.col(sql.quoted(label))
+    tallies = scored.groupBy(*by, F.col(sql.quoted(score)).alias("threshold")).agg(
+        F.sum(event).alias("bad"), F.sum(1 - event).alias("good"), F.lit(1).alias("point")
     )
     return (
         running_totals(tallies, by, "threshold", ["bad", "good", "point"])
@@ -61,7 +65,8 @@ def model_metrics(
 ) -> DataFrame:
     """Per group of a threshold table: counts, AUC, KS, Gini, average precision, F2 and Brier.
 
-    The four ranking metrics are NULL unless the group holds both classes.
+    ``ks_reversed`` is the KS of the negated score. The ranking metrics are NULL unless the group
+    holds both classes.
     """
     declined = f"threshold >= {sql.double(cutoff)}"
     totals = thresholds.groupBy(*by).agg(
@@ -69,6 +74,7 @@ def model_metrics(
         F.expr("sum(bad) AS defaulters"),
         auc().alias("auc"),
         F.max(_separation()).alias("ks"),
+        F.max(rate_difference("fp", "good_total", "tp", "bad_total")).alias("ks_reversed"),
         F.expr("sum(bad * try_divide(tp, tp + fp)) AS precisions"),
         F.expr(f"sum(IF({declined}, bad, 0)) AS tp"),
         F.expr(f"sum(IF({declined}, good, 0)) AS fp"),
@@ -81,6 +87,7 @@ def model_metrics(
         "defaulters",
         "auc",
         "ks",
+        "ks_reversed",
         F.expr("2 * auc - 1 AS gini"),
         F.expr("IF(auc IS NULL, NULL, precisions / defaulters) AS average_precision"),
         f_beta(2).alias("f2"),
@@ -88,9 +95,9 @@ def model_metrics(
     )
 
 
-def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def evaluate(scored: DataFrame, by: Sequence[str], score: str = "score", label: str = LABEL) -> DataFrame:
     """``model_metrics`` straight from a scored table."""
-    return model_metrics(threshold_table(scored, by), by)
+    return model_metrics(threshold_table(scored, by, score, label), by)
 
 
 def benchmark_table(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -188,10 +195,14 @@ def score_deciles(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def confusion_matrix(
-    scored: DataFrame, by: Sequence[str], cutoff: float = DECISION_THRESHOLD
+    scored: DataFrame,
+    by: Sequence[str],
+    cutoff: float = DECISION_THRESHOLD,
+    score: str = "score",
+    label: str = LABEL,
 ) -> DataFrame:
     """Right and wrong calls when a score of at least ``cutoff`` predicts default, with F2."""
-    predicted, defaulted = F.col("score") >= cutoff, F.col(LABEL) == 1
+    predicted, defaulted = F.col(sql.quoted(score)) >= cutoff, F.col(sql.quoted(label)) == 1
     cells = scored.groupBy(*by).agg(
         F.count_if(~predicted & ~defaulted).alias("tn"),
         F.count_if(predicted & ~defaulted).alias("fp"),
@@ -202,14 +213,19 @@ def confusion_matrix(
 
 
 def calibration_curve(
-    scored: DataFrame, by: Sequence[str], bins: int = CALIBRATION_BINS
+    scored: DataFrame,
+    by: Sequence[str],
+    bins: int = CALIBRATION_BINS,
+    score: str = "score",
+    label: str = LABEL,
 ) -> DataFrame:
     """Mean score against default rate in equal score bins ``(low, high]``; bin 1 also holds 0."""
-    inner = " ".join(f"WHEN score <= {sql.double(k / bins)} THEN {k}" for k in range(1, bins + 1))
+    score = sql.quoted(score)
+    inner = " ".join(f"WHEN {score} <= {sql.double(k / bins)} THEN {k}" for k in range(1, bins + 1))
     return scored.groupBy(*by, F.expr(f"CASE {inner} END").alias("bin_no")).agg(
         F.count("*").alias("n"),
-        F.avg("score").alias("mean_score"),
-        F.avg(LABEL).alias("default_rate"),
+        F.avg(score).alias("mean_score"),
+        F.avg(sql.quoted(label)).alias("default_rate"),
     )
 
 

@@ -62,7 +62,7 @@ def term_moments(rows: DataFrame, terms: Sequence[str], by: Sequence[str] = ())
     )
 
 
-def anova_f(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
+def anova_f(rows: DataFrame, terms: Sequence[str], label: str = LABEL) -> DataFrame:
     """Each term's one-way ANOVA ``f_score`` between the classes.
 
     It is NULL with only one class, or if the term is constant within each class.
@@ -70,7 +70,7 @@ def anova_f(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
     between = "min(n) * double(max(n)) / sum(n) * pow(max(mean) - min(mean), 2)"
     within = "sum(n * pow(population_std, 2))"
     f_score = f"CASE WHEN count(*) = 2 THEN try_divide({between} * (sum(n) - 2), {within}) END"
-    classes = term_moments(rows, terms, [LABEL]).withColumn("n", F.col("n_present"))
+    classes = term_moments(rows, terms, [label]).withColumn("n", F.col("n_present"))
     return classes.groupBy("term_no", "term").agg(F.expr(f_score).alias("f_score"))
 
 

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
+from scorewarden.functions import sqltext as sql
 from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_groups
 
 # Added to both class counts of a category, so that one without defaulters has a finite weight.
 WOE_SMOOTHING = 0.5
 
 
-def woe_table(rows: DataFrame, key: str, always: Sequence[int | str] = ()) -> DataFrame:
+def woe_table(rows: DataFrame, key: str, always: Sequence[int | str] = (), label: str = LABEL) -> DataFrame:
     """Per category of ``key``: the log of its share of defaulters over its share of the others.
 
     Rows without a category count in the totals only. Categories in ``always`` get a row even if
     they are empty.
     """
-    classes = rows.select(
-        key, F.col(LABEL).alias("defaulters"), (1 - F.col(LABEL)).alias("non_defaulters")
-    )
+    event = F.col(sql.quoted(label))
+    classes = rows.select(key, event.alias("defaulters"), (1 - event).alias("non_defaulters"))
     if always:
         empty = rows.sparkSession.range(1, numPartitions=1)
         classes = classes.union(empty.select(F.explode(F.lit(list(always))), F.lit(0), F.lit(0)))
@@ -38,9 +38,9 @@ def woe_encode(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(weights, key, "left").select(*rows.columns, F.expr("coalesce(woe, 0D) AS woe"))
 
 
-def balanced_weights(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def balanced_weights(rows: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
     """Add a ``weight`` that sums to the group's size and gives its classes equal totals."""
     group = Window.partitionBy(*by)
     weight = F.sum("count").over(group) / (F.count("*").over(group) * F.col("count"))
-    weights = rows.groupBy(*by, LABEL).count().select(*by, LABEL, weight.alias("weight"))
-    return join_groups(rows, broadcast_if_small(weights), [*by, LABEL])
+    weights = rows.groupBy(*by, label).count().select(*by, label, weight.alias("weight"))
+    return join_groups(rows, broadcast_if_small(weights), [*by, label])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
 from scorewarden.functions.periods import month_start, quarter_start
-from scorewarden.operators import cutoffs, metrics, monitoring, outcomes
-from scorewarden.operators.frames import checkpoint
+from scorewarden.operators import comparison, cutoffs, metrics, monitoring, outcomes
+from scorewarden.operators.frames import broadcast_if_small, checkpoint
 from scorewarden.session import concurrently
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import MATURITY_CUTOFF, Tables
@@ -56,6 +56,22 @@ def approx_ranking_metrics(
     return metrics.approx_ranking_metrics(scored, _MODEL)
 
 
+def champion_lift_test(
+    spark: SparkSession, data_dir: str, matured_before: datetime = MATURITY_CUTOFF
+) -> DataFrame:
+    """Test whether each champion's lead over its baseline is beyond chance, and worth its complexity.
+
+    Both are measured on the same matured applications: those that both have scored.
+    """
+    tables = Tables(spark, data_dir)
+    champions = tables.champions()
+    scored = checkpoint(tables.matured_scores(before=matured_before).drop("scored_at"))
+    rivals = scored.selectExpr("application_id", "model_id AS baseline_id", "score AS baseline_score")
+    paired = scored.join(broadcast_if_small(champions), _MODEL).join(rivals, ["application_id", "baseline_id"])
+    tested = comparison.lift_test(paired.withColumnRenamed("score", "champion_score"), _MODEL)
+    return champions.join(tested, _MODEL, "left").fillna(0, ["n", "defaulters"]).fillna(False)
+
+
 def performance_decay(
     spark: SparkSession,
     data_dir: str,
@@ -64,7 +80,8 @@ def performance_decay(
 ) -> DataFrame:
     """Review each model's quarterly AUC, KS and Brier score against its validation figures.
 
-    The table ``performance_decay`` is kept by quarter; a rerun replaces the quarters it covers.
+    The table ``performance_decay`` is kept by quarter. A rerun replaces all quarters, so one whose
+    labels were withdrawn disappears.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "performance_decay", output_dir)

@@ -81,3 +81,28 @@ DEFAULT_VINTAGES = f"""
                  n, count(*) AS defaults
           FROM cohorts JOIN {LATEST_REPORTS} USING (application_id)
           WHERE defaulted = 1 GROUP BY ALL)"""
+
+CHAMPION_LIFT = f"""
+    WITH matured AS {MATURED},
+    paired AS (
+        SELECT m.model_id, c.application_id, c.defaulted, c.score AS champion, b.score AS baseline
+        FROM model_inventory m JOIN matured c USING (model_id)
+        JOIN matured b ON b.model_id = m.baseline_id AND b.application_id = c.application_id),
+    placed AS (
+        SELECT x.model_id, x.defaulted,
+               avg(1 + sign(x.champion - y.champion) * (x.defaulted - y.defaulted)) / 2 AS champion,
+               avg(1 + sign(x.baseline - y.baseline) * (x.defaulted - y.defaulted)) / 2 AS baseline
+        FROM paired x JOIN paired y ON x.model_id = y.model_id AND x.defaulted <> y.defaulted
+        GROUP BY x.model_id, x.defaulted, x.application_id),
+    tested AS (
+        SELECT model_id, avg(champion) AS champion_auc, avg(baseline) AS baseline_auc,
+               champion_auc - baseline_auc AS lift, sqrt(sum(variance)) AS std_error
+        FROM (SELECT model_id, avg(champion) AS champion, avg(baseline) AS baseline,
+                     var_samp(champion - baseline) / count(*) AS variance
+              FROM placed GROUP BY model_id, defaulted)
+        GROUP BY model_id HAVING count(variance) = 2)
+    SELECT *, coalesce(abs(lift) > 1.96 * std_error, false) AS significant,
+           coalesce(lift >= 0.03, false) AS justified
+    FROM (SELECT model_id, baseline_id, count(defaulted) AS n, count(*) FILTER (defaulted = 1) AS defaulters
+          FROM model_inventory LEFT JOIN paired USING (model_id) WHERE baseline_id IS NOT NULL GROUP BY ALL)
+    LEFT JOIN tested USING (model_id)"""

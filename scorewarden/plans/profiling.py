@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewarden.features import FEATURES, IMPUTED, LABEL
+from scorewarden.features import FEATURES, IMPUTED, INPUTS, LABEL
 from scorewarden.models.release import Release
-from scorewarden.operators import cleaning, missingness, profile
+from scorewarden.operators import cleaning, comparison, missingness, profile
 from scorewarden.sources.tables import Tables
 
 _MONITORED_PERCENTILES = (*range(10, 100, 10), 99)
@@ -57,3 +57,20 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch each raw feature's monthly deciles and 99th percentile, to 0.1% of the rank."""
     applications = Tables(spark, data_dir).monthly_applications(*FEATURES)
     return profile.approx_quantiles(applications, FEATURES, _MONITORED_PERCENTILES, ["month_start"])
+
+
+def input_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each capped input alone ranks defaulters, and how far it stands in for age."""
+    tables = Tables(spark, data_dir)
+    ages = {band: F.col("band") == band for band in ("young", "senior")}
+    borrowers = cleaning.missing_indicators(cleaning.assign_bands(tables.borrowers()), IMPUTED)
+    capped = cleaning.cap_outliers(borrowers.withColumns(ages), Release(tables).caps)
+    return comparison.screen_scores(capped, INPUTS, [LABEL, *ages])
+
+
+def screen_table(
+    spark: SparkSession, data_dir: str, table: str = "borrowers", scores: str = "utilization", labels: str = LABEL
+) -> DataFrame:
+    """Measure how well columns of any Parquet table rank its 0/1 columns; name several with commas."""
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return comparison.screen_scores(rows, scores.split(","), labels.split(","))

@@ -1,6 +1,6 @@
 """The results of the profiling jobs in DuckDB SQL."""
 
-from scorewarden.plans.shared_sql import APPLICATIONS, feature_values, percentiles
+from scorewarden.plans.shared_sql import APPLICATIONS, feature_values, input_values, metrics, percentiles
 
 BORROWER_VALUES = feature_values("borrowers", "branch_id, defaulted")
 IMPUTED_VALUES = f"""(
@@ -77,3 +77,18 @@ MISSINGNESS_BY_BRANCH = f"""
     SELECT branch_id, feature, a AS missing_bad, b AS missing_good, c AS present_bad,
            d AS present_good, chi2, informative, rate_ratio
     FROM {missingness_tests("branch_id, feature")}"""
+
+_SCREENED = f"""(
+    SELECT feature, unnest(['defaulted', 'young', 'senior']) AS target,
+           unnest([defaulted, (age < 30)::INT, (age >= 60)::INT]) AS defaulted, sign, sign * value AS score
+    FROM (SELECT *, unnest([1, -1]) AS sign FROM {input_values("borrowers", "defaulted, age")})
+    WHERE value IS NOT NULL)"""
+
+INPUT_SCREENING = f"""
+    SELECT feature, target, coalesce(max(n), 0) AS n, coalesce(max(defaulters), 0) AS positives,
+           max(auc) FILTER (sign = 1) AS auc, sum(sign * auc) AS gini, max(ks) FILTER (sign = 1) AS ks,
+           max(ks) FILTER (sign = -1) AS ks_reversed,
+           max(average_precision) FILTER (sign = 1) AS average_precision
+    FROM (SELECT feature, unnest(['defaulted', 'young', 'senior']) AS target FROM feature_specs)
+    LEFT JOIN {metrics(_SCREENED, "feature, target, sign")} USING (feature, target)
+    GROUP BY feature, target"""
