@@ -30,6 +30,13 @@ CONTROL_STANDARDS = {
     "fair_lending": f"No age band's impact ratio is below {MIN_IMPACT_RATIO}",
 }
 
+# The controls that only a person can grade.
+ATTESTED_STANDARDS = {
+    "purpose_scope": "The model's purpose and scope of use are documented",
+    "data_quality": "The data is fit for that purpose",
+    "governance": "Ownership, approval and oversight are in place",
+}
+
 _REVIEW_ORDER = ("reviewed_at", "review_id")
 _NAMED_DRIFTS = 3
 
@@ -133,12 +140,8 @@ def champion_evidence(
     )
 
 
-def control_checklist(evidence: DataFrame, attested: DataFrame | None = None) -> DataFrame:
-    """Grade ``champion_evidence`` on the four computed controls; missing evidence needs 'Review'.
-
-    Controls that only a person can grade, such as purpose and scope, can be added as ``attested``
-    rows of ``model_id``, ``control``, ``status`` and ``standard``.
-    """
+def control_checklist(evidence: DataFrame) -> DataFrame:
+    """Grade ``champion_evidence`` on the four computed controls; missing evidence needs 'Review'."""
 
     def control(name: str, figure: Column, passes: Column, failure: str) -> Column:
         status = F.when(figure.isNull(), "Review").when(passes, "Pass").otherwise(failure)
@@ -152,8 +155,29 @@ def control_checklist(evidence: DataFrame, attested: DataFrame | None = None) ->
         control("fair_lending", F.col("min_dir"), ~breaks_four_fifths("min_dir"), "Issue"),
     )
     checklist = evidence.select("model_id", F.inline(controls))
-    checklist = checklist.withColumn("standard", lookup("control", CONTROL_STANDARDS))
-    return checklist if attested is None else checklist.unionByName(attested, True)
+    return checklist.withColumn("standard", lookup("control", CONTROL_STANDARDS))
+
+
+def full_checklist(evidence: DataFrame, attestations: DataFrame) -> DataFrame:
+    """The ``control_checklist`` and the three ``attested`` controls, which need 'Review' until someone does.
+
+    ``attestations`` gives a ``status`` and a ``statement`` per ``model_id`` and ``control``.
+    """
+    keys = ["model_id", "control"]
+    attested = (
+        evidence.select("model_id", F.explode(F.lit(list(ATTESTED_STANDARDS))).alias("control"))
+        .join(_one_each(attestations, keys, "status", "statement"), keys, "left")
+        .fillna({"status": "Review"})
+        .withColumn("standard", lookup("control", ATTESTED_STANDARDS))
+    )
+    checklist = control_checklist(evidence).unionByName(attested, allowMissingColumns=True)
+    return checklist.withColumn("attested", F.col("control").isin(*ATTESTED_STANDARDS))
+
+
+def written_scorecard(tiers: DataFrame, justifications: DataFrame) -> DataFrame:
+    """The ``scorecard`` with the ``justification`` given per ``model_id`` and ``dimension``, if any."""
+    keys = ["model_id", "dimension"]
+    return scorecard(tiers).join(_one_each(justifications, keys, "justification"), keys, "left")
 
 
 def validation_summary(evidence: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -177,3 +201,11 @@ def escalation_queue(models: DataFrame, triggers: Sequence[str]) -> DataFrame:
     hits = " + ".join(f"int({name})" for name in triggers)
     counted = models.fillna(False, list(triggers)).withColumn("triggers_hit", F.expr(hits))
     return with_place(counted, F.desc("triggers_hit"), F.asc_nulls_last("tier"), "model_id")
+
+
+def _one_each(statements: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """What people supplied, without exact repeats. Two different rows for one key are an error."""
+    distinct = statements.select(*keys, *columns).distinct()
+    if clash := distinct.groupBy(*keys).count().where("count > 1").drop("count").first():
+        raise ValueError(f"conflicting statements for {clash.asDict()}")
+    return distinct

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from scorewarden.features import INPUTS, LABEL
 from scorewarden.operators import governance, metrics
 from scorewarden.operators.cleaning import assign_bands
 from scorewarden.operators.fairness import fairness_table
-from scorewarden.operators.frames import checkpoint, latest
+from scorewarden.operators.frames import checkpoint, latest, parameter_table
 from scorewarden.plans.drift import psi_by_month, sample_stability, write_stability_table
 from scorewarden.plans.fair_lending import fairness_by_half_year
 from scorewarden.plans.live import quarterly_decay
@@ -116,20 +117,55 @@ def executive_summary(
 ) -> DataFrame:
     """Write one line per champion with its performance, drift, fairness and risk tier."""
     tables = Tables(spark, data_dir)
-    scored = _submitted(tables)
-    figures, drift, fairness = concurrently(
-        spark,
-        lambda: checkpoint(metrics.evaluate(scored, [*_MODEL, "split"])),
-        lambda: sample_stability(tables),
-        lambda: checkpoint(fairness_table(scored.where("split = 'validation'"), _MODEL)),
-    )
-    benchmark = metrics.benchmark_table(figures, _MODEL)
-    evidence = governance.champion_evidence(tables.champions(), benchmark, drift, fairness, INPUTS)
-    summary = governance.validation_summary(evidence, _tiers(tables))
+    summary = governance.validation_summary(_evidence(tables), _tiers(tables))
     outputs = Outputs.of_job(tables, "executive_summary", output_dir)
     return outputs.report("executive_summary", summary, *_MODEL)
 
 
+def publish_dossier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    attestations: str | None = None,
+    justifications: str | None = None,
+) -> DataFrame:
+    """Join each champion's computed evidence with what people attest and justify; see ``write_dossier``.
+
+    ``attestations`` and ``justifications`` are the paths of Parquet tables. Without one, none are given.
+    """
+
+    def read(path: str | None, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path) if path else parameter_table(spark, [], schema)
+
+    tables = Tables(spark, data_dir)
+    return write_dossier(
+        tables,
+        read(attestations, "model_id bigint, control string, status string, statement string"),
+        read(justifications, "model_id bigint, dimension string, justification string"),
+        Outputs.of_job(tables, "publish_dossier", output_dir),
+    )
+
+
+def write_dossier(
+    tables: Tables, attestations: DataFrame, justifications: DataFrame, outputs: Outputs
+) -> DataFrame:
+    """Write every champion's seven-control ``checklist`` and its ``written_scorecard``.
+
+    The result has their lines as ``item``, with ``status``, ``figure``, ``statement`` and the model's ``tier``.
+    """
+    tiers = checkpoint(_tiers(tables).join(tables.champions(), _MODEL, "left_semi"))
+    checklist = governance.full_checklist(checkpoint(_evidence(tables)), attestations)
+    scorecard = governance.written_scorecard(tiers, justifications)
+    checklist, scorecard = concurrently(
+        tables.spark,
+        partial(outputs.report, "checklist", checklist, *_MODEL, "control"),
+        partial(outputs.report, "written_scorecard", scorecard, *_MODEL, "dimension"),
+    )
+    items = checklist.selectExpr(*_MODEL, "control AS item", "status", "evidence AS figure", "statement")
+    items = items.union(scorecard.selectExpr(*_MODEL, "dimension", "NULL", "double(points)", "justification"))
+    return items.join(tiers.select(*_MODEL, "tier"), _MODEL)
+
+
 def revalidation_queue(
     spark: SparkSession, data_dir: str, matured_before: datetime = MATURITY_CUTOFF
 ) -> DataFrame:
@@ -167,6 +203,19 @@ def revalidation_queue(
     return governance.escalation_queue(champions, champions.drop(*_MODEL, "tier").columns)
 
 
+def _evidence(tables: Tables) -> DataFrame:
+    """The ``champion_evidence`` of the submitted scores, without writing the tables behind it."""
+    scored = _submitted(tables)
+    figures, drift, fairness = concurrently(
+        tables.spark,
+        lambda: checkpoint(metrics.evaluate(scored, [*_MODEL, "split"])),
+        lambda: sample_stability(tables),
+        lambda: checkpoint(fairness_table(scored.where("split = 'validation'"), _MODEL)),
+    )
+    benchmark = metrics.benchmark_table(figures, _MODEL)
+    return governance.champion_evidence(tables.champions(), benchmark, drift, fairness, INPUTS)
+
+
 def _submitted(tables: Tables) -> DataFrame:
     scored = assign_bands(tables.backtest("age", splits=BOTH_SPLITS))
     return checkpoint(scored.select(*_MODEL, "split", "band", "score", LABEL))
