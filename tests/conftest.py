@@ -15,12 +15,13 @@ from tests.awkward import write_awkward_tables
 # The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 class Run(NamedTuple):
-    """A finished job: its result, the result's physical plan and the folder of its outputs."""
+    """A finished job: its result and the folder of its outputs."""
 
     table: pa.Table
-    plan: str
     folder: Path
 
 
@@ -81,14 +82,33 @@ def many_partitions(spark):
 
 
 @pytest.fixture(scope="module")
-def started_jobs(request, spark, tmp_path_factory):
+def scalable_plans(spark):
+    """Fail on an unscalable operator in any plan that is checkpointed, written or collected."""
+    frame = type(spark.range(0))
+
+    def guarded(action):
+        def run(rows, *args, **kwargs):
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+            return action(rows, *args, **kwargs)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame, name, guarded(getattr(frame, name)))
+        patch.setattr(frame, "write", property(guarded(frame.write.fget)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, tmp_path_factory, scalable_plans):
     """Start the jobs of the module's selected tests side by side; one alone leaves most cores idle."""
 
     def finish(job, data_dir, folder, arguments) -> Run:
         if "output_dir" in inspect.signature(job).parameters:
             arguments = {"output_dir": str(folder), **arguments}
-        result = job(spark, data_dir, **arguments)
-        return Run(result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), folder)
+        return Run(job(spark, data_dir, **arguments).toArrow(), folder)
 
     pool, futures = ThreadPoolExecutor(5), {}
     for test in request.session.items:

@@ -35,6 +35,11 @@ def test_splitting_does_not_shuffle_the_table(spark, small_dir, capsys):
     assert "hashpartitioning" not in explained(preparation.stratified_split(spark, small_dir), capsys)
 
 
+def test_the_plan_guard_sees_what_a_checkpoint_would_hide(spark, scalable_plans):
+    with pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        frames.checkpoint(spark.range(2).crossJoin(spark.range(2)))
+
+
 def test_only_a_small_table_is_marked_for_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 10)
     plans = (frames.broadcast_if_small(spark.range(n))._jdf.queryExecution().analyzed() for n in (10, 11))
