@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewarden.llm.corpus import Counted
 from scorewarden.operators.frames import broadcast_if_small, checkpoint
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Counted:
     """The ``id`` and ``component`` of every node that can reach a smaller one; that is the smallest such.
 
-    ``edges`` has two columns of ids; loops and NULL ends are ignored. In each round, a node's parent is
+    ``links`` has two columns of ids; loops and NULL ends are ignored. In each round, a node's parent is
     its smallest neighbour. The edge to the parent jumps to the grandparent, and the node's other edges
     move over to the parent (Liu and Tarjan, "Simple Concurrent Connected Components Algorithms", 2022).
     The edges never grow in number, and become stars in about log2(diameter) rounds. A hub costs no more
     than any node, as parents come from an aggregate and neighbours are never gathered.
     """
-    ends = edges.columns
-    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = checkpoint(edges.where("high > low").distinct())
+    oriented = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges, size = Counted.of(oriented.where("high > low"))
     while True:
-        parents = broadcast_if_small(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = broadcast_if_small(checkpoint(edges.groupBy("high").agg(F.min("low").alias("parent"))), size)
         joined = edges.join(parents, "high").join(parents.toDF("low", "grandparent"), "low", "left")
         to_parent = F.col("low") == F.col("parent")
         ends = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("grandparent", "low")
         moved = joined.groupBy(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         moved = moved.agg(F.max(~to_parent | F.col("grandparent").isNotNull()).alias("moved"))
-        edges = checkpoint(moved.where("high > low"))
-        if not edges.where("moved").count():
-            return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
+        edges, size = Counted.of(moved.where("high > low"))
+        if edges.where("moved").isEmpty():
+            return Counted(edges.select(F.col("high").alias("id"), F.col("low").alias("component")), size)

@@ -1,16 +1,37 @@
 """The corpus tables, bounded samples of labels, and intermediate tables in the shared folder."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewarden.operators.frames import broadcast_if_small, checkpoint
 from scorewarden.session import shared_folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
 
 MAX_LABELLED = 200_000
+_NARROW_ROWS_PER_TASK = 250_000
+
+
+class Counted(NamedTuple):
+    """A checkpointed table of narrow rows, such as ids or edges, and how many there are."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Counted":
+        """Compute ``rows`` once. They may be far fewer than the documents, so tiny partitions are merged."""
+        rows = checkpoint(rows)
+        size = rows.count()
+        return cls(rows.coalesce(size // _NARROW_ROWS_PER_TASK + 1), size)
+
+    def to_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they are few."""
+        return broadcast_if_small(self.rows, self.size)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@
 
 ``similar_pairs`` returns every link. ``similarity_groups`` needs only enough of them to connect the
 groups, and so stays about linear on a huge group of near copies: a sweep over each bucket tries every set
-with its most promising partner, and after that only pairs from different groups are candidates.
+with two promising partners, and after that only pairs from different groups are candidates.
 
 NULL texts and texts without words have an empty set and link with nothing. A row with a NULL id cannot
 be named, so it links with nothing either. Rows that share an id are one document, which links through
@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from scorewarden.llm.arrays import chunk_slices, chunks, offsets, pack, runs, unpack
 from scorewarden.llm.columns import or_empty
 from scorewarden.llm.components import connected_components
-from scorewarden.llm.corpus import stored
+from scorewarden.llm.corpus import Counted, stored
 from scorewarden.llm.prefixes import SKETCH_WORDS, Frequencies, Similarity, parity_sketches, scramble
-from scorewarden.operators.frames import broadcast_if_small, checkpoint
+from scorewarden.operators.frames import checkpoint
 
 FREQUENCY_CELLS = 1 << 22
 _CELLS_PER_ROW = 1 << 15
@@ -55,7 +55,7 @@ def similarity_groups(
     ``frequency_cells`` changes only the speed: more of them tell rare from frequent shingles better.
     """
     index = _Index(docs, similarity, id_column, text_column, frequency_cells)
-    grouped = index.sets.join(broadcast_if_small(index.components()), "id", "left")
+    grouped = index.sets.join(index.components().to_join(), "id", "left")
     component = F.coalesce("component", "id").alias("component_id")
     return grouped.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), component)
 
@@ -69,8 +69,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The unchanged rows whose id is the smallest of its group."""
     index = _Index(docs, similarity, id_column, text_column, frequency_cells)
-    surplus = broadcast_if_small(index.components().select(F.col("id").alias(id_column)))
-    return docs.join(surplus, docs[id_column] == surplus[id_column], "left_anti")
+    surplus = index.components().to_join()
+    return docs.join(surplus, docs[id_column] == surplus["id"], "left_anti")
 
 
 def similar_pairs(
@@ -85,7 +85,7 @@ def similar_pairs(
     n different texts that are all alike have n(n-1)/2 links; ``similarity_groups`` avoids listing them.
     """
     index = _Index(docs, similarity, id_column, text_column, frequency_cells)
-    links = index.verify(index.pairs_across(index.entries.withColumn("component", F.col("id"))))
+    links = index.verify(Counted.of(index.pairs_across(index.entries.withColumn("component", F.col("id")))))
     members = index.sets.select(F.col("id").alias(id_column), F.col("representative").alias("representative_id"))
     return SimilarPairs(links.toDF("left_id", "right_id"), members)
 
@@ -99,23 +99,19 @@ class _Index:
         sets = stored(_describe_sets(self.texts, similarity, _count_shingles(self.texts, similarity, cells)), "sets")
         linkable = F.col("id").isNotNull() & (F.col("size") > 0)
         copied = sets.where(linkable).groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        sets = sets.join(broadcast_if_small(copied.where("n > 1").drop("n")), "fingerprint", "left")
+        sets = sets.join(Counted.of(copied.where("n > 1").drop("n")).to_join(), "fingerprint", "left")
         self.sets = sets.withColumn("representative", F.coalesce(F.when(linkable, F.col("first")), "id"))
         self.representatives = self.sets.where("id = representative")
         self.entries = stored(self._sweep(), "entries")
 
-    def components(self) -> DataFrame:
+    def components(self) -> Counted:
         """The ``id`` and ``component`` of every document that reaches a smaller id."""
-        promising = checkpoint(_ordered(self.entries.where("partner IS NOT NULL"), "id", "partner"))
-        sketches = self.representatives.select("id", "size", "sketch")
-        sketched = promising.join(sketches, "id").join(_as_other(sketches), "other_id")
-        links = self.verify(sketched.where(self._sketches_agree()).select("id", "other_id"))
-        groups = connected_components(links.union(self.sets.select("id", "representative")))
-
-        entries = self.entries.join(broadcast_if_small(groups, groups.count()), "id", "left")
+        promising = Counted.of(self._promising_pairs())
+        groups = connected_components(self.verify(promising).union(self.sets.select("id", "representative")))
+        entries = self.entries.join(groups.to_join(), "id", "left")
         remaining = self.pairs_across(entries.withColumn("component", F.coalesce("component", "id")))
-        links = checkpoint(self.verify(remaining.subtract(promising)))
-        return connected_components(groups.union(links)) if links.count() else groups
+        remaining = Counted.of(remaining.join(promising.to_join(), ["id", "other_id"], "left_anti"))
+        return connected_components(groups.rows.union(self.verify(remaining))) if remaining.size else groups
 
     def pairs_across(self, entries: DataFrame) -> DataFrame:
         """The candidates between entries of different ``component``.
@@ -127,7 +123,7 @@ class _Index:
         shares = entries.groupBy("signature", "component").count().groupBy("signature")
         largest = F.max(F.struct("count", "component"))["component"].alias("largest")
         mixed = shares.agg(largest, F.count("*").alias("components")).where("components > 1").drop("components")
-        entries = entries.join(broadcast_if_small(mixed), "signature")
+        entries = entries.join(Counted.of(mixed).to_join(), "signature")
         entries = entries.join(self.representatives.select("id", "size", "sketch"), ["id", "size"])
         entries = stored(entries.drop("partner"), "open-entries")
 
@@ -138,9 +134,9 @@ class _Index:
         others = _as_other(entries.drop("largest")).withColumnRenamed("other_signature", "signature")
         pairs = probes.join(others, ["signature", "other_size", "other_reach"])
         pairs = pairs.where("other_component = largest OR component < other_component")
-        return _ordered(pairs.where(self._sketches_agree()), "id", "other_id")
+        return _ordered(pairs.where(self._sketches_agree()))
 
-    def verify(self, candidates: DataFrame) -> DataFrame:
+    def verify(self, candidates: Counted) -> DataFrame:
         """Those pairs of ``id`` and ``other_id`` that link. Only the texts that they name are shuffled with them."""
         similarity = self.similarity
 
@@ -148,11 +144,21 @@ class _Index:
         def linked(ones: pa.Array, others: pa.Array) -> pa.Array:
             return pa.array([similarity.links(a.as_py(), b.as_py()) for a, b in zip(ones, others)], pa.bool_())
 
-        candidates = checkpoint(candidates)
-        named = candidates.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
-        texts = self.texts.join(broadcast_if_small(named), "id", "left_semi")
-        pairs = candidates.join(texts, "id").join(_as_other(texts), "other_id")
-        return pairs.where(linked(F.col("text").cast("binary"), F.col("other_text").cast("binary"))).select("id", "other_id")
+        named = Counted.of(candidates.rows.select(F.explode(F.array("id", "other_id")).alias("id")).distinct())
+        texts = self.texts.withColumn("text", F.col("text").cast("binary"))
+        texts = checkpoint(texts.join(named.to_join(), "id", "left_semi"))
+        pairs = candidates.rows.join(texts, "id").join(_as_other(texts), "other_id")
+        return pairs.where(linked("text", "other_text")).select("id", "other_id")
+
+    def _promising_pairs(self) -> DataFrame:
+        """Of each set's partners, the nearest by sketch, and a random one that ties the parts of a group together."""
+        sketches = self.representatives.select("id", "size", "sketch")
+        offers = self.entries.select("id", F.col("partner").alias("other_id")).dropna().distinct()
+        offers = offers.join(_as_other(sketches), "other_id").join(sketches, "id").where(self._sketches_agree())
+        dice = F.xxhash64("id", "other_id")
+        chosen = F.array(F.min_by("other_id", F.struct(_sketch_distance(), dice)), F.min_by("other_id", dice))
+        pairs = offers.groupBy("id").agg(chosen.alias("chosen")).withColumn("other_id", F.explode("chosen"))
+        return _ordered(pairs)
 
     def _sweep(self) -> DataFrame:
         """Sort each part of each bucket, give entries their best ``partner``, and drop those that can have none.
@@ -179,8 +185,7 @@ class _Index:
 
     def _sketches_agree(self) -> Column:
         percent = self.similarity.percent
-        flipped = (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS))
-        return sum(flipped) * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+        return _sketch_distance() * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
 
 
 def _count_shingles(texts: DataFrame, similarity: Similarity, cells: int) -> Frequencies:
@@ -235,12 +240,18 @@ def _describe_sets(texts: DataFrame, similarity: Similarity, frequencies: Freque
     schema = f"""
         id {texts.schema["id"].dataType.simpleString()}, size long, fingerprint binary, sketch array<long>,
         signatures array<struct<signature long, missed long, salt long>>"""
-    return texts.mapInArrow(lambda batches: (describe(x[rows]) for x in batches for rows in chunk_slices(x["text"])), schema)
+    return texts.mapInArrow(
+        lambda batches: (describe(batch[rows]) for batch in batches for rows in chunk_slices(batch["text"])), schema
+    )
+
+
+def _sketch_distance() -> Column:
+    return F.expr(" + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH_WORDS)))
 
 
-def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+def _ordered(pairs: DataFrame) -> DataFrame:
     """Each pair of different ids once, as the smaller ``id`` and the ``other_id``."""
-    ends = pairs.select(F.least(one, other).alias("id"), F.greatest(one, other).alias("other_id"))
+    ends = pairs.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
     return ends.where("id < other_id").distinct()
 
 
