@@ -43,11 +43,11 @@ _PRE_TOKENIZERS = [
 ]
 _MAX_LEXICON_WORD_BYTES = 64
 
-# What words cannot be cut by character class alone: anything beyond Latin Extended-A, apostrophes, the
+# What cannot be cut by character class alone: anything beyond Latin Extended-A, apostrophes, the
 # white space of Latin-1, and the one capital whose lower case is two characters.
 _UNUSUAL = r"[^\x00-\x{17f}]|['\x85\xa0İ]"
-_LETTER, _NUMBER, _SIGN = range(3)
-_CLASSES = np.array([{"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(chr(x))[0], _SIGN) for x in range(0x180)], np.int8)
+_LETTER, _NUMBER, _SIGN = np.arange(3, dtype=np.int8)
+_CLASSES = np.array([{"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(chr(x))[0], _SIGN) for x in range(0x180)])
 
 
 @dataclass(frozen=True)
@@ -220,8 +220,8 @@ def _encode_words(
         reserved, ordinary = np.flatnonzero(is_special), np.flatnonzero(~is_special)
         known, looked_up = lexicon.transduce(utf8_bytes(words.take(ordinary)))
         merged = table.encode(utf8_bytes(words.take(ordinary[~known])))
-        fixed = Ragged(np.array([special[x] for x in words.take(reserved).to_pylist()], np.int32), np.ones_like(reserved))
-        ids = Ragged(*map(np.concatenate, zip(looked_up, merged, fixed)))
+        fixed = np.array([special[word] for word in words.take(reserved).to_pylist()], np.int32)
+        ids = Ragged(*map(np.concatenate, zip(looked_up, merged, Ragged(fixed, np.ones_like(reserved)))))
         yield texts, ids.take(np.argsort(np.concatenate([ordinary[known], ordinary[~known], reserved])))
 
 

@@ -76,15 +76,16 @@ class LanguageModel:
         requests = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
         answers = requests.mapInArrow(self._answer, f"{envelope}, {_parcel_schema(_ANSWERS)}")
         scored = answers.groupBy("block").applyInArrow(lambda block: self._add_up(block), f"{head}, score double")
-        train_tokens = F.lit(int(self._vocabulary().counts.sum())).cast("long").alias("train_tokens")
+        train_tokens = F.lit(int(self.vocabulary().counts.sum())).cast("long").alias("train_tokens")
         return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
-    def _vocabulary(self) -> Vocabulary:
+    def vocabulary(self) -> Vocabulary:
+        """The frequent words and the layout of the shards, mapped from their file."""
         return Vocabulary(**map_arrays(f"{self.folder}/vocabulary.arrow"))
 
     def _request(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block's parcels. The first also carries the documents, scored on their frequent words."""
-        vocabulary = self._vocabulary()
+        vocabulary = self.vocabulary()
         blocks = (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
             hashes, tokens = tokenize(block["text"])
@@ -108,7 +109,7 @@ class LanguageModel:
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each parcel, the cost of every document's trigrams and the counts of the rare words."""
-        unigram_costs = to_costs(self._vocabulary().unigram())
+        unigram_costs = to_costs(self.vocabulary().unigram())
         for batch in batches:
             for start, length in zip(*runs(batch["shard"].to_numpy())):
                 arrays = map_arrays(_shard_file(self.folder, batch["shard"][start].as_py()))
@@ -118,7 +119,7 @@ class LanguageModel:
 
     def _add_up(self, answers: pa.Table) -> pa.Table:
         """One block's documents with their final scores."""
-        vocabulary, answers = self._vocabulary(), answers.sort_by("shard")
+        vocabulary, answers = self.vocabulary(), answers.sort_by("shard")
         ids, n_tokens, known, base_score = answers["documents"].combine_chunks().flatten().flatten()
         asker, rare_asker = (_undo_gaps(answers[name]) for name in ("document_gaps", "rare_document_gaps"))
         costs = np.bincount(asker, unpack_all(answers["costs"]).values, len(ids))
@@ -158,9 +159,9 @@ def fit_language_model(
         write_arrays(_shard_file(model.folder, shard), _build_shard(model, shard, batches, settings))
         yield pa.record_batch({"shard": [shard]})
 
-    shards = vocabulary.shards
+    shards, rare = vocabulary.shards, words.where(~is_frequent)
     trigrams = texts.mapInArrow(lambda batches: _count_trigrams(model, batches), _parcel_schema(_TRIGRAM_COUNTS))
-    rare = words.where(~is_frequent).mapInArrow(lambda batches: _deal_rare(batches, shards), _parcel_schema(_RARE_COUNTS))
+    rare = rare.mapInArrow(lambda batches: _deal_rare(batches, shards), _parcel_schema(_RARE_COUNTS))
     parcels = trigrams.unionByName(rare, allowMissingColumns=True)
     # An empty parcel for each shard, so that one without any counts is written too.
     parcels = parcels.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
@@ -186,7 +187,7 @@ def _frequent_from(words: DataFrame, at_most: int) -> int:
 
 
 def _count_trigrams(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vocabulary = model._vocabulary()
+    vocabulary = model.vocabulary()
     for texts in chunks(batch[0] for batch in batches):
         hashes, tokens = tokenize(texts)
         keys, counts = np.unique(vocabulary.trigram_keys(vocabulary.ids_of(hashes)[tokens.values]), return_counts=True)
@@ -215,7 +216,7 @@ def _build_shard(
             counts = np.bincount(which, np.append(counts, unpack_all(more).values))
             rare_hashes = np.append(rare_hashes, unpack_all(hashes).values)
             rare_counts = np.append(rare_counts, unpack_all(rare).values)
-    vocabulary, order = model._vocabulary(), np.argsort(rare_hashes)
+    vocabulary, order = model.vocabulary(), np.argsort(rare_hashes)
     contexts = vocabulary.shard_edges[shard + 1] - vocabulary.shard_edges[shard]
     return {
         **build_trie(keys, counts, contexts, vocabulary.unigram(), settings.discount),
@@ -225,8 +226,9 @@ def _build_shard(
 
 
 def _look_up(requests: pa.RecordBatch, arrays: dict[str, np.ndarray], unigram_costs: np.ndarray) -> pa.RecordBatch:
-    contexts, earlier, words, hashes = (unpack_all(requests[x]) for x in ("contexts", "earlier", "words", "rare_hashes"))
+    contexts, earlier, words = (unpack_all(requests[name]) for name in ("contexts", "earlier", "words"))
     costs = TrigramTrie(arrays, unigram_costs).costs(to_keys(contexts.values, earlier.values, words.values))
+    hashes = unpack_all(requests["rare_hashes"])
     place, known = EliasFano(arrays["rare_hashes"]).successor(hashes.values)
     counts = np.zeros(len(place), np.int64)
     counts[known] = PackedInts(arrays["rare_counts"])[place[known]]

@@ -38,4 +38,4 @@ def map_arrays(location: str) -> dict[str, np.ndarray]:
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))

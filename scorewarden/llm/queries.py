@@ -95,7 +95,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a network trained without a quarter of them."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
     predicted = docs.withColumn("best", fit_language_identifier(docs.where(~held_out)).predict("text"))
-    return predicted.select("doc_id", held_out.alias("held_out"), F.col("best.language").alias("lang_pred"), "best.score")
+    language = F.col("best.language").alias("lang_pred")
+    return predicted.select("doc_id", held_out.alias("held_out"), language, "best.score")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ def identifier(examples):
 
 
 def predictions(spark, identifier, rows):
-    return {doc_id: tuple(best) for doc_id, best in table(spark, rows).select("doc_id", identifier.predict("text")).collect()}
+    return {
+        doc_id: tuple(best) for doc_id, best in table(spark, rows).select("doc_id", identifier.predict("text")).collect()
+    }
 
 
 def test_held_out_texts_are_identified_from_all_their_bytes(spark, identifier):

@@ -60,7 +60,9 @@ def test_a_disguise_is_mapped_back_to_exactly_its_characters(kind, disguise):
     assert redact(before + disguise + after) == f"{before}[{kind.upper()}]{after}"
 
 
-@pytest.mark.parametrize("text", ["look at example.com", "meet at one, or two", "a dot in version 1.2.3", "Привет, мир"])
+@pytest.mark.parametrize(
+    "text", ["look at example.com", "meet at one, or two", "a dot in version 1.2.3", "Привет, мир"]
+)
 def test_everyday_text_has_no_span(text):
     assert find_spans(text) == []
 

@@ -122,7 +122,9 @@ def write_corpus(folder, rows, toxic):
     """Tables whose other columns are NULL, and whose documents have an extra column named like a result."""
     columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
     schema = pa.schema({**columns, "n_chars": pa.int64(), "score": pa.int64()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), folder / "documents.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), folder / "documents.parquet"
+    )
     labels = {"doc_id": pa.array(list(toxic), pa.int64()), "toxic": pa.array(list(toxic.values()), pa.int32())}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     return str(folder)
