@@ -52,11 +52,16 @@ def lift_test(paired: DataFrame, by: Sequence[str], label: str = LABEL) -> DataF
             *by, f"threshold AS {side}_score", f"array(tp - bad / 2, good_total - fp + good / 2) AS {side}"
         )
         paired = join_groups(paired, placements, [*by, f"{side}_score"])
+
+    def spread(outcome: int) -> str:
+        difference = f"IF(outcome = {outcome}, champion[{outcome}] - baseline[{outcome}], NULL)"
+        return f"count_if(outcome = {outcome}) * var_samp({difference})"
+
     totals = paired.groupBy(*by).agg(
         F.expr("count(*) AS n"),
         F.expr("sum(outcome) AS defaulters"),
         *(F.expr(f"sum(outcome * {side}[1]) AS {side}") for side in _SIDES),
-        *(F.expr(f"count_if(outcome = {k}) * var_samp(IF(outcome = {k}, champion[{k}] - baseline[{k}], NULL)) v{k}") for k in (0, 1)),
+        F.expr(" + ".join(map(spread, (0, 1)))).alias("variance"),
     )
     pairs = "IF(least(defaulters, n - defaulters) >= 2, double(defaulters) * (n - defaulters), NULL)"
     return totals.selectExpr(
@@ -65,7 +70,7 @@ def lift_test(paired: DataFrame, by: Sequence[str], label: str = LABEL) -> DataF
         "defaulters",
         *(f"{side} / {pairs} AS {side}_auc" for side in _SIDES),
         f"(champion - baseline) / {pairs} AS lift",
-        f"sqrt(v0 + v1) / {pairs} AS std_error",
+        f"sqrt(variance) / {pairs} AS std_error",
     ).withColumns(
         {
             "significant": F.expr(f"(abs(lift) > {sql.double(SIGNIFICANT_ERRORS)} * std_error) IS TRUE"),

@@ -1,6 +1,6 @@
 """Jobs on the live score and decision logs: routing, performance, calibration and overrides."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,13 +80,14 @@ def performance_decay(
 ) -> DataFrame:
     """Review each model's quarterly AUC, KS and Brier score against its validation figures.
 
-    The table ``performance_decay`` is kept by quarter. A rerun replaces all quarters, so one whose
-    labels were withdrawn disappears.
+    The table ``performance_decay`` is kept by quarter. A rerun replaces all quarters that start before
+    the cut-off, so one whose labels were withdrawn disappears.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "performance_decay", output_dir)
     decay = quarterly_decay(tables, matured_before)
-    return outputs.partitions("performance_decay", decay, "quarter_start")
+    last_day = (matured_before - timedelta.resolution).astimezone(UTC).date()
+    return outputs.partitions("performance_decay", decay, "quarter_start", F.col("quarter_start") <= last_day)
 
 
 def quarterly_decay(tables: Tables, matured_before: datetime) -> DataFrame:

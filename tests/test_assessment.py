@@ -104,7 +104,9 @@ def test_csv_files_with_model_imputation_and_skipped_steps(run, csv_dir):
 
 def test_validation_incomes_change_no_training_fill(spark, small_dir, tmp_path):
     borrowers = stratified_split(Tables(spark, small_dir).borrowers(), "borrower_id")
-    fit = partial(fit_model_imputer, caps=DEFAULT_CAPS, fallbacks=dict.fromkeys(INPUTS, 0.0), settings=RegressorSettings(1))
+    fit = partial(
+        fit_model_imputer, caps=DEFAULT_CAPS, fallbacks=dict.fromkeys(INPUTS, 0.0), settings=RegressorSettings(1)
+    )
 
     def training_rows(factor):
         rows = borrowers.withColumn("income", F.expr(f"income * IF(split = 'train', 1, {factor})")).drop("split")
@@ -133,7 +135,7 @@ def test_times_on_the_command_line_are_utc():
     job, arguments, target = cli.parse(["monthly_monitoring_run", "in", "--until", "2024-03-01"])
     assert (job, target) == (monthly_monitoring_run, None)
     until = datetime(2024, 3, 1, tzinfo=UTC)
-    assert arguments == {"data_dir": "in", "output_dir": None, "until": until, "batches": 3}
+    assert arguments == {"data_dir": "in", "output_dir": None, "until": until, "batches": 3, "release_dir": None}
 
 
 def test_an_unknown_imputation_is_refused():

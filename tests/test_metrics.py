@@ -17,7 +17,7 @@ def tied_scores(spark):
 
 def test_metrics_of_tied_scores(spark):
     found = metrics.evaluate(tied_scores(spark), []).first()
-    assert found == approx((8, 3, 0.8667, 0.6, 0.7333, 0.7556, 0.8824, 0.1625), abs=1e-4)
+    assert found == approx((8, 3, 0.8667, 0.6, 0, 0.7333, 0.7556, 0.8824, 0.1625), abs=1e-4)
     assert metrics.confusion_matrix(tied_scores(spark), []).first()[:4] == (3, 2, 0, 3)
     thresholds = metrics.threshold_table(tied_scores(spark).withColumn("model", F.lit(1)), ["model"])
     curve = metrics.ks_curve(thresholds, ["model"]).collect()
@@ -102,11 +102,11 @@ def test_checklist_grades_each_control_on_its_limit(spark):
         max_psi=[0.0005, 0.1],
         min_dir=[0.3051, 0.8],
     )
-    attested = from_columns(spark, model_id=[1], control=["purpose"], status=["Pass"])
-    checklist = to_pandas(governance.control_checklist(evidence, attested))
-    found = checklist.groupby("model_id").status.agg(list)
-    assert found[1] == ["Pass", "Review", "Pass", "Issue", "Pass"]
-    assert found[2] == ["Review", "Pass", "Monitor", "Pass"]
+    attested = from_columns(spark, model_id=[1], control=["purpose_scope"], status=["Pass"], statement=["Seen"])
+    found = to_pandas(governance.full_checklist(evidence, attested)).set_index(["model_id", "control"]).status
+    controls = [*governance.CONTROL_STANDARDS, "purpose_scope"]
+    assert found[1][controls].tolist() == ["Pass", "Review", "Pass", "Issue", "Pass"]
+    assert found[2][controls].tolist() == ["Review", "Pass", "Monitor", "Pass", "Review"]
 
 
 def test_tiers_begin_at_50_and_80_points(spark):

@@ -46,7 +46,9 @@ def test_the_published_tables_score_like_the_saved_models(published, awkward_dir
 def test_scoring_reason_and_sensitivity_jobs_use_the_published_release(spark, published, awkward_dir):
     folder, scores = published
     expected = scores[scores.origin == "applications"].set_index("row_id").champion_score
-    jobs = (scoring.score_applications, stream_score_applications, explanation.high_risk_reasons, explanation.auc_sensitivity)
+    jobs = (
+        scoring.score_applications, stream_score_applications, explanation.high_risk_reasons, explanation.auc_sensitivity
+    )
     *scored, sensitivity = concurrently(
         spark, *(lambda job=job: to_pandas(job(spark, awkward_dir, release_dir=folder)) for job in jobs)
     )
@@ -83,7 +85,9 @@ def test_a_very_large_ensemble_is_walked_to_the_same_doubles(spark, awkward_dir,
 def test_training_does_not_depend_on_row_order_or_partitioning(spark, medium_dir):
     # Over 10,000 rows, from which MLlib starts to sample the candidate splits.
     borrowers = Tables(spark, medium_dir).borrowers()
-    borrowers = borrowers.union(borrowers.withColumns({"borrower_id": F.expr("-1 - borrower_id"), "age": F.expr("age + 1")}))
+    borrowers = borrowers.union(
+        borrowers.withColumns({"borrower_id": F.expr("-1 - borrower_id"), "age": F.expr("age + 1")})
+    )
 
     def fitted(rows):
         filled = fit_model_imputer(rows, DEFAULT_CAPS, dict.fromkeys(INPUTS, 0.0), RegressorSettings(2)).transform(rows)

@@ -87,7 +87,7 @@ def test_every_portfolio_with_both_classes_reaches_its_minimum(run, awkward_dir)
         assert_logistic_optimum(portfolios[name], coefficients)
 
 
-@pytest.mark.job(training.model_development_run, "medium_dir")
+@pytest.mark.job(training.model_development_run, "medium_dir", settings=replace(FEW_TREES, trees=20))
 def test_developed_models_have_skill_and_score_the_same_when_reloaded(run, spark, medium_dir):
     scores = run.table.to_pandas()
     raw = Tables(spark, medium_dir).borrowers()

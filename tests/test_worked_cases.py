@@ -43,7 +43,8 @@ def one_model(spark, **columns):
 
 def test_class_balance_counts_each_split_and_all(spark):
     rows = from_columns(spark, split=["train"] * 3 + ["validation"], defaulted=[1, 0, 0, 1])
-    assert lines(profile.class_balance(rows)) == [("all", 4, 2, 2, 0.5), ("train", 3, 1, 2, 1 / 3), ("validation", 1, 1, 0, 1)]
+    expected = [("all", 4, 2, 2, 0.5), ("train", 3, 1, 2, 1 / 3), ("validation", 1, 1, 0, 1)]
+    assert lines(profile.class_balance(rows)) == expected
 
 
 def test_the_clipped_tail_falls_into_the_last_bin_but_moves_the_mean(spark):
@@ -119,6 +120,8 @@ def test_an_approval_gap_equal_to_the_default_gap_amplifies_nothing(banded):
 def test_swap_sets_hold_the_rows_that_only_one_model_approves(spark):
     scored = from_columns(
         spark, model_id=[1] * 3 + [2] * 3, id=[1, 2, 3] * 2, score=[0.1, 0.5, 0.9, 0.5, 0.1, 0.9], defaulted=[0, 1, 0] * 2
+            
+        2
     )
     found = fairness.swap_sets(scored.withColumn("band", F.lit("young")), one_model(spark, blind_id=[2]), "id")
     assert lines(found) == [(1, 2, "young", 3, 1, 1, 1, 0)]
@@ -127,7 +130,9 @@ def test_swap_sets_hold_the_rows_that_only_one_model_approves(spark):
 @pytest.fixture(scope="module")
 def explained(spark):
     return from_columns(
-        spark, id=[1, 2], term_values=[[1.0, 1.0, 5.0], [2.0, 2.0, 5.0]], attributions=[[2.0, 0.0, 2.0], [-4.0, 1.0, -4.0]]
+        spark, id=[1, 2], term_values=[[1.0, 1.0, 5.0], [2.0, 2.0, 5.0]], attributions=[
+            [2.0, 0.0, 2.0], [-4.0, 1.0, -4.0]
+        ]
     )
 
 
@@ -135,7 +140,8 @@ def test_importance_is_the_mean_absolute_attribution_and_ties_keep_the_order_of_
     effects = attribution.term_effects(explained, ENSEMBLE)
     assert lines(attribution.shap_importance(effects, top=2)) == [(1, "age", 3, -1), (2, "age*income", 3, None)]
     verdicts = attribution.direction_check(effects, {"age": -1, "income": -1, "late_90": 1})
-    assert lines(verdicts, "feature", "verdict") == [("age", "confirmed"), ("income", "contradicted"), ("late_90", "unknown")]
+    expected = [("age", "confirmed"), ("income", "contradicted"), ("late_90", "unknown")]
+    assert lines(verdicts, "feature", "verdict") == expected
 
 
 def test_a_features_effect_includes_its_products(explained):
@@ -174,21 +180,29 @@ def test_screening_handles_reversed_and_missing_scores(spark):
 
 def test_the_lift_has_the_standard_error_of_its_placements(spark):
     # The placements differ by 1/4 and 1/2 among the defaulters, and by 3/4 and 0 among the others.
-    paired = one_model(spark, defaulted=[1, 1, 0, 0], champion_score=[0.9, 0.8, 0.2, 0.1], baseline_score=[0.6, 0.4, 0.6, 0.1])
-    assert lines(comparison.lift_test(paired, ["model_id"])) == [(1, 4, 2, 1, 0.625, 0.375, approx(10**0.5 / 8), False, True)]
+    paired = one_model(
+        spark, defaulted=[1, 1, 0, 0], champion_score=[0.9, 0.8, 0.2, 0.1], baseline_score=[0.6, 0.4, 0.6, 0.1]
+    )
+    expected = [(1, 4, 2, 1, 0.625, 0.375, approx(10**0.5 / 8), False, True)]
+    assert lines(comparison.lift_test(paired, ["model_id"])) == expected
     too_few = comparison.lift_test(paired.where("champion_score < 0.9"), ["model_id"])
     assert lines(too_few) == [(1, 3, 1, None, None, None, None, False, False)]
 
 
 def test_a_rate_that_moves_by_exactly_the_limit_raises_no_alert(spark):
     base = from_columns(spark, feature=["x"], n=[100], missing_n=[15], cap_hits=[0])
-    months = from_columns(spark, month=[1, 2, 3], feature=["x"] * 3, n=[100] * 3, missing_n=[20, 9, 15], cap_hits=[5, 0, 6])
-    assert lines(monitoring.data_quality(months, base, ["month"]), "month", "alert") == [(1, False), (2, True), (3, True)]
+    months = from_columns(
+        spark, month=[1, 2, 3], feature=["x"] * 3, n=[100] * 3, missing_n=[20, 9, 15], cap_hits=[5, 0, 6]
+    )
+    expected = [(1, False), (2, True), (3, True)]
+    assert lines(monitoring.data_quality(months, base, ["month"]), "month", "alert") == expected
 
 
 def test_the_override_trend_breaks_at_a_month_without_decisions(spark):
     months = [date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1), date(2024, 4, 1)]
-    counts = one_model(spark, month_start=months, n=[10, 20, 10, 10, 10], to_approve=[1, 2, 1, 0, 5], to_decline=[0, 0, 1, 0, 0])
+    counts = one_model(
+        spark, month_start=months, n=[10, 20, 10, 10, 10], to_approve=[1, 2, 1, 0, 5], to_decline=[0, 0, 1, 0, 0]
+    )
     trend = monitoring.override_trend(counts, ["model_id"]).orderBy("month_start")
     assert [row.trend for row in trend.collect()] == [None, "flat", "up", "down", None]
 
@@ -214,13 +228,16 @@ def on(month, day=1):
 def reports(spark):
     """Applications 1 and 2 default, the default of 3 is corrected, and that of 4 withdrawn."""
     times = [on(2), on(4), on(2), on(3), on(2), on(3)]
-    rows = from_columns(spark, report_id=range(6), application_id=[1, 2, 3, 3, 4, 4], reported_at=times, defaulted=[1, 1, 1, 0, 1, None])
+    rows = from_columns(
+        spark, report_id=range(6), application_id=[1, 2, 3, 3, 4, 4], reported_at=times, defaulted=[1, 1, 1, 0, 1, None]
+    )
     return rows.withColumn("defaulted", F.col("defaulted").cast("int"))
 
 
 def test_vintages_count_calendar_months_and_only_current_defaults(spark, reports):
     applications = from_columns(spark, application_id=range(1, 6), vintage=[1] * 5, applied_at=[on(1, 31)] * 5)
-    assert lines(outcomes.default_vintages(applications, reports, ["vintage"])) == [(1, 1, 5, 1, 0.2), (1, 3, 5, 1, 0.4)]
+    expected = [(1, 1, 5, 1, 0.2), (1, 3, 5, 1, 0.4)]
+    assert lines(outcomes.default_vintages(applications, reports, ["vintage"])) == expected
 
 
 def test_override_outcomes_count_each_clear_matured_decision_once(spark, reports, tmp_path):
@@ -259,7 +276,9 @@ def test_the_summary_names_three_drifts_and_takes_the_lowest_ratio_of_both_model
 
 
 def test_the_queue_goes_by_triggers_then_tier_then_id(spark):
-    models = from_columns(spark, model_id=[1, 2, 3, 4, 5], tier=[None, 2, 1, 3, 2], drift=[False, None, False, True, False])
+    models = from_columns(
+        spark, model_id=[1, 2, 3, 4, 5], tier=[None, 2, 1, 3, 2], drift=[False, None, False, True, False]
+    )
     queue = governance.escalation_queue(models, ["drift"]).orderBy("place")
     assert [row.model_id for row in queue.collect()] == [4, 3, 2, 5, 1]
 
@@ -267,7 +286,9 @@ def test_the_queue_goes_by_triggers_then_tier_then_id(spark):
 def test_a_withdrawn_attestation_leaves_the_dossier(spark, small_dir, tmp_path):
     text = 'Signed off, "in full",\nby the committee'
     model = int(pd.read_parquet(f"{small_dir}/model_inventory.parquet").dropna(subset="baseline_id").model_id.min())
-    given = {"control": "governance", "status": "Pass", "statement": text, "dimension": "regulatory", "justification": text}
+    given = {
+        "control": "governance", "status": "Pass", "statement": text, "dimension": "regulatory", "justification": text
+    }
     pd.DataFrame([{"model_id": model, **given}] * 2).to_parquet(path := str(tmp_path / "given.parquet"))
 
     def written(attestations):
