@@ -16,16 +16,16 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def without(text: Column, characters: str) -> Column:
-    """The text with ``characters`` deleted. Unlike a regular expression, this never decodes the UTF-8."""
+def replace_each(text: Column, characters: str, by: str = "") -> Column:
+    """Replace or delete all ``characters``. Unlike a regular expression, this never decodes the UTF-8."""
     for character in characters:
-        text = F.replace(text, F.lit(character), F.lit(""))
+        text = F.replace(text, F.lit(character), F.lit(by))
     return text
 
 
 def words_of(text: Column | str) -> Column:
     """The array of a text's words; empty for NULL."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return F.array_remove(F.split(replace_each(or_empty(text), WHITESPACE[1:], " "), " "), "")
 
 
 def constant_array(values: Iterable, kind: str) -> Column:

@@ -15,7 +15,7 @@ the smallest id; NULL comes last in both. Of repeated rows exactly one stays.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewarden.llm.columns import WHITESPACE, constant_array, let, or_empty, uniform_hash, without
+from scorewarden.llm.columns import WHITESPACE, constant_array, let, or_empty, replace_each, uniform_hash
 from scorewarden.llm.corpus import shuffle_partitions, stored
 
 _SAMPLES_PER_RANGE = 64
@@ -79,7 +79,7 @@ def _compare_neighbours(
         (F.lit(0) if priority is None else priority).alias("priority"),
     )
     text = or_empty(F.col("row")[text_column])
-    content = without(text, WHITESPACE).cast("binary")
+    content = replace_each(text, WHITESPACE).cast("binary")
     splitters = _sample_splitters(rows, text, content)
     placed = rows.withColumn("at", let(_sort_key(content), lambda key: _locate(key, splitters)))
     placed = placed.select(*rows.columns, "at.*").repartitionById(len(splitters) + 1, "range")

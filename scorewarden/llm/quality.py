@@ -1,7 +1,7 @@
 """Quality rules and a likelihood ratio against trusted text, in Spark SQL alone.
 
-Words and word pairs are hashed into a fixed number of buckets. One multinomial over the buckets is
-fitted on trusted documents and one on the raw corpus (Xie et al., "Data Selection for Language Models
+Words and word pairs, with their case and punctuation, are hashed into buckets. One multinomial over
+them is fitted on trusted documents and one on the raw corpus (Xie et al., "Data Selection for Language Models
 via Importance Resampling", 2023). A document's score is the mean log-likelihood ratio of its n-grams.
 Instead of resampling, a threshold decides, so the verdict depends on the text alone.
 """
@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewarden.llm.columns import WHITESPACE, WORD, constant_array, let, or_empty, without, words_of
+from scorewarden.llm.columns import WHITESPACE, WORD, constant_array, let, or_empty, replace_each, words_of
 
 SYMBOLS = "#*$%&|<>"
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,15 @@ class LikelihoodRatio:
         """The mean log ratio of the words and word pairs; 0 without words."""
         table = constant_array(self.log_ratios, "double")
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1))
+        def mean(own: Column) -> Column:
+            def add(total: Column, place: Column) -> Column:
+                word, pair = _ngram_buckets(own[place], F.get(own, place + 1), len(self.log_ratios))
+                return total + table[word] + table[pair]
 
-        return let(_ngram_buckets(words, len(self.log_ratios)), mean)
+            places = F.sequence(F.lit(0), F.size(own) - 1)
+            return F.when(F.size(own) > 0, F.aggregate(places, F.lit(0.0), add) / (2 * F.size(own))).otherwise(0.0)
+
+        return let(words, mean)
 
 
 def fit_likelihood_ratio(
@@ -54,13 +59,14 @@ def fit_likelihood_ratio(
     """
 
     def ngrams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        bucket = F.explode_outer(_ngram_buckets(words_of(text_column), buckets))
-        return docs.select(bucket.alias("bucket")).groupBy("bucket").count().withColumn("trusted", F.lit(is_trusted))
+        words = docs.select(words_of(text_column).alias("words"))
+        pairs = words.select(F.inline(F.arrays_zip("words", _after(F.col("words"), 1)))).toDF("word", "next")
+        found = pairs.select(F.stack(F.lit(2), *_ngram_buckets(F.col("word"), F.col("next"), buckets)).alias("bucket"))
+        return found.groupBy("bucket").count().withColumn("trusted", F.lit(is_trusted))
 
     in_trusted, in_raw = [0] * buckets, [0] * buckets
     for bucket, count, is_trusted in ngrams(trusted, True).union(ngrams(raw, False)).collect():
-        if bucket is not None:
-            (in_trusted if is_trusted else in_raw)[bucket] = count
+        (in_trusted if is_trusted else in_raw)[bucket] = count
     if not any(in_raw):
         return LikelihoodRatio((0.0,) * buckets)
     scale = sum(in_trusted) / sum(in_raw)
@@ -84,12 +90,13 @@ def judge_quality(
     with these names are replaced, and no rows give no rows.
     """
     text = or_empty(text_column)
-    words = words_of(text_column)
+    # A column of its own, soon replaced, has the text split only once.
+    docs, words = docs.withColumn("n_words", words_of(text_column)), F.col("n_words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(without(text, WHITESPACE)),
-        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+        "word_chars": F.length(replace_each(text, WHITESPACE)),
+        "n_symbols": F.octet_length(text) - F.octet_length(replace_each(text, SYMBOLS)),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
         "n_repeat_words": let(words, _repeated_words),
     }
@@ -101,21 +108,31 @@ def judge_quality(
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= limits.min_log_ratio))
 
 
-def _ngram_buckets(words: Column, buckets: int) -> Column:
-    """The buckets of all words, then of all pairs of neighbours. Case and punctuation count."""
+def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of a word and of its pair with the next, which is NULL at the end."""
+    hashes = F.hash(word), F.xxhash64(word, following)
+    return [F.pmod(code, F.lit(buckets)).cast("int") for code in hashes]
+
+
+def _repeated_words(words: Column) -> Column:
+    """Sort the windows so that equal ones are neighbours; searching for each would be quadratic.
 
-    def with_pairs(hashes: Column) -> Column:
-        pairs = F.transform(_after(hashes, 1), lambda second, i: F.hash(hashes[i], second))
-        return F.transform(F.concat(hashes, pairs), lambda code: F.pmod(code, F.lit(buckets)))
+    They are sorted by hash first, and only the few that share one are sorted by their words.
+    """
 
-    return let(F.transform(words, lambda word: F.hash(word)), with_pairs)
+    def hashed(third: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[start], words[start + 1], third), _PLACE_BITS).bitwiseOR(start)
 
+    def suspects(keys: Column) -> Column:
+        def same_hash(key: Column, i: Column) -> Column:
+            return F.shiftright(key.bitwiseXOR(F.get(keys, i)), _PLACE_BITS) == 0
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours; searching for each would be quadratic."""
+        return F.filter(keys, lambda key, i: same_hash(key, i - 1) | same_hash(key, i + 1))
 
-    def window(third: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[start], words[start + 1], third).alias("words"), start.alias("start"))
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        three = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(three.alias("words"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
         def twins(later: Column, i: Column) -> Column:
@@ -124,7 +141,8 @@ def _repeated_words(words: Column) -> Column:
         starts = F.flatten(F.array_compact(F.transform(_after(windows, 1), twins)))
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda x: F.array(x, x + 1, x + 2)))))
 
-    return let(F.sort_array(F.transform(_after(words, 2), window)), covered)
+    keys = let(F.sort_array(F.transform(_after(words, 2), hashed)), suspects)
+    return let(F.sort_array(F.transform(keys, window)), covered)
 
 
 def _after(array: Column, skipped: int) -> Column:
