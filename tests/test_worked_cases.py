@@ -118,22 +118,16 @@ def test_an_approval_gap_equal_to_the_default_gap_amplifies_nothing(banded):
 
 
 def test_swap_sets_hold_the_rows_that_only_one_model_approves(spark):
-    scored = from_columns(
-        spark, model_id=[1] * 3 + [2] * 3, id=[1, 2, 3] * 2, score=[0.1, 0.5, 0.9, 0.5, 0.1, 0.9], defaulted=[0, 1, 0] * 2
-            
-        2
-    )
+    score = [0.1, 0.5, 0.9, 0.5, 0.1, 0.9]
+    scored = from_columns(spark, model_id=[1] * 3 + [2] * 3, id=[1, 2, 3] * 2, score=score, defaulted=[0, 1, 0] * 2)
     found = fairness.swap_sets(scored.withColumn("band", F.lit("young")), one_model(spark, blind_id=[2]), "id")
     assert lines(found) == [(1, 2, "young", 3, 1, 1, 1, 0)]
 
 
 @pytest.fixture(scope="module")
 def explained(spark):
-    return from_columns(
-        spark, id=[1, 2], term_values=[[1.0, 1.0, 5.0], [2.0, 2.0, 5.0]], attributions=[
-            [2.0, 0.0, 2.0], [-4.0, 1.0, -4.0]
-        ]
-    )
+    values, attributions = [[1.0, 1.0, 5.0], [2.0, 2.0, 5.0]], [[2.0, 0.0, 2.0], [-4.0, 1.0, -4.0]]
+    return from_columns(spark, id=[1, 2], term_values=values, attributions=attributions)
 
 
 def test_importance_is_the_mean_absolute_attribution_and_ties_keep_the_order_of_terms(explained):
