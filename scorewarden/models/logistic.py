@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scorewarden.features import LABEL
 from scorewarden.functions import sqltext as sql
 from scorewarden.models.steps import StandardizedVector
-from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_groups, until_converged
+from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_lookup, until_converged
 from scorewarden.operators.scaling import fit_scales
 from scorewarden.operators.terms import term_name
 from scorewarden.operators.weights import balanced_weights
@@ -67,7 +67,7 @@ def fit_baselines_by_group(rows: DataFrame, inputs: Sequence[str], by: Sequence[
     terms = ["intercept", *inputs]
     groups = checkpoint(_groups(rows, inputs, by))
     design = checkpoint(
-        join_groups(rows, broadcast_if_small(groups, groups.count()), by).selectExpr(
+        join_lookup(rows, groups, by, size=groups.count()).selectExpr(
             "group_no",
             LABEL,
             f"{sql.double(C)} * n / (2 * IF({LABEL} = 1, defaulters, n - defaulters)) AS weight",
@@ -100,7 +100,7 @@ def _groups(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataFr
     return both_classes.withColumn("group_no", F.monotonically_increasing_id())
 
 
-def _newton_pass(design: DataFrame, size: int, active: DataFrame) -> DataFrame:
+def _newton_pass(design: DataFrame, size: int, active: DataFrame, n_active: int) -> DataFrame:
     """Evaluate each group's ``trial`` coefficients, keep them if they are better, and pick the next."""
     columns = [f"x{i}" for i in range(size)]
     penalty = np.diag([0.0] + [1.0] * (size - 1))
@@ -135,11 +135,11 @@ def _newton_pass(design: DataFrame, size: int, active: DataFrame) -> DataFrame:
 
     margin = " + ".join(f"{column} * trial[{i}]" for i, column in enumerate(columns))
     return (
-        design.join(active, "group_no")
+        join_lookup(design, active, ["group_no"], size=n_active)
         .selectExpr(*design.columns, f"{margin} AS margin")
         .mapInPandas(sum_batches, "group_no bigint, sums array<double>")
         .groupBy("group_no")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        .join(active, "group_no")
+        .join(broadcast_if_small(active, n_active), "group_no")
         .mapInPandas(advance_batches, active.schema.toNullable())
     )

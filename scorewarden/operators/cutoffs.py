@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewarden.operators.frames import broadcast_if_small, join_groups
+from scorewarden.operators.frames import join_lookup
 from scorewarden.operators.profile import SKETCH_ACCURACY
 from scorewarden.operators.quantiles import exact_quantiles
 
@@ -22,15 +22,14 @@ def score_percentiles(scores: DataFrame, by: Sequence[str], percents: Sequence[i
 
 
 def median_cutoffs(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's median score as ``cutoff``, ready to be joined to its rows."""
-    medians = score_percentiles(scores, by, [50])
-    return broadcast_if_small(medians.select(*by, F.expr("quantiles[0] AS cutoff")))
+    """Each group's median score as ``cutoff``."""
+    return score_percentiles(scores, by, [50]).select(*by, F.expr("quantiles[0] AS cutoff"))
 
 
 def median_approval(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the group's median score as ``threshold``, and whether the row is ``approved``."""
     cutoffs = median_cutoffs(scores, by).withColumnRenamed("cutoff", "threshold")
-    return join_groups(scores, cutoffs, by).withColumn("approved", F.expr("score < threshold"))
+    return join_lookup(scores, cutoffs, by).withColumn("approved", F.expr("score < threshold"))
 
 
 def approx_median_approval(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -39,7 +38,7 @@ def approx_median_approval(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         F.percentile_approx("score", 0.5, SKETCH_ACCURACY).alias("threshold")
     )
     return (
-        join_groups(scores, broadcast_if_small(thresholds), by)
+        join_lookup(scores, thresholds, by)
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS n"),
@@ -87,4 +86,4 @@ def route_for_review(
         CASE WHEN score >= 0 AND score < band_low THEN 'approve'
              WHEN score <= 1 AND score > band_high THEN 'decline'
              ELSE 'review' END"""
-    return join_groups(live, broadcast_if_small(bands), by, "left").withColumn("route", F.expr(route))
+    return join_lookup(live, bands, by, "left").withColumn("route", F.expr(route))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scorewarden.features import LABEL
 from scorewarden.functions.numeric import at_decimals, rate_ratio, round_half_even
 from scorewarden.operators.cutoffs import median_approval, median_cutoffs, score_percentiles
-from scorewarden.operators.frames import broadcast_if_small, join_groups
+from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_groups, join_lookup
 from scorewarden.operators.metrics import auc, threshold_table
 from scorewarden.session import concurrently
 
@@ -32,13 +32,13 @@ def fairness_table(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rounded default rate, approval rate at the model's median, AUC and impact ratio per band."""
     cutoffs, thresholds = concurrently(
         scored.sparkSession,
-        lambda: median_cutoffs(scored, by),
+        lambda: checkpoint(median_cutoffs(scored, by)),
         lambda: threshold_table(scored.where("band IS NOT NULL"), [*by, "band"]),
     )
     approved = F.expr("sum(IF(threshold < cutoff, bad + good, 0))")
     size = F.expr("sum(bad + good)")
     outcomes = (
-        join_groups(thresholds, cutoffs, by)
+        join_lookup(thresholds, cutoffs, by, size=cutoffs.count())
         .groupBy(*by, "band")
         .agg(
             size.alias("n"),
@@ -84,9 +84,8 @@ def approval_parity(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def cutoff_tradeoff(scored: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Approval rate, losses and lowest impact ratio with the threshold at each score percentile."""
-    thresholds = broadcast_if_small(score_percentiles(scored, by, percents))
     bands = (
-        join_groups(scored, thresholds, by)
+        join_lookup(scored, score_percentiles(scored, by, percents), by)
         .select("*", F.posexplode("quantiles").alias("step", "threshold"))
         .groupBy(*by, "step", "threshold", "band")
         .agg(

@@ -14,6 +14,7 @@ from scorewarden.functions import sqltext as sql
 from scorewarden.session import shared_folder
 
 MAX_BROADCAST_ROWS = 200_000
+HOT_GROUPS = 10_000
 TRAINING_PARTITIONS = 4
 
 
@@ -95,6 +96,34 @@ def join_groups(
     return joined.drop(*twins.values())
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    by: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+    join: Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame] = join_groups,
+) -> DataFrame:
+    """An inner or left ``join`` with a few narrow lines per group, which no large group can hold up.
+
+    A small ``lookup`` is broadcast. Of a larger one, only the lines of the ``HOT_GROUPS`` groups with the
+    most rows are. Those rows stay where they are, so a group that is shuffled has less than one in
+    ``HOT_GROUPS`` of all rows. Unless its ``size`` is already known, the lookup is checkpointed and counted.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
+    if size is None:
+        lookup = checkpoint(lookup)
+        size = lookup.count()
+    if size <= MAX_BROADCAST_ROWS:
+        return join(rows, F.broadcast(lookup), by, how)
+    groups = rows.groupBy(*map(sql.quoted, by)).agg(F.count("*").alias("_rows"))
+    hot = F.broadcast(checkpoint(groups.orderBy(F.desc("_rows")).limit(HOT_GROUPS).drop("_rows")))
+    hot_lines = broadcast_if_small(join(lookup, hot, by, "left_semi"))
+    in_place = join(join(rows, hot, by, "left_semi"), hot_lines, by, how)
+    return in_place.union(join(join(rows, hot, by, "left_anti"), lookup, by, how))
+
+
 def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group's last row by ``order``, found by an aggregate that combines before shuffling."""
     rest = [name for name in rows.columns if name not in (*by, *order)]
@@ -152,15 +181,18 @@ def with_long_formula(rows: DataFrame, name: str, formula: str) -> DataFrame:
 
 
 def until_converged(
-    state: DataFrame, advance: Callable[[DataFrame], DataFrame], max_passes: int
+    state: DataFrame, advance: Callable[[DataFrame, int], DataFrame], max_passes: int
 ) -> DataFrame:
-    """Advance a table with one row per group, all groups at once, until every row is ``done``."""
+    """Advance a table with one row per group, all groups at once, until every row is ``done``.
+
+    ``advance`` is given the rows that are not done yet, and their number.
+    """
     for _ in range(max_passes + 1):
         state = checkpoint(state)
         active = state.where("NOT done")
         size = active.count()
         if size == 0:
             return state.drop("done")
-        advanced = advance(broadcast_if_small(active, size)).select(state.columns)
+        advanced = advance(active, size).select(state.columns)
         state = state.where("done").union(advanced).hint("rebalance")
     raise ArithmeticError(f"{size} groups did not converge in {max_passes} passes")

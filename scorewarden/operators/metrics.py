@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scorewarden.features import LABEL
 from scorewarden.functions import sqltext as sql
 from scorewarden.functions.numeric import rate_difference, round_half_even
-from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_groups
+from scorewarden.operators.frames import checkpoint, join_groups, join_lookup
 from scorewarden.operators.profile import SKETCH_ACCURACY
 from scorewarden.operators.running import running_totals
 
@@ -167,7 +167,7 @@ def ks_cutoff(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
 def ks_curve(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both cumulative rates and their ``gap`` at every threshold, with the ``peak`` marked."""
     peaks = ks_cutoff(thresholds, by).select(*by, F.col("threshold").alias("peak"))
-    return join_groups(thresholds, broadcast_if_small(peaks), by).select(
+    return join_lookup(thresholds, peaks, by).select(
         *by, "threshold", *_rates(), _separation().alias("gap"), F.expr("threshold <=> peak AS peak")
     )
 

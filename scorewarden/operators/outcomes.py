@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorewarden.features import LABEL
 from scorewarden.functions.numeric import logit, sigmoid
 from scorewarden.functions.periods import month_start
-from scorewarden.operators.frames import checkpoint, join_groups, latest, until_converged
+from scorewarden.operators.frames import checkpoint, join_groups, join_lookup, latest, until_converged
 
 # Monitoring triggers: drops from the validation AUC and KS, and the relative error of the mean score.
 MAX_AUC_DROP = 0.02
@@ -135,12 +135,12 @@ def recalibrate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         )
     )
 
-    def advance(active: DataFrame) -> DataFrame:
+    def advance(active: DataFrame, size: int) -> DataFrame:
         mean, shift = F.col("mean"), F.col("shift")
         newton = shift + (target - logit(mean)) * F.try_divide(mean * (1 - mean), F.col("slope"))
         following = F.expr("IF(newton BETWEEN low AND high, newton, (low + high) / 2)")
         return (
-            join_groups(rows, active, by)
+            join_lookup(rows, active, by, size=size)
             .withColumn("adjusted", sigmoid(F.col("log_odds") + shift))
             .groupBy(active.drop("brier_after").columns)
             .agg(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewarden.functions import sqltext as sql
-from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_groups
+from scorewarden.operators.frames import checkpoint, join_lookup
 
 MAX_SORTED_ROWS = 250_000
 _PARTS_PER_SPLIT = 1024
@@ -107,7 +107,7 @@ def _narrow(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFr
         if count == 0:
             return brackets
         inside = (
-            join_groups(values, broadcast_if_small(brackets.where(is_wide), count), [*by, "cell"])
+            join_lookup(values, brackets.where(is_wide), [*by, "cell"], size=count)
             .where("value BETWEEN low AND high")
             .selectExpr(
                 "*",

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_groups, long_form
+from scorewarden.operators.frames import checkpoint, join_groups, join_lookup, long_form
 from scorewarden.operators.quantiles import exact_quantiles
 
 DECILES = 10
@@ -72,9 +72,8 @@ def bin_counts(
         skipped += " OR value < get(edges, 0) OR value > get(edges, size(edges) - 1)"
     inner = " ".join(f"WHEN value < get(edges, {k}) THEN {k}" for k in range(1, baseline.max_bins))
     bin_no = f"CASE WHEN {skipped} THEN NULL {inner} ELSE size(edges) - 1 END"
-    edges = broadcast_if_small(baseline.table, baseline.table.count())
     return (
-        join_groups(actual, edges, baseline.keys, "left")
+        join_lookup(actual, baseline.table, baseline.keys, "left", baseline.table.count())
         .groupBy(*by, *baseline.keys, F.expr(bin_no).alias("bin_no"))
         .agg(F.count("*").alias("n"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
 from scorewarden.functions import sqltext as sql
-from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_groups
+from scorewarden.operators.frames import checkpoint, join_lookup
 
 # Added to both class counts of a category, so that one without defaulters has a finite weight.
 WOE_SMOOTHING = 0.5
@@ -34,8 +34,8 @@ def woe_table(rows: DataFrame, key: str, always: Sequence[int | str] = (), label
 
 def woe_encode(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add the ``woe`` of each row's category; an unknown or NULL category is neutral, 0."""
-    weights = broadcast_if_small(table.select(key, "woe"))
-    return rows.join(weights, key, "left").select(*rows.columns, F.expr("coalesce(woe, 0D) AS woe"))
+    weights = table.select(key, "woe").dropna(subset=[key])
+    return join_lookup(rows, weights, [key], "left").select(*rows.columns, F.expr("coalesce(woe, 0D) AS woe"))
 
 
 def balanced_weights(rows: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
@@ -43,4 +43,4 @@ def balanced_weights(rows: DataFrame, by: Sequence[str] = (), label: str = LABEL
     group = Window.partitionBy(*by)
     weight = F.sum("count").over(group) / (F.count("*").over(group) * F.col("count"))
     weights = rows.groupBy(*by, label).count().select(*by, label, weight.alias("weight"))
-    return join_groups(rows, broadcast_if_small(weights), [*by, label])
+    return join_lookup(rows, weights, [*by, label])

@@ -4,12 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorewarden.models.release import Release
 from scorewarden.operators import frames
-from scorewarden.plans import performance, preparation
+from scorewarden.plans import engineering, performance, preparation
 from scorewarden.session import concurrently, shared_folder
 from scorewarden.sources.tables import Tables
+from tests.support import assert_same_rows
 
 
 def explained(rows, capsys) -> str:
@@ -46,6 +48,39 @@ def test_only_a_small_table_is_marked_for_broadcast(spark, monkeypatch):
     assert ["broadcast" in plan.toString() for plan in plans] == [True, False]
 
 
+@pytest.fixture
+def only_marked_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def treat_lookups_as_large(monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(frames, "HOT_GROUPS", 3)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_lookup_loses_no_row_and_leaves_hot_groups_spread(spark, monkeypatch, only_marked_broadcasts, how):
+    """Three keys hold a quarter of the rows each: 0, NULL, and -1, which the lookup lacks."""
+    treat_lookups_as_large(monkeypatch)
+    rows = spark.range(800, numPartitions=4).selectExpr("id", "array(0, NULL, -1, id)[id % 4] AS key")
+    values = {None: -7, **{key: 2 * key for key in range(400)}}
+    lookup = frames.parameter_table(spark, list(values.items()), "key bigint, value bigint")
+    found = frames.join_lookup(rows, lookup, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(i, key, values.get(key)) for i, key in rows.collect() if how == "left" or key in values]
+    assert sorted(row[:3] for row in found) == expected
+    for key in (0, None):
+        assert len({row.task for row in found if row.key == key}) == 4
+
+
+@pytest.mark.parametrize("job", [engineering.woe_encode_branches, preparation.balanced_weights, performance.ks_cutoff])
+def test_results_do_not_depend_on_the_size_of_a_lookup(spark, awkward_dir, monkeypatch, job):
+    broadcast = job(spark, awkward_dir).toArrow()
+    treat_lookups_as_large(monkeypatch)
+    assert_same_rows(job(spark, awkward_dir).toArrow(), broadcast)
+
+
 def test_an_oversized_parameter_table_is_not_collected(spark):
     with pytest.raises(ValueError, match="at most 3 rows"):
         frames.collect_at_most(spark.range(4), 3)
