@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.llm.corpus import Counted
-from scorewarden.operators.frames import broadcast_if_small, checkpoint
+from scorewarden.operators.frames import checkpoint
 
 
 def connected_components(links: DataFrame) -> Counted:
@@ -14,13 +14,14 @@ def connected_components(links: DataFrame) -> Counted:
     its smallest neighbour. The edge to the parent jumps to the grandparent, and the node's other edges
     move over to the parent (Liu and Tarjan, "Simple Concurrent Connected Components Algorithms", 2022).
     The edges never grow in number, and become stars in about log2(diameter) rounds. A hub costs no more
-    than any node, as parents come from an aggregate and neighbours are never gathered.
+    than any node, as parents come from an aggregate and its edges are never shuffled to one task.
     """
     oriented = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges, size = Counted.of(oriented.where("high > low"))
     while True:
-        parents = broadcast_if_small(checkpoint(edges.groupBy("high").agg(F.min("low").alias("parent"))), size)
-        joined = edges.join(parents, "high").join(parents.toDF("low", "grandparent"), "low", "left")
+        parents = checkpoint(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        joined = Counted(parents, size).attach_to(edges, "high")
+        joined = Counted(parents.toDF("low", "grandparent"), size).attach_to(joined, "low", "left")
         to_parent = F.col("low") == F.col("parent")
         ends = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("grandparent", "low")
         moved = joined.groupBy(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewarden.operators.frames import broadcast_if_small, checkpoint
+from scorewarden.operators.frames import broadcast_if_small, checkpoint, join_lookup
 from scorewarden.session import shared_folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -33,6 +33,10 @@ class Counted(NamedTuple):
         """The rows, marked for broadcast if they are few."""
         return broadcast_if_small(self.rows, self.size)
 
+    def attach_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` with these on a ``key`` that is never NULL, and that most of ``rows`` may share."""
+        return join_lookup(rows, self.rows, [key], how, self.size, DataFrame.join)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of the corpus with their metadata."""

@@ -99,7 +99,7 @@ class _Index:
         sets = stored(_describe_sets(self.texts, similarity, _count_shingles(self.texts, similarity, cells)), "sets")
         linkable = F.col("id").isNotNull() & (F.col("size") > 0)
         copied = sets.where(linkable).groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        sets = sets.join(Counted.of(copied.where("n > 1").drop("n")).to_join(), "fingerprint", "left")
+        sets = Counted.of(copied.where("n > 1").drop("n")).attach_to(sets, "fingerprint", "left")
         self.sets = sets.withColumn("representative", F.coalesce(F.when(linkable, F.col("first")), "id"))
         self.representatives = self.sets.where("id = representative")
         self.entries = stored(self._sweep(), "entries")
@@ -123,7 +123,7 @@ class _Index:
         shares = entries.groupBy("signature", "component").count().groupBy("signature")
         largest = F.max(F.struct("count", "component"))["component"].alias("largest")
         mixed = shares.agg(largest, F.count("*").alias("components")).where("components > 1").drop("components")
-        entries = entries.join(Counted.of(mixed).to_join(), "signature")
+        entries = Counted.of(mixed).attach_to(entries, "signature")
         entries = entries.join(self.representatives.select("id", "size", "sketch"), ["id", "size"])
         entries = stored(entries.drop("partner"), "open-entries")
 

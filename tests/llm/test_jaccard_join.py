@@ -12,6 +12,7 @@ from scorewarden.llm import jaccard_join
 from scorewarden.llm.components import connected_components
 from scorewarden.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
 from scorewarden.llm.prefixes import Frequencies, Similarity
+from scorewarden.operators import frames
 from tests.llm.support import in_any_order, odd_rows, prose, table
 from tests.support import from_columns
 
@@ -94,6 +95,15 @@ def test_groups_match_brute_force_with_and_without_salting(spark, monkeypatch, s
     assert in_any_order(found.collect()) == in_any_order((i, len(own), smallest[i]) for i, own in sets)
 
 
+def test_groups_match_brute_force_when_only_the_largest_ones_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(frames, "HOT_GROUPS", 2)
+    rows = [*corpus(), *((2000 + i, prose(7, 30)) for i in range(150))]
+    sets, _, smallest = brute_force(rows, 3, 90)
+    found = similarity_groups(table(spark, rows), Similarity(3, 90))
+    assert in_any_order(found.collect()) == in_any_order((i, len(own), smallest[i]) for i, own in sets)
+
+
 def test_pairs_are_all_links_between_different_sets_even_with_a_tiny_frequency_table(spark):
     sets, links, _ = brute_force(corpus(), 5, 80)
     first = {own: min(i for i, other in sets if other == own) for i, own in sets if own and i is not None}
