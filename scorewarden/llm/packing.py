@@ -23,6 +23,7 @@ from scorewarden.llm.corpus import stored
 
 # The cost of a sequence by its length, in tokens: a fixed overhead, the tokens, and attention.
 SEQUENCE_COSTS = {length: 64 + length + length**2 / 65536 for length in (512, 1024, 2048, 4096, 8192)}
+POOL_SIZE = 4096
 
 
 class Packing(NamedTuple):
@@ -39,7 +40,7 @@ def pack_sequences(
     n_tokens: Column | str,
     id_column: str = "doc_id",
     costs: Mapping[int, float] = SEQUENCE_COSTS,
-    pool_size: int = 4096,
+    pool_size: int = POOL_SIZE,
 ) -> DataFrame:
     """One row per piece of a document, saying where it goes. ``costs`` lists the permitted lengths.
 
@@ -75,6 +76,40 @@ def pack_sequences(
     return pooled.groupBy("pool").applyInArrow(pack_pool, schema).withColumnRenamed("id", id_column)
 
 
+def pack_tokens(
+    docs: DataFrame,
+    tokens: Column | str,
+    pad_id: int,
+    id_column: str = "doc_id",
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    pool_size: int = POOL_SIZE,
+) -> DataFrame:
+    """The sequences of ``pack_sequences`` as a trainer reads them, from each row's array of token ids.
+
+    * ``sequence_id``, and ``input_ids``: the pieces end to end, then ``pad_id`` up to the sequence's length.
+    * ``sequence_tokens``: how many of them are not padding.
+    * ``pieces``: the id, ``piece`` and ``offset`` of each, in order, from which attention masks follow.
+
+    A NULL or empty array has no piece. Rows with a NULL or repeated id each get their own tokens. Other
+    columns are ignored, and no rows give no rows. No group is larger than one sequence.
+    """
+    rows = docs.select(id_column, tokens).toDF("id", "tokens")
+    rows = stored(rows, "token-ids").select(F.struct("id", F.xxhash64("tokens").alias("digest")).alias("key"), "tokens")
+    plan = pack_sequences(rows, F.array_size("tokens"), "key", costs, pool_size)
+
+    starts = F.sequence(F.lit(1), F.array_size("tokens"), F.lit(max(costs)))
+    cut = F.posexplode(F.transform(starts, lambda start: F.slice("tokens", start, max(costs))))
+    pieces = rows.where(F.array_size("tokens") > 0).select("key", cut.alias("piece", "tokens"))
+    placed = plan.join(pieces.dropDuplicates(["key", "piece"]), ["key", "piece"])
+    parts = F.sort_array(F.collect_list(F.struct("offset", "piece", "key.id", "tokens"))).alias("parts")
+    sequences = placed.repartition("sequence_id").groupBy("sequence_id", "capacity", "sequence_tokens").agg(parts)
+
+    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("sequence_tokens")).cast("int"))
+    origins = F.transform("parts", lambda part: F.struct(part["id"].alias(id_column), part["piece"], part["offset"]))
+    input_ids = F.concat(F.flatten("parts.tokens"), padding)
+    return sequences.select("sequence_id", input_ids.alias("input_ids"), "sequence_tokens", origins.alias("pieces"))
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
     """Pack one pool's pieces in the given order."""
     by_unit_cost = sorted(costs, key=lambda length: (costs[length] / length, -length))

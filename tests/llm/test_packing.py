@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from scorewarden.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences
+from scorewarden.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences, pack_tokens
 from tests.llm.support import in_any_order
 from tests.support import from_columns, to_pandas
 
@@ -50,3 +50,18 @@ def test_rows_without_tokens_have_no_piece_and_odd_ids_are_packed(spark):
     plan = pack_sequences(docs, "n", costs=COSTS).select("doc_id", "offset", "capacity")
     assert in_any_order(plan.collect()) == in_any_order([(None, 0, 8), (5, 3, 8), (5, 5, 8)])
     assert pack_sequences(docs.limit(0), "n").count() == 0
+
+
+def test_the_documents_can_be_read_back_from_the_padded_sequences(spark):
+    rows = [(i, list(range(100 * i, 101 * i))) for i in range(40)]
+    rows += [(50, None), (None, [1, 2]), (None, [3, 4]), (51, [5] * 20), (51, [5] * 20), (51, [6] * 20)]
+    ids, tokens = zip(*rows)
+    docs = from_columns(spark, doc_id=ids, key=tokens, tokens=ids, piece=ids)
+    found = []
+    for sequence in pack_tokens(docs, "key", pad_id=-1, costs=COSTS, pool_size=30).collect():
+        edges = [*(piece.offset for piece in sequence.pieces), sequence.sequence_tokens]
+        assert len(sequence.input_ids) in COSTS and set(sequence.input_ids[edges[-1] :]) <= {-1}
+        found += [(x.doc_id, x.piece, sequence.input_ids[x.offset : end]) for x, end in zip(sequence.pieces, edges[1:])]
+    expected = [(i, start // 16, own[start : start + 16]) for i, own in rows for start in range(0, len(own or []), 16)]
+    assert in_any_order(found) == in_any_order(expected)
+    assert pack_tokens(docs.limit(0), "key", pad_id=0).count() == 0
