@@ -47,7 +47,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both counted from 0; slots have no gaps.
 
-    Pass a narrow table of metadata, and either ``target_bytes`` per shard or a number of ``shards``.
+    Give either ``target_bytes`` per shard or a number of ``shards``. The search for the cuts reads only
+    the dimensions and weights; other columns, such as the texts, are stored and shuffled once.
     A node that is due an odd number of leaves is cut in that proportion. Dimensions are numbers or
     strings, and their widths are measured against their extent in the whole table. Slots follow a
     hash of the id, so a shard is read in shuffled order.
@@ -87,6 +88,16 @@ def assign_shards(
     return numbered.select(extended.alias("row")).select("row.*")
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write the rows of ``assign_shards`` as Parquet, into a subfolder ``shard=N`` for each shard with rows.
+
+    A shard's files hold its slots in the order of their names. Tasks take ranges of slots, so a large
+    shard is written by many. A ``folder`` that exists is an error and stays as it is.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def _coordinate(rows: DataFrame, name: str) -> Column:
     """A finite number or NULL. A string is placed by its first six bytes, which keeps its order."""
     value = F.col(name)

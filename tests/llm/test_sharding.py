@@ -1,9 +1,11 @@
 """K-d shards are balanced boxes with gapless slots, whatever the skew."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
-from scorewarden.llm.sharding import assign_shards
+from scorewarden.llm.sharding import assign_shards, write_shards
 from tests.support import from_columns, to_pandas
 
 
@@ -49,3 +51,16 @@ def test_null_non_finite_and_repeated_rows_all_get_a_place(spark):
     assert assign_shards(rows.limit(0), ["x"], "size", shards=2).count() == 0
     with pytest.raises(ValueError, match="either"):
         assign_shards(rows, ["x"], "size")
+
+
+def test_written_shards_hold_their_texts_in_slot_order(spark, tmp_path):
+    texts = [f"text {i}" for i in range(200)]
+    rows = from_columns(spark, doc_id=range(200), text=texts, x=range(200), size=[10] * 200)
+    sharded, folder = assign_shards(rows, ["x"], "size", shards=2), tmp_path / "shards"
+    write_shards(sharded, str(folder))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(sharded.limit(0), str(folder))
+    for shard in (0, 1):
+        written = pd.concat(map(pd.read_parquet, sorted(folder.glob(f"shard={shard}/*.parquet"))))
+        assert written.slot.tolist() == list(range(100))
+        assert set(written.text) == set(texts[100 * shard : 100 * shard + 100])
