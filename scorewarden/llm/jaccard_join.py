@@ -42,6 +42,20 @@ class SimilarPairs(NamedTuple):
     links: DataFrame
     members: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The ``members`` with ``n_links``: how many other documents each links with, its copies included.
+
+        Copies are counted from the sizes of their classes and never paired. A NULL id has no links.
+        """
+        named = self.members.dropna().distinct()
+        sizes = Counted.of(named.groupBy("representative_id").agg(F.count("*").alias("n_links")))
+        ends = F.stack(F.lit(2), "left_id", "right_id", "right_id", "left_id").alias("own", "representative_id")
+        neighbours = sizes.attach_to(checkpoint(self.links.distinct()).select(ends), "representative_id")
+        shares = sizes.rows.withColumn("n_links", F.col("n_links") - 1).union(neighbours.select("own", "n_links"))
+        totals = shares.groupBy("representative_id").agg(F.sum("n_links").alias("n_links")).where("n_links > 0")
+        counted = Counted.of(totals).attach_to(self.members, "representative_id", "left")
+        return counted.select(*self.members.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
 
 def similarity_groups(
     docs: DataFrame,

@@ -1,6 +1,7 @@
 """The similarity join against comparing every pair."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -110,6 +111,9 @@ def test_pairs_are_all_links_between_different_sets_even_with_a_tiny_frequency_t
     found = similar_pairs(table(spark, corpus()), frequency_cells=512)
     assert in_any_order(found.members.collect()) == in_any_order((i, first.get(own, i)) for i, own in sets)
     assert in_any_order(found.links.collect()) == in_any_order(x for x in links if set(x) <= set(first.values()))
+    degrees = Counter(end for link in links for end in link)
+    counted = found.link_counts().select("doc_id", "n_links")
+    assert in_any_order(counted.collect()) == in_any_order((i, degrees[i]) for i, _ in sets)
 
 
 def test_a_huge_group_of_near_copies_needs_few_verifications_and_leaves_one(spark, monkeypatch):
