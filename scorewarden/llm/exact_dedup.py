@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from scorewarden.llm.columns import WHITESPACE, constant_array, let, or_empty, replace_each, uniform_hash
 from scorewarden.llm.corpus import shuffle_partitions, stored
 
+_RANGE_BYTES = 128 << 20
+# Every task holds all splitters. Beyond this many, ranges grow instead and their sorts spill.
+_MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 64
 # A splitter keeps this much of its text; the digest orders texts that agree for longer.
 _SPLITTER_BYTES = 96
@@ -92,10 +95,10 @@ def _compare_neighbours(
 
 
 def _sample_splitters(rows: DataFrame, text: Column, content: Column) -> list[str]:
-    """Evenly spaced keys of a sample drawn in proportion to size: about one per shuffle partition."""
-    ranges = shuffle_partitions(rows.sparkSession)
+    """Evenly spaced keys of a sample drawn in proportion to size: one per ``_RANGE_BYTES`` or shuffle partition."""
     size = F.octet_length(text).cast("long") + _ROW_BYTES
     total = rows.agg(F.sum(size)).first()[0] or 1
+    ranges = max(shuffle_partitions(rows.sparkSession), min(total // _RANGE_BYTES, _MAX_RANGES))
     sample = rows.where(uniform_hash("id", text) < size * (ranges * _SAMPLES_PER_RANGE / total))
     keys = sample.select(_sort_key(content)["whole"].alias("key")).distinct().orderBy("key")
     spaced = keys.where((F.monotonically_increasing_id() + 1) % _SAMPLES_PER_RANGE == _SAMPLES_PER_RANGE // 2)

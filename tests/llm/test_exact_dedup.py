@@ -48,5 +48,15 @@ def test_a_huge_group_of_copies_is_spread_over_several_ranges(spark):
     assert ordered.where("id >= 1000").select("range").distinct().count() > 1
 
 
+def test_more_bytes_get_more_ranges_and_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_RANGE_BYTES", 10_000)
+    monkeypatch.setattr(exact_dedup, "_SAMPLES_PER_RANGE", 8)
+    docs = table(spark, corpus())
+    ordered = exact_dedup._compare_neighbours(docs, ["text"], "doc_id", "text", None)
+    assert ordered.select("range").distinct().count() > 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = find_exact_duplicates(docs, priority=F.length(F.coalesce("text", F.lit(""))))
+    assert in_any_order(found.collect()) == in_any_order(brute_force(corpus()))
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_exact_duplicates(table(spark, [])).count() == drop_exact_duplicates(table(spark, [])).count() == 0
