@@ -2,7 +2,8 @@
 
 Spark draws a bounded, balanced sample of windows, on which the network is trained in NumPy. To
 predict, tasks cut every text into consecutive windows, label each byte from both sides, and pool the
-probabilities of all bytes into those of the document.
+probabilities of all bytes into those of the document. The bytes' own labels show where a text changes
+its language.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.llm import gru
-from scorewarden.llm.arrays import Ragged, chunks, utf8_bytes
+from scorewarden.llm.arrays import Ragged, chunks, offsets, runs, utf8_bytes
 from scorewarden.llm.columns import constant_array, uniform_hash
 from scorewarden.operators.frames import collect_at_most
 
@@ -25,6 +26,7 @@ MAX_LANGUAGES = 1000
 _LETTER = r"\p{L}"
 # As many windows as keep one step's arrays in the processor's cache.
 _WINDOWS_PER_PASS = 512
+_SPANS = pa.list_(pa.struct({"language": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
 @dataclass(frozen=True)
@@ -62,25 +64,57 @@ class LanguageIdentifier:
         def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in chunks(batches):
                 pooled = np.zeros((len(texts), len(names)))
-                readable = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-                if self.network is not None:
+                if (readable := self._readable(texts)).any():
                     pooled[readable, 1:] = self.pooled_probabilities(texts.filter(readable))
                 best = [pa.array(names[pooled.argmax(axis=1)]), pa.array(pooled.max(axis=1).clip(0, 1))]
                 yield pa.StructArray.from_arrays(best, ["language", "score"])
 
         return language(text)
 
+    def spans(self, text: Column | str, radius: int = 64) -> Column:
+        """Each whole text cut into spans of one ``language``, from ``start`` up to ``end`` in code points.
+
+        A character gets the most frequent label of those within ``radius`` of it, so that a loan word
+        opens no span. Texts that ``predict`` calls "und" have no spans.
+        """
+
+        def cut(labels: np.ndarray) -> list[tuple[str, int, int]]:
+            labels = _majority(labels, radius)
+            return [(self.languages[labels[start]], start, start + length) for start, length in zip(*runs(labels))]
+
+        @F.arrow_udf("array<struct<language string, start int, end int>>")
+        def language_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in chunks(batches):
+                readable = self._readable(texts)
+                labels = iter(self._character_labels(texts.filter(readable)) if readable.any() else ())
+                yield pa.array([cut(next(labels)) if is_readable else [] for is_readable in readable], _SPANS)
+
+        return language_spans(text)
+
     def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For non-empty texts, each language's mean probability over all their bytes."""
         encoded = utf8_bytes(texts)
         windows, owners = _cut_windows(encoded, self.window_bytes)
         sums = np.zeros((len(texts), len(self.languages)))
-        for start in range(0, len(owners), _WINDOWS_PER_PASS):
-            part = slice(start, start + _WINDOWS_PER_PASS)
-            by_position = self.network.probabilities(np.ascontiguousarray(windows[:, part], np.intp))
+        for part, by_position in self._read(windows):
             np.add.at(sums, owners[part], by_position.sum(axis=0, dtype=np.float64).T)
         return sums / encoded.lengths[:, None]
 
+    def _readable(self, texts: pa.Array) -> np.ndarray:
+        return pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & (self.network is not None)
+
+    def _read(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        for start in range(0, windows.shape[1], _WINDOWS_PER_PASS):
+            part = slice(start, start + _WINDOWS_PER_PASS)
+            yield part, self.network.probabilities(np.ascontiguousarray(windows[:, part], np.intp))
+
+    def _character_labels(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each text, the likeliest language at the first byte of every character."""
+        windows, _ = _cut_windows(utf8_bytes(texts), self.window_bytes)
+        labels = np.hstack([by_position.argmax(axis=1).astype(np.int16) for _, by_position in self._read(windows)])
+        first_bytes = (windows != gru.PAD) & (windows >> 6 != 0b10)
+        return np.split(labels.T[first_bytes.T], offsets(pc.utf8_length(texts).to_numpy())[1:-1])
+
 
 def fit_language_identifier(
     docs: DataFrame,
@@ -130,3 +164,16 @@ def _cut_windows(texts: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
     symbols = np.full(len(real), gru.PAD, np.uint16)
     symbols[real] = texts.values
     return symbols.reshape(-1, width).T, np.repeat(np.arange(len(counts)), counts)
+
+
+def _majority(labels: np.ndarray, radius: int) -> np.ndarray:
+    """The most frequent label within ``radius`` of each place; the lowest wins a tie."""
+    places = np.arange(len(labels))
+    low, high = np.maximum(places - radius, 0), np.minimum(places + radius + 1, len(labels))
+    winner, most = np.zeros_like(labels), np.zeros_like(places)
+    for label in np.unique(labels):
+        so_far = offsets(labels == label)
+        votes = so_far[high] - so_far[low]
+        winner[votes > most] = label
+        most = np.maximum(most, votes)
+    return winner

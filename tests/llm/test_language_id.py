@@ -69,6 +69,19 @@ def test_held_out_texts_are_identified_from_all_their_bytes(spark, identifier):
     assert found[len(texts) - 1][1] == approx(0.75, abs=0.08)
 
 
+def test_spans_cover_a_text_and_change_where_its_language_does(spark, examples, identifier):
+    parts = {name: prose(7, 60, syllables) + " " for name, syllables in reversed(LANGUAGES.items())}
+    docs = table(spark, [(1, "".join(parts.values())), *odd_rows()])
+    found = {row[0]: row[1:] for row in docs.select("doc_id", "text", identifier.spans("text")).collect()}
+    assert [span.language for span in found[1][1]] == list(parts)
+    assert [span.end for span in found[1][1]] == approx(np.cumsum(list(map(len, parts.values()))), abs=12)
+    for text, spans in found.values():
+        covered = "".join(text[span.start : span.end] for span in spans)
+        assert covered == (text if any(map(str.isalpha, text or "")) else "")
+    untrained = fit_language_identifier(examples.limit(0))
+    assert docs.where(F.size(untrained.spans("text")) > 0).isEmpty()
+
+
 def test_training_does_not_depend_on_order_or_partitioning(examples, identifier):
     again = fit_language_identifier(examples.orderBy(F.desc("text")).coalesce(1), settings=SMALL)
     assert all(map(np.array_equal, again.network, identifier.network))
