@@ -1,6 +1,10 @@
 """Helpers for comparing Spark's results with those of DuckDB and of brute force."""
 
 import math
+import threading
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -60,6 +64,24 @@ def brute_force_ks(labels, scores) -> float:
     return float((declined[labels == 1].mean(axis=0) - declined[labels == 0].mean(axis=0)).max())
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, pause: float = 0.1) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again. The pauses grow, so that any job can finish."""
+    tracker, finished = spark._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def lose(pause: float) -> None:
+        while not finished.wait(pause := 1.1 * pause):
+            tracker.removeOutputsOnExecutor("driver")
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose, pause)
+        try:
+            yield
+        finally:
+            finished.set()
+        losses.result()
+
+
 def _agree(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
