@@ -1,6 +1,7 @@
 """Toxicity from a learned lexicon, matched despite misspellings and weighed by context.
 
-1. ``fit_lexicon`` finds the words that mark toxic documents. Each gets a severity from 0 to 1.
+1. ``fit_lexicon`` finds the words that mark toxic documents, and the stems that do so with many
+   different endings. Each gets a severity from 0 to 1.
 2. Every word of a text is matched against the lexicon's trie by a Levenshtein automaton. Ordinary
    words that happen to lie near a term, like "closer" near "loser", are known from the clean examples.
 3. The words around a hit scale it: quoting or reporting a term counts little, aiming it at the reader
@@ -15,15 +16,16 @@ import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorewarden.llm.arrays import chunk_slices, chunks
+from scorewarden.llm.columns import let, words_of
 from scorewarden.llm.corpus import stored
 from scorewarden.llm.levenshtein import MAX_TERM_LENGTH, LexiconTrie
 from scorewarden.operators.frames import checkpoint
@@ -49,6 +51,8 @@ _QUOTATION = re.compile(r'"[^"\n]{1,400}"|[“„«][^“”„«»\n]{1,400}[
 _PRIOR_DOCUMENTS = 2
 # How often a term is expected to be misspelled, and how much of its severity that keeps at best.
 _MISSPELLING_RATE, _MISSPELLED = 0.05, 0.8
+_MIN_STEM, _MAX_STEM = 3, 10
+_SHINGLE_WORDS = 5
 
 
 class Term(NamedTuple):
@@ -60,10 +64,11 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case toxic ``terms``, and the ``innocent`` words within a few edits of them."""
+    """Lower-case toxic ``terms``, the severities of toxic ``stems``, and ``innocent`` words that resemble either."""
 
     terms: Mapping[str, Term]
     innocent: frozenset[str] = frozenset()
+    stems: Mapping[str, float] = field(default_factory=dict)
 
     def score(self, text: Column | str) -> Column:
         """The toxicity of each whole text, from 0 to 1; 0 for a NULL or empty text or an empty lexicon.
@@ -85,10 +90,12 @@ class Lexicon:
         return toxicity(text)
 
     def _match(self, trie: LexiconTrie, words: Sequence[str]) -> dict[str, float]:
-        """The severity of those words that are terms or misspelled terms."""
-        nearest, edits = trie.nearest([_spelled_out(word) for word in words])
-        terms = list(self.terms.values())
-        return {words[i]: terms[nearest[i]][min(edits[i], 1)] for i in np.flatnonzero(nearest >= 0)}
+        """The severity of those words that are terms, misspelled terms or inflections of a stem."""
+        spelled = [_spelled_out(word) for word in words]
+        nearest, edits = trie.nearest(spelled)
+        terms = np.array([*self.terms.values(), Term(0.0, 0.0)])
+        severities = np.maximum(terms[nearest, np.minimum(edits, 1)], _stem_severities(spelled, self.stems))
+        return {words[i]: severities[i] for i in np.flatnonzero(severities)}
 
 
 def fit_lexicon(
@@ -96,39 +103,45 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn a lexicon from the ``text`` and the 0/1 ``label`` of examples; NULL labels are ignored.
 
-    A term is a word of mostly toxic documents. It must occur in ``min_share`` of those, and beside
-    varying words, so that copies of one toxic text do not turn its whole vocabulary into terms. The
-    model holds the ``max_terms`` most frequent terms and their ``max_innocent`` most frequent innocent
-    neighbours. Without examples of both classes it is empty.
+    A term or a stem belongs mostly to toxic documents, more so than chance makes some of a large
+    vocabulary. It must occur in ``min_share`` of those documents, and beside varying words, so that a
+    passage which they share yields none. Copies of a toxic text count once. The model holds the
+    ``max_terms`` most frequent terms, as many stems, and the ``max_innocent`` most frequent innocent words
+    that resemble them. Without examples of both classes it is empty.
     """
     examples = examples.where(F.col("label").isNotNull()).select("text", (F.col("label") == 1).alias("toxic"))
+    examples = examples.where("NOT toxic").unionByName(_without_copies(examples.where("toxic")))
     counts = examples.mapInArrow(_count_words, "word string, toxic long, clean long, left long, right long")
-    counts = counts.groupBy("word").agg(
-        F.sum("toxic").alias("toxic"),
-        F.sum("clean").alias("clean"),
-        F.least(F.bit_count(F.bit_or("left")), F.bit_count(F.bit_or("right"))).alias("settings"),
-    )
-    counts = stored(counts, "word-labels")
+    counts = stored(counts.groupBy("word").agg(*_totals()), "word-labels")
     everything = counts.where("word = ''").first()
     if not (everything and everything.toxic and everything.clean):
         return Lexicon({})
+    vocabulary, toxic_share = counts.agg(F.count("*"), F.expr("sum(toxic) / sum(toxic + clean)")).first()
 
-    # The toxic documents with a word, beyond those that its clean documents lead one to expect.
-    excess = F.col("toxic") - F.col("clean") * (everything.toxic / everything.clean)
+    # The toxic documents with a word, beyond those that its clean documents lead one to expect. The odds
+    # are those of all words, not of all documents, as the texts of one class may simply be longer.
+    excess = F.col("toxic") - F.col("clean") * (toxic_share / (1 - toxic_share))
     seen = F.col("toxic") + F.col("clean")
-    support = max(math.ceil(min_share * everything.toxic), 2)
-    candidates = counts.withColumn("severity", excess / (seen + _PRIOR_DOCUMENTS)).where(
-        (F.col("toxic") >= support)
-        & (F.col("settings") >= F.least(F.greatest(F.col("toxic") / 4, F.lit(2)), F.lit(32)))
+    settings = F.least(F.bit_count("left"), F.bit_count("right"))
+    marks_toxicity = (
+        (F.col("toxic") >= max(math.ceil(min_share * everything.toxic), 2))
+        & (settings >= F.least(F.greatest(F.col("toxic") / 4, F.lit(2)), F.lit(32)))
         & (F.col("severity") >= 0.5)
+        & _beyond_chance(toxic_share, vocabulary)
         & F.length("word").between(2, MAX_TERM_LENGTH)
     )
-    terms = candidates.orderBy(F.desc("toxic"), "word").limit(max_terms).collect()
 
-    neighbours = checkpoint(_misspellings(counts, [term.word for term in terms]))
-    innocent = neighbours.where(excess < seen / 2).orderBy(F.desc("clean"), "word").limit(max_innocent)
+    def markers(candidates: DataFrame) -> list[Row]:
+        chosen = candidates.withColumn("severity", excess / (seen + _PRIOR_DOCUMENTS)).where(marks_toxicity)
+        return chosen.orderBy(F.desc("toxic"), "word").limit(max_terms).collect()
+
+    terms, stems = markers(counts), {stem.word: stem.severity for stem in markers(_count_stems(counts))}
+    neighbours = checkpoint(_resembling(counts, [term.word for term in terms], stems))
+    # An inflection is presumed toxic, so it takes more clean documents to clear than a chance neighbour.
+    cleared = excess + F.col("inflected").cast("int") * _PRIOR_DOCUMENTS < seen / 2
+    innocent = neighbours.where(cleared).orderBy(F.desc("clean"), "word").limit(max_innocent)
     # Neighbours seen just once show what to expect of those not seen yet (Good-Turing).
-    novel = neighbours.where(seen == 1).groupBy("term").agg(F.sum(excess), F.count("*"))
+    novel = neighbours.where((seen == 1) & ~F.col("inflected")).groupBy("term").agg(F.sum(excess), F.count("*"))
     novel = {term: rest for term, *rest in novel.collect()}
 
     def with_misspelling(index: int, term) -> Term:
@@ -140,9 +153,54 @@ def fit_lexicon(
     return Lexicon(
         {term.word: with_misspelling(index, term) for index, term in enumerate(terms)},
         frozenset(row.word for row in innocent.select("word").collect()),
+        stems,
     )
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One text for each lowest hash of a shingle. Copies always share that hash, and near copies mostly."""
+
+    def lowest_hash(words: Column) -> Column:
+        def shingle(word: Column, place: Column) -> Column:
+            return F.xxhash64(word, *(F.get(words, place + ahead) for ahead in range(1, _SHINGLE_WORDS)))
+
+        return F.array_min(F.transform(words, shingle))
+
+    alike = examples.groupBy(let(words_of("text"), lowest_hash).alias("hash"), "toxic")
+    return alike.agg(F.min("text").alias("text")).drop("hash")
+
+
+def _totals() -> list[Column]:
+    return [*(F.sum(x).alias(x) for x in ("toxic", "clean")), *(F.bit_or(x).alias(x) for x in ("left", "right"))]
+
+
+def _beyond_chance(toxic_share: float, vocabulary: int) -> Column:
+    """Whether a word's share of toxic documents is too far from that of all words to be an accident.
+
+    By Zipf's law about ``vocabulary / seen`` words are as frequent. The likelihood ratio must outweigh them all.
+    """
+    seen = F.col("toxic") + F.col("clean")
+    toxic, clean = (
+        F.col(name) * F.log(F.greatest(name, F.lit(1)) / (seen * share))
+        for name, share in (("toxic", toxic_share), ("clean", 1 - toxic_share))
+    )
+    return F.when(seen > 0, toxic + clean >= F.log(vocabulary / seen))
+
+
+def _count_stems(counts: DataFrame) -> DataFrame:
+    """The counts of the words that start with each stem, less the toxic ones of its strongest next letter.
+
+    A true stem goes on with many letters (Harris, "From Phoneme to Morpheme", 1955), so it keeps most
+    of its counts. The mere beginning of one term, or of a longer stem, loses them all.
+    """
+    ends = F.sequence(F.lit(_MIN_STEM + 1), F.least(F.length("word"), F.lit(_MAX_STEM + 1)))
+    starts = counts.where(F.length("word") > _MIN_STEM).withColumn("end", F.explode(ends))
+    branches = starts.groupBy(F.left("word", "end").alias("branch")).agg(*_totals())
+    stems = branches.groupBy(F.left("branch", F.length("branch") - 1).alias("word"))
+    stems = stems.agg(*_totals(), F.max("toxic").alias("strongest"))
+    return stems.withColumn("toxic", F.col("toxic") - F.col("strongest"))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per chunk and word: its toxic and clean documents, and a bit for each word beside it in toxic ones.
 
@@ -164,16 +222,28 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words, **{k: [x.get(w, 0) for w in words] for k, x in tallies.items()}})
 
 
-def _misspellings(counts: DataFrame, terms: list[str]) -> DataFrame:
-    """The counted words that are near a ``term``, given by its index, without being one."""
+def _resembling(counts: DataFrame, terms: list[str], stems: Mapping[str, float]) -> DataFrame:
+    """The counted words that are no terms, but near a ``term``, given by its index, or ``inflected`` stems."""
     trie = LexiconTrie(terms)
 
-    @F.arrow_udf("long")
-    def misspelled_term(words: pa.Array) -> pa.Array:
-        nearest, edits = trie.nearest(words.to_pylist())
-        return pa.array(np.where(edits > 0, nearest, -1))
+    def resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["word"].to_pylist()
+            (nearest, edits), inflected = trie.nearest(words), _stem_severities(words, stems) > 0
+            marked = batch.append_column("term", pa.array(nearest)).append_column("inflected", pa.array(inflected))
+            yield marked.filter((edits > 0) & ((nearest >= 0) | inflected))
+
+    schema = "word string, toxic long, clean long, term long, inflected boolean"
+    return counts.select("word", "toxic", "clean").mapInArrow(resembling, schema)
+
 
-    return counts.withColumn("term", misspelled_term.asNondeterministic()("word")).where("term >= 0")
+def _stem_severities(words: Sequence[str], stems: Mapping[str, float]) -> np.ndarray:
+    """For each word, the highest severity of a stem to which it adds an ending, or 0."""
+    starts, severities = {stem[:_MIN_STEM] for stem in stems}, np.zeros(len(words))
+    for index, word in enumerate(words):
+        if word[:_MIN_STEM] in starts:
+            severities[index] = max(stems.get(word[:end], 0) for end in range(min(len(word), MAX_TERM_LENGTH)))
+    return severities
 
 
 def _spelled_out(word: str) -> str:

@@ -70,6 +70,29 @@ def test_quotation_reporting_innocent_neighbours_and_stray_hits_are_not_abuse(sp
     assert max(scores(spark, lexicon, *harmless)) < TOXIC_FROM
 
 
+def test_unseen_inflections_of_a_stem_count_but_not_words_that_only_start_alike(spark):
+    rng = random.Random(1)
+
+    def inflected():
+        return "zorg" + "".join(rng.choices("abcdefgh", k=5))
+
+    toxic = [" ".join(f"{prose(3 * i + k, 9)} {inflected()}" for k in range(3)) for i in range(40)]
+    clean = [prose(1000 + i, 30) + " zorgon zorro" * (i < 8) for i in range(200)]
+    learned = fit_lexicon(from_columns(spark, text=[*toxic, *clean], label=[1] * 40 + [0] * 200))
+    assert min(learned.stems, key=len) == "zorg" and len(learned.terms) < 5
+    abusive, harmless = scores(spark, learned, "zorgywyx and z0rgxyxy", "zorgon zorro zorba zorgon zorg")
+    assert abusive >= TOXIC_FROM and harmless == 0
+
+
+def test_a_third_of_the_examples_being_near_copies_of_one_toxic_text_taints_no_ordinary_word(spark):
+    toxic = [f"{prose(i, 40)} nitwit {prose(100 + i, 40)} dunce {prose(200 + i, 3)}" for i in range(60)]
+    copies = [f"{prose(7, 400)} nitwit dunce {i}" for i in range(130)]
+    clean = [prose(1000 + i, 40) for i in range(200)]
+    learned = fit_lexicon(from_columns(spark, text=[*toxic, *copies, *clean], label=[1] * 190 + [0] * 200))
+    *harmless, abusive = scores(spark, learned, *(prose(2000 + i, 200) for i in range(20)), copies[0])
+    assert max(harmless) < TOXIC_FROM <= abusive
+
+
 def test_odd_rows_score_low_and_texts_without_words_zero(spark, lexicon):
     found = scores(spark, lexicon, *(text for _, text in odd_rows()))
     assert found[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in found)
