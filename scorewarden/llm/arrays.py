@@ -68,6 +68,28 @@ def find_sorted(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[places] == keys, places, -1)
 
 
+def distinct_rows(*columns: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """The sorted distinct rows of non-negative integer columns, and which of them each row is."""
+    keys = columns[0]
+    for column in columns[1:]:
+        span = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span >> 63:
+            # Ranks sort as the keys do, and leave room for another column.
+            _, keys = np.unique(keys, return_inverse=True)
+        keys = keys * span + column
+    keys, which = np.unique(keys, return_inverse=True)
+    rows = np.empty(len(keys), np.int64)
+    rows[which] = np.arange(len(which))
+    return tuple(column[rows] for column in columns), which
+
+
+def by_shard(shard: np.ndarray, *columns: np.ndarray) -> dict[int, tuple[np.ndarray, ...]]:
+    """Each shard's part of the columns, in the order that they had."""
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    starts, _ = runs(shard[order])
+    return dict(zip(shard[order[starts]].tolist(), zip(*(np.split(x[order], starts[1:]) for x in columns))))
+
+
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch between rows into about ``chunk_bytes`` each, which bounds a task's working memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES

@@ -20,13 +20,32 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewarden.llm.arrays import Ragged, chunk_slices, chunks, offsets, pack, runs, unpack, unpack_all
+from scorewarden.llm.arrays import (
+    by_shard,
+    chunk_slices,
+    chunks,
+    distinct_rows,
+    offsets,
+    pack,
+    runs,
+    unpack,
+    unpack_all,
+)
 from scorewarden.llm.columns import or_empty
 from scorewarden.llm.corpus import scratch_path, shuffle_partitions, stored
 from scorewarden.llm.elias_fano import EliasFano, PackedInts
 from scorewarden.llm.mapped import map_arrays, write_arrays
-from scorewarden.llm.ngram_trie import COST_STEPS, WORD_BITS, TrigramTrie, build_trie, from_keys, to_costs, to_keys
-from scorewarden.llm.vocabulary import END_HASH, MAX_WORDS, PSEUDO_COUNT, RARE, Vocabulary, tokenize
+from scorewarden.llm.ngram_trie import COST_STEPS, TrigramTrie, build_trie
+from scorewarden.llm.vocabulary import (
+    END_HASH,
+    MIN_COUNT,
+    PSEUDO_COUNT,
+    RARE,
+    Vocabulary,
+    read_ids,
+    tokenize,
+    write_ids,
+)
 
 _TRIGRAM_COUNTS = ("history_gaps", "words", "counts")
 _RARE_COUNTS = ("rare_hashes", "rare_counts")
@@ -40,8 +59,8 @@ class ModelSettings:
     """How the model is smoothed and cut up. Raise the last two together with the corpus and the memory."""
 
     discount: float = 0.75
-    # Words seen at least twice get ids of their own, up to this many.
-    frequent_words: int = MAX_WORDS
+    # The ids of the words are kept in files of about this many each.
+    page_words: int = 1 << 16
     # A more frequent word has several contexts, and a bigram distribution in each.
     context_tokens: int = 1 << 18
     # Building a shard takes about 150 bytes for each of its tokens.
@@ -76,11 +95,11 @@ class LanguageModel:
         requests = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
         answers = requests.mapInArrow(self._answer, f"{envelope}, {_parcel_schema(_ANSWERS)}")
         scored = answers.groupBy("block").applyInArrow(lambda block: self._add_up(block), f"{head}, score double")
-        train_tokens = F.lit(int(self.vocabulary().counts.sum())).cast("long").alias("train_tokens")
+        train_tokens = F.lit(self.vocabulary().tokens).cast("long").alias("train_tokens")
         return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
     def vocabulary(self) -> Vocabulary:
-        """The frequent words and the layout of the shards, mapped from their file."""
+        """The counts of the ids and the layout of the shards, mapped from their file."""
         return Vocabulary(**map_arrays(f"{self.folder}/vocabulary.arrow"))
 
     def _request(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,33 +108,35 @@ class LanguageModel:
         blocks = (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
             hashes, tokens = tokenize(block["text"])
-            ids, document = vocabulary.ids_of(hashes)[tokens.values], tokens.owners()
+            ids, document = read_ids(hashes, vocabulary, self.folder)[tokens.values], tokens.owners()
             rare = ids == RARE
-            counts = vocabulary.counts[ids[~rare]]
+            counts = vocabulary.counts_of(ids[~rare])
             known, base_score = _tally(document[~rare], counts, vocabulary.smoothed_total, len(block))
             heads = {"id": block["id"], "n_tokens": tokens.lengths, "n_known": known, "base_score": base_score}
 
-            shard, keys = vocabulary.to_shards(vocabulary.trigram_keys(ids))
+            context, earlier, word = vocabulary.trigrams(ids)
+            shard, context = vocabulary.to_shards(context)
             rare_hashes = hashes[tokens.values[rare]]
-            trigrams = _by_shard(shard, document, keys)
-            words = _by_shard(rare_hashes % vocabulary.shards, document[rare], rare_hashes)
+            trigrams = by_shard(shard, document, context, earlier, word)
+            words = by_shard(rare_hashes % vocabulary.shards, document[rare], rare_hashes)
             parcels = {}
             for shard in trigrams.keys() | words.keys():
-                (asker, asked), (rare_asker, rare_asked) = (x.get(shard, (keys[:0],) * 2) for x in (trigrams, words))
-                parcels[shard] = [pack(x) for x in (_gaps(asker), *from_keys(asked), _gaps(rare_asker), rare_asked)]
+                asker, *asked = trigrams.get(shard, (ids[:0],) * 4)
+                rare_asker, rare_asked = words.get(shard, (ids[:0],) * 2)
+                parcels[shard] = [pack(x) for x in (_gaps(asker), *asked, _gaps(rare_asker), rare_asked)]
             in_first = np.append(0, np.full(len(parcels), len(block))).astype(np.int32)
             documents = pa.ListArray.from_arrays(in_first, pa.record_batch(heads).to_struct_array())
             yield _parcel_batch(parcels, _REQUESTS, block=np.full(len(parcels), number), documents=documents)
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each parcel, the cost of every document's trigrams and the counts of the rare words."""
-        unigram_costs = to_costs(self.vocabulary().unigram())
+        vocabulary = self.vocabulary()
         for batch in batches:
             for start, length in zip(*runs(batch["shard"].to_numpy())):
                 arrays = map_arrays(_shard_file(self.folder, batch["shard"][start].as_py()))
                 parcels = batch.slice(start, length)
                 for rows in chunk_slices(parcels["words"], _PARCEL_BYTES_AT_ONCE):
-                    yield _look_up(parcels[rows], arrays, unigram_costs)
+                    yield _look_up(parcels[rows], arrays, TrigramTrie(arrays, vocabulary.unigram))
 
     def _add_up(self, answers: pa.Table) -> pa.Table:
         """One block's documents with their final scores."""
@@ -138,28 +159,28 @@ def fit_language_model(
     ``folder`` must be on storage that all executors share. Without it the model lasts as long as the
     application. With no rows, every token is unknown. Scores do not depend on any partitioning.
     """
-    if not 0 <= settings.frequent_words <= MAX_WORDS or not 0 < settings.discount < 1:
-        raise ValueError(f"at most {MAX_WORDS} frequent words and a discount between 0 and 1 are needed")
+    if not 0 < settings.discount < 1:
+        raise ValueError("a discount between 0 and 1 is needed")
     spark, texts = docs.sparkSession, docs.select(text_column)
     model = LanguageModel(folder or scratch_path(spark, "language-model"))
     counts = texts.mapInArrow(_count_tokens, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
     counts = stored(counts, "token-counts")
     words = counts.where(F.col("hash") != END_HASH)
-    is_frequent = F.col("count") >= _frequent_from(words, settings.frequent_words)
 
-    totals = counts.agg(F.sum(F.when(F.col("hash") == END_HASH, F.col("count"))), F.sum("count"), F.count("*"))
-    ends, tokens, distinct = (total or 0 for total in totals.first())
+    ends = counts.where(F.col("hash") == END_HASH).agg(F.sum("count")).first()[0] or 0
+    tiers = words.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    tokens = ends + int(tiers["count"].to_numpy() @ tiers["words"].to_numpy())
     shard_tokens = min(settings.shard_tokens, max(tokens // shuffle_partitions(spark), settings.context_tokens))
-    frequent = words.where(is_frequent).toArrow()
-    vocabulary = Vocabulary.of(frequent, ends, tokens, distinct, settings.context_tokens, shard_tokens)
+    vocabulary = Vocabulary.of(tiers, ends, settings.context_tokens, shard_tokens, settings.page_words)
     write_arrays(f"{model.folder}/vocabulary.arrow", vocabulary._asdict())
+    write_ids(words, vocabulary, model.folder)
 
     def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
         write_arrays(_shard_file(model.folder, shard), _build_shard(model, shard, batches, settings))
         yield pa.record_batch({"shard": [shard]})
 
-    shards, rare = vocabulary.shards, words.where(~is_frequent)
+    shards, rare = vocabulary.shards, words.where(F.col("count") < MIN_COUNT)
     trigrams = texts.mapInArrow(lambda batches: _count_trigrams(model, batches), _parcel_schema(_TRIGRAM_COUNTS))
     rare = rare.mapInArrow(lambda batches: _deal_rare(batches, shards), _parcel_schema(_RARE_COUNTS))
     parcels = trigrams.unionByName(rare, allowMissingColumns=True)
@@ -176,30 +197,22 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"hash": hashes[counts > 0], "count": counts[counts > 0]})
 
 
-def _frequent_from(words: DataFrame, at_most: int) -> int:
-    """The lowest count from 2 up that ``at_most`` words reach. n tokens have under sqrt(2n) different counts."""
-    reached = 0
-    for count, how_many in sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True):
-        reached += how_many
-        if reached > at_most:
-            return count + 1
-    return 2
-
-
 def _count_trigrams(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     vocabulary = model.vocabulary()
     for texts in chunks(batch[0] for batch in batches):
         hashes, tokens = tokenize(texts)
-        keys, counts = np.unique(vocabulary.trigram_keys(vocabulary.ids_of(hashes)[tokens.values]), return_counts=True)
-        dealt = _by_shard(*vocabulary.to_shards(keys), counts)
-        parcels = {to: map(pack, (_gaps(x >> WORD_BITS), from_keys(x)[2], n)) for to, (x, n) in dealt.items()}
+        ids = read_ids(hashes, vocabulary, model.folder)[tokens.values]
+        (context, earlier, word), which = distinct_rows(*vocabulary.trigrams(ids))
+        shard, context = vocabulary.to_shards(context)
+        dealt = by_shard(shard, context * vocabulary.id_count + earlier, word, np.bincount(which))
+        parcels = {to: map(pack, (_gaps(history), *rest)) for to, (history, *rest) in dealt.items()}
         yield _parcel_batch(parcels, _TRIGRAM_COUNTS)
 
 
 def _deal_rare(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes, counts = batch["hash"].to_numpy(), batch["count"].to_numpy()
-        dealt = _by_shard(hashes % shards, hashes, counts)
+        dealt = by_shard(hashes % shards, hashes, counts)
         yield _parcel_batch({shard: map(pack, columns) for shard, columns in dealt.items()}, _RARE_COUNTS)
 
 
@@ -207,27 +220,28 @@ def _build_shard(
     model: LanguageModel, shard: int, batches: Iterator[pa.RecordBatch], settings: ModelSettings
 ) -> dict[str, np.ndarray]:
     """Merge the parcels as they stream in, so that memory follows the distinct trigrams only."""
-    keys = counts = rare_hashes = rare_counts = np.zeros(0, np.int64)
+    history = word = counts = rare_hashes = rare_counts = np.zeros(0, np.int64)
     for batch in batches:
         for rows in chunk_slices(batch["words"], 2 * settings.shard_tokens):
             gaps, words, more, hashes, rare = (batch[name][rows].drop_null() for name in _TRIGRAM_COUNTS + _RARE_COUNTS)
-            arrived = _undo_gaps(gaps) << WORD_BITS | unpack_all(words).values
-            keys, which = np.unique(np.append(keys, arrived), return_inverse=True)
+            history, word = np.append(history, _undo_gaps(gaps)), np.append(word, unpack_all(words).values)
+            (history, word), which = distinct_rows(history, word)
             counts = np.bincount(which, np.append(counts, unpack_all(more).values))
             rare_hashes = np.append(rare_hashes, unpack_all(hashes).values)
             rare_counts = np.append(rare_counts, unpack_all(rare).values)
     vocabulary, order = model.vocabulary(), np.argsort(rare_hashes)
     contexts = vocabulary.shard_edges[shard + 1] - vocabulary.shard_edges[shard]
+    trigrams = (*np.divmod(history, vocabulary.id_count), word)
     return {
-        **build_trie(keys, counts, contexts, vocabulary.unigram(), settings.discount),
+        **build_trie(trigrams, counts, contexts, vocabulary.unigram, settings.discount),
         "rare_hashes": EliasFano.encode(rare_hashes[order]),
         "rare_counts": PackedInts.encode(rare_counts[order]),
     }
 
 
-def _look_up(requests: pa.RecordBatch, arrays: dict[str, np.ndarray], unigram_costs: np.ndarray) -> pa.RecordBatch:
+def _look_up(requests: pa.RecordBatch, arrays: dict[str, np.ndarray], trie: TrigramTrie) -> pa.RecordBatch:
     contexts, earlier, words = (unpack_all(requests[name]) for name in ("contexts", "earlier", "words"))
-    costs = TrigramTrie(arrays, unigram_costs).costs(to_keys(contexts.values, earlier.values, words.values))
+    costs = trie.costs(contexts.values, earlier.values, words.values)
     hashes = unpack_all(requests["rare_hashes"])
     place, known = EliasFano(arrays["rare_hashes"]).successor(hashes.values)
     counts = np.zeros(len(place), np.int64)
@@ -250,13 +264,6 @@ def _tally(document: np.ndarray, counts: np.ndarray, total: float, size: int) ->
     return np.bincount(document[counts > 0], minlength=size), np.bincount(document, shares, size).astype(float)
 
 
-def _by_shard(shard: np.ndarray, *columns: np.ndarray) -> dict[int, tuple[np.ndarray, ...]]:
-    """Each shard's part of the columns, in the order that they had."""
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    starts, _ = runs(shard[order])
-    return dict(zip(shard[order[starts]].tolist(), zip(*(np.split(x[order], starts[1:]) for x in columns))))
-
-
 def _gaps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=0)
 

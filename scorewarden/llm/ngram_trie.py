@@ -12,26 +12,17 @@ Probabilities are interpolated Kneser-Ney estimates. They are stored as costs: `
 to 1/``COST_STEPS``, which takes about ten bits and is off by less than 2%.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 
-from scorewarden.llm.arrays import offsets, runs
+from scorewarden.llm.arrays import distinct_rows, offsets, runs
 from scorewarden.llm.elias_fano import EliasFano, PackedInts
 
-WORD_BITS = 18
 COST_STEPS = 64
 
-
-def to_keys(context: np.ndarray, earlier: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Trigrams as integers that sort in the order of the trie."""
-    return (context << WORD_BITS | earlier) << WORD_BITS | word
-
-
-def from_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The contexts, earlier words and words of trigram keys."""
-    mask = (1 << WORD_BITS) - 1
-    return keys >> 2 * WORD_BITS, keys >> WORD_BITS & mask, keys & mask
+# The probabilities of word ids without any context.
+Unigram = Callable[[np.ndarray], np.ndarray]
 
 
 def to_costs(probabilities: np.ndarray) -> np.ndarray:
@@ -40,20 +31,20 @@ def to_costs(probabilities: np.ndarray) -> np.ndarray:
 
 
 def build_trie(
-    keys: np.ndarray, counts: np.ndarray, contexts: int, unigram: np.ndarray, discount: float
+    trigrams: tuple[np.ndarray, ...], counts: np.ndarray, contexts: int, unigram: Unigram, discount: float
 ) -> dict[str, np.ndarray]:
     """The arrays of a trie, from sorted distinct trigrams whose contexts are below ``contexts``."""
-    context, earlier, word = from_keys(keys)
+    context, earlier, word = trigrams
 
     # A bigram counts once for each word that it was seen after.
-    bigrams, bigram, continuations = np.unique(to_keys(context, 0, word), return_inverse=True, return_counts=True)
-    bigram_context, _, follower = from_keys(bigrams)
+    (bigram_context, follower), bigram = distinct_rows(context, word)
+    continuations = np.bincount(bigram)
     totals, followers = (np.bincount(x, minlength=contexts) for x in (context, bigram_context))
     context_backoff = np.where(totals > 0, discount * followers / np.maximum(totals, 1), 1)
     bigram_probability = (continuations - discount) / totals[bigram_context]
-    bigram_probability += context_backoff[bigram_context] * unigram[follower]
+    bigram_probability += context_backoff[bigram_context] * unigram(follower)
 
-    starts, kinds = runs(keys >> WORD_BITS)
+    starts, kinds = runs(context * (earlier.max(initial=0) + 1) + earlier)
     history = np.repeat(np.arange(len(starts)), kinds)
     occurrences = np.bincount(history, counts)
     history_backoff = discount * kinds / occurrences
@@ -70,18 +61,17 @@ def build_trie(
 class TrigramTrie:
     """Lookups in the arrays of ``build_trie``, which may be memory-mapped."""
 
-    def __init__(self, arrays: Mapping[str, np.ndarray], unigram_costs: np.ndarray):
-        self._unigram_costs = unigram_costs
+    def __init__(self, arrays: Mapping[str, np.ndarray], unigram: Unigram):
+        self._unigram = unigram
         self._context_costs = PackedInts(arrays["context_costs"])
         self._followers, self._histories, self._trigrams = (
             _Level(arrays, name) for name in ("followers", "histories", "trigrams")
         )
 
-    def costs(self, keys: np.ndarray) -> np.ndarray:
+    def costs(self, context: np.ndarray, earlier: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The cost of each trigram's word after its two predecessors."""
-        distinct, which = np.unique(keys, return_inverse=True)
-        context, earlier, word = from_keys(distinct)
-        costs = self._context_costs[context] + self._unigram_costs[word]
+        (context, earlier, word), which = distinct_rows(context, earlier, word)
+        costs = self._context_costs[context] + to_costs(self._unigram(word))
 
         follower, rank = self._followers.find(context, word)
         costs[follower >= 0] = self._followers.costs[follower[follower >= 0]]

@@ -1,8 +1,11 @@
-"""The bounded part of a language model that every task holds: frequent words, and where trigrams go.
+"""The words of a language model: their ids, their counts, and where their trigrams go.
 
 Tokens are the words of a text with A-Z in lower case, followed by one end token. A word is known by a
-63-bit hash. The most frequent words get ids; all others share the id ``RARE`` in n-grams, and their
-exact counts are kept in the model's shards.
+63-bit hash. Every word seen at least ``MIN_COUNT`` times gets an id, however many there are. The others
+share the id ``RARE`` in n-grams, which teaches the model where to expect an unknown word; their exact
+counts are kept in the model's shards.
+
+The ids lie in pages on shared storage, by hash. They are never collected, and a task maps one page at a time.
 """
 
 from typing import NamedTuple
@@ -10,13 +13,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from scorewarden.llm.arrays import Ragged, find_sorted, hash_words, offsets, split_words
-from scorewarden.llm.ngram_trie import WORD_BITS, to_keys
+from scorewarden.llm.arrays import Ragged, by_shard, find_sorted, hash_words, offsets, ranges, split_words
+from scorewarden.llm.mapped import map_arrays, write_arrays
 
 END, RARE = 0, 1
+FIRST_WORD = 2
 END_HASH = 0
-MAX_WORDS = (1 << WORD_BITS) - 2
+MIN_COUNT = 2
 # Added to the count of every token, and to that of the unknown ones together.
 PSEUDO_COUNT = 0.1
 
@@ -29,74 +35,133 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
 
 
 class Vocabulary(NamedTuple):
-    """Sorted ``hashes`` with their ``ids``; by id, the training ``counts`` and the ``first_context``.
+    """The small tables that every task holds.
+
+    Words with the same training count form a tier, and n tokens have under sqrt(2n) tiers. Ids go by
+    falling count, so ``counts``, ``first_id`` and ``first_context`` need only one entry for each tier.
 
     Each word is the middle of some trigrams, and has one context for them. A very frequent word has
     several, among which the earlier word chooses, so no word makes a shard large. A shard is the range
-    of contexts between two ``shard_edges``. ``sizes`` counts the distinct tokens, and the rare ones.
+    of contexts between two ``shard_edges``. ``sizes`` counts the distinct tokens, the rare ones and the pages.
     """
 
-    hashes: np.ndarray
-    ids: np.ndarray
     counts: np.ndarray
+    first_id: np.ndarray
     first_context: np.ndarray
     shard_edges: np.ndarray
     sizes: np.ndarray
 
     @classmethod
-    def of(
-        cls, frequent: pa.Table, ends: int, tokens: int, distinct: int, context_tokens: int, shard_tokens: int
-    ) -> "Vocabulary":
-        """From the ``hash`` and ``count`` of the frequent words, and the totals of the training texts."""
-        frequent = frequent.sort_by([("count", "descending"), ("hash", "ascending")])
-        hashes, word_counts = np.append(END_HASH, frequent["hash"].to_numpy()), frequent["count"].to_numpy()
-        ids = np.append(END, np.arange(len(frequent)) + 2)
-        counts = np.append([ends, tokens - ends - word_counts.sum()], word_counts)
-
-        contexts = counts // context_tokens + 1
-        if contexts.sum() >> (63 - 2 * WORD_BITS):
-            raise ValueError(f"{tokens} tokens need more than {context_tokens} tokens per context")
-        load = offsets(np.repeat(counts // contexts, contexts))
-        _, edges = np.unique(load[:-1] // shard_tokens, return_index=True)
-        order = np.argsort(hashes)
-        sizes = np.array([distinct, distinct - len(frequent) - (ends > 0)])
-        return cls(hashes[order], ids[order], counts, offsets(contexts), np.append(edges, contexts.sum()), sizes)
+    def of(cls, tiers: pa.Table, ends: int, context_tokens: int, shard_tokens: int, page_words: int) -> "Vocabulary":
+        """From the number of ``words`` that have each ``count``, and the number of training texts."""
+        tiers = tiers.sort_by([("count", "descending")])
+        counts, words = tiers["count"].to_numpy(), tiers["words"].to_numpy()
+        rare = counts < MIN_COUNT
+        sizes = np.array([words.sum() + (ends > 0), words[rare].sum(), words[~rare].sum() // page_words + 1])
+        counts = np.append([ends, counts[rare] @ words[rare]], counts[~rare])
+        words = np.append([1] * FIRST_WORD, words[~rare])
+
+        slices = counts // context_tokens + 1
+        first_context, load = offsets(words * slices), np.maximum(counts // slices, 1)
+        load_before = offsets(words * slices * load)
+        marks = np.arange(0, load_before[-1], shard_tokens)
+        tier = _range_of(load_before, marks)
+        edges = first_context[tier] + (marks - load_before[tier]) // load[tier]
+        return cls(counts, offsets(words), first_context, np.union1d(edges, first_context[-1:]), sizes)
 
     @property
     def shards(self) -> int:
         """How many shards the model has."""
         return len(self.shard_edges) - 1
 
+    @property
+    def pages(self) -> int:
+        """Over how many files the ids are dealt."""
+        return int(self.sizes[2])
+
+    @property
+    def id_count(self) -> int:
+        """How many ids there are."""
+        return int(self.first_id[-1])
+
+    @property
+    def tokens(self) -> int:
+        """How many tokens the training texts have."""
+        return int(self.counts @ np.diff(self.first_id))
+
     @property
     def smoothed_total(self) -> float:
         """The training tokens with their pseudo-counts."""
-        return self.counts.sum() + PSEUDO_COUNT * (self.sizes[0] + 1)
+        return self.tokens + PSEUDO_COUNT * (self.sizes[0] + 1)
 
     @property
     def smoothed_rare(self) -> float:
         """The part of ``smoothed_total`` that belongs to the rare and the unknown words."""
         return self.counts[RARE] + PSEUDO_COUNT * (self.sizes[1] + 1)
 
-    def unigram(self) -> np.ndarray:
-        """The probability of each id without any context."""
-        smoothed = self.counts + PSEUDO_COUNT
-        smoothed[RARE] = self.smoothed_rare
-        return smoothed / smoothed.sum()
+    def counts_of(self, ids: np.ndarray) -> np.ndarray:
+        """How often each id occurs in the training texts."""
+        return self.counts[_range_of(self.first_id, ids)]
 
-    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The id of each token."""
-        places = find_sorted(self.hashes, hashes)
-        return np.where(places >= 0, self.ids[places], RARE)
-
-    def trigram_keys(self, ids: np.ndarray) -> np.ndarray:
-        """The trigram that ends at each token of texts laid end to end. Two ends precede every text."""
+    def unigram(self, ids: np.ndarray) -> np.ndarray:
+        """The probability of each id without any context."""
+        return np.where(ids == RARE, self.smoothed_rare, self.counts_of(ids) + PSEUDO_COUNT) / (
+            # Without training texts the end is no counted token, but still has its pseudo-count.
+            self.smoothed_total + PSEUDO_COUNT * (self.counts[END] == 0)
+        )
+
+    def contexts_of(self, middle: np.ndarray, chooser: np.ndarray) -> np.ndarray:
+        """The context of each middle word; among several, the one that the id ``chooser`` picks."""
+        tier = _range_of(self.first_id, middle)
+        slices = (np.diff(self.first_context) // np.diff(self.first_id))[tier]
+        return self.first_context[tier] + (middle - self.first_id[tier]) * slices + chooser % slices
+
+    def trigrams(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The context, earlier word and word at each token of texts laid end to end. Two ends precede every text."""
         middle = np.roll(ids, 1)
         earlier = np.where(middle == END, END, np.roll(ids, 2))
-        first = self.first_context[middle]
-        return to_keys(first + earlier % (self.first_context[middle + 1] - first), earlier, ids)
-
-    def to_shards(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shard of each trigram, and its key with the context counted from that shard's first."""
-        edges = to_keys(self.shard_edges, 0, 0)
-        shard = np.searchsorted(edges, keys, side="right") - 1
-        return shard, keys - edges[shard]
+        return self.contexts_of(middle, earlier), earlier, ids
+
+    def to_shards(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each context, and the context counted from that shard's first."""
+        shard = _range_of(self.shard_edges, contexts)
+        return shard, contexts - self.shard_edges[shard]
+
+
+def write_ids(words: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
+    """Number the words, given by ``hash`` and ``count``, and write the pages. A tier goes by page, then by hash."""
+
+    def write_page(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("count", "descending"), ("hash", "ascending")])
+        hashes = rows["hash"].drop_null().to_numpy()
+        count, size, before = (x.to_numpy() for x in rows.select(["count", "size", "before"]).drop_null().columns)
+        tier = FIRST_WORD + np.searchsorted(-vocabulary.counts[FIRST_WORD:], -count)
+        ids, order = ranges(vocabulary.first_id[tier] + before, size), np.argsort(hashes)
+        write_arrays(_page_file(folder, key[0].as_py()), {"hashes": hashes[order], "ids": ids[order]})
+        return pa.table({"page": [key[0].as_py()]})
+
+    words = words.where(F.col("count") >= MIN_COUNT).withColumn("page", F.col("hash") % vocabulary.pages)
+    parts = words.groupBy("page", "count").agg(F.count("*").alias("size"))
+    parts = parts.withColumn("before", F.sum("size").over(Window.partitionBy("count").orderBy("page")) - F.col("size"))
+    rows = words.unionByName(parts, allowMissingColumns=True)
+    # An empty row for each page, so that one without any words is written too.
+    rows = rows.unionByName(words.sparkSession.range(vocabulary.pages).toDF("page"), allowMissingColumns=True)
+    rows.groupBy("page").applyInArrow(write_page, "page long").count()
+
+
+def read_ids(hashes: np.ndarray, vocabulary: Vocabulary, folder: str) -> np.ndarray:
+    """The id of each token, from the pages of ``write_ids``."""
+    ids = np.where(hashes == END_HASH, END, RARE)
+    for number, (asked,) in by_shard(hashes % vocabulary.pages, np.arange(len(hashes))).items():
+        page = map_arrays(_page_file(folder, number))
+        places = find_sorted(page["hashes"], hashes[asked])
+        ids[asked[places >= 0]] = page["ids"][places[places >= 0]]
+    return ids
+
+
+def _range_of(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.searchsorted(edges, values, side="right") - 1
+
+
+def _page_file(folder: str, page: int) -> str:
+    return f"{folder}/words-{page:08d}.arrow"

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from scorewarden.llm.arrays import pack, unpack
+from scorewarden.llm.arrays import distinct_rows, pack, unpack
 from scorewarden.llm.elias_fano import EliasFano, PackedInts
 from scorewarden.llm.language_model import LanguageModel, ModelSettings, fit_language_model
 from scorewarden.llm.mapped import map_arrays
@@ -35,6 +35,13 @@ def test_elias_fano_takes_two_bits_beyond_the_mean_gap():
     assert 64 * len(EliasFano.encode(values)) / len(values) < 10.1
 
 
+def test_trigrams_of_ids_too_wide_for_one_integer_stay_apart():
+    rows = np.random.default_rng(0).choice([0, 1, 2**18, 2**39, 2**40], (500, 3))
+    distinct, which = distinct_rows(*rows.T)
+    assert np.array_equal(np.column_stack(distinct), np.unique(rows, axis=0))
+    assert np.array_equal(np.column_stack(distinct)[which], rows)
+
+
 def tokens(text):
     return [*(text or "").encode().lower().split(), "end"]
 
@@ -105,12 +112,22 @@ def test_probabilities_of_all_texts_add_up_to_one_when_hot_words_are_split(spark
     assert sum(10**row.score for row in scored) == approx(1, abs=0.03)
 
 
-def test_counts_stay_exact_beyond_the_frequent_words(spark):
+def test_counts_and_scores_stay_exact_beyond_one_page_of_words(spark):
     rows = [(i, prose(i, 30, "ta ne ri")) for i in range(40)]
-    model = fit_language_model(table(spark, rows), settings=ModelSettings(frequent_words=5))
+    model = fit_language_model(table(spark, rows), settings=ModelSettings(page_words=5))
     expected = KneserNey([text for _, text in rows])
     found = sorted(model.score(table(spark, rows)).collect())
-    assert [row[1:5] for row in found] == [approx(expected.row(text)[:4]) for _, text in rows]
+    assert [row[1:] for row in found] == [approx(expected.row(text)) for _, text in rows]
+
+
+def test_every_repeated_word_keeps_its_phrases_in_a_large_vocabulary(spark):
+    common = [" ".join(f"w{i}" for i in range(start, start + 1000)) for start in range(0, 263_000, 1000)]
+    phrase, shuffled = "a b c d e f", "d b f a e c"
+    train, texts = common * 3 + [phrase] * 2, [phrase, shuffled, *common[::50]]
+    model, expected = fit_language_model(table(spark, list(enumerate(train)))), KneserNey(train)
+    found = sorted(model.score(table(spark, list(enumerate(texts)))).collect())
+    assert found[0].score > found[1].score + 10
+    assert [row[1:] for row in found] == [approx(expected.row(text)) for text in texts]
 
 
 def test_an_empty_table_can_be_fitted_and_scored(spark):
