@@ -1,10 +1,12 @@
 """A trigram language model of the whole corpus, kept in memory-mapped Elias-Fano tries.
 
 The model grows with the corpus, so it is never broadcast or collected. It is cut into shards by the
-middle word of a trigram, which puts all that smoothing needs into the same shard.
+middle word of a trigram, which for most words puts all that smoothing needs into the same shard.
 
 * Fitting: tasks count the trigrams of their texts and shuffle them to the shards. Each shard is
   smoothed, quantised and written as one file to shared storage. No n-gram is pruned.
+* A very frequent word is split over several shards. These first add up their bigram counts, so that
+  each smooths with those of the whole corpus and the split changes no score.
 * Scoring: tasks cut their texts into blocks and shuffle each block's trigrams to the shards. There they
   are looked up in the mapped file, and the sums per document are shuffled back to the block.
 
@@ -13,6 +15,7 @@ A shuffled row is a parcel of everything that one block has for one shard, packe
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +38,9 @@ from scorewarden.llm.columns import or_empty
 from scorewarden.llm.corpus import scratch_path, shuffle_partitions, stored
 from scorewarden.llm.elias_fano import EliasFano, PackedInts
 from scorewarden.llm.mapped import map_arrays, write_arrays
-from scorewarden.llm.ngram_trie import COST_STEPS, TrigramTrie, build_trie
+from scorewarden.llm.ngram_trie import COST_STEPS, Bigrams, TrigramTrie, build_trie
 from scorewarden.llm.vocabulary import (
+    ANY,
     END_HASH,
     MIN_COUNT,
     PSEUDO_COUNT,
@@ -48,6 +52,7 @@ from scorewarden.llm.vocabulary import (
 )
 
 _TRIGRAM_COUNTS = ("history_gaps", "words", "counts")
+_BIGRAM_COUNTS = ("pair_gaps", "continuations")
 _RARE_COUNTS = ("rare_hashes", "rare_counts")
 _REQUESTS = ("document_gaps", "contexts", "earlier", "words", "rare_document_gaps", "rare_hashes")
 _ANSWERS = ("document_gaps", "costs", "rare_document_gaps", "rare_counts")
@@ -56,12 +61,12 @@ _PARCEL_BYTES_AT_ONCE = 1 << 19
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the model is smoothed and cut up. Raise the last two together with the corpus and the memory."""
+    """How the model is smoothed and cut up. Only the discount changes a score."""
 
     discount: float = 0.75
     # The ids of the words are kept in files of about this many each.
     page_words: int = 1 << 16
-    # A more frequent word has several contexts, and a bigram distribution in each.
+    # The trigrams around a more frequent word are split over several contexts.
     context_tokens: int = 1 << 18
     # Building a shard takes about 150 bytes for each of its tokens.
     shard_tokens: int = 1 << 20
@@ -114,10 +119,10 @@ class LanguageModel:
             known, base_score = _tally(document[~rare], counts, vocabulary.smoothed_total, len(block))
             heads = {"id": block["id"], "n_tokens": tokens.lengths, "n_known": known, "base_score": base_score}
 
-            context, earlier, word = vocabulary.trigrams(ids)
+            token, context, earlier, word = vocabulary.lookups(ids)
             shard, context = vocabulary.to_shards(context)
             rare_hashes = hashes[tokens.values[rare]]
-            trigrams = by_shard(shard, document, context, earlier, word)
+            trigrams = by_shard(shard, document[token], context, earlier, word)
             words = by_shard(rare_hashes % vocabulary.shards, document[rare], rare_hashes)
             parcels = {}
             for shard in trigrams.keys() | words.keys():
@@ -133,17 +138,18 @@ class LanguageModel:
         vocabulary = self.vocabulary()
         for batch in batches:
             for start, length in zip(*runs(batch["shard"].to_numpy())):
-                arrays = map_arrays(_shard_file(self.folder, batch["shard"][start].as_py()))
-                parcels = batch.slice(start, length)
+                shard, parcels = batch["shard"][start].as_py(), batch.slice(start, length)
+                arrays = map_arrays(_shard_file(self.folder, shard))
+                trie = TrigramTrie(arrays, vocabulary.unigram)
                 for rows in chunk_slices(parcels["words"], _PARCEL_BYTES_AT_ONCE):
-                    yield _look_up(parcels[rows], arrays, TrigramTrie(arrays, vocabulary.unigram))
+                    yield _look_up(parcels[rows], arrays, trie, shard < vocabulary.split_shards)
 
     def _add_up(self, answers: pa.Table) -> pa.Table:
         """One block's documents with their final scores."""
         vocabulary, answers = self.vocabulary(), answers.sort_by("shard")
         ids, n_tokens, known, base_score = answers["documents"].combine_chunks().flatten().flatten()
         asker, rare_asker = (_undo_gaps(answers[name]) for name in ("document_gaps", "rare_document_gaps"))
-        costs = np.bincount(asker, unpack_all(answers["costs"]).values, len(ids))
+        costs = np.bincount(asker, _to_signed(unpack_all(answers["costs"]).values), len(ids))
         rare_counts = unpack_all(answers["rare_counts"]).values
         rare_known, rare_base = _tally(rare_asker, rare_counts, vocabulary.smoothed_total, len(ids))
         _, among_rare = _tally(rare_asker, rare_counts, vocabulary.smoothed_rare, len(ids))
@@ -151,6 +157,39 @@ class LanguageModel:
         return pa.table({"id": ids, "n_tokens": n_tokens, "n_known": known.to_numpy() + rare_known, **scores})
 
 
+class _ShardCounts(NamedTuple):
+    """A shard's sorted trigrams and rare words. A ``history`` is a context and an earlier word in one number."""
+
+    history: np.ndarray
+    word: np.ndarray
+    counts: np.ndarray
+    rare_hashes: np.ndarray
+    rare_counts: np.ndarray
+
+    @classmethod
+    def read(cls, location: str) -> "_ShardCounts":
+        """The counts that ``write`` put aside."""
+        gaps, *rest = (unpack(x.tobytes()) for x in map_arrays(location).values())
+        return cls(np.cumsum(gaps), *rest)
+
+    def write(self, location: str) -> None:
+        """Put the counts aside in a packed file."""
+        columns = self._replace(history=_gaps(self.history))._asdict()
+        write_arrays(location, {name: np.frombuffer(pack(x), np.uint8) for name, x in columns.items()})
+
+    def trigrams(self, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+        """The contexts, earlier words and words."""
+        return *np.divmod(self.history, vocabulary.id_count), self.word
+
+    def smoothed(self, bigrams: Bigrams, vocabulary: Vocabulary, discount: float) -> dict[str, np.ndarray]:
+        """The arrays of the finished shard."""
+        return {
+            **build_trie(self.trigrams(vocabulary), self.counts, bigrams, vocabulary.unigram, discount),
+            "rare_hashes": EliasFano.encode(self.rare_hashes),
+            "rare_counts": PackedInts.encode(self.rare_counts),
+        }
+
+
 def fit_language_model(
     docs: DataFrame, text_column: str = "text", folder: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> LanguageModel:
@@ -174,11 +213,17 @@ def fit_language_model(
     vocabulary = Vocabulary.of(tiers, ends, settings.context_tokens, shard_tokens, settings.page_words)
     write_arrays(f"{model.folder}/vocabulary.arrow", vocabulary._asdict())
     write_ids(words, vocabulary, model.folder)
+    drafts = scratch_path(spark, "split-shards")
 
     def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = key[0].as_py()
-        write_arrays(_shard_file(model.folder, shard), _build_shard(model, shard, batches, settings))
-        yield pa.record_batch({"shard": [shard]})
+        shard, merged = key[0].as_py(), _merge_counts(batches, settings)
+        trigrams = merged.trigrams(vocabulary)
+        if shard < vocabulary.split_shards:
+            merged.write(_shard_file(drafts, shard))
+            yield from _deal_bigrams(vocabulary, shard, trigrams)
+        else:
+            bigrams = Bigrams.of(trigrams, vocabulary.shard_edges[shard + 1] - vocabulary.shard_edges[shard])
+            write_arrays(_shard_file(model.folder, shard), merged.smoothed(bigrams, vocabulary, settings.discount))
 
     shards, rare = vocabulary.shards, words.where(F.col("count") < MIN_COUNT)
     trigrams = texts.mapInArrow(lambda batches: _count_trigrams(model, batches), _parcel_schema(_TRIGRAM_COUNTS))
@@ -186,7 +231,8 @@ def fit_language_model(
     parcels = trigrams.unionByName(rare, allowMissingColumns=True)
     # An empty parcel for each shard, so that one without any counts is written too.
     parcels = parcels.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
-    parcels.groupBy("shard").applyInArrow(write_shard, "shard long").count()
+    bigrams = parcels.groupBy("shard").applyInArrow(write_shard, f"sender long, {_parcel_schema(_BIGRAM_COUNTS)}")
+    _finish_split_shards(model, bigrams, drafts, settings.discount)
     return model
 
 
@@ -216,9 +262,7 @@ def _deal_rare(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Re
         yield _parcel_batch({shard: map(pack, columns) for shard, columns in dealt.items()}, _RARE_COUNTS)
 
 
-def _build_shard(
-    model: LanguageModel, shard: int, batches: Iterator[pa.RecordBatch], settings: ModelSettings
-) -> dict[str, np.ndarray]:
+def _merge_counts(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> _ShardCounts:
     """Merge the parcels as they stream in, so that memory follows the distinct trigrams only."""
     history = word = counts = rare_hashes = rare_counts = np.zeros(0, np.int64)
     for batch in batches:
@@ -229,19 +273,89 @@ def _build_shard(
             counts = np.bincount(which, np.append(counts, unpack_all(more).values))
             rare_hashes = np.append(rare_hashes, unpack_all(hashes).values)
             rare_counts = np.append(rare_counts, unpack_all(rare).values)
-    vocabulary, order = model.vocabulary(), np.argsort(rare_hashes)
-    contexts = vocabulary.shard_edges[shard + 1] - vocabulary.shard_edges[shard]
-    trigrams = (*np.divmod(history, vocabulary.id_count), word)
-    return {
-        **build_trie(trigrams, counts, contexts, vocabulary.unigram, settings.discount),
-        "rare_hashes": EliasFano.encode(rare_hashes[order]),
-        "rare_counts": PackedInts.encode(rare_counts[order]),
-    }
-
+    order = np.argsort(rare_hashes)
+    return _ShardCounts(history, word, counts.astype(np.int64), rare_hashes[order], rare_counts[order])
+
+
+def _deal_bigrams(vocabulary: Vocabulary, shard: int, trigrams: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    """A shard's part of each bigram's count, addressed to the context that the bigram's last word picks."""
+    context, _, word = trigrams
+    middle = vocabulary.middles_of(context + vocabulary.shard_edges[shard])
+    pairs, continuations = np.unique(middle * vocabulary.id_count + word, return_counts=True)
+    owner, _ = vocabulary.to_shards(vocabulary.contexts_of(*np.divmod(pairs, vocabulary.id_count)))
+    if parcels := {to: map(pack, (_gaps(x), n)) for to, (x, n) in by_shard(owner, pairs, continuations).items()}:
+        yield _parcel_batch(parcels, _BIGRAM_COUNTS, sender=np.full(len(parcels), shard))
+
+
+def _sum_bigrams(parcels: pa.Table) -> pa.Table:
+    """The whole counts of one shard's bigrams: all of them for the shard itself, and for each sender its own."""
+    pairs, which = np.unique(_undo_gaps(parcels["pair_gaps"]), return_inverse=True)
+    parts = unpack_all(parcels["continuations"])
+    sums = np.bincount(which, parts.values).astype(np.int64)
+    return pa.table(
+        {
+            "own": [True] + [False] * len(parcels),
+            "shard": [parcels["shard"][0].as_py(), *parcels["sender"].to_pylist()],
+            "pair_gaps": [pack(_gaps(pairs)), *parcels["pair_gaps"].to_pylist()],
+            "continuations": [pack(x) for x in (sums, *np.split(sums[which], offsets(parts.lengths)[1:-1]))],
+        }
+    )
+
+
+def _finish_split_shards(model: LanguageModel, parcels: DataFrame, drafts: str, discount: float) -> None:
+    """Add up the parcels of ``_deal_bigrams``, and smooth the counts in ``drafts`` with the sums."""
+    vocabulary = model.vocabulary()
+    sums = parcels.groupBy("shard").applyInArrow(_sum_bigrams, f"own boolean, {_parcel_schema(_BIGRAM_COUNTS)}")
+    sums = stored(sums, "bigram-counts")
 
-def _look_up(requests: pa.RecordBatch, arrays: dict[str, np.ndarray], trie: TrigramTrie) -> pa.RecordBatch:
+    def by_middle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for gaps, continuations in zip(*batch.select(_BIGRAM_COUNTS).columns):
+                middle = np.cumsum(unpack(gaps.as_py())) // vocabulary.id_count
+                starts, kinds = runs(middle)
+                total = np.add.reduceat(unpack(continuations.as_py()), starts)
+                yield pa.record_batch({"middle": middle[starts], "total": total, "kinds": kinds})
+
+    # One row for each split word.
+    words = sums.where("own").mapInArrow(by_middle, "middle long, total long, kinds long")
+    totals = np.zeros((2, vocabulary.split_ids), np.int64)
+    for middle, *both in words.groupBy("middle").sum("total", "kinds").collect():
+        totals[:, middle] = both
+
+    def write_shard(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
+        shard, arrived = key[0].as_py(), arrived.drop_null()
+        merged = _ShardCounts.read(_shard_file(drafts, shard))
+        bigrams = _whole_bigrams(vocabulary, shard, merged.trigrams(vocabulary), arrived, totals)
+        write_arrays(_shard_file(model.folder, shard), merged.smoothed(bigrams, vocabulary, discount))
+        return pa.table({"shard": [shard]})
+
+    everyone = parcels.sparkSession.range(vocabulary.split_shards).toDF("shard")
+    sums = sums.unionByName(everyone, allowMissingColumns=True)
+    sums.groupBy("shard").applyInArrow(write_shard, "shard long").count()
+
+
+def _whole_bigrams(
+    vocabulary: Vocabulary, shard: int, trigrams: tuple[np.ndarray, ...], sums: pa.Table, totals: np.ndarray
+) -> Bigrams:
+    """The bigrams in which a split shard's trigrams end, and those that pick its contexts, with all their counts."""
+    pairs, first = np.unique(_undo_gaps(sums["pair_gaps"]), return_index=True)
+    continuations = unpack_all(sums["continuations"]).values[first]
+    middles = vocabulary.middles_of(np.arange(*vocabulary.shard_edges[shard : shard + 2]))
+
+    middle, last = np.divmod(pairs, vocabulary.id_count)
+    owner, picked = vocabulary.to_shards(vocabulary.contexts_of(middle, last))
+    (context, _, word), own = trigrams, owner == shard
+    (context, word), _ = distinct_rows(np.append(context, picked[own]), np.append(word, last[own]))
+    places = np.searchsorted(pairs, middles[context] * vocabulary.id_count + word)
+    return Bigrams(context, word, continuations[places], *totals[:, middles])
+
+
+def _look_up(requests: pa.RecordBatch, arrays: dict[str, np.ndarray], trie: TrigramTrie, split: bool) -> pa.RecordBatch:
     contexts, earlier, words = (unpack_all(requests[name]) for name in ("contexts", "earlier", "words"))
-    costs = trie.costs(contexts.values, earlier.values, words.values)
+    costs, bigram_costs = trie.costs(contexts.values, earlier.values, words.values)
+    if split:
+        # The bigram cost comes from a lookup of its own, as this context may not know the word.
+        costs -= np.where(earlier.values == ANY, 0, bigram_costs)
     hashes = unpack_all(requests["rare_hashes"])
     place, known = EliasFano(arrays["rare_hashes"]).successor(hashes.values)
     counts = np.zeros(len(place), np.int64)
@@ -252,7 +366,7 @@ def _look_up(requests: pa.RecordBatch, arrays: dict[str, np.ndarray], trie: Trig
         document = np.cumsum(unpack(gaps))
         starts, _ = runs(document)
         askers.append(pack(_gaps(document[starts])))
-        sums.append(pack(np.add.reduceat(own_costs, starts)))
+        sums.append(pack(_to_unsigned(np.add.reduceat(own_costs, starts))))
     rare_counts = [pack(own) for own in np.split(counts, offsets(hashes.lengths)[1:-1])]
     answers = dict(zip(_ANSWERS, (askers, sums, requests["rare_document_gaps"], rare_counts)))
     return pa.record_batch({name: requests[name] for name in ("block", "documents", "shard")} | answers)
@@ -264,6 +378,15 @@ def _tally(document: np.ndarray, counts: np.ndarray, total: float, size: int) ->
     return np.bincount(document[counts > 0], minlength=size), np.bincount(document, shares, size).astype(float)
 
 
+def _to_unsigned(values: np.ndarray) -> np.ndarray:
+    """Move the sign to the lowest bit, so that numbers near 0 pack well."""
+    return values << 1 ^ values >> 63
+
+
+def _to_signed(values: np.ndarray) -> np.ndarray:
+    return values >> 1 ^ -(values & 1)
+
+
 def _gaps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=0)
 

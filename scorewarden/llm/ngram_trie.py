@@ -13,6 +13,7 @@ to 1/``COST_STEPS``, which takes about ten bits and is off by less than 2%.
 """
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,22 +26,42 @@ COST_STEPS = 64
 Unigram = Callable[[np.ndarray], np.ndarray]
 
 
+class Bigrams(NamedTuple):
+    """Sorted distinct pairs of a ``context`` and a ``follower``, and after how many words each was seen.
+
+    By context, ``totals`` and ``kinds`` are the sum and the number of all such counts of its middle word.
+    """
+
+    context: np.ndarray
+    follower: np.ndarray
+    continuations: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, trigrams: tuple[np.ndarray, ...], contexts: int) -> "Bigrams":
+        """From distinct trigrams, which must be all that their middle words have."""
+        context, _, word = trigrams
+        pairs, which = distinct_rows(context, word)
+        return cls(*pairs, np.bincount(which), *(np.bincount(x, minlength=contexts) for x in (context, pairs[0])))
+
+
 def to_costs(probabilities: np.ndarray) -> np.ndarray:
     """Quantise probabilities. Costs are integers, so their sums do not depend on the order of adding."""
     return np.rint(-COST_STEPS * np.log10(probabilities)).astype(np.int64)
 
 
 def build_trie(
-    trigrams: tuple[np.ndarray, ...], counts: np.ndarray, contexts: int, unigram: Unigram, discount: float
+    trigrams: tuple[np.ndarray, ...], counts: np.ndarray, bigrams: Bigrams, unigram: Unigram, discount: float
 ) -> dict[str, np.ndarray]:
-    """The arrays of a trie, from sorted distinct trigrams whose contexts are below ``contexts``."""
+    """The arrays of a trie, from sorted distinct trigrams and at least the bigrams in which they end."""
     context, earlier, word = trigrams
+    bigram_context, follower, continuations, totals, _ = bigrams
+    contexts, span = len(totals), follower.max(initial=0) + 1
 
-    # A bigram counts once for each word that it was seen after.
-    (bigram_context, follower), bigram = distinct_rows(context, word)
-    continuations = np.bincount(bigram)
-    totals, followers = (np.bincount(x, minlength=contexts) for x in (context, bigram_context))
-    context_backoff = np.where(totals > 0, discount * followers / np.maximum(totals, 1), 1)
+    bigram = np.searchsorted(bigram_context * span + follower, context * span + word)
+    followers = np.bincount(bigram_context, minlength=contexts)
+    context_backoff = np.where(totals > 0, discount * bigrams.kinds / np.maximum(totals, 1), 1)
     bigram_probability = (continuations - discount) / totals[bigram_context]
     bigram_probability += context_backoff[bigram_context] * unigram(follower)
 
@@ -68,20 +89,21 @@ class TrigramTrie:
             _Level(arrays, name) for name in ("followers", "histories", "trigrams")
         )
 
-    def costs(self, context: np.ndarray, earlier: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The cost of each trigram's word after its two predecessors."""
+    def costs(self, context: np.ndarray, earlier: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each trigram's word after its two predecessors, and after the middle word alone."""
         (context, earlier, word), which = distinct_rows(context, earlier, word)
         costs = self._context_costs[context] + to_costs(self._unigram(word))
 
         follower, rank = self._followers.find(context, word)
         costs[follower >= 0] = self._followers.costs[follower[follower >= 0]]
+        bigram_costs = costs[which]
         history, _ = self._histories.find(context, earlier)
         costs[history >= 0] += self._histories.costs[history[history >= 0]]
 
         possible = np.flatnonzero((follower >= 0) & (history >= 0))
         trigram, _ = self._trigrams.find(history[possible], rank[possible])
         costs[possible[trigram >= 0]] = self._trigrams.costs[trigram[trigram >= 0]]
-        return costs[which]
+        return costs[which], bigram_costs
 
 
 class _Level:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from scorewarden.llm.arrays import Ragged, by_shard, find_sorted, hash_words, offsets, ranges, split_words
 from scorewarden.llm.mapped import map_arrays, write_arrays
 
-END, RARE = 0, 1
-FIRST_WORD = 2
+# ``ANY`` is no token. As the earlier word, it asks for the bigram level.
+END, RARE, ANY = 0, 1, 2
+FIRST_WORD = 3
 END_HASH = 0
 MIN_COUNT = 2
 # Added to the count of every token, and to that of the unknown ones together.
@@ -42,7 +43,8 @@ class Vocabulary(NamedTuple):
 
     Each word is the middle of some trigrams, and has one context for them. A very frequent word has
     several, among which the earlier word chooses, so no word makes a shard large. A shard is the range
-    of contexts between two ``shard_edges``. ``sizes`` counts the distinct tokens, the rare ones and the pages.
+    of contexts between two ``shard_edges``, and such split words have the first shards to themselves.
+    ``sizes`` counts the distinct tokens, the rare ones, the pages and the ids up to the last split word.
     """
 
     counts: np.ndarray
@@ -57,8 +59,8 @@ class Vocabulary(NamedTuple):
         tiers = tiers.sort_by([("count", "descending")])
         counts, words = tiers["count"].to_numpy(), tiers["words"].to_numpy()
         rare = counts < MIN_COUNT
-        sizes = np.array([words.sum() + (ends > 0), words[rare].sum(), words[~rare].sum() // page_words + 1])
-        counts = np.append([ends, counts[rare] @ words[rare]], counts[~rare])
+        sizes = [words.sum() + (ends > 0), words[rare].sum(), words[~rare].sum() // page_words + 1]
+        counts = np.append([ends, counts[rare] @ words[rare], 0], counts[~rare])
         words = np.append([1] * FIRST_WORD, words[~rare])
 
         slices = counts // context_tokens + 1
@@ -67,7 +69,9 @@ class Vocabulary(NamedTuple):
         marks = np.arange(0, load_before[-1], shard_tokens)
         tier = _range_of(load_before, marks)
         edges = first_context[tier] + (marks - load_before[tier]) // load[tier]
-        return cls(counts, offsets(words), first_context, np.union1d(edges, first_context[-1:]), sizes)
+        first_id, first_whole = offsets(words), np.flatnonzero(slices > 1).max(initial=-1) + 1
+        edges = np.union1d(edges, first_context[[first_whole, -1]])
+        return cls(counts, first_id, first_context, edges, np.array([*sizes, first_id[first_whole]]))
 
     @property
     def shards(self) -> int:
@@ -79,6 +83,16 @@ class Vocabulary(NamedTuple):
         """Over how many files the ids are dealt."""
         return int(self.sizes[2])
 
+    @property
+    def split_ids(self) -> int:
+        """How many of the first ids are treated as split words."""
+        return int(self.sizes[3])
+
+    @property
+    def split_shards(self) -> int:
+        """How many of the first shards belong to the split words."""
+        return int(_range_of(self.shard_edges, self.first_context[_range_of(self.first_id, self.split_ids)]))
+
     @property
     def id_count(self) -> int:
         """How many ids there are."""
@@ -113,20 +127,39 @@ class Vocabulary(NamedTuple):
     def contexts_of(self, middle: np.ndarray, chooser: np.ndarray) -> np.ndarray:
         """The context of each middle word; among several, the one that the id ``chooser`` picks."""
         tier = _range_of(self.first_id, middle)
-        slices = (np.diff(self.first_context) // np.diff(self.first_id))[tier]
+        slices = self._slices()[tier]
         return self.first_context[tier] + (middle - self.first_id[tier]) * slices + chooser % slices
 
+    def middles_of(self, contexts: np.ndarray) -> np.ndarray:
+        """The word that each context stands for."""
+        tier = _range_of(self.first_context, contexts)
+        return self.first_id[tier] + (contexts - self.first_context[tier]) // self._slices()[tier]
+
     def trigrams(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The context, earlier word and word at each token of texts laid end to end. Two ends precede every text."""
         middle = np.roll(ids, 1)
         earlier = np.where(middle == END, END, np.roll(ids, 2))
         return self.contexts_of(middle, earlier), earlier, ids
 
+    def lookups(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The token's place, context, earlier word and word of all lookups that scoring needs, by place.
+
+        After a split word a token needs two. The context that the token picks has its bigram cost, and the
+        one that the earlier word picks has what the trigram level changes about that.
+        """
+        middle = np.roll(ids, 1)
+        split = np.flatnonzero(middle < self.split_ids)
+        bigrams = (split, self.contexts_of(middle[split], ids[split]), ANY, ids[split])
+        return tuple(np.insert(x, split, more) for x, more in zip((np.arange(len(ids)), *self.trigrams(ids)), bigrams))
+
     def to_shards(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shard of each context, and the context counted from that shard's first."""
         shard = _range_of(self.shard_edges, contexts)
         return shard, contexts - self.shard_edges[shard]
 
+    def _slices(self) -> np.ndarray:
+        return np.diff(self.first_context) // np.diff(self.first_id)
+
 
 def write_ids(words: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
     """Number the words, given by ``hash`` and ``count``, and write the pages. A tier goes by page, then by hash."""

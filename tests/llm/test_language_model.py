@@ -104,6 +104,16 @@ def test_scores_match_brute_force_however_the_model_is_sharded(spark, tmp_path,
     assert not any(array.flags.writeable for array in map_arrays(str(shards[0])).values())
 
 
+@pytest.mark.parametrize(("context_tokens", "shard_tokens"), [(7, 300), (200, 250), (200, 1 << 20)])
+def test_scores_match_brute_force_however_hot_words_are_split(spark, context_tokens, shard_tokens):
+    train = [*(prose(i, 40, "ta ne ri") + f" once{i}" for i in range(150)), "", None]
+    texts = [*train, *(prose(500 + i, 40, "ta ne ri new") for i in range(30))]
+    cut_up = ModelSettings(context_tokens=context_tokens, shard_tokens=shard_tokens)
+    model, expected = fit_language_model(table(spark, list(enumerate(train))), settings=cut_up), KneserNey(train)
+    found = sorted(model.score(table(spark, list(enumerate(texts)))).collect())
+    assert [row[1:] for row in found] == [approx(expected.row(text)) for text in texts]
+
+
 def test_probabilities_of_all_texts_add_up_to_one_when_hot_words_are_split(spark):
     train = [(i, ["", "a", "b", "a b", "b a", ""][i % 6]) for i in range(300)]
     model = fit_language_model(table(spark, train), settings=ModelSettings(context_tokens=60, shard_tokens=100))
