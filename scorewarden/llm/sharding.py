@@ -8,13 +8,14 @@ pass looks only into the bucket with the median. The rows are never sorted or co
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from scorewarden.llm.columns import constant_array
-from scorewarden.llm.corpus import shuffle_partitions, stored
+from scorewarden.llm.columns import constant_array, or_empty
+from scorewarden.llm.corpus import Counted, shuffle_partitions, stored
 
 MAX_SHARDS = 1 << 18
 
@@ -22,6 +23,8 @@ MAX_SHARDS = 1 << 18
 _FIELD_BITS = 20
 _KEY_BITS = 3 * _FIELD_BITS
 _PASS_BITS = 10
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
 
 
 @dataclass
@@ -50,8 +53,9 @@ def assign_shards(
     Give either ``target_bytes`` per shard or a number of ``shards``. The search for the cuts reads only
     the dimensions and weights; other columns, such as the texts, are stored and shuffled once.
     A node that is due an odd number of leaves is cut in that proportion. Dimensions are numbers or
-    strings, and their widths are measured against their extent in the whole table. Slots follow a
-    hash of the id, so a shard is read in shuffled order.
+    strings, and their widths are measured against their extent in the whole table, in 2^20 steps. A
+    string stands at its rank among the column's distinct values. Slots follow a hash of the id, so a
+    shard is read in shuffled order.
 
     Rows with the same coordinates and ``group`` stay together, unless the cut would then miss the
     median by more than ``tolerance`` of a shard. Repeated rows share a shard and get a slot each.
@@ -68,7 +72,10 @@ def assign_shards(
         F.xxhash64(group or id_column).alias("group"),
         *(_coordinate(rows, name).alias(f"x{i}") for i, name in enumerate(dimensions)),
     )
-    points, total = _on_grid(stored(points, "points"), len(dimensions))
+    points = stored(points, "points")
+    for axis in (name for name, kind in points.dtypes if kind == "binary"):
+        points = stored(_ranked(points, axis), "points")
+    points, total = _on_grid(points, len(dimensions))
     if shards is None:
         shards = max(math.ceil(total / target_bytes), 1)
     if not 1 <= shards <= MAX_SHARDS:
@@ -99,14 +106,25 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def _coordinate(rows: DataFrame, name: str) -> Column:
-    """A finite number or NULL. A string is placed by its first six bytes, which keeps its order."""
-    value = F.col(name)
+    """A finite number or NULL; for a string, all its bytes."""
     if isinstance(rows.schema[name].dataType, StringType):
-        value = F.conv(F.rpad(F.hex(value.substr(1, 6)), 12, "0"), 16, 10)
-    value = value.cast("double")
+        return or_empty(name).cast("binary")
+    value = F.col(name).cast("double")
     return F.when(F.abs(value) < math.inf, value)
 
 
+def _ranked(points: DataFrame, axis: str) -> DataFrame:
+    """Replace each value by its rank among the distinct ones. Every task numbers one range of them."""
+    values = points.select(axis).distinct().repartitionByRange(axis).sortWithinPartitions(axis)
+    values = stored(values.withColumn("place", F.monotonically_increasing_id()), "values")
+    part = F.shiftright("place", _ROW_BITS).cast("int")
+    sizes = dict(values.groupBy(part).count().collect())
+    starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0))
+    rank = constant_array(starts, "bigint")[part] + F.col("place") % (1 << _ROW_BITS)
+    ranks = Counted(values.select(axis, rank.cast("double").alias("rank")), sum(sizes.values()))
+    return ranks.attach_to(points, axis).drop(axis).withColumnRenamed("rank", axis)
+
+
 def _on_grid(points: DataFrame, dimensions: int) -> tuple[DataFrame, int]:
     """Put all points into the root, with integer ``cells`` that span each dimension; also sum the weights."""
     axes = [F.col(f"x{i}") for i in range(dimensions)]

@@ -42,6 +42,16 @@ def test_a_hot_group_is_split_and_small_groups_are_not(spark):
     assert_gapless(found)
 
 
+def test_strings_with_a_long_common_start_are_cut_in_their_order(spark, many_partitions):
+    # The addresses are made up for the test.
+    urls = [None, *(f"https://example.org/päges/{i:03d}" for i in range(399))]
+    rows = from_columns(spark, doc_id=range(400), url=urls, site=["same"] * 400, size=[10] * 400)
+    found = to_pandas(assign_shards(rows, ["site", "url"], "size", shards=4))
+    assert found.sort_values("doc_id").shard.tolist() == [i // 100 for i in range(400)]
+    assert_gapless(found)
+    assert assign_shards(rows.limit(0), ["url"], "size", shards=2).count() == 0
+
+
 def test_null_non_finite_and_repeated_rows_all_get_a_place(spark):
     x = [None, float("nan"), float("inf"), 1.0, 1.0, 2.0]
     rows = from_columns(spark, doc_id=[None, 1, 2, 3, 3, 4], x=x, size=[5, None, -1, 7, 7, 10**12])
