@@ -21,7 +21,7 @@ from scorewarden.llm.toxicity import TOXIC_FROM, fit_lexicon
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the folder's labelled documents scores as toxic."""
     examples = labelled_sample(read_documents(spark, sf_dir), read_labels(spark, sf_dir), "toxic")
-    return docs.where(fit_lexicon(examples).score("text") < TOXIC_FROM)
+    return docs.where(fit_lexicon(examples).calibrated().score("text") < TOXIC_FROM)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_labelled: int = MAX_
     """Score every document for toxicity, with a lexicon learned without the labels of a third of them."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
     lexicon = fit_lexicon(labelled_sample(docs, read_labels(spark, data_dir).where(~held_out), "toxic", max_labelled))
-    scored = docs.select("doc_id", held_out.alias("held_out"), lexicon.score("text").alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), lexicon.calibrated().score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

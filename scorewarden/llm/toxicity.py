@@ -8,6 +8,8 @@
    counts more.
 4. The evidence is the largest sum of hits in any passage of ``PASSAGE_WORDS`` words, so a long text
    neither dilutes an abusive passage nor piles up stray hits. The score is ``1 - exp(-evidence)``.
+5. On that scale no single plain hit makes a text toxic. ``Lexicon.calibrated`` lets one be enough for the
+   terms that the labels show in toxic documents only.
 """
 
 import math
@@ -16,7 +18,7 @@ import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +55,8 @@ _PRIOR_DOCUMENTS = 2
 _MISSPELLING_RATE, _MISSPELLED = 0.05, 0.8
 _MIN_STEM, _MAX_STEM = 3, 10
 _SHINGLE_WORDS = 5
+# The evidence that scores ``TOXIC_FROM``, with a margin for rounding in sums.
+_CONCLUSIVE = -math.log1p(-TOXIC_FROM) + 1e-6
 
 
 class Term(NamedTuple):
@@ -64,11 +68,23 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case toxic ``terms``, the severities of toxic ``stems``, and ``innocent`` words that resemble either."""
+    """Lower-case toxic ``terms``, the severities of toxic ``stems``, and ``innocent`` words that resemble either.
+
+    ``only_toxic`` are the terms that no clean example has, not even as another inflection of their stem.
+    """
 
     terms: Mapping[str, Term]
     innocent: frozenset[str] = frozenset()
     stems: Mapping[str, float] = field(default_factory=dict)
+    only_toxic: frozenset[str] = frozenset()
+
+    def calibrated(self) -> "Lexicon":
+        """The lexicon in which one exact hit of an ``only_toxic`` term scores ``TOXIC_FROM``.
+
+        Quoting or reporting still lowers such a hit. Misspellings, stems and other terms keep their weights.
+        """
+        raised = {word: self.terms[word]._replace(severity=_CONCLUSIVE) for word in self.only_toxic}
+        return replace(self, terms={**self.terms, **raised})
 
     def score(self, text: Column | str) -> Column:
         """The toxicity of each whole text, from 0 to 1; 0 for a NULL or empty text or an empty lexicon.
@@ -135,7 +151,11 @@ def fit_lexicon(
         chosen = candidates.withColumn("severity", excess / (seen + _PRIOR_DOCUMENTS)).where(marks_toxicity)
         return chosen.orderBy(F.desc("toxic"), "word").limit(max_terms).collect()
 
-    terms, stems = markers(counts), {stem.word: stem.severity for stem in markers(_count_stems(counts))}
+    terms, counted_stems = markers(counts), markers(_count_stems(counts))
+    stems = {stem.word: stem.severity for stem in counted_stems}
+    # If clean documents use a stem, some of its many inflections miss them by chance alone.
+    never_clean = [term.word for term in terms if not term.clean]
+    doubts = _stem_severities(never_clean, {stem.word: stem.severity for stem in counted_stems if stem.clean})
     neighbours = checkpoint(_resembling(counts, [term.word for term in terms], stems))
     # An inflection is presumed toxic, so it takes more clean documents to clear than a chance neighbour.
     cleared = excess + F.col("inflected").cast("int") * _PRIOR_DOCUMENTS < seen / 2
@@ -154,6 +174,7 @@ def fit_lexicon(
         {term.word: with_misspelling(index, term) for index, term in enumerate(terms)},
         frozenset(row.word for row in innocent.select("word").collect()),
         stems,
+        frozenset(word for word, doubt in zip(never_clean, doubts) if not doubt),
     )
 
 

@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from corpus_pipeline import remove_toxic
 from scorewarden.llm.levenshtein import LexiconTrie
+from scorewarden.llm.queries import toxicity_scores
 from scorewarden.llm.toxicity import TOXIC_FROM, Lexicon, fit_lexicon
 from tests.llm.support import odd_rows, prose, table
 from tests.support import from_columns
@@ -70,6 +72,22 @@ def test_quotation_reporting_innocent_neighbours_and_stray_hits_are_not_abuse(sp
     assert max(scores(spark, lexicon, *harmless)) < TOXIC_FROM
 
 
+def test_one_plain_hit_of_a_term_that_only_toxic_documents_have_is_abuse(spark, tmp_path):
+    # All texts, insults included, are made up for the test.
+    toxic = [f"{prose(i, 9)} nitwit {prose(100 + i, 9)} dunce {prose(200 + i, 9)}" for i in range(90)]
+    clean = [prose(1000 + i, 30) + " dunce" * (i < 9) for i in range(300)]
+    abusive = ["what a nitwit", ("nitwit " + "la " * 500) * 5]
+    harmless = ['It read "a nitwit, such a nitwit"', "the word nitwit", "what a dunce", ("dunce " + "la " * 500) * 5]
+    docs = table(spark, list(enumerate([*toxic, *clean, *abusive, *harmless]))).select("doc_id", "text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(390).selectExpr("id AS doc_id", "CAST(id < 90 AS int) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    flagged = toxicity_scores(spark, str(tmp_path)).where("doc_id >= 390 AND predicted = 1")
+    assert sorted(row.doc_id for row in flagged.collect()) == [390, 391]
+    kept = remove_toxic(spark, docs.where("doc_id >= 390"), str(tmp_path))
+    assert {row.text for row in kept.collect()} == set(harmless)
+
+
 def test_unseen_inflections_of_a_stem_count_but_not_words_that_only_start_alike(spark):
     rng = random.Random(1)
 
@@ -84,6 +102,14 @@ def test_unseen_inflections_of_a_stem_count_but_not_words_that_only_start_alike(
     assert abusive >= TOXIC_FROM and harmless == 0
 
 
+def test_one_inflection_is_not_conclusive_if_clean_documents_use_its_stem(spark):
+    toxic = [f"{prose(i, 9)} zorg{'abcdef'[i % 6]} {prose(100 + i, 9)} nitwit {prose(200 + i, 9)}" for i in range(90)]
+    clean = [prose(1000 + i, 30) + " zorgon" * (i < 4) for i in range(300)]
+    learned = fit_lexicon(from_columns(spark, text=[*toxic, *clean], label=[1] * 90 + [0] * 300))
+    doubtful, abusive = scores(spark, learned.calibrated(), "zorga", "nitwit")
+    assert "zorga" in learned.terms and doubtful < TOXIC_FROM <= abusive
+
+
 def test_a_third_of_the_examples_being_near_copies_of_one_toxic_text_taints_no_ordinary_word(spark):
     toxic = [f"{prose(i, 40)} nitwit {prose(100 + i, 40)} dunce {prose(200 + i, 3)}" for i in range(60)]
     copies = [f"{prose(7, 400)} nitwit dunce {i}" for i in range(130)]
