@@ -36,6 +36,11 @@ class Ragged(NamedTuple):
         """The rows as lists."""
         return pa.ListArray.from_arrays(pa.array(offsets(self.lengths), pa.int32()), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """The bytes of each row as one value."""
+        edges = pa.array(offsets(self.lengths) * self.values.itemsize, pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(self.lengths), [None, edges, pa.py_buffer(self.values)])
+
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, and where the last one ends."""

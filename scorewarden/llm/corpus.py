@@ -1,5 +1,6 @@
 """The corpus tables, bounded samples of labels, and intermediate tables in the shared folder."""
 
+import gc
 import uuid
 from typing import NamedTuple
 
@@ -48,6 +49,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors by ``vec_id``. The files say whether an ``embedding`` holds floats or doubles."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, at_most: int = MAX_LABELLED) -> DataFrame:
     """The ``text`` and ``label`` of ``at_most`` labelled documents, chosen by a hash of ``doc_id``.
 
@@ -80,3 +86,12 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, name)
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the executors' disks of shuffles that no plan refers to any more.
+
+    Its cleaner only learns of them from the driver's garbage collector, which may not run for half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()

@@ -11,7 +11,8 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 # Names that the operators use for columns of their own.
 CLASHING = (
     "id row range place content size count weight node group order key label score kept component "
-    "signature sketch block pool piece text_sha256 n_tokens language bucket hash"
+    "signature sketch block pool piece text_sha256 n_tokens language bucket hash "
+    "digest start spans cells pair links memo groups vector cluster distance lot"
 ).split()
 
 
