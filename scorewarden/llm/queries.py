@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole ``documents`` table of a folder, with production settings.
+"""Each corpus operator applied to the whole ``documents`` or ``embeddings`` of a folder, with production settings.
 
 Operators that learn hold out a fixed fold of the documents, so that their results can be judged on
 rows they have not seen. Bulky results such as token ids are reported as digests.
@@ -7,12 +7,15 @@ rows they have not seen. Bulky results such as token ids are reported as digests
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorewarden.llm.alignment import align_tokenizers
 from scorewarden.llm.bpe import BytePairCodec, compile_codec
-from scorewarden.llm.columns import or_empty
-from scorewarden.llm.corpus import MAX_LABELLED, labelled_sample, read_documents, read_labels
+from scorewarden.llm.byte_tokenizers import ByteLevelBpe, SentencePieces
+from scorewarden.llm.clustering import cluster_vectors
+from scorewarden.llm.columns import or_empty, words_of
+from scorewarden.llm.corpus import MAX_LABELLED, labelled_sample, read_documents, read_embeddings, read_labels
 from scorewarden.llm.exact_dedup import find_exact_duplicates
 from scorewarden.llm.jaccard_join import similarity_groups
 from scorewarden.llm.language_id import fit_language_identifier
@@ -22,9 +25,12 @@ from scorewarden.llm.pii import KINDS, personal_data
 from scorewarden.llm.prefixes import Similarity
 from scorewarden.llm.quality import fit_likelihood_ratio, judge_quality
 from scorewarden.llm.sharding import assign_shards
+from scorewarden.llm.substring_dedup import remove_repeated_passages
 from scorewarden.llm.toxicity import TOXIC_FROM, fit_lexicon
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+EMBEDDING_DIMENSIONS = 64
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +129,43 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level tokens (A) with its sentence pieces (B); report the groups as a digest."""
+    a = ByteLevelBpe.load(_tokenizer_path(BYTE_LEVEL_FILE, tokenizer_dir))
+    b = SentencePieces.load(_tokenizer_path(SENTENCE_PIECE_FILE, tokenizer_dir))
+    aligned = align_tokenizers(read_documents(spark, data_dir), a, b).documents()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every usable embedding into one of eight clusters, and tell how tight these are."""
+    members, clusters = cluster_vectors(read_embeddings(spark, data_dir), EMBEDDING_DIMENSIONS)
+    everything = Window.partitionBy()
+    total = F.when(F.every(F.col("inertia").isNotNull()).over(everything), F.try_sum("inertia").over(everything))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    figures = clusters.select("cluster", "inertia", total, digest)
+    figures = figures.toDF("cluster", "cluster_inertia", "inertia", "centroid_sha256")
+    return members.join(F.broadcast(figures), "cluster").select("vec_id", "cluster", "distance", *figures.columns[1:])
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 20 words or more that has occurred before; report the words left as a digest."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    counted = cut.select("doc_id", words_of("text").alias("kept"), removed.alias("n_removed"))
+    return counted.selectExpr(
+        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(concat_ws(' ', kept), 256) AS kept_sha256"
+    )
+
+
 def corpus_codec(docs: DataFrame, tokenizer_dir: str | None = None) -> BytePairCodec:
     """The codec of ``TOKENIZER_FILE``, from the given folder or else from the one in ``$TOKENIZER_DIR``."""
-    return compile_codec(docs, str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+    return compile_codec(docs, _tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+
+
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
+    return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
 
 
 def _in_fold(fold: int, of: int) -> Column:

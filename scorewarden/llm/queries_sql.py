@@ -52,3 +52,51 @@ NEAR_DUPLICATE_GROUPS = f"""
         SELECT reach.doc_id, other FROM reach JOIN links ON reached = links.doc_id)
     SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(reached) AS component_id
     FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id"""
+
+DEDUPLICATED_PASSAGES = f"""
+    WITH places AS (
+        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT doc_id, {_WORDS} AS words FROM {_TEXTS})),
+    windows AS (
+        SELECT *, string_agg(word, ' ') OVER (text ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+        FROM places WINDOW text AS (PARTITION BY doc_id ORDER BY place)),
+    repeats AS (
+        SELECT *, place + 19 <= n AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeated
+        FROM windows),
+    covered AS (
+        SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM repeats)
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
+def _assigned(centroids: str) -> str:
+    return f"""(
+        SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance
+        FROM components JOIN {centroids} USING (place) GROUP BY vec_id, cluster
+        QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _moved(step: int) -> str:
+    return f"""
+        centroids_{step + 1} AS MATERIALIZED (
+            SELECT cluster, place, coalesce(mean, centre) AS centre
+            FROM centroids_{step} LEFT JOIN (
+                SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+                FROM components JOIN {_assigned(f"centroids_{step}")} USING (vec_id) GROUP BY ALL)
+            USING (cluster, place))"""
+
+
+EMBEDDING_CLUSTERS = f"""
+    WITH components AS MATERIALIZED (
+        SELECT vec_id, generate_subscripts(embedding, 1) AS place, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS x
+        FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+    centroids_0 AS MATERIALIZED (
+        SELECT (dense_rank() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INT AS cluster, place, x AS centre
+        FROM components QUALIFY cluster < 8),
+    {",".join(map(_moved, range(10)))}
+    SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+           (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+    FROM {_assigned("centroids_10")}
+    JOIN (SELECT cluster, sha256(string_agg(centre, ',' ORDER BY place)) AS centroid_sha256
+          FROM centroids_10 GROUP BY cluster) USING (cluster)"""

@@ -9,7 +9,15 @@ from tests.support import assert_same_rows, losing_shuffle_output
 
 @pytest.mark.parametrize(
     "query",
-    [queries.exact_duplicates, queries.document_shards, queries.language_model_scores, corpus_pipeline.run],
+    [
+        queries.exact_duplicates,
+        queries.document_shards,
+        queries.language_model_scores,
+        queries.token_alignments,
+        queries.embedding_clusters,
+        queries.deduplicated_passages,
+        corpus_pipeline.run,
+    ],
 )
 def test_lost_shuffle_output_is_computed_again_with_the_same_result(spark, small_dir, many_partitions, query):
     expected = query(spark, small_dir).toArrow()
