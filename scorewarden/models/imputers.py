@@ -12,21 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.features import FEATURES, IMPUTED, SEED, Caps
+from scorewarden.models.boosting import booster_arguments, tie_breaking_weight, training_vectors
 from scorewarden.models.steps import Cleaning, EstimateFill, PredictorVector
-from scorewarden.operators.cleaning import Fills, cap_outliers, fit_medians
-from scorewarden.operators.frames import TRAINING_PARTITIONS, training_layout
+from scorewarden.operators.cleaning import Fills, cap_outliers, fill_gaps, fit_medians
+from scorewarden.operators.frames import training_layout
+from scorewarden.operators.quantile_bins import quantile_cuts
 from scorewarden.session import concurrently
 
 
 @dataclass(frozen=True)
 class RegressorSettings:
-    """Size of the imputation regressors. Every tree level costs one pass over ``partitions`` tasks."""
+    """Size of the imputation regressors. Every tree level costs one pass over the rows.
+
+    ``partitions`` sets the number of tasks, which otherwise follows the rows. It does not change the model.
+    """
 
     trees: int = 100
     learning_rate: float = 0.05
-    max_depth: int = 4
+    max_depth: int = 6
     min_leaf_rows: int = 20
-    partitions: int = TRAINING_PARTITIONS
+    partitions: int | None = None
     seed: int = SEED
 
     def at_full_size(self) -> "RegressorSettings":
@@ -65,24 +70,22 @@ def fit_regressors(
     cleaning = constant_imputer(caps, {})
     cleaned = training_layout(cleaning.transform(rows).select(key, *FEATURES), key, settings.partitions)
     predictors = {name: fallbacks[name] for name in FEATURES if name not in IMPUTED}
-    sizes = cleaned.agg(*(F.count(name).alias(name) for name in IMPUTED)).first().asDict()
+    labels = cleaned.agg(*(F.struct(F.count(name), F.avg(F.col(name) ** 2)).alias(name) for name in IMPUTED)).first()
 
     def fit(feature: str) -> tuple[str, PipelineModel]:
-        vector = PredictorVector(fills=predictors, settings=asdict(settings), training_rows=sizes[feature])
-        known = vector.transform(cleaned.where(F.col(feature).isNotNull()))
+        size, mean_square = labels[feature]
+        known = cleaned.where(F.col(feature).isNotNull()).withColumn("weight", tie_breaking_weight(key))
+        cuts = quantile_cuts(fill_gaps(known, predictors), list(predictors))
+        vector = PredictorVector(fills=predictors, cuts=cuts, settings=asdict(settings), training_rows=size)
         regressor = GBTRegressor(
             featuresCol="predictors",
             labelCol=feature,
             predictionCol=f"{feature}_estimate",
-            maxIter=settings.trees,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            seed=settings.seed,
-        ).fit(known.select("predictors", feature))
+            **booster_arguments(settings, mean_square),
+        ).fit(training_vectors(known, vector.bins(), [feature, "weight"], "predictors"))
         return feature, PipelineModel([*cleaning.stages, vector, regressor])
 
-    return dict(concurrently(rows.sparkSession, *(partial(fit, name) for name in IMPUTED if sizes[name])))
+    return dict(concurrently(rows.sparkSession, *(partial(fit, name) for name in IMPUTED if labels[name][0])))
 
 
 def fit_model_imputer(

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewarden.features import Caps
 from scorewarden.operators.cleaning import Fills
 from scorewarden.operators.frames import parameter_table
-from scorewarden.operators.trees import TreeEnsemble
 from scorewarden.sources.tables import SCHEMAS
 
 
 def release_tables(
     spark: SparkSession,
     champion: PipelineModel,
-    ensemble: TreeEnsemble,
+    trees: DataFrame,
     baseline: PipelineModel,
     caps: Caps,
     fills: Fills,
@@ -31,9 +30,9 @@ def release_tables(
             for number, name in enumerate(powers, start=1)
         ],
         "segment_centres": [(number, *segment) for number, segment in enumerate(zip(centres, woe))],
-        "boosted_trees": [(number, [x._asdict() for x in tree]) for number, tree in enumerate(ensemble.trees)],
     }
-    return {name: parameter_table(spark, lines, SCHEMAS[name]) for name, lines in rows.items()}
+    tables = {name: parameter_table(spark, lines, SCHEMAS[name]) for name, lines in rows.items()}
+    return {**tables, "boosted_trees": trees}
 
 
 def _weights_and_pivots(baseline: PipelineModel, inputs: Sequence[str]) -> dict[str, tuple[float, float]]:

@@ -4,6 +4,7 @@ Its three tables hold parameters, not data. They are collected under stated limi
 column expressions, so scoring needs no join and no shuffle, and also works on a stream.
 """
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
@@ -19,7 +20,7 @@ from scorewarden.operators.metrics import DECISION_THRESHOLD
 from scorewarden.operators.scaling import Power, yeo_johnson_transform
 from scorewarden.operators.segments import Centres, encode_segments
 from scorewarden.operators.terms import polynomial_terms
-from scorewarden.operators.trees import Node, TreeEnsemble, with_log_odds
+from scorewarden.operators.trees import TreeEnsemble, with_log_odds
 from scorewarden.sources.batches import AppendTable
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
@@ -71,8 +72,16 @@ class Release:
     @cached_property
     def ensemble(self) -> TreeEnsemble:
         """The tree model."""
-        trees = sorted(collect_at_most(self._tables.read("boosted_trees"), self._max_trees))
-        return TreeEnsemble([[Node(*node) for node in tree.nodes] for tree in trees], self.terms)
+        return TreeEnsemble.load(self._tables.read("boosted_trees"), self.terms, self._max_trees)
+
+    def monitoring_folder(self, outputs: Outputs, segments: bool = True) -> Outputs:
+        """The subfolder for a monitor's baseline and counts, named by a digest of the parameters that they rest on.
+
+        Another release thus starts its own history beside the earlier ones, and never goes on from theirs.
+        """
+        parameters = [tuple(row) for row in (*self._specs, *(self._segments if segments else ()))]
+        digest = hashlib.sha256(repr(parameters).encode()).hexdigest()[:12]
+        return Outputs(outputs.spark, outputs.path(f"release-{digest}"))
 
     def stored_inputs(self, rows: DataFrame) -> DataFrame:
         """Flag gaps, cap the features and fill every gap."""

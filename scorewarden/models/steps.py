@@ -7,16 +7,17 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.features import Cap
 from scorewarden.functions import sqltext as sql
 from scorewarden.operators.cleaning import cap_outliers, fill_gaps, missing_indicators
 from scorewarden.operators.frames import with_derived
+from scorewarden.operators.quantile_bins import bin_numbers
 from scorewarden.operators.scaling import Power, Scale, standardize, yeo_johnson_transform
 from scorewarden.operators.segments import encode_segments
-from scorewarden.operators.terms import term_values
+from scorewarden.operators.terms import term_factors
 
 
 def score(rows: DataFrame, model: PipelineModel, name: str = "score") -> DataFrame:
@@ -69,16 +70,21 @@ class Cleaning(FittedStep):
 
 
 class PredictorVector(FittedStep):
-    """Packs the imputation predictors into the vector ``predictors``, without filling the columns."""
+    """Packs the imputation predictors' bins into the vector ``predictors``, without filling the columns."""
 
     fills = _param("fills", "the predictors, each with what stands in for its gaps")
+    cuts = _param("cuts", "where the bins of each predictor end")
     settings = _param("settings", "the settings the regressor was fitted with, for the record")
     training_rows = _param("training_rows", "how many rows it was fitted on, for the record")
 
+    def bins(self) -> Column:
+        """The array of the predictors' bin numbers."""
+        fills = self.getOrDefault(self.fills)
+        values = {name: f"coalesce({sql.present(name)}, {sql.double(fill)})" for name, fill in fills.items()}
+        return bin_numbers(F.expr(sql.struct(values)), [[i] for i in range(len(fills))], self.getOrDefault(self.cuts))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        fills = self.getOrDefault(self.fills).items()
-        values = (f"coalesce({sql.present(name)}, {sql.double(fill)})" for name, fill in fills)
-        return dataset.withColumn("predictors", array_to_vector(F.expr(sql.array(values))))
+        return dataset.withColumn("predictors", array_to_vector(self.bins()))
 
 
 class EstimateFill(FittedStep):
@@ -122,11 +128,15 @@ class SegmentEncoding(FittedStep):
 
 
 class TermVector(FittedStep):
-    """Packs the selected polynomial terms into the vector ``features``."""
+    """Packs the bins of the selected polynomial terms into the vector ``features``."""
 
     terms = _param("terms", "names of the selected terms, in order")
+    cuts = _param("cuts", "where the bins of each term end")
     settings = _param("settings", "the settings the model was fitted with, for the record")
 
+    def bins(self) -> Column:
+        """The array of the terms' bin numbers."""
+        return bin_numbers(*term_factors(self.getOrDefault(self.terms)), self.getOrDefault(self.cuts))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = term_values(self.getOrDefault(self.terms))
-        return dataset.withColumn("features", array_to_vector(values))
+        return dataset.withColumn("features", array_to_vector(self.bins()))

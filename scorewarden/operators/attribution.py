@@ -4,18 +4,18 @@ A split on a term that is left out averages both children by their cover (Lundbe
 2018). The base value plus a row's attributions equals its log-odds.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.functions import sqltext as sql
 from scorewarden.functions.numeric import at_decimals
+from scorewarden.kernels.arrays import as_lists, products
+from scorewarden.kernels.shapley import attributions
 from scorewarden.operators.frames import with_long_formula, with_place
-from scorewarden.operators.terms import factors_of, term_name, term_values
+from scorewarden.operators.terms import factors_of, term_factors, term_name, term_values
 from scorewarden.operators.trees import TreeEnsemble
 
 TOP_TERMS = 20
@@ -26,9 +26,6 @@ _DECIMALS = 9
 # Attributions that vary by less than this differ only by rounding noise.
 _NOISE = 1e-13
 
-# A task keeps the leaves' tables up to this size; those of further leaves are rebuilt for each batch.
-_TABLE_BYTES = 256 << 20
-
 
 def shap_values(rows: DataFrame, ensemble: TreeEnsemble, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` and the arrays ``term_values`` and ``attributions``, ordered as ``ensemble.terms``."""
@@ -173,6 +170,11 @@ def feature_effect(
 
 def top_reasons(explained: DataFrame, ensemble: TreeEnsemble, top: int) -> DataFrame:
     """For each row, the ``top`` terms that raise its score most, with ``place`` from 1."""
+    return strongest_raisers(explained, ensemble.terms, top)
+
+
+def strongest_raisers(explained: DataFrame, names: Sequence[str], top: int) -> DataFrame:
+    """For each row, its ``top`` positive ``attributions``: ``place``, name as ``term``, and ``attribution``."""
 
     def candidate(value: Column, position: Column) -> Column:
         weakness = -at_decimals(value, _DECIMALS)
@@ -185,61 +187,20 @@ def top_reasons(explained: DataFrame, ensemble: TreeEnsemble, top: int) -> DataF
     ).select(
         *keep,
         F.expr("rank + 1 AS place"),
-        term_name(ensemble.terms, "reason.i + 1").alias("term"),
+        term_name(names, "reason.i + 1").alias("term"),
         "reason.attribution",
     )
 
 
 def _attributions(ensemble: TreeEnsemble) -> Column:
-    """Each row's array of attributions, computed a whole Arrow batch at a time.
-
-    Each leaf is a small game among the terms on its path. Let ``met`` be 1 if the row meets the
-    leaf's condition on a term, and ``share`` the cover share that does. A term then earns
-    ``value * (met - share)`` times the integral over t in [0, 1] of the product, over the other
-    terms, of ``met * t + share * (1 - t)``. That is a polynomial, which Gauss-Legendre nodes
-    integrate exactly. Each task works it out once per pattern of met conditions, and rows look it up.
-    """
+    """Each row's array of attributions, computed a whole Arrow batch at a time from the broadcast trees."""
     if not ensemble.terms:
         return term_values([])
-    columns = sorted({name for term in ensemble.terms for name in factors_of(term)})
-    factors = [[columns.index(name) for name in factors_of(term)] for term in ensemble.terms]
-    leaves = [
-        (value, [(ensemble.terms.index(term), *condition) for term, condition in path.items()])
-        for value, path in ensemble.leaves()
-        if path
-    ]
-    nodes, weights = np.polynomial.legendre.leggauss((max(len(path) for _, path in leaves) + 1) // 2)
-    nodes, weights = (nodes + 1) / 2, weights / 2
-
-    # Nested functions are shipped by value, so the executors need no copy of this package.
-    def earnings(value: float, path: list[tuple]) -> np.ndarray:
-        shares = [share for *_, share in path]
-        share = np.array(shares)[:, None, None]
-        met = (np.arange(2 ** len(shares))[:, None] >> np.arange(len(shares))[:, None, None]) & 1
-        reach = met * nodes + share * (1 - nodes)
-        return (value * (met - share) * weights * reach.prod(axis=0) / reach).sum(axis=2)
-
-    def shapley(batch: list[pa.Array], tables: list[np.ndarray]) -> pa.Array:
-        values = [np.prod([batch[i].to_numpy() for i in term], axis=0) for term in factors]
-        totals = np.zeros((len(factors), len(batch[0])))
-
-        @lru_cache(maxsize=4096)
-        def meets(term: int, low: float, high: float) -> np.ndarray:
-            return ((values[term] > low) & (values[term] <= high)).view(np.uint8)
-
-        for leaf, (value, path) in enumerate(leaves):
-            patterns = np.zeros(len(batch[0]), np.min_scalar_type(2 ** len(path) - 1))
-            for term, low, high, _ in reversed(path):
-                patterns += patterns + meets(term, low, high)
-            patterns = patterns.astype(np.intp)
-            for (term, *_), earned in zip(path, tables[leaf] if leaf < len(tables) else earnings(value, path)):
-                totals[term] += earned.take(patterns, mode="wrap")
-        return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(factors)), totals.T.ravel())
-
-    def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sizes = np.cumsum([8 * len(path) << len(path) for _, path in leaves])
-        tables = [earnings(*leaf) for leaf in leaves[: np.searchsorted(sizes, _TABLE_BYTES)]]
-        return (shapley(batch.flatten(), tables) for batch in batches)
+    (columns, factors), forest = term_factors(ensemble.terms), ensemble.in_tasks
+
+    @F.arrow_udf("array<double>")
+    def explain(batch: pa.Array) -> pa.Array:
+        return as_lists(attributions(forest(), products(batch, factors)).T)
 
     # The flag only stops the optimiser from running the function again inside a filter.
-    return F.arrow_udf(explain, "array<double>").asNondeterministic()(F.struct(*map(sql.quoted, columns)))
+    return explain.asNondeterministic()(columns)

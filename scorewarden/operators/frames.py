@@ -15,7 +15,10 @@ from scorewarden.session import shared_folder
 
 MAX_BROADCAST_ROWS = 200_000
 HOT_GROUPS = 10_000
-TRAINING_PARTITIONS = 4
+
+# With fewer training rows, a task spends longer on its histograms than on them. The most take about 500 MB.
+MIN_TRAINING_ROWS = 10_000
+MAX_TRAINING_ROWS = 1_000_000
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -68,13 +71,15 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def training_layout(rows: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Store rows in an arrangement that depends only on their unique ``key`` and on ``partitions``.
+def training_layout(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Store rows for many passes, evenly dealt by their unique ``key``.
 
-    MLlib draws its samples by partition and position. So only with this does a seed fix a model,
-    whatever the order and the partitioning of the input and the size of the cluster.
+    Unless ``partitions`` are given, every core gets one if there are enough rows, and a large table gets more.
     """
-    return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
+    if partitions is None:
+        size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        partitions = max(min(size // MIN_TRAINING_ROWS, cores), size // MAX_TRAINING_ROWS + 1)
+    return checkpoint(rows.repartition(partitions, key))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -109,6 +114,7 @@ def join_lookup(
     A small ``lookup`` is broadcast. Of a larger one, only the lines of the ``HOT_GROUPS`` groups with the
     most rows are. Those rows stay where they are, so a group that is shuffled has less than one in
     ``HOT_GROUPS`` of all rows. Unless its ``size`` is already known, the lookup is checkpointed and counted.
+    A stream cannot be counted in advance, so it meets a large lookup in a plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -117,6 +123,8 @@ def join_lookup(
         size = lookup.count()
     if size <= MAX_BROADCAST_ROWS:
         return join(rows, F.broadcast(lookup), by, how)
+    if rows.isStreaming:
+        return join(rows, lookup, by, how)
     groups = rows.groupBy(*map(sql.quoted, by)).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(checkpoint(groups.orderBy(F.desc("_rows")).limit(HOT_GROUPS).drop("_rows")))
     hot_lines = broadcast_if_small(join(lookup, hot, by, "left_semi"))

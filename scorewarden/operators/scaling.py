@@ -90,13 +90,16 @@ def yeo_johnson_transform(rows: DataFrame, powers: Mapping[str, Power]) -> DataF
     )
 
 
-def yeo_johnson_fit(rows: DataFrame, features: Sequence[str]) -> dict[str, PowerFit]:
+def yeo_johnson_fit(rows: DataFrame, features: Sequence[str], digits: int = 17) -> dict[str, PowerFit]:
     """The maximum-likelihood power of each feature, from a single pass over the table.
 
     Spark reduces every narrow cell of ``u`` to its count and first three moments. Two weighted
     points with those moments then stand in for the cell's rows, which leaves the likelihood of any
     power up to 5 unchanged to about 12 digits. The number of cells depends on the range of the
     values and not on the number of rows, so trying a power needs no further pass.
+
+    Beyond about six digits, the peak moves with the order in which rows are added up. Keep fewer ``digits`` of
+    the ``transform``'s power for it to be the same under any partitioning.
     """
     logs = long_form(rows, features).where("value IS NOT NULL")
     logs = logs.withColumn("value", F.expr("signum(value) * log1p(abs(value))"))
@@ -104,7 +107,7 @@ def yeo_johnson_fit(rows: DataFrame, features: Sequence[str]) -> dict[str, Power
     cells = moments(logs, ["feature", "cell"])
     cells = cells.select("feature", "cell", "n", "mean", "population_std", "skewness")
     summary = cells.toArrow().to_pandas().sort_values("cell")
-    found = {name: _best_power(*_stand_ins(part)) for name, part in summary.groupby("feature")}
+    found = {name: _best_power(*_stand_ins(part), digits) for name, part in summary.groupby("feature")}
     return {name: found.get(name, PowerFit(1.0, None, Power(1.0, 0.0, 1.0))) for name in features}
 
 
@@ -122,7 +125,7 @@ def _stand_ins(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return u.ravel(), weights.ravel()
 
 
-def _best_power(u: np.ndarray, weights: np.ndarray) -> PowerFit:
+def _best_power(u: np.ndarray, weights: np.ndarray, digits: int) -> PowerFit:
     """Zoom a grid in on the maximum; the likelihood is concave in the power."""
     if u.min() == u.max():
         return PowerFit(1.0, None, _standardizing(u, weights, 1.0))
@@ -133,7 +136,7 @@ def _best_power(u: np.ndarray, weights: np.ndarray) -> PowerFit:
         best = int(np.nanargmax(likelihoods))
         low, high = grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)]
     power = float(grid[best])
-    return PowerFit(power, likelihoods[best], _standardizing(u, weights, power))
+    return PowerFit(power, likelihoods[best], _standardizing(u, weights, float(f"{power:.{digits}g}")))
 
 
 def _standardizing(u: np.ndarray, weights: np.ndarray, power: float) -> Power:

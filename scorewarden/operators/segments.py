@@ -1,17 +1,14 @@
 """Borrower segments: k-means clusters of the transformed inputs."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.features import SEED
 from scorewarden.functions import sqltext as sql
 from scorewarden.operators.frames import checkpoint, with_long_formula
-from scorewarden.session import concurrently
+from scorewarden.operators.k_means import k_means
 
 # Each segment's centre by segment id, with the coordinates in the order of the inputs.
 Centres = Mapping[int, Sequence[float]]
@@ -59,26 +56,19 @@ def encode_segments(
 def fit_centres(
     rows: DataFrame,
     inputs: Sequence[str],
+    key: str,
     segments: int = SEGMENTS,
     starts: int = SEGMENT_STARTS,
     seed: int = SEED,
 ) -> Centres:
-    """Run MLlib's k-means from several seeded starts and keep the tightest, numbered from 0.
-
-    The points are stored once for all starts. Give ``rows`` a ``training_layout`` to make them repeatable.
-    """
-    points = checkpoint(rows.select(array_to_vector(F.array(*map(sql.quoted, inputs))).alias("features")))
-    learner = partial(KMeans, k=segments, solver="row")
-    runs = (partial(learner(seed=seed + start).fit, points) for start in range(starts))
-    fits = concurrently(rows.sparkSession, *runs)
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return {number: centre.tolist() for number, centre in enumerate(best.clusterCenters())}
+    """The tightest of several seeded k-means, numbered from 0. Any layout of the rows gives the same centres."""
+    return dict(enumerate(k_means(rows, inputs, key, segments, starts, seed).tolist()))
 
 
 def refit_centres(
     rows: DataFrame, inputs: Sequence[str], centres: Centres, iterations: int
 ) -> tuple[Centres, dict[int, int]]:
-    """Continue k-means from given centres, which MLlib's estimator cannot, so that ids keep meaning.
+    """Continue k-means from given centres, so that their ids keep their meaning.
 
     Returns the moved centres and each segment's size in the last iteration. A centre without
     members stays where it is.

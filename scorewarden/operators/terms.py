@@ -52,6 +52,13 @@ def term_values(terms: Sequence[str]) -> Column:
     return F.expr(f"CAST({sql.array(map(term_formula, terms))} AS ARRAY<DOUBLE>)")
 
 
+def term_factors(terms: Sequence[str]) -> tuple[Column, list[list[int]]]:
+    """A struct of the few columns from which a task can form all terms, and the fields that each term multiplies."""
+    columns = sorted({name for term in terms for name in factors_of(term)})
+    fields = F.expr(sql.struct({name: f"double({sql.quoted(name)})" for name in columns}))
+    return fields, [[columns.index(name) for name in factors_of(term)] for term in terms]
+
+
 def term_moments(rows: DataFrame, terms: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``moments`` of every term, by ``term_no`` from 1 and ``term``."""
     values = rows.select(*by, F.posexplode(term_values(terms)).alias("term_no", "value"))

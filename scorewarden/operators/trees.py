@@ -1,23 +1,30 @@
 """An ensemble of decision trees over named terms, and scoring rows with it."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from math import fsum, inf
+from math import fsum
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.functions import sqltext as sql
+from scorewarden.kernels.arrays import products
+from scorewarden.kernels.forest import Forest
+from scorewarden.kernels.shapley import term_pairs
 from scorewarden.operators.frames import with_long_formula
-from scorewarden.operators.terms import term_formula, term_values
+from scorewarden.operators.terms import term_factors, term_formula
 
 # Beyond this many nodes, planning and compiling a formula takes longer than it saves.
 MAX_FORMULA_NODES = 10_000
 
+# Four times 5,000 complete trees of depth 8, and 400 MB as arrays.
+MAX_NODES = 11_000_000
+
 
 class Node(NamedTuple):
     """A row goes left if its ``term`` is at most ``threshold``. A leaf has no term.
@@ -33,45 +40,68 @@ class Node(NamedTuple):
     cover: int
 
 
-class Condition(NamedTuple):
-    """What a leaf asks of one term, ``low < term <= high``, and the cover share that passed it."""
+Tree = Sequence[Node]
 
-    low: float = -inf
-    high: float = inf
-    share: float = 1.0
+_NODE_TYPES = (pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.float64(), pa.int64())
+_TREE_TYPE = pa.list_(pa.struct(zip(Node._fields, _NODE_TYPES)))
 
 
-Tree = Sequence[Node]
-Leaf = tuple[float, dict[str, Condition]]
+class TreeEnsemble:
+    """Trees, each with its root first, whose leaf values add up to the log-odds of default.
+
+    The nodes are held as columns. Only a small ensemble, on its way to a formula, becomes Python objects.
+    """
 
+    def __init__(self, trees: Sequence[Tree] | pa.ListArray, known_terms: Sequence[str]):
+        self._trees = trees if isinstance(trees, pa.Array) else pa.array(trees, _TREE_TYPE)
+        self._nodes, self._known_terms = Node(*self._trees.flatten().flatten()), known_terms
+        self.n_nodes = len(self._nodes.term)
 
-@dataclass(frozen=True)
-class TreeEnsemble:
-    """Trees, each with its root first, whose leaf values add up to the log-odds of default."""
+    @classmethod
+    def load(cls, table: DataFrame, known_terms: Sequence[str], max_trees: int) -> "TreeEnsemble":
+        """From a table of ``tree_id`` and ``nodes``, which is refused if it is larger than stated."""
+        trees, nodes = table.agg(F.count("*"), F.sum(F.size("nodes.cover"))).first()
+        if trees > max_trees or (nodes or 0) > MAX_NODES:
+            raise ValueError(f"expected at most {max_trees} rows of trees, with at most {MAX_NODES} nodes")
+        return cls(table.toArrow().sort_by("tree_id")["nodes"].combine_chunks(), known_terms)
 
-    trees: Sequence[Tree]
-    known_terms: Sequence[str]
+    @cached_property
+    def trees(self) -> list[Tree]:
+        """Every tree as a list of its nodes."""
+        return [[Node(**node) for node in tree] for tree in self._trees.to_pylist()]
 
     @cached_property
     def terms(self) -> list[str]:
-        """The terms that some tree splits on, in the order of ``known_terms``."""
-        used = {node.term for tree in self.trees for node in tree if node.term is not None}
-        return sorted(used, key=self.known_terms.index)
+        """The terms that some tree splits on, in the order of the known ones."""
+        return sorted(self._nodes.term.drop_null().unique().to_pylist(), key=self._known_terms.index)
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """The positions in ``terms`` of every two that lie on one path, and of every term with itself."""
+        return term_pairs(self.forest, len(self.terms))
 
     @cached_property
     def base_value(self) -> float:
         """The mean log-odds of the training rows."""
-        return fsum(
-            node.leaf_value * node.cover / tree[0].cover
-            for tree in self.trees
-            for node in tree
-            if node.term is None
-        )
+        roots, *_, value, cover = self.forest
+        return fsum(value * cover / np.repeat(cover[roots], np.diff(roots, append=self.n_nodes)))
 
-    def leaves(self) -> Iterator[Leaf]:
-        """Every leaf's value with its conditions by term."""
-        for tree in self.trees:
-            yield from _leaves(tree, tree[0], {})
+    @cached_property
+    def forest(self) -> Forest:
+        """The trees as flat arrays, with terms as positions in ``terms``."""
+        sizes, nodes = self._trees.value_lengths().to_numpy(), self._nodes
+        nodes = nodes._replace(term=pc.index_in(nodes.term, pa.array(self.terms, pa.string())))
+        term, threshold, left, right, value, cover = (column.fill_null(0).to_numpy() for column in nodes)
+        roots, is_leaf = np.cumsum(sizes, dtype=np.int32) - sizes, nodes.term.is_null().to_numpy(zero_copy_only=False)
+        children = np.column_stack([left, right]) + np.repeat(roots, sizes)[:, None]
+        children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+        return Forest(roots, term, threshold, children, value * is_leaf, cover)
+
+    @cached_property
+    def in_tasks(self) -> Callable[[], Forest]:
+        """Gives a task the ``forest``, which is broadcast once and stays loaded in each Python worker."""
+        arrays = SparkContext.getOrCreate().broadcast(tuple(self.forest))
+        return lambda: Forest(*arrays.value)
 
 
 def with_log_odds(rows: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
@@ -80,7 +110,7 @@ def with_log_odds(rows: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
     The trees become a formula inside the JVM. A very large ensemble is walked in NumPy instead, which
     adds in the same order and so gives the same doubles.
     """
-    if ensemble.terms and sum(map(len, ensemble.trees)) > MAX_FORMULA_NODES:
+    if ensemble.terms and ensemble.n_nodes > MAX_FORMULA_NODES:
         return rows.withColumn("log_odds", F.explode_outer(F.array(_walked_log_odds(ensemble))))
     formulas = [_formula(tree, tree[0]) for tree in ensemble.trees] or [sql.double(0)]
     return with_long_formula(rows, "log_odds", _balanced_sum(formulas))
@@ -102,42 +132,10 @@ def _balanced_sum(formulas: Sequence[str]) -> str:
 
 
 def _walked_log_odds(ensemble: TreeEnsemble) -> Column:
-    """Send all rows of an Arrow batch down each tree together. A leaf leads to itself."""
-    place = {term: position for position, term in enumerate(ensemble.terms)}
-
-    def as_arrays(tree: Tree) -> list[np.ndarray]:
-        nodes = (
-            (0, 0.0, at, at, x.leaf_value) if x.term is None else (place[x.term], *x[1:4], 0.0)
-            for at, x in enumerate(tree)
-        )
-        return [np.array(column) for column in zip(*nodes)]
-
-    # Nested functions are shipped by value, so the executors need no copy of this package.
-    def total(trees: list, values: np.ndarray) -> np.ndarray:
-        if half := len(trees) // 2:
-            return total(trees[:half], values) + total(trees[half:], values)
-        term, threshold, left, right, leaf_value = trees[0]
-        rows, node = np.arange(len(values)), np.zeros(len(values), np.intp)
-        while (left[node] != node).any():
-            node = np.where(values[rows, term[node]] <= threshold[node], left[node], right[node])
-        return leaf_value[node]
+    (columns, factors), forest = term_factors(ensemble.terms), ensemble.in_tasks
 
-    forest = [as_arrays(tree) for tree in ensemble.trees]
+    @F.arrow_udf("double")
+    def log_odds(batch: pa.Array) -> pa.Array:
+        return pa.array(forest().total(products(batch, factors)))
 
-    def log_odds(terms: pa.Array) -> pa.Array:
-        return pa.array(total(forest, terms.flatten().to_numpy().reshape(len(terms), len(place))))
-
-    return F.arrow_udf(log_odds, "double")(term_values(ensemble.terms))
-
-
-def _leaves(tree: Tree, node: Node, conditions: dict[str, Condition]) -> Iterator[Leaf]:
-    if node.term is None:
-        yield node.leaf_value, conditions
-        return
-    low, high, share = conditions.get(node.term, Condition())
-    for child, bounds in (
-        (tree[node.left_node], (low, min(high, node.threshold))),
-        (tree[node.right_node], (max(low, node.threshold), high)),
-    ):
-        narrowed = Condition(*bounds, share * child.cover / node.cover)
-        yield from _leaves(tree, child, {**conditions, node.term: narrowed})
+    return log_odds(columns)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewarden.features import FEATURES, INPUTS, SEED
 from scorewarden.models.release import Release
 from scorewarden.operators import scaling, segments, terms
-from scorewarden.operators.frames import TRAINING_PARTITIONS, parameter_table, spread, training_layout
+from scorewarden.operators.frames import parameter_table, spread
 from scorewarden.operators.weights import woe_encode, woe_table
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
@@ -43,18 +43,16 @@ def kmeans_segments(
     output_dir: str | None = None,
     starts: int = segments.SEGMENT_STARTS,
     seed: int = SEED,
-    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Cluster the borrowers into 11 new segments, and compare the fit with the stored ones.
 
-    Keeps the best of ``starts`` k-means runs and writes its ``centres``. Like ``seed``, the number of
-    ``partitions`` decides which starting points are drawn.
+    Keeps the best of ``starts`` k-means runs and writes its ``centres``.
     """
     tables = Tables(spark, data_dir)
     release = Release(tables)
     borrowers = tables.borrowers().select("borrower_id", *FEATURES)
-    transformed = release.transformed(training_layout(borrowers, "borrower_id", partitions))
-    centres = segments.fit_centres(transformed, release.inputs, starts=starts, seed=seed)
+    transformed = release.transformed(spread(borrowers, "borrower_id"))
+    centres = segments.fit_centres(transformed, release.inputs, "borrower_id", starts=starts, seed=seed)
     outputs = Outputs.of_job(tables, "kmeans_segments", output_dir)
     outputs.table("centres", parameter_table(spark, list(centres.items()), _CENTRE_SCHEMA))
     stored = segments.assign_segments(transformed, release.inputs, release.centres)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewarden.features import FEATURES, IMPUTED, LABEL
-from scorewarden.models.champion import ChampionSettings, saved_ensemble
+from scorewarden.models.champion import ChampionSettings, saved_trees
 from scorewarden.models.imputers import constant_imputer
 from scorewarden.models.publishing import release_tables
 from scorewarden.models.release import Release, ReleaseShelf
@@ -55,8 +55,8 @@ def publish_release(
         return PipelineModel.load(outputs.model_path(name))
 
     models = dict(zip(learners, concurrently(spark, *(partial(fit_save_and_load, name) for name in learners))))
-    ensemble = saved_ensemble(spark, models["champion"], outputs.model_path("champion"))
-    parameters = release_tables(spark, models["champion"], ensemble, models["baseline"], given.caps, fills)
+    trees = saved_trees(spark, models["champion"], outputs.model_path("champion"))
+    parameters = release_tables(spark, models["champion"], trees, models["baseline"], given.caps, fills)
     outputs.tables(**{f"{name}.parquet": rows for name, rows in parameters.items()})
 
     published = Release(Tables(spark, outputs.folder), max_trees=settings.trees, max_segments=settings.segments)
