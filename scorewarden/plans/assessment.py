@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewarden.features import DEFAULT_CAPS, FEATURES, IMPUTED, INPUTS, Caps
+from scorewarden.functions.numeric import round_half_even
 from scorewarden.models.champion import ChampionSettings, RefitSettings
 from scorewarden.models.imputers import RegressorSettings, fit_model_imputer
 from scorewarden.models.release import Release
@@ -157,7 +158,7 @@ def _summary(
 ) -> DataFrame:
     lowest = validation.fairness.groupBy("model_id").agg(F.min("dir").alias("min_dir"))
     trees = F.when(F.col("model_id") == "champion", champion.stages[-1].getNumTrees).otherwise(0)
-    drifted = stability.where(F.col("psi") > MONITOR_PSI).count()
+    drifted = stability.where(round_half_even("psi") > MONITOR_PSI).count()
     return validation.benchmark.join(lowest, "model_id", "left").select(
         F.col("model_id").alias("model_name"),
         (scores.count() - F.col("n")).alias("n_train"),
