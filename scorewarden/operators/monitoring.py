@@ -23,7 +23,6 @@ DECISIONS = ("approve", "decline")
 # How the counts are stored, apart from their grouping columns.
 QUALITY_COUNT_SCHEMA = "feature string, n bigint, missing_n bigint, cap_hits bigint"
 SEGMENT_COUNT_SCHEMA = "segment_id bigint, n bigint"
-OVERRIDE_COUNT_SCHEMA = "n bigint, to_approve bigint, to_decline bigint"
 
 
 def quality_counts(

@@ -43,13 +43,12 @@ def monthly_monitoring_run(
     """Keep a monthly history of drift, data quality and segment shifts, with the action each needs.
 
     Takes in the files that earlier runs in ``output_dir`` have not consumed, in ``batches`` steps, and
-    counts every application once. Rows received after ``until`` wait for a later run.
+    counts every application once. Rows received after ``until`` wait for a later run. Every release has a folder
+    of its own there, so a new one starts from its own baseline and takes in all files again.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_resumable_job(tables, "monthly_monitoring_run", output_dir)
-    monitor = MonthlyMonitor(tables.borrowers(), Release.current(tables, release_dir), outputs)
-    for applications in pending_batches(tables, "applications", outputs, until, batches):
-        monitor.take_in(applications.select("application_id", "applied_at", *FEATURES))
+    monitor = MonthlyMonitor.caught_up(tables, Release.current(tables, release_dir), outputs, until, batches)
     return monitor.history.read().drop("revision")
 
 
@@ -80,6 +79,17 @@ class MonthlyMonitor:
         self.segment_evidence = report("segment_evidence", _SEGMENT_EVIDENCE, "segment_id")
         self.history = report("history", _HISTORY)
 
+    @classmethod
+    def caught_up(
+        cls, tables: Tables, release: Release, outputs: Outputs, until: datetime | None = None, batches: int = 1
+    ) -> "MonthlyMonitor":
+        """The release's monitor, after it has taken in the applications that it had not consumed yet."""
+        outputs = release.monitoring_folder(outputs)
+        monitor = cls(tables.borrowers(), release, outputs)
+        for applications in pending_batches(tables, "applications", outputs, until, batches):
+            monitor.take_in(applications.select("application_id", "applied_at", *FEATURES))
+        return monitor
+
     def take_in(self, applications: DataFrame) -> None:
         """Count the applications not seen before as the next batch, and revise their months."""
         batch = self.history.next_batch()

@@ -7,7 +7,7 @@ neither loses nor doubles a row.
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ class AppendTable:
     def __init__(self, outputs: Outputs, name: str, schema: str):
         self._spark, self.path, self._schema = outputs.spark, outputs.path(name), schema
         self._empty = self._spark.createDataFrame([], schema).limit(0)
-        self.columns = self._empty.columns
+        self.columns, self._path = self._empty.columns, self._spark._jvm.org.apache.hadoop.fs.Path
+        self._storage = self._path(self.path).getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in rising order."""
@@ -40,17 +41,18 @@ class AppendTable:
     def newest_first(self, before: int | None = None, after: int = -1) -> Iterator[int]:
         """The numbers of the complete batches. A folder is opened only when its turn comes."""
         jvm = self._spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path
-        storage = path(self.path).getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
-        if not storage.exists(path(self.path)):
+        if not self._storage.exists(self._path(self.path)):
             return
-        folders = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(path(self.path)))
+        folders = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._storage.listStatus(self._path(self.path)))
         listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(folders)
         for number in sorted(map(int, re.findall(r"/batch=(\d+)[,}]", listing)), reverse=True):
-            wanted = after < number and (before is None or number < before)
-            if wanted and storage.exists(path(f"{self._folder(number)}/_SUCCESS")):
+            if after < number and (before is None or number < before) and self.has(number):
                 yield number
 
+    def has(self, batch: int) -> bool:
+        """Whether that batch is complete."""
+        return self._storage.exists(self._path(f"{self._folder(batch)}/_SUCCESS"))
+
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as read back."""
         writer = rows.select(self.columns).write.mode("overwrite").option(_MARK_COMPLETE, True)
@@ -106,6 +108,11 @@ class UpsertTable:
         else:
             self._snapshots.append(batch, self._merge(self._stored(snapshot, changes).union(rows)))
 
+    def replace(self, covered: Column, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all that are ``covered``. Until that is complete, the table is as it was."""
+        kept = self.read().where(~covered)
+        self._snapshots.append(self.next_batch(), self._merge(kept.union(rows.select(self.columns))))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The merged table as of now, or as it was ``before`` a batch."""
         snapshot, changes = self._parts(before)
@@ -113,7 +120,15 @@ class UpsertTable:
         return self._merge(stored) if changes else stored
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the changes since."""
+        """The last snapshot, if there is one, and the changes since.
+
+        A stream numbers its batches without gaps, so it finds them by counting back, and never lists the history.
+        """
+        if before is not None:
+            changes = list(takewhile(self._changes.has, range(before - 1, -1, -1)))
+            earlier = before - 1 - len(changes)
+            if earlier < 0 or self._snapshots.has(earlier):
+                return [earlier] if earlier >= 0 else [], changes
         snapshot = list(islice(self._snapshots.newest_first(before), 1))
         return snapshot, list(self._changes.newest_first(before, *snapshot))
 
@@ -161,12 +176,16 @@ class IndexedTable:
 
 def adding_up(*keys: str) -> Merge:
     """A merge that sums every column but the keys."""
+    return _combining(F.sum, keys)
+
+
+def keeping_highest(*keys: str) -> Merge:
+    """A merge that takes the maximum of every column but the keys."""
+    return _combining(F.max, keys)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*sums)
 
-    return merge
+def _combining(aggregate: Callable[[str], Column], keys: Sequence[str]) -> Merge:
+    return lambda rows: rows.groupBy(*keys).agg(*(aggregate(x).alias(x) for x in rows.columns if x not in keys))
 
 
 def frozen(outputs: Outputs, name: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -3,6 +3,6 @@
 A job processes what has arrived, stops, and returns its result so far. Run again with the same
 ``output_dir``, it goes on where it left off, also after a crash.
 
-The feeds run months late and repeat rows at any time, so a watermark would lose data and a state
-store without one would only ever grow. State is kept in tables on shared storage instead.
+The feeds run months late and repeat rows at any time, so no stream has a watermark. The monitors keep
+every key that they have seen in Spark's state store, on disk, where a batch touches only its own keys.
 """

@@ -1,30 +1,77 @@
 """Running a stream batch by batch so that every row counts exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from scorewarden.functions.periods import utc_day
-from scorewarden.operators.frames import checkpoint
-from scorewarden.session import concurrently
-from scorewarden.sources.batches import IndexedTable, UpsertTable
+from scorewarden.sources.batches import IndexedTable, UpsertTable, keeping_highest
 from scorewarden.sources.outputs import Outputs
 
+# RocksDB keeps state on the executors' disks instead of their heaps. With a changelog, a batch writes only what it
+# changed to shared storage, from where another executor can take the state over.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def catch_up(stream: DataFrame, outputs: Outputs, take_in: Callable[[DataFrame, int], None]) -> None:
-    """Hand each new batch and its number to ``take_in``, until nothing is left.
+SNAPSHOT_EVERY = 16
 
-    After a failure Spark hands over the same rows under the same number again.
+_settings_lock = threading.Lock()
+
+
+def catch_up(
+    stream: DataFrame, outputs: Outputs, take_in: Callable[[DataFrame, int], None]
+) -> list[StreamingQueryProgress]:
+    """Hand each batch's new or updated rows and its number to ``take_in``, until nothing is left.
+
+    After a failure Spark hands over the same rows under the same number again. Returns its latest progress reports.
     """
-    writer = stream.writeStream.foreachBatch(take_in).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", outputs.path("progress")).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(take_in).trigger(availableNow=True)
+    with _state_settings(outputs.spark):
+        query = writer.option("checkpointLocation", outputs.path("progress")).start()
     try:
         query.awaitTermination()
+        return query.recentProgress
     finally:
         query.stop()
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key``'s first row. The state store keeps every key, as a watermark would let late repeats through.
+
+    Spark shuffles all rows to that store, so the repeats within an Arrow batch are dropped before. A row that is
+    delivered a billion times then does not bury one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
+def count_once(
+    stream: DataFrame, outputs: Outputs, key: str, tally: Callable[[DataFrame], DataFrame], name: str, by: list[str]
+) -> DataFrame:
+    """Keep the ``tally`` of the rows that are no repeats in the table ``name``, and return it.
+
+    The tally is a streaming aggregate with one row per group of ``by``. A batch reads and writes only the totals
+    that it changes, whatever the length of the history. Counts never fall, so the highest stored is the latest.
+    """
+    totals = tally(first_arrivals(stream, key))
+    table = UpsertTable(outputs, name, totals.schema.toDDL(), keeping_highest(*by), SNAPSHOT_EVERY)
+    catch_up(totals, outputs, lambda changed, batch: table.upsert(batch, changed))
+    return table.read()
+
+
 def by_event_day(outputs: Outputs, name: str, schema: str, key: str, event_time: str) -> IndexedTable:
     """A table of the rows taken in. Copies share their event time, so a batch looks up only its own days."""
     return IndexedTable(outputs, name, schema, key, F.unix_date(utc_day(event_time)))
@@ -35,20 +82,15 @@ def unseen(rows: DataFrame, batch: int, seen: IndexedTable) -> DataFrame:
     return rows.distinct().join(seen.matching(rows, before=batch), seen.key, "left_anti")
 
 
-def count_once(
-    stream: DataFrame,
-    outputs: Outputs,
-    key: str,
-    event_time: str,
-    tally: Callable[[DataFrame], DataFrame],
-    counts: UpsertTable,
-) -> DataFrame:
-    """Add the ``tally`` of every row that is not a repeat to ``counts``, and return their state."""
-    seen = by_event_day(outputs, "seen", f"{key} bigint", key, event_time)
-
-    def take_in(rows: DataFrame, batch: int) -> None:
-        fresh = checkpoint(unseen(rows, batch, seen))
-        concurrently(outputs.spark, lambda: seen.append(batch, fresh), lambda: counts.upsert(batch, tally(fresh)))
-
-    catch_up(stream, outputs, take_in)
-    return counts.read()
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STATE_SETTINGS`` that the session leaves open, for as long as a query takes to copy them."""
+    with _settings_lock:
+        open_settings = STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+        for name in open_settings:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in open_settings:
+                spark.conf.unset(name)

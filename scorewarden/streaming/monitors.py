@@ -1,6 +1,9 @@
-"""Streams that keep monitoring figures current. Late rows count in the period they belong to."""
+"""Streams that keep monitoring figures current. Late rows count in the period they belong to.
+
+Those that watch the applicants use the release among the input tables, or the one last published in
+``release_dir``. Each release has a folder of its own in ``output_dir``, so a new one counts from the start.
+"""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +15,12 @@ from scorewarden.models.release import Release
 from scorewarden.operators import monitoring, stability
 from scorewarden.operators.cleaning import cap_outliers
 from scorewarden.operators.frames import long_form
-from scorewarden.operators.outcomes import (
-    LATEST_REPORT_SCHEMA,
-    current_labels,
-    latest_reports,
-    needs_recalibration,
-)
-from scorewarden.session import concurrently
-from scorewarden.sources.batches import IndexedTable, UpsertTable, adding_up, frozen
+from scorewarden.operators.outcomes import needs_recalibration
+from scorewarden.sources.batches import UpsertTable, adding_up, frozen
 from scorewarden.sources.feeds import FILES_PER_BATCH
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import MATURITY_CUTOFF, USABLE_SCORE, Tables
-from scorewarden.streaming.micro_batches import catch_up, count_once
+from scorewarden.streaming.micro_batches import SNAPSHOT_EVERY, catch_up, count_once
 
 # An override rate is flagged only over at least this many decisions.
 MIN_DECISIONS = 30
@@ -33,20 +30,20 @@ _MONTH = ["month_start"]
 # Scores are summed as decimals, so that taking one back leaves no rounding residue.
 _EXACT_SUM = "decimal(38, 24)"
 
-# Applications with neighbouring ids are scored and reported on at about the same times.
-_APPLICATION_BUCKET = "pmod(application_id DIV 1024, 1048576)"
-
 
 def stream_psi_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Keep each portfolio's monthly feature drift current, against bins frozen on the first run."""
     tables = Tables(spark, data_dir)
-    caps, keys = Release(tables).caps, ("portfolio", "feature")
+    release = Release.current(tables, release_dir)
+    caps, keys = release.caps, ("portfolio", "feature")
     outputs = Outputs.of_resumable_job(tables, "stream_psi_alerts", output_dir)
+    outputs = release.monitoring_folder(outputs, segments=False)
 
     def freeze() -> DataFrame:
         values = long_form(cap_outliers(tables.borrowers(), caps), FEATURES, ["portfolio"])
@@ -59,9 +56,8 @@ def stream_psi_alerts(
         values = long_form(cap_outliers(_by_month(rows), caps), FEATURES, ["portfolio", *_MONTH])
         return stability.bin_counts(values, baseline, _MONTH)
 
-    schema = f"month_start date, portfolio string, {stability.BIN_COUNT_SCHEMA}"
-    table = UpsertTable(outputs, "bin_counts", schema, adding_up(*_MONTH, *keys, "bin_no"))
-    counts = _count_applications(tables, files_per_batch, outputs, tally, table, "portfolio")
+    stream = _applications(tables, files_per_batch, "portfolio")
+    counts = count_once(stream, outputs, "application_id", tally, "bin_counts", [*_MONTH, *keys, "bin_no"])
     return stability.psi(counts, baseline, _MONTH, how="inner").select(
         "portfolio", *_MONTH, "feature", "psi", stability.monitoring_status()
     )
@@ -72,22 +68,22 @@ def stream_daily_data_quality(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Count gaps, cap hits and late arrivals per day and feature, to catch feed outages early."""
     tables = Tables(spark, data_dir)
-    caps = Release(tables).caps
+    release = Release.current(tables, release_dir)
     outputs = Outputs.of_resumable_job(tables, "stream_daily_data_quality", output_dir)
+    outputs = release.monitoring_folder(outputs, segments=False)
+    groups = {"applied_on": utc_day("applied_at"), "late": arrived_late("applied_at", "received_at")}
 
     def tally(rows: DataFrame) -> DataFrame:
-        groups = {"applied_on": utc_day("applied_at"), "late": arrived_late("applied_at", "received_at")}
-        counts = monitoring.quality_counts(rows.withColumns(groups), FEATURES, caps, list(groups))
-        return counts.withColumn("late_rows", F.expr("IF(late, n, 0)"))
+        return monitoring.quality_counts(rows.withColumns(groups), FEATURES, release.caps, list(groups))
 
-    schema = """
-        applied_on date, feature string, n bigint, late_rows bigint, missing_n bigint,
-        cap_hits bigint"""
-    table = UpsertTable(outputs, "daily_counts", schema, adding_up("applied_on", "feature"))
-    return _count_applications(tables, files_per_batch, outputs, tally, table, "received_at")
+    stream = _applications(tables, files_per_batch, "received_at")
+    counts = count_once(stream, outputs, "application_id", tally, "daily_counts", [*groups, "feature"])
+    counts = counts.selectExpr("applied_on", "feature", "n", "IF(late, n, 0) AS late_rows", "missing_n", "cap_hits")
+    return adding_up("applied_on", "feature")(counts)
 
 
 def stream_segment_mix(
@@ -95,11 +91,12 @@ def stream_segment_mix(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Keep each month's segment mix current, with an alert where a share doubles or halves."""
     tables = Tables(spark, data_dir)
-    release = Release(tables)
-    outputs = Outputs.of_resumable_job(tables, "stream_segment_mix", output_dir)
+    release = Release.current(tables, release_dir)
+    outputs = release.monitoring_folder(Outputs.of_resumable_job(tables, "stream_segment_mix", output_dir))
 
     def freeze() -> DataFrame:
         return monitoring.segment_counts(release.segmented(tables.borrowers()))
@@ -108,9 +105,8 @@ def stream_segment_mix(
         return monitoring.segment_counts(release.segmented(_by_month(rows)), _MONTH)
 
     base = frozen(outputs, "baseline", monitoring.SEGMENT_COUNT_SCHEMA, freeze)
-    schema = f"month_start date, {monitoring.SEGMENT_COUNT_SCHEMA}"
-    table = UpsertTable(outputs, "segment_counts", schema, adding_up(*_MONTH, "segment_id"))
-    counts = _count_applications(tables, files_per_batch, outputs, tally, table)
+    stream = _applications(tables, files_per_batch)
+    counts = count_once(stream, outputs, "application_id", tally, "segment_counts", [*_MONTH, "segment_id"])
     return monitoring.segment_drift(counts, base, release.centres, _MONTH).selectExpr(
         *_MONTH, "segment_id", "n", "share_ratio", "status <> 'steady' AS alert"
     )
@@ -134,11 +130,9 @@ def stream_override_rate(
         windowed = decisions.withColumn("weeks", weeks)
         return monitoring.override_counts(windowed.withColumn("window_start", utc_day("weeks.start")), keys)
 
-    schema = f"model_id bigint, window_start date, {monitoring.OVERRIDE_COUNT_SCHEMA}"
-    table = UpsertTable(outputs, "window_counts", schema, adding_up(*keys))
     stream = tables.stream("credit_decisions", files_per_batch).drop("application_id", "note")
     return (
-        count_once(stream, outputs, "decision_id", "decided_at", tally, table)
+        count_once(stream, outputs, "decision_id", tally, "window_counts", keys)
         .selectExpr(*keys, "n", "to_approve + to_decline AS overrides")
         .withColumn("override_rate", F.expr("overrides / n"))
         .withColumn("unusual", (F.col("n") >= MIN_DECISIONS) & (F.col("override_rate") > limit))
@@ -154,85 +148,58 @@ def stream_actual_vs_predicted(
 ) -> DataFrame:
     """Match scores with outcomes that come years later, and keep monthly default rates current.
 
-    Either side may come first. For the applications that a batch mentions, what they added to the
-    ``monthly_figures`` before is taken back and what they add now is put in, which also covers
-    corrections and withdrawals. Of the stored scores and reports, only their buckets are read.
+    Either side may come first. The state store holds what is known of each application, and when it became known.
+    For the applications that a batch mentions, what they added to the ``monthly_figures`` before is taken back and
+    what they add now is put in, which also covers repeats, corrections and withdrawals.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_resumable_job(tables, "stream_actual_vs_predicted", output_dir)
-    keys, group = ["model_id", *_MONTH], "model_id bigint, month_start date"
-    scores, reports = (
-        IndexedTable(outputs, name, schema, "application_id", F.expr(_APPLICATION_BUCKET))
-        for name, schema in (
-            ("scores", f"application_id bigint, {group}, score double"),
-            ("reports", LATEST_REPORT_SCHEMA),
-        )
-    )
-    figures = UpsertTable(
-        outputs,
-        "monthly_figures",
-        f"{group}, n bigint, defaulters bigint, score_sum {_EXACT_SUM}",
-        lambda rows: adding_up(*keys)(rows).where("n <> 0"),
-    )
-
-    def take_in(rows: DataFrame, batch: int) -> None:
-        scored = rows.where("model_id IS NOT NULL").select(scores.columns)
-        reported = latest_reports(rows.where("report_id IS NOT NULL"))
-        (old_scores, new_scores), (old_reports, new_reports) = concurrently(
-            spark,
-            lambda: _look_up_and_extend(scores, rows, scored, batch),
-            lambda: _look_up_and_extend(reports, rows, reported, batch),
-        )
-        before = _contributions(old_scores, old_reports, sign=-1)
-        after = _contributions(old_scores.union(new_scores), old_reports.union(new_reports), sign=1)
-        figures.upsert(batch, before.union(after))
+    keys = ["model_id", *_MONTH]
+    schema = f"model_id bigint, month_start date, n bigint, defaulters bigint, score_sum {_EXACT_SUM}"
+    figures = UpsertTable(outputs, "monthly_figures", schema, adding_up(*keys), SNAPSHOT_EVERY)
 
-    score_stream = (
+    scores = (
         tables.stream("score_log", files_per_batch)
         .where(F.expr(USABLE_SCORE) & (F.col("scored_at") < matured_before))
         .withColumn("month_start", month_start("scored_at"))
-        .select(scores.columns)
+        .select("application_id", F.struct(*keys, "score").alias("scored"))
     )
-    report_stream = tables.stream("outcome_reports", files_per_batch).select(reports.columns)
-    catch_up(score_stream.unionByName(report_stream, allowMissingColumns=True), outputs, take_in)
+    reports = tables.stream("outcome_reports", files_per_batch)
+    reports = reports.select("application_id", F.struct("reported_at", "report_id", LABEL).alias("reported"))
+    # In a stream this is the batch's time, which Spark logs, so a repeated batch gets the same.
+    this_batch = F.current_timestamp().alias("batch_time")
+    facts = scores.unionByName(reports, allowMissingColumns=True).select("*", this_batch)
+    known = facts.groupBy("application_id").agg(F.expr("collect_set((scored, reported, batch_time)) AS facts"))
+    catch_up(_revisions(known.select("facts", this_batch)), outputs, lambda rows, batch: figures.upsert(batch, rows))
     recalibrate = needs_recalibration(F.col("predicted_rate"), F.expr("defaulters / n"))
     return (
         figures.read()
+        .where("n > 0")
         .selectExpr(*keys, "n", "defaulters", "double(score_sum) / n AS predicted_rate")
         .withColumn("recalibrate", recalibrate)
     )
 
 
-def _look_up_and_extend(
-    table: IndexedTable, mentioned: DataFrame, arrived: DataFrame, batch: int
-) -> tuple[DataFrame, DataFrame]:
-    """What the table held of the mentioned applications, and the new rows that it has now."""
-    known = table.matching(mentioned, before=batch)
-    return known, table.append(batch, arrived.subtract(known))
-
-
-def _contributions(scores: DataFrame, reports: DataFrame, sign: int) -> DataFrame:
-    """What each labelled score adds to its month's figures, or with ``sign`` -1 takes from them."""
-    return scores.join(current_labels(reports), "application_id").selectExpr(
-        "model_id",
-        *_MONTH,
-        f"{sign}L AS n",
-        f"{sign}L * {LABEL} AS defaulters",
-        f"CAST({sign} * score AS {_EXACT_SUM}) AS score_sum",
+def _revisions(known: DataFrame) -> DataFrame:
+    """What each application's labelled scores add to their months' figures, less what they added before this batch."""
+    earlier = "filter(facts, fact -> fact.batch_time <> batch_time)"
+    return (
+        known.selectExpr(f"stack(2, 1L, facts, -1L, {earlier}) AS (sign, facts)")
+        .selectExpr("sign", f"array_max(facts.reported).{LABEL}", "inline(array_distinct(array_compact(facts.scored)))")
+        .toDF("sign", LABEL, "model_id", *_MONTH, "score")
+        .where(F.col(LABEL).isNotNull())
+        .selectExpr(
+            "model_id",
+            *_MONTH,
+            "sign AS n",
+            f"sign * {LABEL} AS defaulters",
+            f"CAST(sign * score AS {_EXACT_SUM}) AS score_sum",
+        )
     )
 
 
-def _count_applications(
-    tables: Tables,
-    files_per_batch: int,
-    outputs: Outputs,
-    tally: Callable[[DataFrame], DataFrame],
-    counts: UpsertTable,
-    *columns: str,
-) -> DataFrame:
-    stream = tables.stream("applications", files_per_batch)
-    stream = stream.select("application_id", "applied_at", *FEATURES, *columns)
-    return count_once(stream, outputs, "application_id", "applied_at", tally, counts)
+def _applications(tables: Tables, files_per_batch: int, *columns: str) -> DataFrame:
+    return tables.stream("applications", files_per_batch).select("application_id", "applied_at", *FEATURES, *columns)
 
 
 def _by_month(applications: DataFrame) -> DataFrame:
