@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
 from scorewarden.functions.periods import month_start, quarter_start
-from scorewarden.operators import comparison, cutoffs, metrics, monitoring, outcomes
+from scorewarden.operators import comparison, cutoffs, isotonic, metrics, monitoring, outcomes
 from scorewarden.operators.frames import broadcast_if_small, checkpoint
 from scorewarden.session import concurrently
+from scorewarden.sources.batches import UpsertTable
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import MATURITY_CUTOFF, Tables
 
@@ -17,6 +18,10 @@ _MODEL = ["model_id"]
 _MODEL_MONTH = ["model_id", "month_start"]
 _MODEL_QUARTER = ["model_id", "quarter_start"]
 
+_DECAY_SCHEMA = """
+    model_id bigint, quarter_start date, n bigint, auc double, ks double, brier double, auc_drop double,
+    ks_drop double, brier_rise double, auc_alert boolean, ks_alert boolean, brier_worse boolean"""
+
 
 def manual_review_routing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -80,14 +85,20 @@ def performance_decay(
 ) -> DataFrame:
     """Review each model's quarterly AUC, KS and Brier score against its validation figures.
 
-    The table ``performance_decay`` is kept by quarter. A rerun replaces all quarters that start before
-    the cut-off, so one whose labels were withdrawn disappears.
+    The ``decay_history`` is kept by quarter. A rerun replaces all quarters that start before the cut-off, so one
+    whose labels were withdrawn disappears. Later quarters stay, and a run that is stopped changes nothing.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "performance_decay", output_dir)
-    decay = quarterly_decay(tables, matured_before)
+    decay = checkpoint(quarterly_decay(tables, matured_before))
     last_day = (matured_before - timedelta.resolution).astimezone(UTC).date()
-    return outputs.partitions("performance_decay", decay, "quarter_start", F.col("quarter_start") <= last_day)
+    decay_history(outputs).replace(F.col("quarter_start") <= last_day, decay)
+    return decay
+
+
+def decay_history(outputs: Outputs) -> UpsertTable:
+    """The stored table of ``performance_decay``, with one row per model and quarter."""
+    return UpsertTable(outputs, "performance_decay", _DECAY_SCHEMA, lambda rows: rows.orderBy("quarter_start", *_MODEL))
 
 
 def quarterly_decay(tables: Tables, matured_before: datetime) -> DataFrame:
@@ -116,6 +127,24 @@ def recalibrate_scores(
     return outcomes.recalibrate(Tables(spark, data_dir).matured_scores(before=matured_before), _MODEL)
 
 
+def isotonic_recalibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, matured_before: datetime = MATURITY_CUTOFF
+) -> DataFrame:
+    """Repair the shape of each model's calibration: fit a monotone map on matured outcomes, and apply it to all scores.
+
+    Writes the steps of every ``calibration_map``, and the report ``brier_scores`` on the rows that were fitted.
+    """
+    tables = Tables(spark, data_dir)
+    outputs = Outputs.of_job(tables, "isotonic_recalibration", output_dir)
+    in_fit = F.col(LABEL).isNotNull() & (F.col("scored_at") < matured_before)
+    live = tables.live_scores().join(tables.labels(), "application_id", "left")
+    live = checkpoint(live.withColumn("in_fit", in_fit).drop("scored_at"))
+    steps = outputs.table("calibration_map", isotonic.isotonic_steps(live.where("in_fit"), _MODEL))
+    calibrated = isotonic.calibrate(live, steps, _MODEL)
+    outputs.report("brier_scores", isotonic.brier_gain(calibrated.where("in_fit"), _MODEL), *_MODEL)
+    return calibrated.drop(LABEL)
+
+
 def override_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how often staff overrule each model, in which direction, and the monthly trend."""
     decisions = Tables(spark, data_dir).decisions()

@@ -4,6 +4,7 @@ from scorewarden.plans.shared_sql import (
     APPLICATIONS,
     LABELS,
     LATEST_REPORTS,
+    LIVE,
     MATURED,
     MATURITY,
     SUBMITTED,
@@ -106,3 +107,20 @@ CHAMPION_LIFT = f"""
     FROM (SELECT model_id, baseline_id, count(defaulted) AS n, count(*) FILTER (defaulted = 1) AS defaulters
           FROM model_inventory LEFT JOIN paired USING (model_id) WHERE baseline_id IS NOT NULL GROUP BY ALL)
     LEFT JOIN tested USING (model_id)"""
+
+# The steps are the sides of the lower convex hull of the cumulative defaults, found from corner to corner.
+ISOTONIC_SCORES = f"""
+    WITH RECURSIVE points AS MATERIALIZED (
+        SELECT model_id, score, (sum(count(*)) OVER up)::BIGINT AS n, (sum(sum(defaulted)) OVER up)::BIGINT AS bad
+        FROM {MATURED} GROUP BY model_id, score WINDOW up AS (PARTITION BY model_id ORDER BY score)),
+    steps(model_id, n, bad, score_low, value) AS (
+        SELECT DISTINCT model_id, 0::BIGINT, 0::BIGINT, NULL::DOUBLE, NULL::DOUBLE FROM points
+        UNION ALL
+        SELECT model_id, p.n, p.bad, IF(s.n = 0, -1, min(score) OVER (PARTITION BY model_id)),
+               (p.bad - s.bad) / (p.n - s.n) AS rate
+        FROM steps s JOIN points p USING (model_id) WHERE p.n > s.n
+        QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY rate, p.n DESC) = 1)
+    SELECT application_id, live.model_id, score, defaulted IS NOT NULL AND scored_at < {MATURITY} AS in_fit,
+           value AS calibrated_score
+    FROM {LIVE} live LEFT JOIN {LABELS} USING (application_id)
+    ASOF LEFT JOIN (FROM steps WHERE n > 0) s ON live.model_id = s.model_id AND score >= score_low"""

@@ -58,16 +58,6 @@ class Outputs:
         """Write several tables side by side."""
         return concurrently(self.spark, *(partial(self.table, *one) for one in named.items()))
 
-    def partitions(self, name: str, rows: DataFrame, by: str, covered: Column) -> DataFrame:
-        """Replace the ``covered`` partitions of a Parquet table, also those now empty, and keep the others."""
-        rows = checkpoint(rows)
-        # Appending nothing makes sure that there is a table to read.
-        rows.limit(0).write.mode("append").partitionBy(by).parquet(self.path(name))
-        others = checkpoint(self.spark.read.schema(rows.schema).parquet(self.path(name)).where(~covered))
-        writer = rows.unionByName(others).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(by).parquet(self.path(name))
-        return rows
-
     def report(self, name: str, rows: DataFrame, *order: Column | str) -> DataFrame:
         """Write a CSV report with a header, sorted by ``order``, and return its computed rows."""
         rows = checkpoint(rows)

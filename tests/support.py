@@ -22,7 +22,8 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            if path.exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return connection.sql(query).to_arrow_table()
 
 

@@ -1,21 +1,23 @@
 """Incremental jobs give the batch result however rows are delivered, and survive a crash."""
 
 import shutil
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from scorewarden.plans import intake, intake_sql, live, monthly, monthly_sql
 from scorewarden.sources import feeds
 from scorewarden.sources.batches import AppendTable, IndexedTable, UpsertTable, adding_up, frozen
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
-from scorewarden.streaming import arrivals, arrivals_sql, monitors, monitors_sql
+from scorewarden.streaming import arrivals, arrivals_sql, micro_batches, monitors, monitors_sql
 from tests.support import assert_same_rows, from_columns, run_sql
 
 FEEDS = ("applications", "borrower_files", "credit_decisions", "outcome_reports", "score_log")
@@ -68,7 +70,7 @@ def test_stream_resumes_after_a_crash_in_mid_batch(spark, awkward_dir, tmp_path,
     deliver(awkward_dir, data, 1)
     deliver(awkward_dir, data, 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-        crash_after_write(patch, LAST_WRITTEN.get(job, "snapshots"))
+        crash_after_write(patch, LAST_WRITTEN.get(job, "changes"))
         job(spark, data, state)
     assert_same_rows(job(spark, data, state).toArrow(), run_sql(STREAMS[job], awkward_dir))
 
@@ -142,7 +144,41 @@ def test_a_file_is_read_again_only_while_it_has_rows_to_come_or_after_a_rewrite(
     assert rows_read() == 7
 
 
-def test_a_small_batch_opens_only_the_batches_of_its_own_days(spark, tmp_path, monkeypatch):
+def test_a_monitor_equals_its_batch_result_after_100_batches_a_restart_and_a_very_late_row(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    shutil.copyfile(f"{small_dir}/feature_specs.parquet", tmp_path / "feature_specs.parquet")
+    (folder := tmp_path / "applications.parquet").mkdir()
+    applications = pq.read_table(f"{small_dir}/applications.parquet")
+    scattered = np.array_split(np.random.default_rng(0).permutation(len(applications)), 100)
+    reports, listings, catch_up, newest_first = [], [], micro_batches.catch_up, AppendTable.newest_first
+    monkeypatch.setattr(micro_batches, "catch_up", lambda *args: reports.extend(catch_up(*args)))
+    monkeypatch.setattr(AppendTable, "newest_first", lambda *args: listings.append(args) or newest_first(*args))
+
+    def run(files):
+        for number in files:
+            with_repeat = [*scattered[number], scattered[0][0]]
+            pq.write_table(applications.take(with_repeat), folder / f"{number:03}.parquet")
+        return monitors.stream_daily_data_quality(session, tmp_path, tmp_path / "state", files_per_batch=1)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    run(range(60))
+    very_late = {**applications.to_pylist()[0], "application_id": -1, "applied_at": datetime(1999, 1, 1, tzinfo=UTC)}
+    pq.write_table(pa.Table.from_pylist([very_late], applications.schema), folder / "late.parquet")
+    found = run(range(60, 100)).toArrow()
+    assert_same_rows(found, run_sql(monitors_sql.DAILY_DATA_QUALITY, tmp_path))
+    assert date(1999, 1, 1) in found["applied_on"].to_pylist()
+
+    # A batch touches no more state than it has rows, and the history is not listed batch by batch.
+    assert len(reports) == 101 and len(listings) < 10
+    for report in reports:
+        assert [state.numRowsUpdated <= report.numInputRows for state in report.stateOperators] == [True, True]
+    written = [sum(x.customMetrics["rocksdbTotalBytesWritten"] for x in one.stateOperators) for one in reports]
+    assert 0 < sum(written[-10:]) < 1.5 * sum(written[5:15])
+
+
+def test_late_decisions_and_their_repeats_revise_the_windows_of_earlier_runs(spark, tmp_path):
     (folder := tmp_path / "credit_decisions.parquet").mkdir()
     start = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -155,6 +191,19 @@ def test_a_small_batch_opens_only_the_batches_of_its_own_days(spark, tmp_path, m
     for day in range(20):
         land(f"{day:02}", [(10 * day + k, day) for k in range(10)])
     monitors.stream_override_rate(spark, tmp_path, tmp_path / "state", files_per_batch=1)
+    land("late", [(1000, 19), (1001, 0), (3, 0)])
+    windows = monitors.stream_override_rate(spark, tmp_path, tmp_path / "state").orderBy("window_start")
+    assert [row.n for row in windows.collect()] == [71, 141, 202, 202, 131, 61]
+
+
+def test_a_small_batch_opens_only_the_batches_of_its_own_days(spark, tmp_path, monkeypatch):
+    seen = micro_batches.by_event_day(Outputs(spark, str(tmp_path)), "seen", "key bigint", "key", "happened_at")
+
+    def arrived(keys, days):
+        return from_columns(spark, key=keys, happened_at=[datetime(2024, 1, 1 + day, tzinfo=UTC) for day in days])
+
+    for day in range(20):
+        seen.append(day, arrived(range(10 * day, 10 * day + 10), [day] * 10))
 
     opened, matched, read_batches, matching = [], [], AppendTable.read_batches, IndexedTable.matching
 
@@ -168,9 +217,8 @@ def test_a_small_batch_opens_only_the_batches_of_its_own_days(spark, tmp_path, m
 
     monkeypatch.setattr(AppendTable, "read_batches", recording_read)
     monkeypatch.setattr(IndexedTable, "matching", recording_match)
-    land("late", [(1000, 19), (1001, 0), (3, 0)])
-    windows = monitors.stream_override_rate(spark, tmp_path, tmp_path / "state").orderBy("window_start")
-    assert [row.n for row in windows.collect()] == [71, 141, 202, 202, 131, 61]
+    fresh = micro_batches.unseen(arrived([1000, 1001, 3], [19, 0, 0]), 20, seen)
+    assert sorted(row.key for row in fresh.collect()) == [1000, 1001]
     assert len([batch for batch in opened if batch < 20]) == 2
     assert [rows.collect() for rows in matched] == [[(3,)]]
 
@@ -184,11 +232,33 @@ def test_a_quarter_whose_labels_are_withdrawn_leaves_the_stored_table(spark, sma
         data / "outcome_reports.parquet"
     )
     returned = live.performance_decay(spark, data, tmp_path)
-    stored = spark.read.parquet(str(tmp_path / "performance_decay"))
+    stored = live.decay_history(Outputs(spark, str(tmp_path))).read()
     assert {row.quarter_start for row in stored.collect()} == before - {min(before)}
     assert stored.count() == returned.count()
 
 
+def test_a_stopped_rewrite_of_some_quarters_loses_none_and_its_rerun_keeps_the_later_ones(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    history, append = live.decay_history(Outputs(spark, str(tmp_path))), AppendTable.append
+    before = live.performance_decay(spark, small_dir, tmp_path)
+    corrected = before.where("quarter_start = '2023-04-01'").withColumn("n", F.col("n") + 1)
+    monkeypatch.setattr(live, "quarterly_decay", lambda *_: corrected)
+
+    def rewrite_first_half_year():
+        live.performance_decay(spark, small_dir, tmp_path, matured_before=datetime(2023, 7, 1, tzinfo=UTC))
+
+    def fail_while_writing(table, batch, rows):
+        return append(table, batch, rows.withColumn("n", F.expr("IF(n > 0, raise_error('stopped'), n)")))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(AppendTable, "append", fail_while_writing)
+        rewrite_first_half_year()
+    assert_same_rows(history.read().toArrow(), before.toArrow())
+    rewrite_first_half_year()
+    assert_same_rows(history.read().toArrow(), corrected.union(before.where("quarter_start > '2023-06-30'")).toArrow())
+
+
 def test_merging_a_batch_twice_changes_nothing(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     table = UpsertTable(outputs, "counts", "key string, n bigint", adding_up("key"), snapshot_every=2)
