@@ -1,4 +1,7 @@
-"""Jobs that tell how far a population has moved from the one a model was built on."""
+"""Jobs that tell how far a population has moved from the one a model was built on.
+
+Those that watch the applicants use the release among the input tables, or the one last published in ``release_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +11,8 @@ from scorewarden.functions.numeric import round_half_even
 from scorewarden.functions.periods import month_start
 from scorewarden.models.imputers import capped_medians, constant_imputer
 from scorewarden.models.release import Release
-from scorewarden.operators import monitoring, stability
-from scorewarden.operators.cleaning import cap_outliers, missing_indicators
+from scorewarden.operators import monitoring, slices, stability
+from scorewarden.operators.cleaning import assign_bands, cap_outliers, missing_indicators
 from scorewarden.operators.frames import checkpoint, long_form
 from scorewarden.session import concurrently
 from scorewarden.sources.outputs import Outputs
@@ -27,9 +30,9 @@ def quantile_edges(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Outputs.of_job(tables, "quantile_edges", output_dir).table("edges", edges)
 
 
-def psi_bin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_bin_shares(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Show bin by bin where the applicants differ from the borrowers."""
-    borrowers, applicants = _capped_populations(Tables(spark, data_dir))
+    borrowers, applicants = _capped_populations(Tables(spark, data_dir), release_dir)
     baseline = stability.freeze_bins(long_form(borrowers, FEATURES), ["feature"])
     counts = stability.bin_counts(long_form(applicants, FEATURES), baseline)
     return stability.bin_shares(counts, baseline, how="full")
@@ -63,15 +66,15 @@ def write_stability_table(outputs: Outputs, table: DataFrame) -> DataFrame:
     return table
 
 
-def applicant_psi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def applicant_psi_report(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Tell which features drifted from the borrowers to the applicants, portfolio by portfolio."""
-    borrowers, applicants = _capped_populations(Tables(spark, data_dir), "portfolio")
+    borrowers, applicants = _capped_populations(Tables(spark, data_dir), release_dir, "portfolio")
     return stability.psi_between(borrowers, applicants, FEATURES, ["portfolio"], how="inner")
 
 
-def psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_by_month(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Track each feature's monthly drift from the borrowers, with alert and re-validation status."""
-    borrowers, applicants = _capped_populations(Tables(spark, data_dir))
+    borrowers, applicants = _capped_populations(Tables(spark, data_dir), release_dir)
     baseline = stability.freeze_bins(long_form(borrowers, FEATURES), ["feature"])
     counts = stability.bin_counts(long_form(applicants, FEATURES, _MONTH), baseline, _MONTH)
     return stability.psi(counts, baseline, _MONTH).select(
@@ -79,9 +82,20 @@ def psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def psi_open_and_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_root_causes(
+    spark: SparkSession, data_dir: str, min_percent: float = slices.MIN_SUPPORT_PERCENT, release_dir: str | None = None
+) -> DataFrame:
+    """Follow up every alert of ``psi_by_month``: rank the slices of portfolio, branch and age band that explain it."""
+    dimensions = ["portfolio", "branch_id", "band"]
+    borrowers, applicants = _capped_populations(Tables(spark, data_dir), release_dir, "portfolio", "branch_id")
+    expected, actual = long_form(borrowers, FEATURES, dimensions), long_form(applicants, FEATURES, _MONTH + dimensions)
+    baseline = stability.freeze_bins(expected, ["feature"])
+    return slices.root_causes(expected, actual, baseline, _MONTH, dimensions, min_percent)
+
+
+def psi_open_and_categorical(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Measure the monthly drift that decile bins miss: new extremes, rare counts and gaps."""
-    populations = _capped_populations(Tables(spark, data_dir))
+    populations = _capped_populations(Tables(spark, data_dir), release_dir)
     borrowers, applicants = (missing_indicators(rows, IMPUTED) for rows in populations)
     discrete = [name for name in INPUTS if name not in CONTINUOUS]
     baseline, by_value = concurrently(
@@ -110,20 +124,20 @@ def score_psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_by_month(
-    spark: SparkSession, data_dir: str, limit: float = monitoring.MAX_RATE_CHANGE
+    spark: SparkSession, data_dir: str, limit: float = monitoring.MAX_RATE_CHANGE, release_dir: str | None = None
 ) -> DataFrame:
     """Compare each month's missing and cap-hit rates with the borrowers'."""
     tables = Tables(spark, data_dir)
-    caps = Release(tables).caps
+    caps = Release.current(tables, release_dir).caps
     base = monitoring.quality_counts(tables.borrowers(), FEATURES, caps)
     counts = monitoring.quality_counts(tables.monthly_applications(*FEATURES), FEATURES, caps, _MONTH)
     return monitoring.data_quality(counts, base, _MONTH, limit)
 
 
-def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_drift(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Flag the segments whose monthly share doubles, halves or empties."""
     tables = Tables(spark, data_dir)
-    release = Release(tables)
+    release = Release.current(tables, release_dir)
     base = monitoring.segment_counts(release.segmented(tables.borrowers()))
     applicants = release.segmented(tables.monthly_applications(*FEATURES))
     counts = monitoring.segment_counts(applicants, _MONTH)
@@ -131,8 +145,8 @@ def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.withColumnRenamed("share", "month_share").drop("share_ratio")
 
 
-def _capped_populations(tables: Tables, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """The borrowers and the monthly applications, capped but not filled."""
-    caps = Release(tables).caps
+def _capped_populations(tables: Tables, release_dir: str | None, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The borrowers and the monthly applications, capped but not filled, with the ``band`` of their uncapped age."""
+    caps = Release.current(tables, release_dir).caps
     applications = tables.monthly_applications(*FEATURES, *columns)
-    return cap_outliers(tables.borrowers(), caps), cap_outliers(applications, caps)
+    return cap_outliers(assign_bands(tables.borrowers()), caps), cap_outliers(assign_bands(applications), caps)

@@ -4,6 +4,7 @@ from scorewarden.plans.preparation_sql import median_filled
 from scorewarden.plans.shared_sql import (
     APPLICANT_FACTORS,
     APPLICATIONS,
+    BAND,
     BORROWER_FACTORS,
     LIVE,
     MONITORING_STATUS,
@@ -125,3 +126,46 @@ SEGMENT_DRIFT = f"""
            sum((a - e) * ln(a / e)) OVER (PARTITION BY month_start) AS membership_psi
     FROM (SELECT *, IF(n = 0, 1e-4, n / total) AS a, IF(base_n = 0, 1e-4, base_n / base_total) AS e
           FROM {SEGMENT_SIZES})"""
+
+
+def _sliced(rows: str, month: str) -> str:
+    """Every slice's count in every bin. ``free`` has a bit for each dimension that it leaves free."""
+    banded = f"(SELECT *, {BAND} AS band FROM {rows})"
+    return f"""(
+        SELECT {month} feature, bin_no, portfolio, branch_id, band, grouping(portfolio, branch_id, band) AS free,
+               count(*) AS n
+        FROM {feature_values(banded, f"{month} portfolio, branch_id, band")} JOIN bins USING (feature)
+        WHERE value >= bin_low AND (value < bin_high OR (value = bin_high AND bin_no = last_bin))
+        GROUP BY {month} feature, bin_no, CUBE (portfolio, branch_id, band)
+        HAVING free < 7 AND free = 4 * (portfolio IS NULL)::INT + 2 * (branch_id IS NULL)::INT + (band IS NULL)::INT)"""
+
+
+def _slice_index(expected: str, actual: str) -> str:
+    a, e = (f"IF({x} = 0, 1e-4, {x} / {x}_total)" for x in (actual, expected))
+    return f"CASE WHEN sum({expected}) > 0 AND sum({actual}) > 0 THEN sum(({a} - {e}) * ln({a} / {e})) END"
+
+
+DRIFT_ROOT_CAUSES = f"""
+    WITH bins AS MATERIALIZED (SELECT *, max(bin_no) OVER (PARTITION BY feature) AS last_bin FROM ({PSI_BIN_SHARES})),
+    alerts AS MATERIALIZED (SELECT month_start, feature, psi FROM ({PSI_BY_MONTH}) WHERE psi > 0.20),
+    was AS (SELECT *, (portfolio, branch_id, band)::VARCHAR AS slice FROM {_sliced("borrowers", "")}),
+    now AS MATERIALIZED (
+        SELECT *, (portfolio, branch_id, band)::VARCHAR AS slice FROM {_sliced(APPLICATIONS, "month_start,")}),
+    grid AS (
+        SELECT slices.*, psi, bin_no, coalesce(was.n, 0) AS e, coalesce(now.n, 0) AS a,
+               expected_n - e AS other_e, actual_n - a AS other_a
+        FROM (SELECT DISTINCT month_start, feature, portfolio, branch_id, band, slice FROM now) slices
+        JOIN {bin_shares(_expected("feature"), _actual("month_start, feature"), "feature", "(FROM alerts)")}
+            USING (month_start, feature)
+        LEFT JOIN was USING (feature, bin_no, slice) LEFT JOIN now USING (month_start, feature, bin_no, slice)),
+    totals AS (
+        SELECT *, sum(e) OVER own AS e_total, sum(a) OVER own AS a_total,
+               sum(other_e) OVER own AS other_e_total, sum(other_a) OVER own AS other_a_total
+        FROM grid WINDOW own AS (PARTITION BY month_start, feature, slice))
+    SELECT *, CASE WHEN psi_without IS NOT NULL THEN rank() OVER (
+                  PARTITION BY month_start, feature ORDER BY round(psi_without, 9) NULLS LAST)::INT END AS place
+    FROM (SELECT month_start, feature, portfolio, branch_id, band, psi, sum(e)::BIGINT AS expected_n,
+                 sum(a)::BIGINT AS actual_n, {_slice_index("e", "a")} AS slice_psi,
+                 {_slice_index("other_e", "other_a")} AS psi_without
+          FROM totals WHERE 100 * a_total >= a_total + other_a_total
+          GROUP BY month_start, feature, portfolio, branch_id, band, psi)"""
