@@ -39,11 +39,7 @@ def out_of_time_backtest(
 ) -> DataFrame:
     """Measure both models of the release on the borrowers and on later, matured applications."""
     tables = Tables(spark, data_dir)
-    borrowers = spread(tables.borrowers(), "borrower_id")
-    matured = tables.matured_applications(*FEATURES, before=matured_before)
-    cohorts = borrowers.selectExpr("'development' AS cohort", LABEL, *FEATURES).union(
-        matured.selectExpr("'out_of_time' AS cohort", LABEL, *FEATURES)
-    )
+    cohorts = backtest_cohorts(tables, matured_before)
     scored = stack_scores(Release.current(tables, release_dir).with_both_scores(cohorts), ["tree", "linear"])
     return (
         evaluate(scored, ["model_id", "cohort"])
@@ -52,6 +48,15 @@ def out_of_time_backtest(
     )
 
 
+def backtest_cohorts(tables: Tables, matured_before: datetime) -> DataFrame:
+    """The label and features of the borrowers and of the matured applications, told apart by ``cohort``."""
+    borrowers = spread(tables.borrowers(), "borrower_id")
+    matured = tables.matured_applications(*FEATURES, before=matured_before)
+    return borrowers.selectExpr("'development' AS cohort", LABEL, *FEATURES).union(
+        matured.selectExpr("'out_of_time' AS cohort", LABEL, *FEATURES)
+    )
+
+
 def retrain_on_matured_outcomes(
     spark: SparkSession,
     data_dir: str,
