@@ -5,6 +5,7 @@ They use the release among the input tables, or with ``release_dir`` the one las
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewarden.features import EXPECTED_SIGNS, FEATURES, SEED
 from scorewarden.models.champion import ChampionSettings, saved_ensemble, with_champion_log_odds
@@ -12,6 +13,9 @@ from scorewarden.models.release import Release
 from scorewarden.operators import attribution, sensitivity
 from scorewarden.operators.cleaning import assign_bands
 from scorewarden.operators.frames import cached, spread
+from scorewarden.operators.interactions import interaction_summary
+from scorewarden.operators.neighbours import nearest_neighbours
+from scorewarden.operators.reasons import counterfactuals, feature_reasons, reason_summary
 from scorewarden.operators.splitting import seeded_sample
 from scorewarden.operators.trees import TreeEnsemble
 from scorewarden.plans.training import development_sample, fit_and_save, standard_learners
@@ -42,6 +46,12 @@ def shap_importance(spark: SparkSession, data_dir: str, release_dir: str | None
     return attribution.shap_importance(effects)
 
 
+def shap_interactions(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
+    """Show which pairs of terms act together, by splitting all borrowers' attributions into their interactions."""
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
+    return interaction_summary(release.segmented(borrowers), release.ensemble)
+
+
 def sampled_shap_importance(
     spark: SparkSession, data_dir: str, size: int = 2000, seed: int = SEED, release_dir: str | None = None
 ) -> DataFrame:
@@ -49,6 +59,7 @@ def sampled_shap_importance(
     tables = Tables(spark, data_dir)
     release = Release.current(tables, release_dir)
     sample = seeded_sample(tables.borrowers(), "borrower_id", size, seed)
+    sample = sample.repartition(spark.sparkContext.defaultParallelism, "borrower_id")
     effects = attribution.term_effects(release.explain(sample), release.ensemble)
     return effects.selectExpr("term", "n AS sample_n", "mean_abs")
 
@@ -88,6 +99,41 @@ def high_risk_reasons(
     )
 
 
+def reason_code_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reasons: int = 3, release_dir: str | None = None
+) -> DataFrame:
+    """Trace every predicted default to the applicant's features, and test whether those really raise the score.
+
+    Writes the table ``reasons``, with each reason's attribution and what its application scores without it.
+    """
+    tables = Tables(spark, data_dir)
+    release = Release.current(tables, release_dir)
+    features = [name for name in release.inputs if name in FEATURES]
+    inputs = release.stored_inputs(tables.applications(*FEATURES)).withColumn("given", F.struct(*release.inputs))
+    risky = release.scored_inputs(inputs).where("predicted_default = 1")
+    explained = attribution.shap_values(risky, release.ensemble, ["application_id", "given", "log_odds", "tree_score"])
+    cited = feature_reasons(explained, release.ensemble, features, reasons).selectExpr("* EXCEPT (given)", "given.*")
+    tested = counterfactuals(cited, release.scored_inputs, release.inputs, release.fills).drop(*release.inputs)
+    written = Outputs.of_job(tables, "reason_code_validation", output_dir).table("reasons", tested)
+    return reason_summary(written, features, reasons)
+
+
+def similar_borrower_check(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
+    """Compare every borrower's segment, score and decision with those of the most similar other borrower."""
+    release, borrowers = _release_and_borrowers(spark, data_dir, release_dir)
+    compared = ["segment_id", "tree_score", "predicted_default"]
+    return nearest_neighbours(release.with_tree_score(borrowers), release.inputs, "borrower_id", compared).selectExpr(
+        "borrower_id",
+        "segment_id",
+        "tree_score",
+        "neighbour.borrower_id AS neighbour_id",
+        "distance",
+        "neighbour.segment_id AS neighbour_segment_id",
+        "neighbour.tree_score AS neighbour_score",
+        "predicted_default <> neighbour.predicted_default AS decision_differs",
+    )
+
+
 def explain_trained_champion(
     spark: SparkSession,
     data_dir: str,

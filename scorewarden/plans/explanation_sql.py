@@ -2,10 +2,12 @@
 
 from scorewarden.plans.shared_sql import (
     APPLICANT_FACTORS,
+    APPLICATIONS,
     BAND,
     BASE_VALUE,
     BORROWER_FACTORS,
     NODES,
+    TERMS,
     input_values,
     metrics,
     rounded,
@@ -15,12 +17,12 @@ from scorewarden.plans.shared_sql import (
 )
 
 
-def _attributions(factors: str, key: str) -> str:
-    """Shapley values from their definition, leaf by leaf, with sets of terms as bit masks.
+def _leaf_games(factors: str, key: str) -> str:
+    """Common tables that end in ``shapley``, the values from their definition, with sets of terms as bit masks.
 
     ``pattern`` is the set of a leaf's conditions that a row meets and ``known`` a coalition.
     """
-    return f"""(
+    return f"""
         WITH RECURSIVE tree_nodes AS MATERIALIZED {NODES},
         climbs(tree_id, leaf, node, term, threshold, goes_left, share) AS (
             SELECT tree_id, node, node, NULL::VARCHAR, NULL::DOUBLE, true, 1::DOUBLE
@@ -53,11 +55,14 @@ def _attributions(factors: str, key: str) -> str:
         patterns AS (
             SELECT {key}, tree_id, leaf,
                    bit_or(IF(term_value > low AND term_value <= high, flag, 0)) AS pattern
-            FROM row_terms JOIN conditions USING (term) GROUP BY ALL)
-        SELECT * FROM row_terms
-        JOIN (SELECT {key}, term, fsum(payoff) AS attribution
-              FROM patterns JOIN payoffs USING (tree_id, leaf, pattern) GROUP BY ALL)
-        USING ({key}, term))"""
+            FROM row_terms JOIN conditions USING (term) GROUP BY ALL),
+        shapley AS (
+            SELECT {key}, term, fsum(payoff) AS attribution
+            FROM patterns JOIN payoffs USING (tree_id, leaf, pattern) GROUP BY ALL)"""
+
+
+def _attributions(factors: str, key: str) -> str:
+    return f"({_leaf_games(factors, key)} SELECT * FROM row_terms JOIN shapley USING ({key}, term))"
 
 
 _BORROWER_ATTRIBUTIONS = _attributions(BORROWER_FACTORS, "borrower_id")
@@ -169,3 +174,58 @@ MONOTONICITY = f"""
           FROM {tree_scores(segmented(_SWEPT_INPUTS, "borrower_id, swept, grid_no, grid_value"))}
           WINDOW sweep AS (PARTITION BY borrower_id, swept ORDER BY grid_no))
     GROUP BY ALL"""
+
+TERM_INTERACTIONS = f"""
+    {_leaf_games(BORROWER_FACTORS, "borrower_id")},
+    coalitions AS (
+        SELECT tree_id, leaf, pattern, c.term AS term_a, d.term AS term_b,
+               known + unnest([0, c.flag, d.flag, c.flag + d.flag]) AS known,
+               unnest([1, -1, -1, 1]) * gamma(bit_count(games.known) + 1)
+                   * gamma(c.players - bit_count(games.known) - 1) / gamma(c.players) / 2 AS weight
+        FROM conditions c JOIN conditions d USING (tree_id, leaf) JOIN games USING (tree_id, leaf)
+        WHERE c.flag <> d.flag AND games.known & (c.flag + d.flag) = 0),
+    joint_payoffs AS (
+        SELECT c.tree_id, leaf, pattern, term_a, term_b, sum(leaf_value * weight * reach) AS payoff
+        FROM coalitions c JOIN games USING (tree_id, leaf, pattern, known)
+        JOIN tree_nodes n ON n.tree_id = c.tree_id AND n.node = leaf GROUP BY ALL),
+    joint AS MATERIALIZED (
+        SELECT borrower_id, term_a, term_b, fsum(payoff) AS value
+        FROM patterns JOIN joint_payoffs USING (tree_id, leaf, pattern) GROUP BY ALL),
+    alone AS (
+        SELECT borrower_id, term, term, attribution - coalesce(sum(value), 0)
+        FROM shapley LEFT JOIN (SELECT borrower_id, term_a AS term, value FROM joint) USING (borrower_id, term)
+        GROUP BY borrower_id, term, attribution)
+    SELECT term_a, term_b, avg(value) AS mean_value, avg(abs(value)) AS mean_abs, max(abs(value)) AS max_abs
+    FROM (FROM joint UNION ALL FROM alone) JOIN {TERMS} a ON a.term = term_a JOIN {TERMS} b ON b.term = term_b
+    WHERE a.term_no <= b.term_no GROUP BY ALL"""
+
+_CITED = f"""(
+    SELECT application_id, log_odds AS old_log_odds, score AS old_score, feature AS cited_feature,
+           row_number() OVER (PARTITION BY application_id ORDER BY round(sum(share), 9) DESC, feature_no)::INT AS place
+    FROM (SELECT application_id, log_odds, score, attribution / len(string_split(term, '*')) AS share,
+                 replace(unnest(string_split(term, '*')), '_missing', '') AS feature
+          FROM {_attributions(_HIGH_RISK, "application_id")})
+    JOIN feature_specs USING (feature) GROUP BY application_id, log_odds, score, feature, feature_no
+    HAVING round(sum(share), 9) > 0 QUALIFY place <= 3)"""
+_WITHOUT_REASON = f"""(
+    SELECT * REPLACE (CASE feature WHEN cited_feature THEN fill_value WHEN cited_feature || '_missing' THEN 0
+                      ELSE x END AS x)
+    FROM {input_values(APPLICATIONS, "application_id")} JOIN {_CITED} USING (application_id))"""
+
+REASON_TESTS = f"""
+    SELECT feature, place, count(score) AS cited, count(*) FILTER (old_log_odds - log_odds > 1e-9) AS confirmed,
+           count(*) FILTER (score < 0.5) AS cleared, avg(old_score - score) AS mean_drop
+    FROM (SELECT feature, unnest([1, 2, 3]) AS place FROM feature_specs WHERE feature NOT LIKE '%missing')
+    LEFT JOIN (
+        SELECT *, cited_feature AS feature
+        FROM {tree_scores(segmented(_WITHOUT_REASON, "application_id, cited_feature, place, old_log_odds, old_score"))})
+        USING (feature, place)
+    GROUP BY ALL"""
+
+SIMILAR_BORROWERS = f"""
+    WITH scored AS MATERIALIZED (SELECT *, factors[:12] AS inputs FROM {tree_scores(BORROWER_FACTORS)})
+    SELECT a.borrower_id, a.segment_id, a.score AS tree_score, b.borrower_id AS neighbour_id,
+           list_distance(a.inputs, b.inputs) AS distance, b.segment_id AS neighbour_segment_id,
+           b.score AS neighbour_score, (a.score >= 0.5) <> (b.score >= 0.5) AS decision_differs
+    FROM scored a JOIN scored b ON a.borrower_id <> b.borrower_id
+    QUALIFY row_number() OVER (PARTITION BY a.borrower_id ORDER BY round(distance, 9), neighbour_id) = 1"""

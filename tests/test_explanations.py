@@ -1,12 +1,16 @@
 """Attributions against the definition of Shapley values, and sensitivity on a known model."""
 
-from itertools import permutations, product
+from itertools import combinations, permutations, product
+from math import factorial
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from scorewarden.operators import attribution, sensitivity
+from scorewarden.operators.interactions import interaction_summary, interaction_values
+from scorewarden.operators.reasons import counterfactuals, feature_reasons
 from scorewarden.operators.trees import Node, TreeEnsemble, with_log_odds
 from tests.support import from_columns
 
@@ -65,11 +69,75 @@ def test_attributions_are_shapley_values_also_on_thresholds_and_repeated_splits(
         assert ensemble.base_value + sum(row.attributions) == approx(row.log_odds, abs=1e-12)
 
 
+def interaction_by_subsets(ensemble, values, pair):
+    def output(terms):
+        known = {term: values[term] for term in terms}
+        return sum(expected_output(tree, tree[0], known) for tree in ensemble.trees)
+
+    (one, other), rest = pair, [term for term in ensemble.terms if term not in pair]
+    return sum(
+        (output([*x, one, other]) - output([*x, one]) - output([*x, other]) + output(x))
+        * (factorial(size) * factorial(len(rest) - size) / factorial(len(rest) + 1) / 2)
+        for size in range(len(rest) + 1)
+        for x in combinations(rest, size)
+    )
+
+
+def test_interactions_match_subset_enumeration_and_add_up_to_the_attributions_over_many_blocks(spark):
+    random = np.random.default_rng(7)
+    ensemble = TreeEnsemble([random_tree(random, depth) for depth in (0, 1, *[7] * 50)], TERMS)
+    rows = from_columns(spark, a=[-2.0, 0.0, 1.0, 2.5], b=[1.0, -0.5, 1.0, 0.0])
+    lines = interaction_values(rows, ensemble, ["a"]).collect()
+    assert ensemble.n_nodes > 2048
+    for row in attribution.shap_values(rows, ensemble, ["a"]).collect():
+        values = dict(zip(ensemble.terms, row.term_values))
+        found = {(line.term_a, line.term_b): line.value for line in lines if line.a == row.a}
+        for pair in combinations(ensemble.terms, 2):
+            assert found[pair] == approx(interaction_by_subsets(ensemble, values, pair), abs=1e-11)
+        sums = [sum(value for pair, value in found.items() if term in pair) for term in ensemble.terms]
+        assert sums == approx(row.attributions, abs=1e-11) == shapley_by_permutations(ensemble, values)
+
+    for *pair, mean, mean_abs, max_abs in interaction_summary(rows, ensemble).collect():
+        own = np.array([line.value for line in lines if [line.term_a, line.term_b] == pair])
+        assert [mean, mean_abs, max_abs] == approx([own.mean(), np.abs(own).mean(), np.abs(own).max()])
+    assert interaction_summary(rows.limit(0), ensemble).count() == 0
+
+
+def stump(term, rise):
+    leaves = (Node(None, None, None, None, value, 1) for value in (-rise, rise))
+    return [Node(term, 0.0, 1, 2, None, 2), *leaves]
+
+
+def test_terms_on_no_common_path_do_not_interact_and_a_path_of_too_many_terms_is_refused(spark):
+    additive = TreeEnsemble([stump("a", 1.0), stump("b", 2.0)], TERMS)
+    found = interaction_summary(from_columns(spark, a=[1.0], b=[-1.0]), additive)
+    assert sorted(found.collect()) == [("a", "a", 1, 1, 1), ("b", "b", -2, 2, 2)]
+    names = [f"x{i}" for i in range(13)]
+    chain = [x for i, name in enumerate(names) for x in (Node(name, 0.0, 2 * i + 1, 2 * i + 2, None, 14 - i), stump("", 0)[1])]
+    with pytest.raises(ValueError, match="at most 12 different terms"):
+        len(TreeEnsemble([[*chain, stump("", 0)[1]]], names).pairs)
+
+
+def test_reasons_halve_products_take_in_flags_and_leave_out_the_segment(spark):
+    inputs, terms = ["age", "income", "income_missing"], ["age", "income_missing", "woe", "age*income", "income*woe"]
+    ensemble = TreeEnsemble([stump(term, 1.0) for term in terms], terms)
+    explained = from_columns(spark, attributions=[[-0.5, 0.25, 9.0, 2.0, 1.0]], age=[2.0], income=[5.0], income_missing=[1])
+    reasons = feature_reasons(explained, ensemble, ["age", "income"], 3)
+
+    def model(rows):
+        return rows.withColumn("log_odds", F.expr("3 * income_missing - age")).withColumn("tree_score", F.expr("log_odds"))
+
+    tested = counterfactuals(model(reasons), model, inputs, {"age": 1.0, "income": 5.0})
+    found = tested.select("place", "feature", "attribution", "new_log_odds", "confirmed", "cleared")
+    assert sorted(found.collect()) == [(1, "income", 1.75, -2, True, True), (2, "age", 0.5, 2, False, False)]
+
+
 def test_a_model_without_splits_has_nothing_to_attribute(spark):
     ensemble = TreeEnsemble([[Node(None, None, None, None, -2.0, 10)]], TERMS)
     explained = attribution.shap_values(from_columns(spark, a=[1.0]), ensemble)
     row = attribution.shap_breakdown(explained, ensemble).first()
     assert (row.log_odds, row.positive_sum, row.negative_sum, row.top_term) == (-2, 0, 0, None)
+    assert interaction_summary(from_columns(spark, a=[1.0]), ensemble).count() == 0
 
 
 def test_opposite_moves_cancel_in_the_sensitivity_rank(spark):

@@ -101,6 +101,11 @@ STATEMENTS = {
     profiling.input_screening: profiling_sql.INPUT_SCREENING,
     explanation.monotonicity_check: explanation_sql.MONOTONICITY,
     live.champion_lift_test: live_sql.CHAMPION_LIFT,
+    drift.drift_root_causes: drift_sql.DRIFT_ROOT_CAUSES,
+    live.isotonic_recalibration: live_sql.ISOTONIC_SCORES,
+    explanation.shap_interactions: explanation_sql.TERM_INTERACTIONS,
+    explanation.reason_code_validation: explanation_sql.REASON_TESTS,
+    explanation.similar_borrower_check: explanation_sql.SIMILAR_BORROWERS,
     monthly.monthly_monitoring_run: monthly_sql.MONITORING_HISTORY,
     arrivals.stream_file_intake: arrivals_sql.FILE_TALLIES,
     arrivals.stream_score_applications: arrivals_sql.SCORED_APPLICATIONS,
