@@ -1,5 +1,6 @@
 """Training is repeatable, and a published release scores like its models and replaces the last one whole."""
 
+import shutil
 from dataclasses import replace
 from functools import partial
 
@@ -15,13 +16,16 @@ from scorewarden.models.imputers import RegressorSettings, fit_model_imputer
 from scorewarden.models.release import Release, ReleaseShelf
 from scorewarden.models.steps import score
 from scorewarden.operators import trees
-from scorewarden.plans import explanation, scoring
+from scorewarden.plans import drift, drift_sql, explanation, monthly_sql, scoring, scoring_sql
 from scorewarden.plans.publishing import publish_release
+from scorewarden.plans.rollout import monitor_new_release
+from scorewarden.plans.shared_sql import APPLICATIONS
 from scorewarden.session import concurrently
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import Tables
+from scorewarden.streaming import monitors, monitors_sql
 from scorewarden.streaming.arrivals import stream_score_applications
-from tests.support import pairwise_auc, read_report, to_pandas
+from tests.support import assert_same_rows, pairwise_auc, read_report, run_sql, to_pandas
 
 FEW_TREES = ChampionSettings(trees=3, learning_rate=0.3, segment_starts=2)
 
@@ -59,6 +63,64 @@ def test_scoring_reason_and_sensitivity_jobs_use_the_published_release(spark, pu
     assert sensitivity.base_auc[0] == approx(pairwise_auc(borrowers.defaulted, borrowers.tree_score))
 
 
+def with_release(data_dir, release_folder, target):
+    """A copy of the tables in which a published release is the stored one."""
+    release = ("feature_specs.parquet", "segment_centres.parquet", "boosted_trees.parquet")
+    shutil.copytree(data_dir, target, ignore=shutil.ignore_patterns(*release))
+    for name in release:
+        shutil.copytree(release_folder / name, target / name)
+    return target
+
+
+def test_monitors_switch_to_a_published_release_without_mixing_their_state(spark, published, awkward_dir, tmp_path):
+    shelf = shutil.copytree(published[0], tmp_path / "shelf", ignore=shutil.ignore_patterns("feature_specs.parquet"))
+    specs = spark.read.parquet(f"{published[0]}/releases/1/feature_specs.parquet")
+    lower_cap = F.expr("IF(feature = 'age', 45, lower_cap)")
+    specs.withColumn("lower_cap", lower_cap).write.parquet(f"{shelf}/releases/1/feature_specs.parquet")
+    renewed = with_release(awkward_dir, shelf / "releases/1", tmp_path / "tables")
+
+    def check_batch(job, statement):
+        assert_same_rows(job(spark, awkward_dir, release_dir=shelf).toArrow(), run_sql(statement, renewed))
+
+    def check_stream(job, statement):
+        for release_dir, tables in ((None, awkward_dir), (shelf, renewed), (None, awkward_dir)):
+            found = job(spark, awkward_dir, tmp_path / job.__name__, release_dir=release_dir)
+            assert_same_rows(found.toArrow(), run_sql(statement, tables))
+
+    concurrently(
+        spark,
+        partial(check_batch, drift.psi_by_month, drift_sql.PSI_BY_MONTH),
+        partial(check_batch, drift.data_quality_by_month, drift_sql.DATA_QUALITY_BY_MONTH),
+        partial(check_batch, drift.segment_drift, drift_sql.SEGMENT_DRIFT),
+        partial(check_stream, monitors.stream_psi_alerts, monitors_sql.PSI_ALERTS),
+        partial(check_stream, monitors.stream_daily_data_quality, monitors_sql.DAILY_DATA_QUALITY),
+        partial(check_stream, monitors.stream_segment_mix, monitors_sql.SEGMENT_MIX),
+    )
+
+
+def test_both_releases_are_monitored_as_their_own_tables_say(spark, published, awkward_dir, tmp_path):
+    trained = to_pandas(monitor_new_release(spark, awkward_dir, tmp_path / "state", settings=replace(FEW_TREES, seed=7)))
+    found = to_pandas(monitor_new_release(spark, awkward_dir, tmp_path / "state", release_dir=published[0]))
+    assert len(list(tmp_path.glob("state/release-*/history"))) == 3 and len(trained) == len(found)
+
+    folders = {"stored": awkward_dir, "new": with_release(awkward_dir, published[0] / "releases/1", tmp_path / "tables")}
+    by_month = f"FROM ({scoring_sql.APPLICATION_SCORES}) JOIN {APPLICATIONS} USING (application_id) ORDER BY 1"
+    scores = {name: run_sql(by_month, folder).to_pandas() for name, folder in folders.items()}
+    flipped = scores["stored"].predicted_default != scores["new"].predicted_default
+    monitored = f"""
+        FROM ({drift_sql.SEGMENT_DRIFT})
+        JOIN (SELECT * EXCLUDE (n) FROM ({monthly_sql.MONITORING_HISTORY})) USING (month_start) ORDER BY 1, 2"""
+    for name, folder in folders.items():
+        groups = scores[name].assign(flipped=flipped).groupby(["month_start", "segment_id"], as_index=False)
+        decisions = groups.agg(predicted_defaults=("predicted_default", "sum"), flipped=("flipped", "sum"))
+        expected = run_sql(monitored, folder).to_pandas().merge(decisions, how="left")
+        expected = expected.fillna({"predicted_defaults": 0, "flipped": 0})
+        expected = expected.assign(release_name=name, segment_no=expected.segment_id.rank(method="dense"))
+        own = found[found.release_name == name].sort_values(["month_start", "segment_no"], ignore_index=True)
+        pd.testing.assert_frame_equal(own, expected[own.columns], check_dtype=False, rtol=1e-9)
+    assert found.flipped.sum() == 2 * flipped.sum() > 0
+
+
 def test_a_release_beyond_the_limit_does_not_become_current(spark, published, awkward_dir):
     folder, _ = published
     with pytest.raises(RuntimeError, match="release 2 is not current"):
