@@ -8,11 +8,13 @@
 
 ``similar_pairs`` returns every link. ``similarity_groups`` needs only enough of them to connect the
 groups, and so stays about linear on a huge group of near copies: a sweep over each bucket tries every set
-with two promising partners, and after that only pairs from different groups are candidates.
+with two promising partners. After that, a bucket is opened only if sets of different groups may link in it.
+Large open buckets are cut into tiles, so their pairs are spread over many tasks.
 
 NULL texts and texts without words have an empty set and link with nothing. A row with a NULL id cannot
 be named, so it links with nothing either. Rows that share an id are one document, which links through
-any of its texts. Other columns are ignored, and no rows give no rows.
+any of its texts. A task holds one very long text whole, and 200 bytes for each word of a candidate. Other
+columns are ignored, and no rows give no rows.
 """
 
 from collections.abc import Iterator
@@ -27,13 +29,16 @@ from pyspark.sql import functions as F
 from scorewarden.llm.arrays import chunk_slices, chunks, offsets, pack, runs, unpack
 from scorewarden.llm.columns import or_empty
 from scorewarden.llm.components import connected_components
-from scorewarden.llm.corpus import Counted, stored
+from scorewarden.llm.corpus import Counted, shuffle_partitions, stored
 from scorewarden.llm.prefixes import SKETCH_WORDS, Frequencies, Similarity, parity_sketches, scramble
 from scorewarden.operators.frames import checkpoint
 
 FREQUENCY_CELLS = 1 << 22
 _CELLS_PER_ROW = 1 << 15
 _SETS_PER_PART = 512
+_SETS_PER_TILE_SIDE = 2048
+_OFFERS_PER_SET = 4
+_PART = ["signature", "salt"]
 
 
 class SimilarPairs(NamedTuple):
@@ -99,13 +104,13 @@ def similar_pairs(
     n different texts that are all alike have n(n-1)/2 links; ``similarity_groups`` avoids listing them.
     """
     index = _Index(docs, similarity, id_column, text_column, frequency_cells)
-    links = index.verify(Counted.of(index.pairs_across(index.entries.withColumn("component", F.col("id")))))
+    links = index.verify(Counted.of(index.pairs_across(index.open_sets.withColumn("component", F.col("id")))))
     members = index.sets.select(F.col("id").alias(id_column), F.col("representative").alias("representative_id"))
     return SimilarPairs(links.toDF("left_id", "right_id"), members)
 
 
 class _Index:
-    """The ``sets`` of all rows, and the ``entries`` of representatives in buckets where they may find a link."""
+    """The ``sets`` of all rows, and the ``open_sets``: representatives with the entries in which they may link."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, cells: int):
         self.similarity = similarity
@@ -115,40 +120,56 @@ class _Index:
         copied = sets.where(linkable).groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("n"))
         sets = Counted.of(copied.where("n > 1").drop("n")).attach_to(sets, "fingerprint", "left")
         self.sets = sets.withColumn("representative", F.coalesce(F.when(linkable, F.col("first")), "id"))
-        self.representatives = self.sets.where("id = representative")
-        self.entries = stored(self._sweep(), "entries")
+        representatives = self.sets.where("id = representative")
+        self.open_sets = stored(self._sweep(representatives), "open-sets")
+        sketches = representatives.select("id", "size", "sketch").join(self.open_sets, "id", "left_semi")
+        self.sketches = stored(sketches, "sketches")
 
     def components(self) -> Counted:
         """The ``id`` and ``component`` of every document that reaches a smaller id."""
         promising = Counted.of(self._promising_pairs())
         groups = connected_components(self.verify(promising).union(self.sets.select("id", "representative")))
-        entries = self.entries.join(groups.to_join(), "id", "left")
-        remaining = self.pairs_across(entries.withColumn("component", F.coalesce("component", "id")))
+        sets = self.open_sets.join(groups.to_join(), "id", "left")
+        remaining = self.pairs_across(sets.withColumn("component", F.coalesce("component", "id")))
         remaining = Counted.of(remaining.join(promising.to_join(), ["id", "other_id"], "left_anti"))
         return connected_components(groups.rows.union(self.verify(remaining))) if remaining.size else groups
 
-    def pairs_across(self, entries: DataFrame) -> DataFrame:
-        """The candidates between entries of different ``component``.
+    def pairs_across(self, sets: DataFrame) -> DataFrame:
+        """The candidates between sets of different ``component``."""
+        return _ordered(self.meetings(self.open_entries(sets)).where(self._sketches_agree()))
 
-        Members of a bucket's largest component are never paired with each other, not even to be
-        filtered out. The others are first held against the bucket's few distinct sizes and reaches,
-        and meet only those entries whose size and reach allow a link.
+    def open_entries(self, sets: DataFrame) -> DataFrame:
+        """The entries that may fit one of another component, by the least size and most reach of a whole bucket.
+
+        Those come from aggregates, so they hold for a salted bucket too. Members of its ``largest`` component stay
+        only if they may fit one of its ``outsiders``, and a bucket that one group has to itself leaves no entry.
+        """
+        entries = sets.select("id", "size", "component", F.inline("entries"))
+        shares = stored(entries.groupBy(*_PART, "component").agg(F.count("*").alias("n"), *_bounds()), "shares")
+        extent, outside = F.struct(F.sum("n").alias("n"), *_bounds()), F.col("component") != F.col("largest")
+        summary = F.max_by("component", "n").alias("largest"), F.max("salt").alias("parts"), extent.alias("bucket")
+        mixed = shares.groupBy("signature").agg(*summary, (F.min("component") < F.max("component")).alias("mixed"))
+        mixed = checkpoint(mixed.where("mixed AND bucket.size <= bucket.reach").drop("mixed"))
+        outsiders = shares.join(_by_part(mixed), _PART).where(outside & _may_fit("bucket"))
+        buckets = outsiders.groupBy("signature").agg(extent.alias("outsiders")).join(mixed, "signature")
+        fitting = F.when(outside, _may_fit("bucket")).otherwise(_may_fit("outsiders"))
+        entries = entries.join(_by_part(buckets), _PART).where(fitting).drop("salt")
+        return stored(entries.join(self.sketches, ["id", "size"]), "open-entries")
+
+    def meetings(self, entries: DataFrame) -> DataFrame:
+        """The pairs of ``open_entries`` that share a bucket but no component, and whose sizes and reaches fit.
+
+        A bucket's outsiders and its entries are both dealt into parts, and each two parts meet in a tile of their
+        own. There, an outsider is first held against the few distinct sizes and reaches.
         """
-        shares = entries.groupBy("signature", "component").count().groupBy("signature")
-        largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-        mixed = shares.agg(largest, F.count("*").alias("components")).where("components > 1").drop("components")
-        entries = Counted.of(mixed).attach_to(entries, "signature")
-        entries = entries.join(self.representatives.select("id", "size", "sketch"), ["id", "size"])
-        entries = stored(entries.drop("partner"), "open-entries")
-
-        shapes = entries.groupBy("signature", F.col("size").alias("other_size"), F.col("reach").alias("other_reach"))
-        shapes = shapes.agg(F.when(F.min("component") == F.max("component"), F.min("component")).alias("only"))
-        probes = entries.where("component != largest").join(checkpoint(shapes), "signature")
+        probes = _in_tiles(entries.where("component != largest"), dealt="outsiders", copied="bucket")
+        others = _as_other(_in_tiles(entries, dealt="bucket", copied="outsiders").drop("largest"))
+        others, shape = others.withColumnRenamed("other_tile", "tile"), ["tile", "other_size", "other_reach"]
+        lowest, highest = F.min("other_component"), F.max("other_component")
+        shapes = checkpoint(others.groupBy(*shape).agg(F.when(lowest == highest, lowest).alias("only")))
+        probes = probes.repartition(shuffle_partitions(entries.sparkSession), "tile").join(shapes, "tile")
         probes = probes.where("size <= other_reach AND other_size <= reach AND NOT only <=> component")
-        others = _as_other(entries.drop("largest")).withColumnRenamed("other_signature", "signature")
-        pairs = probes.join(others, ["signature", "other_size", "other_reach"])
-        pairs = pairs.where("other_component = largest OR component < other_component")
-        return _ordered(pairs.where(self._sketches_agree()))
+        return probes.join(others, shape).where("other_component = largest OR component < other_component")
 
     def verify(self, candidates: Counted) -> DataFrame:
         """Those pairs of ``id`` and ``other_id`` that link. Only the texts that they name are shuffled with them."""
@@ -156,7 +177,7 @@ class _Index:
 
         @F.arrow_udf("boolean")
         def linked(ones: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array([similarity.links(a.as_py(), b.as_py()) for a, b in zip(ones, others)], pa.bool_())
+            return pa.array(similarity.links((a.as_py(), b.as_py()) for a, b in zip(ones, others)), pa.bool_())
 
         named = Counted.of(candidates.rows.select(F.explode(F.array("id", "other_id")).alias("id")).distinct())
         texts = self.texts.withColumn("text", F.col("text").cast("binary"))
@@ -166,27 +187,29 @@ class _Index:
 
     def _promising_pairs(self) -> DataFrame:
         """Of each set's partners, the nearest by sketch, and a random one that ties the parts of a group together."""
-        sketches = self.representatives.select("id", "size", "sketch")
-        offers = self.entries.select("id", F.col("partner").alias("other_id")).dropna().distinct()
-        offers = offers.join(_as_other(sketches), "other_id").join(sketches, "id").where(self._sketches_agree())
+        offers = self.open_sets.select("id", F.explode("partners").alias("other_id"))
+        offers = offers.join(_as_other(self.sketches), "other_id").join(self.sketches, "id")
+        offers = offers.where(self._sketches_agree())
         dice = F.xxhash64("id", "other_id")
         chosen = F.array(F.min_by("other_id", F.struct(_sketch_distance(), dice)), F.min_by("other_id", dice))
         pairs = offers.groupBy("id").agg(chosen.alias("chosen")).withColumn("other_id", F.explode("chosen"))
         return _ordered(pairs)
 
-    def _sweep(self) -> DataFrame:
-        """Sort each part of each bucket, give entries their best ``partner``, and drop those that can have none.
+    def _sweep(self, sets: DataFrame) -> DataFrame:
+        """One row for every set that may have a link: the ``entries`` that allow one, and a few of their ``partners``.
 
-        An entry's ``reach`` is the largest set that it could link with if this were their first common
-        signature. Two entries fit if each is within the reach of the other. In the order of
-        ``least(size, reach)``, an entry therefore fits an earlier one only if it fits that of longest reach.
+        An entry's ``reach`` is the largest set that it could link with if this were their first common signature.
+        Two entries fit if each is within the reach of the other. In the order of ``least(size, reach)``, an entry
+        therefore fits an earlier one of its part only if it fits that of longest reach, which is its partner. A
+        salted entry may also fit one of another part, so it is judged by the bounds of its whole bucket.
         """
-        percent = self.similarity.percent
-        entries = self.representatives.select("id", "size", F.inline("signatures"))
-        part = Window.partitionBy("signature", "salt")
-        salted = F.col("salt") > 0
-        entries = entries.withColumn("shared", F.count("*").over(part) > 1).where(F.col("shared") | salted)
+        percent, part, salted = self.similarity.percent, Window.partitionBy(*_PART), F.col("salt") > 0
+        entries = sets.select("id", "size", F.inline("signatures"))
         entries = entries.withColumn("reach", F.expr(f"(size - missed) * {100 + percent} DIV {percent} - size"))
+        whole = entries.where(salted).groupBy("signature")
+        whole = Counted.of(_by_part(whole.agg(F.max("salt").alias("parts"), F.struct(*_bounds()).alias("bucket"))))
+        entries = entries.join(whole.to_join(), _PART, "left").where(~salted | _may_fit("bucket")).drop("bucket")
+        entries = entries.withColumn("shared", F.count("*").over(part) > 1).where(F.col("shared") | salted)
 
         start, takes_larger = F.least("size", "reach"), F.col("reach") >= F.col("size")
         order = part.orderBy(start, "size", F.desc("reach"), "id")
@@ -195,7 +218,11 @@ class _Index:
         swept = entries.withColumns({"best": best, "next": F.lead(start).over(order)})
         swept = swept.withColumn("partner", F.when(F.col("best.reach") >= F.col("size"), F.col("best.id")))
         useful = F.col("partner").isNotNull() | (takes_larger & (F.col("next") <= F.col("reach"))) | salted
-        return swept.where(useful).select("signature", "id", "size", "reach", "partner")
+        dice = (F.xxhash64("signature", "id", F.lit(turn)) for turn in range(_OFFERS_PER_SET))
+        drawn = F.array(*(F.min_by("partner", F.when(F.col("partner").isNotNull(), die)) for die in dice))
+        kept = F.collect_list(F.struct("signature", "salt", "reach")).alias("entries")
+        by_set = swept.where(useful).repartition("id").groupBy("id", "size")
+        return by_set.agg(kept, F.array_distinct(F.array_compact(drawn)).alias("partners"))
 
     def _sketches_agree(self) -> Column:
         percent = self.similarity.percent
@@ -259,6 +286,29 @@ def _describe_sets(texts: DataFrame, similarity: Similarity, frequencies: Freque
     )
 
 
+def _bounds() -> list[Column]:
+    return [F.min("size").alias("size"), F.max("reach").alias("reach")]
+
+
+def _may_fit(others: str) -> Column:
+    """Whether an entry may fit any of those whose ``_bounds`` are in the struct ``others``."""
+    return F.expr(f"size <= {others}.reach AND {others}.size <= reach")
+
+
+def _by_part(buckets: DataFrame) -> DataFrame:
+    """A bucket's row once for each ``salt``, so that a join with its entries stays spread."""
+    return buckets.withColumn("salt", F.expr("explode(sequence(least(parts, 1), parts))")).drop("parts")
+
+
+def _in_tiles(entries: DataFrame, dealt: str, copied: str) -> DataFrame:
+    """Put each entry into one part of its own side, ``dealt``, and repeat it for every part of the other."""
+    parts = {side: F.expr(f"{side}.n DIV {_SETS_PER_TILE_SIDE} + 1") for side in (dealt, copied)}
+    entries = entries.withColumn(dealt, F.pmod(F.xxhash64("id", "signature"), parts[dealt]))
+    entries = entries.withColumn(copied, F.explode(F.sequence(F.lit(0), parts[copied] - 1)))
+    address = ["signature", "outsiders", "bucket"]
+    return entries.withColumn("tile", F.xxhash64(*address)).drop(*address)
+
+
 def _sketch_distance() -> Column:
     return F.expr(" + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH_WORDS)))
 

@@ -13,20 +13,22 @@ both ends the prefix and bounds the overlap.
 """
 
 import math
-from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorewarden.llm.arrays import Ragged, hash_words, offsets, ranges, split_words
+from scorewarden.llm.arrays import Ragged, hash_words, offsets, ranges, runs, split_words
 
 SKETCH_WORDS = 16
 # A class starts at this many times the documents of the class before.
 _CLASS_RATIO = 32
+# Candidates come sorted by one of their texts, so few sets need to be remembered.
+_REMEMBERED_SETS = 16
 
 
 class Frequencies(NamedTuple):
@@ -72,11 +74,12 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingles need a word, and the similarity must be from 1 to 100 percent")
 
-    def links(self, one: bytes, other: bytes) -> bool:
-        """Whether two UTF-8 texts link, judged on the shingles themselves rather than on hashes."""
-        ours, theirs = self._shingles(one), self._shingles(other)
-        common = len(ours & theirs)
-        return common > 0 and 100 * common >= self.percent * (len(ours) + len(theirs) - common)
+    def links(self, pairs: Iterable[tuple[bytes, bytes]]) -> Iterator[bool]:
+        """Whether each pair of UTF-8 texts links, judged on the shingles themselves rather than on hashes."""
+        shingles = lru_cache(_REMEMBERED_SETS)(self._shingles)
+        for ours, theirs in (map(shingles, pair) for pair in pairs):
+            common = len(ours & theirs)
+            yield common > 0 and 100 * common >= self.percent * (len(ours) + len(theirs) - common)
 
     def hashed_sets(self, texts: pa.Array) -> Ragged:
         """The distinct 64-bit hashes of each text's shingles, in ascending order."""
@@ -104,31 +107,28 @@ class Similarity:
         if rare >= cover:
             return Signatures(tokens[:cover], np.arange(cover), excess[:cover])
 
-        entries = list(zip(tokens.tolist(), excess.tolist()))
-        found = {token: (missed, frequency) for missed, (token, frequency) in enumerate(entries[:rare])}
+        found = [Signatures(tokens[:rare], np.arange(rare), excess[:rare])]
+        in_triples = (np.arange(rare, len(tokens)) >= below_triples).astype(np.int64)
         for groups in self._group_counts(len(tokens)):
-            earlier, missed = defaultdict(list), rare
-            for place in range(rare, len(entries)):
-                arity = 2 + (place >= below_triples) if groups else 1
-                group = earlier[arity, (entries[place][0] >> 32) % max(groups, 1)]
-                for others in combinations(group, arity - 1):
-                    members, frequency = zip(*others, entries[place])
-                    signature, entry = sum(members) % 2**64, (missed, frequency[0])
-                    found[signature] = min(found.get(signature, entry), entry)
-                group.append(entries[place])
-                missed += len(group) >= arity
-                if missed == cover:
-                    break
-        return Signatures(np.fromiter(found, np.uint64), *np.array(list(found.values())).T)
-
-    def _group_counts(self, size: int) -> set[int]:
-        """The numbers of groups per class that a set of this size may have to use with a partner.
-
-        A pair goes by the power of two below its larger set. A group of each class can hide three common
-        tokens in all, so there must be too few groups to hide the least overlap. 0 means single tokens.
+            arity = 2 + in_triples if min(groups) else np.ones_like(in_triples)
+            group = (tokens[rare:] >> 32).view(np.int64) % np.maximum(groups, 1)[in_triples] * 2 + in_triples
+            for hashes, missed, first in _combinations(tokens[rare:], group, arity, cover - rare):
+                found.append(Signatures(hashes, rare + missed, excess[rare + first]))
+        hashes, missed, frequency = map(np.concatenate, zip(*found))
+        order = np.lexsort((missed, hashes))
+        order = order[runs(hashes[order])[0]]
+        return Signatures(hashes[order], missed[order], frequency[order])
+
+    def _group_counts(self, size: int) -> set[tuple[int, int]]:
+        """The numbers of groups for pairs and for triples that a set of this size may have to use with a partner.
+
+        Two sets go by the power of two below the larger. A group can hide one or two of their common tokens, so
+        there must be too few groups to hide the least overlap. They are shared out so that a set has about as many
+        signatures in either class: a text costs no more once its family has grown. 0 groups mean single tokens.
         """
         scales = (1 << bits for bits in range(size.bit_length() - 1, (100 * size // self.percent).bit_length()))
-        return {min(x - self._least_overlap(x) + 1, (self._least_overlap(x) - 1) // 3) for x in scales}
+        hidden = {min(4 * (x - self._least_overlap(x) + 1), self._least_overlap(x) - 1) for x in scales}
+        return {(max(tokens // 8, 1), max(tokens - max(tokens // 8, 1), 0) // 2) for tokens in hidden}
 
     def _least_overlap(self, size: int) -> int:
         return -(-size * self.percent // 100)
@@ -138,6 +138,23 @@ class Similarity:
         return set(zip(*(words[place:] for place in range(min(self.shingle_words, len(words))))))
 
 
+def _combinations(
+    tokens: np.ndarray, group: np.ndarray, arity: np.ndarray, cover: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The hashes, ``missed`` and first places of the combinations that the first ``cover`` covering tokens complete."""
+    order = np.argsort(group, kind="stable")
+    slot, earlier = np.empty((2, len(tokens)), np.int64)
+    slot[order], earlier[order] = np.arange(len(tokens)), ranges(0, runs(group[order])[1])
+    first = np.flatnonzero(earlier >= arity - 1)[:cover]
+    hashes, missed, members = tokens[first], np.arange(len(first)), 1
+    while len(first):
+        complete = arity[first] == members
+        yield hashes[complete], missed[complete], first[complete]
+        choices = np.where(complete, 0, earlier[first])
+        first = order[ranges(slot[first] - choices, choices)]
+        hashes, missed, members = np.repeat(hashes, choices) + tokens[first], np.repeat(missed, choices), members + 1
+
+
 def parity_sketches(sets: Ragged) -> Ragged:
     """``SKETCH_WORDS`` words per set, in which each token flips one bit.
 

@@ -41,6 +41,15 @@ def test_frequent_tokens_are_indexed_in_combinations_of_linear_number():
     assert len(frequent) < 2 * len(tokens) and not np.isin(frequent, tokens).any()
 
 
+@pytest.mark.parametrize("size", [150, 600, 900, 5000])
+def test_a_set_has_about_as_many_signatures_in_pairs_as_in_triples(size):
+    sets = np.sort(np.random.default_rng(0).integers(0, 2**64, (20, size), np.uint64))
+    pairs, triples = (
+        sum(len(Similarity().signatures(own, Frequencies(np.array([n]), 0)).hashes) for own in sets) for n in (50, 5000)
+    )
+    assert triples < 1.4 * pairs
+
+
 def smallest_reachable(nodes, edges):
     smallest = {node: node for node in nodes}
     while changed := [(a, b) for a, b in edges if smallest[a] != smallest[b]]:
@@ -91,6 +100,7 @@ def brute_force(rows, width, percent):
 @pytest.mark.parametrize("sets_per_part", [16, 512])
 def test_groups_match_brute_force_with_and_without_salting(spark, monkeypatch, sets_per_part):
     monkeypatch.setattr(jaccard_join, "_SETS_PER_PART", sets_per_part)
+    monkeypatch.setattr(jaccard_join, "_SETS_PER_TILE_SIDE", sets_per_part)
     sets, _, smallest = brute_force(corpus(), 3, 90)
     found = similarity_groups(table(spark, corpus()), Similarity(3, 90))
     assert in_any_order(found.collect()) == in_any_order((i, len(own), smallest[i]) for i, own in sets)
@@ -129,5 +139,21 @@ def test_a_huge_group_of_near_copies_needs_few_verifications_and_leaves_one(spar
     assert sum(verified) < 3 * 2500
 
 
+def test_five_times_the_near_copies_give_about_five_times_the_rows_across_the_frequency_classes(spark, monkeypatch):
+    open_entries, counts = jaccard_join._Index.open_entries, []
+
+    def counting(index, sets):
+        entries = open_entries(index, sets)
+        counts.append(np.array([sets.count() + entries.count(), sets.selectExpr("sum(size(entries))").first()[0]]))
+        return entries
+
+    monkeypatch.setattr(jaccard_join._Index, "open_entries", counting)
+    for copies in (300, 1500):
+        docs = table(spark, [(i, edited(prose(0, 400), 2, i) + f" n{i}") for i in range(copies)])
+        assert drop_near_duplicates(docs).count() == 1
+    joined, swept = counts[1] / counts[0]
+    assert joined < 5.5 and swept < 6
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_groups(table(spark, [])).count() == 0
