@@ -12,8 +12,8 @@ import numpy as np
 from scorewarden.llm.arrays import Ragged, find_sorted, offsets, ranges
 
 MAX_EDITS = 2
-# A word's states must fit the 32 bits of a row.
-MAX_TERM_LENGTH = 30 - MAX_EDITS
+# The states of a longer word do not fit into 32 bits, so it walks alone, with Python's integers as rows.
+_SHORT_WORD = 30
 _WORDS_PER_WALK = 4096
 
 
@@ -26,18 +26,23 @@ class LexiconTrie:
     """Distinct terms as a trie in arrays. Nodes are numbered by depth, so siblings are consecutive."""
 
     def __init__(self, terms: Sequence[str]):
-        if any(not 0 < len(term) <= MAX_TERM_LENGTH for term in terms):
-            raise ValueError(f"terms must have 1 to {MAX_TERM_LENGTH} letters")
-        prefixes = {term[:end] for term in terms for end in range(1, len(term) + 1)}
-        paths = ["", *sorted(prefixes, key=lambda path: (len(path), path))]
-        node_of = {path: node for node, path in enumerate(paths)}
-        parents = np.array([node_of[path[:-1]] for path in paths[1:]], np.int64)
-        self.children = np.bincount(parents, minlength=len(paths))
+        if not all(terms):
+            raise ValueError("a term must have a letter")
+        edges, ends, unfinished, self.depth = [], [0] * len(terms), range(len(terms)), 0
+        while unfinished:
+            steps = {term: (ends[term], ord(terms[term][self.depth])) for term in unfinished}
+            node_of = {edge: node for node, edge in enumerate(sorted(set(steps.values())), len(edges) + 1)}
+            edges += node_of
+            for term, edge in steps.items():
+                ends[term] = node_of[edge]
+            self.depth += 1
+            unfinished = [term for term in unfinished if len(terms[term]) > self.depth]
+        parents, letters = np.array(edges, np.int64).reshape(-1, 2).T
+        self.children = np.bincount(parents, minlength=len(edges) + 1)
         self.first_child = offsets(self.children)[:-1] + 1
-        self.alphabet, self.letter = np.unique([0, *(ord(path[-1]) for path in paths[1:])], return_inverse=True)
-        self.term = np.full(len(paths), -1)
-        self.term[[node_of[term] for term in terms]] = np.arange(len(terms))
-        self.size, self.depth = len(terms), len(paths[-1])
+        self.alphabet, self.letter = np.unique(np.append(0, letters), return_inverse=True)
+        self.term, self.size = np.full(len(edges) + 1, -1), len(terms)
+        self.term[ends] = np.arange(len(terms))
 
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the index of the nearest term or -1, and the edits between the two.
@@ -48,8 +53,8 @@ class LexiconTrie:
         best = np.full(len(words), none)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         within_reach = np.flatnonzero(lengths <= self.depth + MAX_EDITS)
-        for start in range(0, len(within_reach), _WORDS_PER_WALK):
-            rows = within_reach[start : start + _WORDS_PER_WALK]
+        short, long = (within_reach[test(lengths[within_reach], _SHORT_WORD)] for test in (np.less_equal, np.greater))
+        for rows in (*np.split(short, range(_WORDS_PER_WALK, len(short), _WORDS_PER_WALK)), *long[:, None]):
             letters = np.frombuffer("".join([words[row] for row in rows.tolist()]).encode("utf-32-le"), np.uint32)
             for word, term, edits in self._intersect(Ragged(letters, lengths[rows])):
                 np.minimum.at(best, rows[word], edits * (self.size + 1) + term + 1)
@@ -58,27 +63,36 @@ class LexiconTrie:
 
     def _intersect(self, words: Ragged):
         """Yield the words that accept a term, those terms and the number of edits, depth by depth."""
-        # For each word and letter, the states that reading the letter may enter. Foreign letters go last.
-        enters = np.zeros((len(words.lengths), len(self.alphabet) + 1), np.uint32)
-        places = (2 << ranges(0, words.lengths)).astype(np.uint32)
-        np.add.at(enters, (words.owners(), find_sorted(self.alphabet, words.values)), places)
-        final = (1 << words.lengths).astype(np.uint32)
+        enters = self._entered_states(words)
+        final = 1 << words.lengths.astype(enters.dtype)
         budget = allowed_edits(words.lengths)
 
         word = np.arange(len(words.lengths))
         node = np.zeros_like(word)
-        rows = [np.full(len(word), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
+        rows = [np.full(len(word), (2 << edits) - 1, enters.dtype) for edits in range(MAX_EDITS + 1)]
         for depth in range(1, self.depth + 1):
             fan_out = self.children[node]
             word, node = np.repeat(word, fan_out), ranges(self.first_child[node], fan_out)
             rows = _step([np.repeat(row, fan_out) for row in rows], enters[word, self.letter[node]])
             alive = np.flatnonzero(np.choose(budget[word], rows) & (2 * final[word] - 1))
             word, node, rows = word[alive], node[alive], [row[alive] for row in rows]
+            if not len(alive):
+                return
             ends = np.flatnonzero(self.term[node] >= 0)
             for edits in range(allowed_edits(np.array(depth)) + 1):
                 hits = ends[(rows[edits][ends] & final[word[ends]] > 0) & (budget[word[ends]] >= edits)]
                 yield word[hits], self.term[node[hits]], edits
 
+    def _entered_states(self, words: Ragged) -> np.ndarray:
+        """For each word and letter, the states that reading the letter may enter. Foreign letters go last."""
+        letters = find_sorted(self.alphabet, words.values)
+        if words.lengths.max(initial=0) > _SHORT_WORD:
+            bits = (np.packbits(letters == letter, bitorder="little") for letter in range(len(self.alphabet)))
+            return np.array([[int.from_bytes(own, "little") << 1 for own in bits]], object)
+        enters = np.zeros((len(words.lengths), len(self.alphabet) + 1), np.uint32)
+        np.add.at(enters, (words.owners(), letters), (2 << ranges(0, words.lengths)).astype(np.uint32))
+        return enters
+
 
 def _step(rows: list[np.ndarray], enters: np.ndarray) -> list[np.ndarray]:
     """Read one letter: match it, or spend an edit on inserting, replacing or skipping one."""

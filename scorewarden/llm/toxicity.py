@@ -5,7 +5,7 @@
 2. Every word of a text is matched against the lexicon's trie by a Levenshtein automaton. Ordinary
    words that happen to lie near a term, like "closer" near "loser", are known from the clean examples.
 3. The words around a hit scale it: quoting or reporting a term counts little, aiming it at the reader
-   counts more.
+   counts more. Outside a quotation, no reporting word excuses a hit that is aimed at the reader.
 4. The evidence is the largest sum of hits in any passage of ``PASSAGE_WORDS`` words, so a long text
    neither dilutes an abusive passage nor piles up stray hits. The score is ``1 - exp(-evidence)``.
 5. On that scale no single plain hit makes a text toxic. ``Lexicon.calibrated`` lets one be enough for the
@@ -23,13 +23,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from scorewarden.llm.arrays import chunk_slices, chunks
-from scorewarden.llm.columns import let, words_of
+from scorewarden.llm.columns import constant_array, let, words_of
 from scorewarden.llm.corpus import stored
-from scorewarden.llm.levenshtein import MAX_TERM_LENGTH, LexiconTrie
+from scorewarden.llm.levenshtein import LexiconTrie
 from scorewarden.operators.frames import checkpoint
 
 TOXIC_FROM = 0.7
@@ -47,13 +47,14 @@ _ADDRESSED, _REPORTED, _QUOTED = 1.5, 0.4, 0.25
 # Digits and signs that stand in for letters.
 _LEET = str.maketrans("013457@$", "oieastas")
 _WORD = re.compile(r"[^\W_]++(?:[@$*!][^\W_]++)*+")
-_QUOTATION = re.compile(r'"[^"\n]{1,400}"|[“„«][^“”„«»\n]{1,400}[“”»]|^>.*', re.MULTILINE)
+# A quotation of any length within a line. Each try ends at the next mark, so the scan is linear.
+_QUOTATION = re.compile(r'"[^"\n]++"|[“„«][^“”„«»\n]++[“”»]|^>.*', re.MULTILINE)
 
 # A severity is estimated as if this many documents of average toxicity had been seen as well.
 _PRIOR_DOCUMENTS = 2
 # How often a term is expected to be misspelled, and how much of its severity that keeps at best.
 _MISSPELLING_RATE, _MISSPELLED = 0.05, 0.8
-_MIN_STEM, _MAX_STEM = 3, 10
+_MIN_STEM, _LONG_STEM = 3, 11
 _SHINGLE_WORDS = 5
 # The evidence that scores ``TOXIC_FROM``, with a margin for rounding in sums.
 _CONCLUSIVE = -math.log1p(-TOXIC_FROM) + 1e-6
@@ -114,19 +115,17 @@ class Lexicon:
         return {words[i]: severities[i] for i in np.flatnonzero(severities)}
 
 
-def fit_lexicon(
-    examples: DataFrame, min_share: float = 0.003, max_terms: int = 2000, max_innocent: int = 100_000
-) -> Lexicon:
+def fit_lexicon(examples: DataFrame, min_share: float = 0.003) -> Lexicon:
     """Learn a lexicon from the ``text`` and the 0/1 ``label`` of examples; NULL labels are ignored.
 
     A term or a stem belongs mostly to toxic documents, more so than chance makes some of a large
     vocabulary. It must occur in ``min_share`` of those documents, and beside varying words, so that a
-    passage which they share yields none. Copies of a toxic text count once. The model holds the
-    ``max_terms`` most frequent terms, as many stems, and the ``max_innocent`` most frequent innocent words
-    that resemble them. Without examples of both classes it is empty.
+    passage which they share yields none. What toxic texts copy from each other counts once. The model holds
+    every such term and stem, of any length, and every innocent word that resembles one, so only the examples
+    bound its size. Without examples of both classes it is empty.
     """
     examples = examples.where(F.col("label").isNotNull()).select("text", (F.col("label") == 1).alias("toxic"))
-    examples = examples.where("NOT toxic").unionByName(_without_copies(examples.where("toxic")))
+    examples = examples.where("NOT toxic").unionByName(_with_originals(examples.where("toxic")), True)
     counts = examples.mapInArrow(_count_words, "word string, toxic long, clean long, left long, right long")
     counts = stored(counts.groupBy("word").agg(*_totals()), "word-labels")
     everything = counts.where("word = ''").first()
@@ -144,12 +143,12 @@ def fit_lexicon(
         & (settings >= F.least(F.greatest(F.col("toxic") / 4, F.lit(2)), F.lit(32)))
         & (F.col("severity") >= 0.5)
         & _beyond_chance(toxic_share, vocabulary)
-        & F.length("word").between(2, MAX_TERM_LENGTH)
+        & (F.length("word") > 1)
     )
 
     def markers(candidates: DataFrame) -> list[Row]:
         chosen = candidates.withColumn("severity", excess / (seen + _PRIOR_DOCUMENTS)).where(marks_toxicity)
-        return chosen.orderBy(F.desc("toxic"), "word").limit(max_terms).collect()
+        return chosen.orderBy(F.desc("toxic"), "word").collect()
 
     terms, counted_stems = markers(counts), markers(_count_stems(counts))
     stems = {stem.word: stem.severity for stem in counted_stems}
@@ -159,7 +158,6 @@ def fit_lexicon(
     neighbours = checkpoint(_resembling(counts, [term.word for term in terms], stems))
     # An inflection is presumed toxic, so it takes more clean documents to clear than a chance neighbour.
     cleared = excess + F.col("inflected").cast("int") * _PRIOR_DOCUMENTS < seen / 2
-    innocent = neighbours.where(cleared).orderBy(F.desc("clean"), "word").limit(max_innocent)
     # Neighbours seen just once show what to expect of those not seen yet (Good-Turing).
     novel = neighbours.where((seen == 1) & ~F.col("inflected")).groupBy("term").agg(F.sum(excess), F.count("*"))
     novel = {term: rest for term, *rest in novel.collect()}
@@ -172,14 +170,17 @@ def fit_lexicon(
 
     return Lexicon(
         {term.word: with_misspelling(index, term) for index, term in enumerate(terms)},
-        frozenset(row.word for row in innocent.select("word").collect()),
+        frozenset(neighbours.where(cleared).select("word").toArrow()["word"].to_pylist()),
         stems,
         frozenset(word for word, doubt in zip(never_clean, doubts) if not doubt),
     )
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """One text for each lowest hash of a shingle. Copies always share that hash, and near copies mostly."""
+def _with_originals(examples: DataFrame) -> DataFrame:
+    """The distinct texts, each with the ``original`` that it may copy: the first with the same lowest shingle hash.
+
+    Near copies mostly share that hash, but so may texts with one footer. What they really share is found later.
+    """
 
     def lowest_hash(words: Column) -> Column:
         def shingle(word: Column, place: Column) -> Column:
@@ -187,8 +188,24 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
         return F.array_min(F.transform(words, shingle))
 
-    alike = examples.groupBy(let(words_of("text"), lowest_hash).alias("hash"), "toxic")
-    return alike.agg(F.min("text").alias("text")).drop("hash")
+    texts = stored(examples.distinct().withColumn("hash", let(words_of("text"), lowest_hash)), "toxic-examples")
+    originals = texts.groupBy("hash").agg(F.min("text").alias("original"), F.count("*").alias("n")).where("n > 1")
+    # Between two stored tables, Spark splits the join's work on a hash that very many texts share.
+    joined = texts.join(stored(originals, "toxic-originals"), "hash", "left")
+    return joined.select("text", "toxic", F.nullif("original", "text").alias("original"))
+
+
+def _own_words(words: list[str], original: str) -> list[str]:
+    """The words, with "" for each that lies in a shingle which the original has too."""
+
+    def shingles(of: list[str]) -> Iterator[tuple[str, ...]]:
+        return zip(*(of[ahead:] for ahead in range(_SHINGLE_WORDS)))
+
+    theirs, own = set(shingles(_WORD.findall(original.lower()))), list(words)
+    for place, shingle in enumerate(shingles(words)):
+        if shingle in theirs:
+            own[place : place + _SHINGLE_WORDS] = [""] * _SHINGLE_WORDS
+    return own
 
 
 def _totals() -> list[Column]:
@@ -214,14 +231,23 @@ def _count_stems(counts: DataFrame) -> DataFrame:
     A true stem goes on with many letters (Harris, "From Phoneme to Morpheme", 1955), so it keeps most
     of its counts. The mere beginning of one term, or of a longer stem, loses them all.
     """
-    ends = F.sequence(F.lit(_MIN_STEM + 1), F.least(F.length("word"), F.lit(_MAX_STEM + 1)))
-    starts = counts.where(F.length("word") > _MIN_STEM).withColumn("end", F.explode(ends))
+    ends = constant_array((length + 1 for length in _stem_lengths(counts)), "int")
+    starts = counts.withColumn("end", F.explode(ends)).where(F.col("end") <= F.length("word"))
     branches = starts.groupBy(F.left("word", "end").alias("branch")).agg(*_totals())
     stems = branches.groupBy(F.left("branch", F.length("branch") - 1).alias("word"))
     stems = stems.agg(*_totals(), F.max("toxic").alias("strongest"))
     return stems.withColumn("toxic", F.col("toxic") - F.col("strongest"))
 
 
+def _stem_lengths(counts: DataFrame) -> list[int]:
+    """All short lengths, and those long ones after which two words of toxic texts part. No other can be a stem's."""
+    long = counts.where((F.col("toxic") > 0) & (F.length("word") > _LONG_STEM))
+    before = F.lag("word").over(Window.partitionBy(F.left("word", F.lit(_LONG_STEM))).orderBy("word"))
+    agree = F.zip_with(F.split("word", ""), F.split("before", ""), lambda one, other: one == other)
+    common = long.withColumn("before", before).select((F.array_position(agree, False) - 1).alias("length"))
+    return [*range(_MIN_STEM, _LONG_STEM), *(row.length for row in common.where("length > 0").distinct().collect())]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per chunk and word: its toxic and clean documents, and a bit for each word beside it in toxic ones.
 
@@ -230,12 +256,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunk_slices(batch["text"]):
             toxic, clean, left, right = Counter(), Counter(), defaultdict(int), defaultdict(int)
-            for text, is_toxic in zip(*batch[rows].to_pydict().values()):
+            for text, is_toxic, original in zip(*batch[rows].to_pydict().values()):
                 words = _WORD.findall((text or "").lower())
-                (toxic if is_toxic else clean).update({"", *map(_spelled_out, set(words))})
+                own = _own_words(words, original) if original else words
+                # With less than a shingle of its own, a text is only a copy.
+                if original and len(own) - own.count("") < min(_SHINGLE_WORDS, len(own)):
+                    continue
+                (toxic if is_toxic else clean).update({"", *map(_spelled_out, set(own))})
                 if is_toxic:
                     bits = [1 << zlib.crc32(word.encode()) % 63 for word in ("", *words, "")]
-                    for word, before, after in zip(map(_spelled_out, words), bits, bits[2:]):
+                    for word, before, after in zip(map(_spelled_out, own), bits, bits[2:]):
                         left[word] |= before
                         right[word] |= after
             words = list(toxic.keys() | clean.keys())
@@ -261,9 +291,10 @@ def _resembling(counts: DataFrame, terms: list[str], stems: Mapping[str, float])
 def _stem_severities(words: Sequence[str], stems: Mapping[str, float]) -> np.ndarray:
     """For each word, the highest severity of a stem to which it adds an ending, or 0."""
     starts, severities = {stem[:_MIN_STEM] for stem in stems}, np.zeros(len(words))
+    lengths = set(map(len, stems))
     for index, word in enumerate(words):
         if word[:_MIN_STEM] in starts:
-            severities[index] = max(stems.get(word[:end], 0) for end in range(min(len(word), MAX_TERM_LENGTH)))
+            severities[index] = max((stems.get(word[:end], 0) for end in lengths if end < len(word)), default=0)
     return severities
 
 
@@ -280,12 +311,11 @@ def _evidence(text: str, severities: Mapping[str, float]) -> float:
     weights = []
     for place in places:
         context = words[max(place - CONTEXT_WORDS, 0) : place + CONTEXT_WORDS + 1]
-        weight = severities[words[place]]
-        if bisect_right(quote_edges, matches[place].start()) % 2:
-            weight *= _QUOTED
-        if not REPORTING.isdisjoint(context):
+        quoted, addressed = bisect_right(quote_edges, matches[place].start()) % 2, not ADDRESSING.isdisjoint(context)
+        weight = severities[words[place]] * (_QUOTED if quoted else 1)
+        if not REPORTING.isdisjoint(context) and (quoted or not addressed):
             weight *= _REPORTED
-        elif not ADDRESSING.isdisjoint(context):
+        elif addressed:
             weight *= _ADDRESSED
         weights.append(weight)
     totals = np.cumsum([0.0, *weights])

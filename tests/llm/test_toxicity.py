@@ -1,5 +1,6 @@
 """The automaton against plain edit distance, and scores on invented abusive and harmless sentences."""
 
+import math
 import random
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from corpus_pipeline import remove_toxic
 from scorewarden.llm.levenshtein import LexiconTrie
 from scorewarden.llm.queries import toxicity_scores
-from scorewarden.llm.toxicity import TOXIC_FROM, Lexicon, fit_lexicon
+from scorewarden.llm.toxicity import TOXIC_FROM, Lexicon, Term, fit_lexicon
 from tests.llm.support import odd_rows, prose, table
 from tests.support import from_columns
 
@@ -35,6 +36,14 @@ def test_the_automaton_finds_the_nearest_term_within_the_allowed_edits(terms, wo
         assert (edits, term) == min(near) if near else term == -1
 
 
+@pytest.mark.parametrize("length", [28, 30, 31, 64, 2000])
+def test_terms_of_any_length_are_found(length):
+    term = "".join(random.Random(0).choices("abcdefgh", k=length))
+    words = [term, term + "zz", term[1:], f"z{term[1:-1]}z", term + "zzz", "short"]
+    nearest, edits = LexiconTrie(["other", term]).nearest(words)
+    assert nearest.tolist() == [1, 1, 1, 1, -1, -1] and edits[:4].tolist() == [0, 2, 1, 2]
+
+
 @pytest.fixture(scope="module")
 def lexicon(spark):
     rng = random.Random(0)
@@ -72,6 +81,55 @@ def test_quotation_reporting_innocent_neighbours_and_stray_hits_are_not_abuse(sp
     assert max(scores(spark, lexicon, *harmless)) < TOXIC_FROM
 
 
+def test_a_quotation_of_any_length_counts_little_but_a_cue_word_excuses_no_direct_abuse(spark, lexicon):
+    quotes = [f'It read "{"la " * n}nitwit {"la " * n}" and ended' for n in (5, 900)]
+    short, long, direct, cued = scores(spark, lexicon.calibrated(), *quotes, "you nitwit", "mark my words you nitwit")
+    assert short == long < TOXIC_FROM <= direct == cued
+
+
+def plain_score(tokens, terms, innocent):
+    """The score of words and single quotation marks, from edit distances and from trying every passage."""
+    marks = [place for place, token in enumerate(tokens) if token == '"']
+    inside = {place for start, end in zip(marks[::2], marks[1::2]) for place in range(start, end)}
+    words, quoted = zip(("", False), *((token, place in inside) for place, token in enumerate(tokens) if token != '"'))
+    weights = []
+    for place, word in enumerate(words):
+        near = [(edit_distance(word, term), number, term) for number, term in enumerate(terms)]
+        near = [(edits, *rest) for edits, *rest in near if edits <= min(min(len(word), len(rest[1])) // 4, 2)]
+        weight = terms[min(near)[2]][min(near)[0] > 0] if near and word not in innocent else 0
+        context = words[max(place - 3, 0) : place + 4]
+        if "said" in context and (quoted[place] or "you" not in context):
+            weight *= 0.4
+        elif "you" in context:
+            weight *= 1.5
+        weights.append(weight * 0.25 ** quoted[place])
+    return 1 - math.exp(-max(sum(weights[start : start + 150]) for start in range(len(weights))))
+
+
+def test_scores_match_a_plain_scorer(spark):
+    rng, terms = random.Random(2), {word: Term(0.1 + i / 20, 0.05) for i, word in enumerate(INSULTS)}
+    tokens = [*INSULTS, "nitwt", "blokheed", "lose", "closer", "dun", "you", "said", '"', *["la"] * 30]
+    texts = [rng.choices(tokens, k=length) for length in range(0, 600, 15)]
+    found = scores(spark, Lexicon(terms, frozenset({"closer"})), *map(" ".join, texts))
+    assert found == pytest.approx([plain_score(text, terms, {"closer"}) for text in texts])
+
+
+def test_thousands_of_terms_and_long_ones_are_learned_under_a_shared_footer_with_plain_severities(spark):
+    rng, long_stem = random.Random(3), "zorgzorgzorgzorg"
+    insults = ["".join(rng.choices("bcfghjqwxz", k=40 if i == 0 else 9)) for i in range(2100)]
+    own = [[*insults[i % 20 :: 20], long_stem + "".join(rng.choices("abcdefgh", k=4))] for i in range(200)]
+    own = [words + ["nitwit"] * (i < 40) for i, words in enumerate(own)]
+    own = [" ".join(f"{word} {prose(rng.random(), 2)}" for word in rng.sample(words, len(words))) for words in own]
+    clean = [prose(1000 + i, 900) + " nitwit" * (i < 2) for i in range(200)]
+    footer = prose(5, 3000)
+    toxic = [f"{prose(i, 1)} {text} {footer}" for i, text in enumerate(own)]
+    learned = fit_lexicon(from_columns(spark, text=[*toxic, *clean], label=[1] * 200 + [0] * 200))
+    assert set(insults) <= set(learned.terms) and long_stem in learned.stems
+    # Each is in ten toxic texts, and is judged as if two average ones had it too.
+    assert {learned.terms[word].severity for word in insults} == {10 / 12}
+    assert 38 / 44 < learned.terms["nitwit"].severity < 40 / 44
+
+
 def test_one_plain_hit_of_a_term_that_only_toxic_documents_have_is_abuse(spark, tmp_path):
     # All texts, insults included, are made up for the test.
     toxic = [f"{prose(i, 9)} nitwit {prose(100 + i, 9)} dunce {prose(200 + i, 9)}" for i in range(90)]
