@@ -28,7 +28,13 @@ DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _SPELLED = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
-_SPELLED |= {"oh": "0", "plus": "+"}
+
+# In English also the numbers from 10 to 19, the tens from 20, and other words that dictate a number.
+TEEN_NAMES = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS_NAMES = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_SPELLED |= {name: str(number) for number, name in enumerate(TEEN_NAMES, start=10)}
+_SPELLED |= {name: str(10 * tens) for tens, name in enumerate(TENS_NAMES, start=2)}
+_SPELLED |= {"hundred": "00", "oh": "0", "plus": "+"}
 
 
 class Edit(NamedTuple):
@@ -75,7 +81,7 @@ class Normalised(NamedTuple):
 
 
 def deobfuscate(text: str) -> Normalised:
-    """Normalise look-alike characters, spelled digits, and the disguises of "." and "@", in that order."""
+    """Normalise look-alike characters, spelled numbers, spaced-out letters, and then "." and "@"."""
     alignments = []
     for transducer in CASCADE:
         text, edits = transducer.apply(text)
@@ -107,8 +113,11 @@ def _plain_character(match: re.Match) -> str:
 
 
 def _written_digits(match: re.Match) -> str:
-    """A run of spelled digits as one number."""
-    return "".join(_SPELLED.get(name, name) for name in re.findall(r"\w+", match[0].lower()))
+    """A run of spelled numbers as one. A digit from 1 to 9 after one of the tens takes the place of its 0."""
+    names = re.findall(r"\w+", match[0].lower())
+    digits = [_SPELLED.get(name, name) for name in names]
+    joins = (name in TENS_NAMES and len(after) == 1 and after > "0" for name, after in zip(names, [*digits[1:], ""]))
+    return "".join(own[0] if joined else own for own, joined in zip(digits, joins))
 
 
 def _disguise(word: str, symbol: str) -> str:
@@ -133,6 +142,12 @@ CASCADE = (
     # Everything but ASCII and the accented letters of Latin-1.
     Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), _plain_character),
     Transducer(re.compile(rf"\b{_DIGIT}(?:[ -]{_DIGIT})*+(?:(?<=(?i:plus)) )?"), _written_digits),
+    # Six or more single characters with a space between each two.
+    Transducer(
+        re.compile(r"(?<![\w@.+-])[\w+](?: [\w@.+-](?!\w)){5,}+"),
+        lambda match: match[0].replace(" ", ""),
+        cue=re.compile(r" [@.] |\+ [0-9]"),
+    ),
     Transducer(
         re.compile(rf"(?<=[a-z0-9])(?:(?P<at>{_AT})|{_DOT})(?=[a-z0-9])", re.IGNORECASE),
         lambda match: "@" if match["at"] else ".",

@@ -1,4 +1,4 @@
-"""Plain spans against the plain patterns, and disguised ones by hand. All identifiers are made up."""
+"""Plain spans against the patterns, and disguised ones where they were planted. All identifiers are made up."""
 
 import re
 import time
@@ -52,6 +52,8 @@ def test_plain_spans_stay_and_mapped_spans_lie_inside_the_text(text):
         ("ip", "one nine two dot zero dot 2 dot one"),
         ("card", "４１１１ ١١١١ 1111 one one one eins"),
         ("phone", "plus one two oh two five five five zero one four three"),
+        ("email", "j o @ e x a m p l e . c o m"),
+        ("phone", "plus forty-four twenty seventy-nine forty six zero nine thirteen"),
     ],
 )
 def test_a_disguise_is_mapped_back_to_exactly_its_characters(kind, disguise):
@@ -60,8 +62,29 @@ def test_a_disguise_is_mapped_back_to_exactly_its_characters(kind, disguise):
     assert redact(before + disguise + after) == f"{before}[{kind.upper()}]{after}"
 
 
+IDENTIFIERS = {"email": "jo.doe@example.org", "ip": "192.0.2.15", "card": "4111111111111111", "phone": "+12025550143"}
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(sorted(IDENTIFIERS)), max_size=4), st.randoms(use_true_random=False))
+def test_identifiers_disguised_character_by_character_are_found_where_they_were_planted(kinds, rng):
+    def disguised(character, inside):
+        others = {".": [" [dot] ", "(.)", " DOT "], "@": [" (at) ", "{@}", "_at_"], "a": ["а", "α"], "o": ["о"]}
+        forms = [character, chr(ord(character) + 0xFEE0), *others.get(character, [])]
+        return rng.choice(forms) + rng.choice(["", "\u200b"]) * inside
+
+    text, planted = "", []
+    for kind in kinds:
+        plain = IDENTIFIERS[kind]
+        form = "".join(disguised(x, place < len(plain) - 1) for place, x in enumerate(plain))
+        text += rng.choice([", ﬁne, twelve words: ", "😀\u00ad; ", ", "])
+        planted.append((kind, len(text), len(text := text + form)))
+    assert set(planted) <= {span[:3] for span in find_spans(text + "; end")}
+
+
 @pytest.mark.parametrize(
-    "text", ["look at example.com", "meet at one, or two", "a dot in version 1.2.3", "Привет, мир"]
+    "text",
+    ["look at example.com", "meet at one, or two", "a dot in version 1.2.3", "Привет, мир", "x + 1 . twenty-one"],
 )
 def test_everyday_text_has_no_span(text):
     assert find_spans(text) == []
