@@ -1,12 +1,13 @@
 """Backpropagation against finite differences, and accuracy on held-out texts of invented languages."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from scorewarden.llm import gru
-from scorewarden.llm.language_id import NetworkSettings, fit_language_identifier
+from scorewarden.llm.language_id import LanguageIdentifier, NetworkSettings, fit_language_identifier
 from tests.llm.support import odd_rows, prose, table
 from tests.support import from_columns
 
@@ -42,6 +43,29 @@ def test_every_position_sees_both_sides_and_padding_changes_nothing():
     assert len({labelled(1, 2, 3)[1], labelled(9, 2, 3)[1], labelled(1, 2, 9)[1]}) == 3
 
 
+def plain_probabilities(network, symbols):
+    """The textbook equations, one byte at a time."""
+
+    def states(side, symbols):
+        state = np.zeros(3)
+        for symbol in symbols:
+            (x_z, x_r, x_n), (u_z, u_r, u_n) = network.inputs[side, :, symbol], network.recurrent[side]
+            z, r = 1 / (1 + np.exp(-x_z - state @ u_z)), 1 / (1 + np.exp(-x_r - state @ u_r))
+            state = z * state + (1 - z) * np.tanh(x_n + r * (state @ u_n))
+            yield network.output[side] @ state
+
+    odds = np.exp(np.add(list(states(0, symbols)), list(states(1, symbols[::-1]))[::-1]) + network.bias[:, 0])
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def test_pooled_probabilities_match_a_plain_network_over_every_window():
+    network, texts = exact_network()._replace(bias=np.array([[0.3], [-0.2]])), ["a", "12345678", "да нет " * 700]
+    found = LanguageIdentifier(("one", "other"), network, window_bytes=8).pooled_probabilities(pa.array(texts))
+    for pooled, text in zip(found, map(str.encode, texts)):
+        windows = [plain_probabilities(network, text[start : start + 8]) for start in range(0, len(text), 8)]
+        assert pooled == approx(np.concatenate(windows).mean(axis=0))
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(prose(i, 20, syllables), name) for name, syllables in LANGUAGES.items() for i in range(40)]

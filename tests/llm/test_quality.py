@@ -1,8 +1,11 @@
 """The quality counts against brute force, and the likelihood ratio on texts it was not fitted on."""
 
+import math
 import random
 from collections import Counter
 
+from pytest import approx
+
 from scorewarden.llm.quality import LikelihoodRatio, fit_likelihood_ratio, judge_quality
 from tests.llm.support import in_any_order, odd_rows, prose, table, words
 
@@ -30,6 +33,22 @@ def test_counts_and_base_rules_match_brute_force(spark):
     assert in_any_order(judged.select(COLUMNS).collect()) == in_any_order(brute_force(*row) for row in rows)
 
 
+def test_the_log_ratio_matches_plain_counts_where_no_buckets_collide(spark):
+    def ngrams(text):
+        own = words(text)
+        return [*own, *zip(own, [*own[1:], None])]
+
+    rng = random.Random(1)
+    rows = [(i, " ".join(rng.choices("abcde", [1, 2, 3, i % 7, i], k=5 * i))) for i in range(40)]
+    trusted, raw = (Counter(x for _, text in own for x in ngrams(text)) for own in (rows[:15], rows))
+    ratios = {x: math.log((trusted[x] + 16) / (raw[x] * trusted.total() / raw.total() + 16)) for x in raw}
+    expected = {i: sum(map(ratios.get, ngrams(text))) / max(len(ngrams(text)), 1) for i, text in rows}
+    docs = table(spark, rows)
+    judged = judge_quality(docs, fit_likelihood_ratio(docs.where("doc_id < 15"), docs))
+    assert dict(judged.select("doc_id", "log_ratio").collect()) == approx(expected, abs=5e-4)
+    assert min(expected.values()) < -0.1 < 0.1 < max(expected.values())
+
+
 def test_text_unlike_the_trusted_is_rejected_without_python_on_the_executors(spark, capsys):
     junk = [(1000 + i, prose(i, 80).upper().replace(" ", "!! ")) for i in range(150)]
     docs = table(spark, [*((i, prose(i, 80)) for i in range(600)), *junk])
