@@ -15,6 +15,7 @@ LABELS = "doc_id bigint, quality int, toxic int"
 
 MAX_LABELLED = 200_000
 _NARROW_ROWS_PER_TASK = 250_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Counted(NamedTuple):
@@ -95,3 +96,12 @@ def release_shuffles(spark: SparkSession) -> None:
     """
     gc.collect()
     spark._jvm.System.gc()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 8 MB of rows at a time, unless it has a setting of its own.
+
+    Tasks work on a few megabytes of text at once anyway, and each holds several copies of a batch outside the heap.
+    """
+    if _BATCH_BYTES_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8000000")

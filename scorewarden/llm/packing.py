@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.llm.corpus import stored
+from scorewarden.operators.frames import join_groups
 
 # The cost of a sequence by its length, in tokens: a fixed overhead, the tokens, and attention.
 SEQUENCE_COSTS = {length: 64 + length + length**2 / 65536 for length in (512, 1024, 2048, 4096, 8192)}
@@ -53,18 +54,26 @@ def pack_sequences(
     with a NULL or repeated id are packed like any other, and equally long pieces go in the order of
     their ids. Other columns are ignored, no rows give no rows, and partitioning changes nothing.
     """
+    sizes = docs.select(id_column, n_tokens).toDF("id", "n_tokens")
+    return _plan(sizes, costs, pool_size).withColumnRenamed("id", id_column)
+
+
+def _plan(sizes: DataFrame, costs: Mapping[int, float], pool_size: int) -> DataFrame:
+    """Place the pieces by ``id`` and ``n_tokens``. Further columns are carried along, and only break the last ties."""
     if not costs or min(costs) < 1:
         raise ValueError("at least one positive sequence length is needed")
-    longest = max(costs)
-    sizes = stored(docs.select(id_column, n_tokens).toDF("id", "n_tokens"), "token-counts").where("n_tokens > 0")
+    longest, ties = max(costs), ["id", "n_tokens", "piece", *sizes.columns[2:]]
     tokens, start = F.col("n_tokens").cast("long"), F.col("piece") * longest
-    pieces = sizes.select(
-        "id", tokens.alias("n_tokens"), F.explode(F.sequence(F.lit(0), F.ceil(tokens / longest) - 1)).alias("piece")
-    ).withColumns({"piece_start": start, "piece_tokens": F.least(tokens - start, F.lit(longest))})
+    pieces = (
+        stored(sizes, "token-counts")
+        .where("n_tokens > 0")
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.ceil(tokens / longest) - 1)))
+        .withColumns({"n_tokens": tokens, "piece_start": start, "piece_tokens": F.least(tokens - start, F.lit(longest))})
+    )
     pools = pieces.count() // pool_size + 1
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        order = [("piece_tokens", "descending"), *((name, "ascending") for name in ("id", "n_tokens", "piece"))]
+        order = [("piece_tokens", "descending"), *((name, "ascending") for name in ties)]
         pool = pool.drop_columns("pool").sort_by(order)
         sequence, offset, filled, capacity = map(np.array, best_fit(pool["piece_tokens"].to_pylist(), costs))
         placed = [sequence * pools + key[0].as_py(), offset, filled[sequence], capacity[sequence]]
@@ -73,7 +82,7 @@ def pack_sequences(
     added = dict.fromkeys(("sequence_id", "offset", "sequence_tokens", "capacity"), F.lit(None).cast("long"))
     schema = pieces.withColumns(added).schema.toNullable()
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("id", "n_tokens", "piece"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, schema).withColumnRenamed("id", id_column)
+    return pooled.groupBy("pool").applyInArrow(pack_pool, schema)
 
 
 def pack_tokens(
@@ -94,14 +103,15 @@ def pack_tokens(
     columns are ignored, and no rows give no rows. No group is larger than one sequence.
     """
     rows = docs.select(id_column, tokens).toDF("id", "tokens")
-    rows = stored(rows, "token-ids").select(F.struct("id", F.xxhash64("tokens").alias("digest")).alias("key"), "tokens")
-    plan = pack_sequences(rows, F.array_size("tokens"), "key", costs, pool_size)
+    rows = stored(rows, "token-ids").withColumn("digest", F.xxhash64("tokens"))
+    plan = _plan(rows.select("id", F.array_size("tokens").alias("n_tokens"), "digest"), costs, pool_size)
 
     starts = F.sequence(F.lit(1), F.array_size("tokens"), F.lit(max(costs)))
     cut = F.posexplode(F.transform(starts, lambda start: F.slice("tokens", start, max(costs))))
-    pieces = rows.where(F.array_size("tokens") > 0).select("key", cut.alias("piece", "tokens"))
-    placed = plan.join(pieces.dropDuplicates(["key", "piece"]), ["key", "piece"])
-    parts = F.sort_array(F.collect_list(F.struct("offset", "piece", "key.id", "tokens"))).alias("parts")
+    pieces = rows.where(F.array_size("tokens") > 0).select("id", "digest", cut.alias("piece", "tokens"))
+    key = ["id", "digest", "piece"]
+    placed = join_groups(plan, pieces.dropDuplicates(key), key)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "piece", "id", "tokens"))).alias("parts")
     sequences = placed.repartition("sequence_id").groupBy("sequence_id", "capacity", "sequence_tokens").agg(parts)
 
     padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("sequence_tokens")).cast("int"))
