@@ -1,46 +1,68 @@
 """From raw documents to a plan of training sequences: filter, deduplicate, redact and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage reads whole texts,
+however long, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewarden.llm.columns import or_empty
-from scorewarden.llm.corpus import labelled_sample, read_documents, read_labels, stored
+from scorewarden.llm.corpus import labelled_sample, read_documents, read_labels, stored, use_small_batches
 from scorewarden.llm.exact_dedup import drop_exact_duplicates
 from scorewarden.llm.jaccard_join import drop_near_duplicates
-from scorewarden.llm.packing import pack_sequences
+from scorewarden.llm.packing import pack_sequences, pack_tokens
 from scorewarden.llm.pii import redacted
 from scorewarden.llm.prefixes import Similarity
 from scorewarden.llm.queries import corpus_codec
 from scorewarden.llm.toxicity import TOXIC_FROM, fit_lexicon
 
+PAD_TOKEN = "<|endoftext|>"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the folder's labelled documents scores as toxic."""
+    """Drop the documents that a lexicon learned from the folder's labelled documents scores as toxic.
+
+    Rows are judged one by one, so repeated rows fare alike. NULL and empty texts stay, as do all without toxic labels.
+    """
+    use_small_batches(spark)
     examples = labelled_sample(read_documents(spark, sf_dir), read_labels(spark, sf_dir), "toxic")
     return docs.where(fit_lexicon(examples).calibrated().score("text") < TOXIC_FROM)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the texts that differ only in white space, keep the longest; one NULL or blank text stays too."""
+    """Of the texts that differ only in white space, keep the longest, and of those the smallest id.
+
+    A repeated row stays once. NULL, empty and blank texts are equal, so one of them stays too.
+    """
     return drop_exact_duplicates(docs, priority=F.length(or_empty("text")))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    """Of each group linked by sharing 80% of their five-word shingles, keep the smallest id.
+
+    Rows with a NULL id, a NULL text or no words link with nothing and stay. Rows with one id stay or go together.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by placeholders and count the characters anew. No document is dropped."""
+    """Replace identifiers by placeholders and count the characters anew. No row is dropped or merged.
+
+    A NULL text stays NULL, and so does its count.
+    """
+    use_small_batches(spark)
     return docs.withColumn("text", redacted("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a training sequence: one row per piece of a document that has tokens."""
+    """Place every token in a training sequence: one row per piece of a document that has tokens.
+
+    NULL and blank texts have none. Rows with a NULL or repeated id are packed like any other; ties go by id.
+    """
+    use_small_batches(spark)
     return pack_sequences(docs, corpus_codec(docs).count("text"))
 
 
@@ -53,9 +75,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result goes to shared Parquet and is read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result goes to shared Parquet and is read back.
+
+    Those tables end with the application. What a trainer needs is kept in a new ``output_dir``: the cleaned
+    ``documents.parquet``, and in ``sequences.parquet`` their tokens, laid out as the returned plan says.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        cleaned, docs = docs, stored(stage(spark, docs, sf_dir), name)
+    if output_dir is not None:
+        cleaned.write.parquet(f"{output_dir}/documents.parquet")
+        codec = corpus_codec(cleaned)
+        sequences = pack_tokens(cleaned, codec.encode("text"), codec.special[PAD_TOKEN])
+        sequences.write.parquet(f"{output_dir}/sequences.parquet")
     return docs
