@@ -17,13 +17,14 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from scorewarden.llm import queries, queries_sql
 from scorewarden.llm.corpus import stored
-from tests.llm.support import odd_rows, prose
+from tests.llm.support import CLASHING, odd_rows, prose
 from tests.support import assert_same_rows, pairwise_auc
 
 
 def documents_sql(query, data_dir):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for name in ("documents", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(query).to_arrow_table()
 
 
@@ -53,6 +54,16 @@ def test_near_duplicate_groups_match_their_sql(run, medium_dir):
     assert_same_rows(run.table, documents_sql(queries_sql.NEAR_DUPLICATE_GROUPS, medium_dir))
 
 
+@pytest.mark.job(queries.deduplicated_passages, "medium_dir")
+def test_deduplicated_passages_match_their_sql(run, medium_dir):
+    assert_same_rows(run.table, documents_sql(queries_sql.DEDUPLICATED_PASSAGES, medium_dir))
+
+
+@pytest.mark.job(queries.embedding_clusters, "medium_dir")
+def test_embedding_clusters_match_their_sql(run, medium_dir):
+    assert_same_rows(run.table, documents_sql(queries_sql.EMBEDDING_CLUSTERS, medium_dir))
+
+
 @pytest.mark.job(queries.quality_verdicts, "medium_dir")
 def test_quality_counts_match_their_sql_and_verdicts_the_labels(run, medium_dir):
     assert_same_rows(run.table.drop(["kept", "log_ratio"]), documents_sql(queries_sql.QUALITY_COUNTS, medium_dir))
@@ -119,9 +130,9 @@ def test_packed_sequences_hold_every_token(run, small_dir, tokenizer):
 
 
 def write_corpus(folder, rows, toxic):
-    """Tables whose other columns are NULL, and whose documents have an extra column named like a result."""
+    """Tables whose other columns are NULL, and whose documents have extra columns under clashing names."""
     columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
-    schema = pa.schema({**columns, "n_chars": pa.int64(), "score": pa.int64()})
+    schema = pa.schema({**columns, **dict.fromkeys(["n_chars", *CLASHING], pa.int64())})
     pq.write_table(
         pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), folder / "documents.parquet"
     )
@@ -161,3 +172,45 @@ def test_each_stage_of_the_pipeline_acts_on_its_cases_alone(spark, planted_dir):
 @pytest.mark.job(corpus_pipeline.run, "empty_dir")
 def test_the_pipeline_turns_no_documents_into_no_sequences(run):
     assert run.table.num_rows == 0 and "sequence_id" in run.table.column_names
+
+
+@pytest.mark.job(corpus_pipeline.run, "planted_dir")
+def test_the_written_sequences_follow_the_plan_and_hold_the_tokens_of_the_redacted_texts(run, tokenizer):
+    docs = pd.read_parquet(run.folder / "documents.parquet", dtype_backend="pyarrow").to_dict("records")
+    tokens = {row["doc_id"]: tokenizer.encode(row["text"], add_special_tokens=False).ids for row in docs}
+    sequences = pd.read_parquet(run.folder / "sequences.parquet").set_index("sequence_id").input_ids
+    assert tokens[202] == tokenizer.encode("write to [EMAIL]", add_special_tokens=False).ids
+    assert sum(run.table["piece_tokens"].to_pylist()) == sum(map(len, tokens.values()))
+    for piece in run.table.to_pylist():
+        placed = sequences[piece["sequence_id"]][piece["offset"] :][: piece["piece_tokens"]]
+        assert placed.tolist() == tokens[piece["doc_id"]][piece["piece_start"] :][: piece["piece_tokens"]]
+
+
+ROW_BY_ROW = (
+    queries.exact_duplicates,
+    queries.document_shards,
+    queries.toxicity_scores,
+    queries.quality_verdicts,
+    queries.personal_data_spans,
+    queries.document_languages,
+    queries.language_model_scores,
+    queries.near_duplicate_groups,
+    queries.token_digests,
+    queries.token_alignments,
+    queries.deduplicated_passages,
+)
+
+
+@pytest.mark.parametrize(
+    "folder",
+    [
+        pytest.param(folder, id=f"{query.__name__}-{folder}", marks=pytest.mark.job(query, folder))
+        for query in ROW_BY_ROW
+        for folder in ("planted_dir", "empty_dir")
+    ],
+)
+def test_every_odd_row_gets_a_result_and_no_rows_get_none(run, request, folder):
+    ids = pq.read_table(f"{request.getfixturevalue(folder)}/documents.parquet")["doc_id"]
+    assert Counter(run.table["doc_id"].to_pylist()) == Counter(ids.to_pylist())
+    may_be_null = {"doc_id", "keep_id", "component_id", "grown_shard"}
+    assert {name for name in run.table.column_names if run.table[name].null_count} <= may_be_null
