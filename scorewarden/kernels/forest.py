@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_WALKED_NODES = 1 << 17
+# These keep a walk's arrays in the processor's cache.
+_WALKED_ROWS = 1024
+_WALKED_NODES = 1 << 14
 
 
 class Forest(NamedTuple):
@@ -36,22 +38,24 @@ class Forest(NamedTuple):
 
     def leaf_values(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the value of the leaf that each observation reaches. A block's trees are walked together."""
-        size = values.shape[1]
+        columns = np.arange(size := values.shape[1])
         for block in self.blocks(np.arange(0, len(self.roots), _WALKED_NODES // size + 1)):
-            node, rows = np.repeat(block.roots[:, None], size, axis=1), block.term * size
+            # Every node has two places, so that adding 1 for "left" finds the place of the child.
+            rows, threshold = np.repeat(block.term * size, 2), np.repeat(block.threshold, 2)
+            place, following = np.repeat(2 * block.roots[:, None], size, axis=1), 2 * block.children[:, ::-1].ravel()
             for _ in block.levels():
-                goes_left = values.take(rows.take(node) + np.arange(size)) <= block.threshold.take(node)
-                node = block.children.take(2 * node + ~goes_left)
-            yield from block.value.take(node)
+                place += values.take(rows.take(place) + columns) <= threshold.take(place)
+                place = following.take(place)
+            yield from block.value.take(place >> 1)
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of the ``leaf_values``, nested by halves."""
-        leaves = self.leaf_values(values)
 
-        def of_next(trees: int) -> np.ndarray:
-            return next(leaves) if trees == 1 else of_next(trees // 2) + of_next(trees - trees // 2)
+        def of_next(leaves: Iterator[np.ndarray], trees: int) -> np.ndarray:
+            return next(leaves) if trees == 1 else of_next(leaves, trees // 2) + of_next(leaves, trees - trees // 2)
 
-        return of_next(len(self.roots))
+        parts = np.array_split(values, values.shape[1] // _WALKED_ROWS + 1, axis=1)
+        return np.concatenate([of_next(self.leaf_values(part.copy()), len(self.roots)) for part in parts])
 
     def levels(self) -> Iterator[np.ndarray]:
         """The nodes that split, depth by depth."""

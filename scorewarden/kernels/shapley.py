@@ -92,28 +92,35 @@ class _LeafGames:
         subsets = np.array(list(combinations(range(len(self.terms)), row_of.ndim)))
         if not len(subsets):
             return
-        integrals = self._integrals(row_of.ndim)
-        tables = np.array([self._derivative(integrals, slots).T for slots in subsets])
+        tables = self._tables(subsets)
         subset, leaves = np.nonzero(self.terms[subsets[:, -1]] >= 0)
-        starts = (subset * len(self._leaves) + leaves)[:, None] * len(integrals)
+        starts = (subset * len(self._leaves) + leaves)[:, None] << len(self.terms)
         for row, part in grouped(row_of[*self.terms[subsets[subset].T, leaves]], _LOOKUPS_AT_ONCE):
             totals[row] += tables.take(failed[leaves[part]] + starts[part], mode="wrap").sum(axis=0)
 
-    def _integrals(self, order: int) -> np.ndarray:
-        """By pattern and leaf, the integral of the extension, less one factor ``1 - t`` per derivative to come."""
-        nodes, weights = np.polynomial.legendre.leggauss((len(self.terms) + 1) // 2)
-        t = (nodes[:, None] + 1) / 2
-        products = (self._block.value[self._leaves] * weights[:, None] / 2 / (1 - t) ** order)[None]
-        for share in self.shares:
-            products = np.concatenate([products * (t + share * (1 - t)), products * (share * (1 - t))])
-        return products.sum(axis=1)
-
-    def _derivative(self, table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Replace each slot's factor by ``met - share``, starting from the pattern in which the slot fails."""
-        for slot in slots:
-            failing = table.reshape(-1, 2, 1 << slot, len(self._leaves))[:, 1]
-            table = np.stack([failing * (1 / self.shares[slot] - 1), -failing], axis=1).reshape(table.shape)
-        return table
+    def _tables(self, subsets: np.ndarray) -> np.ndarray:
+        """By subset of the slots, leaf and pattern, the integral of the extension's derivative by that subset.
+
+        The low and the high bits of a pattern are multiplied out apart, so the sum over the nodes is a matrix product.
+        """
+        low_bits = (len(self.terms) + 1) // 2
+        nodes, weights = np.polynomial.legendre.leggauss(low_bits)
+        t, met, shares = (nodes[:, None] + 1) / 2, np.array([1, 0])[:, None, None], self.shares[:, None, None]
+        factors, scale = met * t + shares * (1 - t), self._block.value[self._leaves] * weights[:, None] / 2
+        tables = np.empty((len(subsets), len(self._leaves), 1 << len(self.terms) - low_bits, 1 << low_bits))
+        for slots, table in zip(subsets.tolist(), tables):
+            derived = [met - shares[slot] if slot in slots else factor for slot, factor in enumerate(factors)]
+            high, low = _by_pattern(derived[low_bits:], scale), _by_pattern(derived[:low_bits], np.ones_like(scale))
+            np.matmul(high.transpose(2, 0, 1).copy(), low.T.copy(), out=table)
+        return tables
+
+
+def _by_pattern(factors: list[np.ndarray], scale: np.ndarray) -> np.ndarray:
+    """``scale`` times each slot's factor, for every choice between that of meeting and that of failing."""
+    products = scale[None]
+    for factor in factors:
+        products = (factor[:, None] * products).reshape(-1, *scale.shape)
+    return products
 
 
 def _blocks(forest: Forest) -> Iterator[_LeafGames]:

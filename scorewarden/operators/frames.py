@@ -71,6 +71,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle a selection of rows evenly before very costly work, however few bytes they have."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, key)
+
+
 def training_layout(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Store rows for many passes, evenly dealt by their unique ``key``.
 

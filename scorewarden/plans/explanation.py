@@ -12,7 +12,7 @@ from scorewarden.models.champion import ChampionSettings, saved_ensemble, with_c
 from scorewarden.models.release import Release
 from scorewarden.operators import attribution, sensitivity
 from scorewarden.operators.cleaning import assign_bands
-from scorewarden.operators.frames import cached, spread
+from scorewarden.operators.frames import cached, dealt_out, spread
 from scorewarden.operators.interactions import interaction_summary
 from scorewarden.operators.neighbours import nearest_neighbours
 from scorewarden.operators.reasons import counterfactuals, feature_reasons, reason_summary
@@ -58,8 +58,7 @@ def sampled_shap_importance(
     """Estimate each term's importance from a uniform sample, when explaining everyone costs too much."""
     tables = Tables(spark, data_dir)
     release = Release.current(tables, release_dir)
-    sample = seeded_sample(tables.borrowers(), "borrower_id", size, seed)
-    sample = sample.repartition(spark.sparkContext.defaultParallelism, "borrower_id")
+    sample = dealt_out(seeded_sample(tables.borrowers(), "borrower_id", size, seed), "borrower_id")
     effects = attribution.term_effects(release.explain(sample), release.ensemble)
     return effects.selectExpr("term", "n AS sample_n", "mean_abs")
 
@@ -92,7 +91,7 @@ def high_risk_reasons(
     """List the terms that raise the score most for every applicant predicted to default."""
     tables = Tables(spark, data_dir)
     release = Release.current(tables, release_dir)
-    risky = release.with_tree_score(tables.applications(*FEATURES)).where("predicted_default = 1")
+    risky = _predicted_defaults(release.with_tree_score(tables.applications(*FEATURES)))
     explained = attribution.shap_values(risky, release.ensemble, ["application_id", "tree_score"])
     return attribution.top_reasons(explained, release.ensemble, reasons).select(
         "application_id", "place", "term", "attribution", "tree_score"
@@ -110,7 +109,7 @@ def reason_code_validation(
     release = Release.current(tables, release_dir)
     features = [name for name in release.inputs if name in FEATURES]
     inputs = release.stored_inputs(tables.applications(*FEATURES)).withColumn("given", F.struct(*release.inputs))
-    risky = release.scored_inputs(inputs).where("predicted_default = 1")
+    risky = _predicted_defaults(release.scored_inputs(inputs))
     explained = attribution.shap_values(risky, release.ensemble, ["application_id", "given", "log_odds", "tree_score"])
     cited = feature_reasons(explained, release.ensemble, features, reasons).selectExpr("* EXCEPT (given)", "given.*")
     tested = counterfactuals(cited, release.scored_inputs, release.inputs, release.fills).drop(*release.inputs)
@@ -206,6 +205,10 @@ def monotonicity_check(spark: SparkSession, data_dir: str, release_dir: str | No
     return sensitivity.monotonicity(inputs, release.scored_inputs, EXPECTED_SIGNS, "borrower_id")
 
 
+def _predicted_defaults(scored: DataFrame) -> DataFrame:
+    return dealt_out(scored.where("predicted_default = 1"), "application_id")
+
+
 def _write_attributions(
     explained: DataFrame, ensemble: TreeEnsemble, outputs: Outputs
 ) -> DataFrame:

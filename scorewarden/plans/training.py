@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorewarden.features import IMPUTED, INPUTS, LABEL
 from scorewarden.models import cross_validation
-from scorewarden.models.champion import ChampionSettings, ChampionTrainer, RefitSettings, fit_champion
+from scorewarden.models.champion import PATIENCE, ChampionSettings, ChampionTrainer, RefitSettings, fit_champion
 from scorewarden.models.imputers import RegressorSettings, fit_median_imputer, fit_model_imputer
 from scorewarden.models.logistic import baseline_coefficients, fit_baseline, fit_baselines_by_group
 from scorewarden.models.release import Release
@@ -32,7 +32,7 @@ SEARCH_DEGREES = (1, 2)
 SEARCH_DEPTHS = (3, 8)
 
 # Enough steps to run into overfitting, so that the stopping sample ends the ensemble and not the limit.
-EARLY_STOPPING_SETTINGS = ChampionSettings(trees=150, learning_rate=0.25)
+EARLY_STOPPING_SETTINGS = ChampionSettings(trees=1000, learning_rate=0.25)
 
 _RELOAD_TOLERANCE = 1e-12
 
@@ -226,16 +226,18 @@ def early_stopped_champion(
     data_dir: str,
     output_dir: str | None = None,
     settings: ChampionSettings = EARLY_STOPPING_SETTINGS,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """Train the champion with only as many trees as help a held-back fifth of the train rows.
 
-    ``settings.trees`` is the limit. Writes the model and the ``losses`` of every tree count.
+    Boosting ends once ``patience`` further trees have not helped, or at ``settings.trees``. Writes the model and the
+    ``losses`` of every tree count tried.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "early_stopped_champion", output_dir)
     sample, imputer = development_sample(tables, {**HOLD_OUT, "stopping": 0.2})
     trainer = ChampionTrainer(sample.where("split = 'train'"), INPUTS, settings)
-    model, losses = trainer.fit_early_stopped(sample.where("split = 'stopping'"), settings)
+    model, losses = trainer.fit_early_stopped(sample.where("split = 'stopping'"), settings, patience)
     outputs.model("champion", chain(imputer, model))
     schema = "trees int, train_loss double, stopping_loss double"
     outputs.report("losses", parameter_table(spark, losses, schema), "trees")
