@@ -151,9 +151,3 @@ def unpack(packed: bytes) -> np.ndarray:
     for position, plane in enumerate(planes):
         values[:, position] = plane
     return values.view("<i8").ravel()
-
-
-def unpack_all(column: pa.Array | pa.ChunkedArray) -> Ragged:
-    """A column of packed arrays, one row each."""
-    rows = [unpack(packed) for packed in column.to_pylist()]
-    return Ragged(np.concatenate([np.zeros(0, np.int64), *rows]), np.array([len(x) for x in rows], np.int64))

@@ -3,60 +3,37 @@
 The model grows with the corpus, so it is never broadcast or collected. It is cut into shards by the
 middle word of a trigram, which for most words puts all that smoothing needs into the same shard.
 
-* Fitting: tasks count the trigrams of their texts and shuffle them to the shards. Each shard is
-  smoothed, quantised and written as one file to shared storage. No n-gram is pruned.
+* Texts are first cut into blocks of a few megabytes and turned into ids (``word_ids``).
+* Fitting: every block counts its trigrams and shuffles them to the shards. Each shard is smoothed,
+  quantised and written as one file to shared storage. No n-gram is pruned.
 * A very frequent word is split over several shards. These first add up their bigram counts, so that
   each smooths with those of the whole corpus and the split changes no score.
-* Scoring: tasks cut their texts into blocks and shuffle each block's trigrams to the shards. There they
-  are looked up in the mapped file, and the sums per document are shuffled back to the block.
+* Scoring: every block shuffles its trigrams to the shards. There they are looked up in the mapped file,
+  and the sums per document are shuffled back to the block.
 
-A shuffled row is a parcel of everything that one block has for one shard, packed to a few bytes per token.
+All of this travels in the parcels of ``routing``, so a block costs the same however many shards there are.
+A task holds one very long text whole, and about 200 bytes for each of its words.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewarden.llm.arrays import (
-    by_shard,
-    chunk_slices,
-    chunks,
-    distinct_rows,
-    offsets,
-    pack,
-    runs,
-    unpack,
-    unpack_all,
-)
+from scorewarden.llm.arrays import chunks, distinct_rows, pack, runs, unpack
 from scorewarden.llm.columns import or_empty
-from scorewarden.llm.corpus import scratch_path, shuffle_partitions, stored
-from scorewarden.llm.elias_fano import EliasFano, PackedInts
+from scorewarden.llm.corpus import release_shuffles, scratch_path, shuffle_partitions, stored
 from scorewarden.llm.mapped import map_arrays, write_arrays
 from scorewarden.llm.ngram_trie import COST_STEPS, Bigrams, TrigramTrie, build_trie
-from scorewarden.llm.vocabulary import (
-    ANY,
-    END_HASH,
-    MIN_COUNT,
-    PSEUDO_COUNT,
-    RARE,
-    Vocabulary,
-    read_ids,
-    tokenize,
-    write_ids,
-)
-
-_TRIGRAM_COUNTS = ("history_gaps", "words", "counts")
-_BIGRAM_COUNTS = ("pair_gaps", "continuations")
-_RARE_COUNTS = ("rare_hashes", "rare_counts")
-_REQUESTS = ("document_gaps", "contexts", "earlier", "words", "rare_document_gaps", "rare_hashes")
-_ANSWERS = ("document_gaps", "costs", "rare_document_gaps", "rare_counts")
-_PARCEL_BYTES_AT_ONCE = 1 << 19
+from scorewarden.llm.routing import FAN_OUT, PARCELS, Route, arrivals, contents, to_signed, to_unsigned
+from scorewarden.llm.vocabulary import ANY, END_HASH, PSEUDO_COUNT, RARE, Vocabulary, tokenize
+from scorewarden.llm.word_ids import Block, Blocks, into_blocks, write_ids
+
+_SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -64,12 +41,14 @@ class ModelSettings:
     """How the model is smoothed and cut up. Only the discount changes a score."""
 
     discount: float = 0.75
-    # The ids of the words are kept in files of about this many each.
-    page_words: int = 1 << 16
+    # The words are kept in files of about this many each.
+    page_words: int = 1 << 18
     # The trigrams around a more frequent word are split over several contexts.
     context_tokens: int = 1 << 18
     # Building a shard takes about 150 bytes for each of its tokens.
     shard_tokens: int = 1 << 20
+    # The most parcels that one block, page or shard sends at a time.
+    fan_out: int = FAN_OUT
 
 
 @dataclass(frozen=True)
@@ -77,6 +56,7 @@ class LanguageModel:
     """A fitted model: the folder on shared storage that ``fit_language_model`` wrote."""
 
     folder: str
+    fan_out: int = FAN_OUT
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row per input row: its id and how likely its whole text is.
@@ -90,81 +70,88 @@ class LanguageModel:
         A NULL or empty text is the end token alone. Ids are only carried along, so they may be NULL
         or repeated. Other columns are ignored, and no rows give no rows.
         """
-        rows = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
-        head = f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double"
-        envelope = f"block long, documents array<struct<{head}>>"
-        # In a fixed order, a task that is run again after losing an executor cuts the same blocks.
-        rows = rows.sortWithinPartitions(F.xxhash64("text"), "id")
-        requests = rows.mapInArrow(self._request, f"{envelope}, {_parcel_schema(_REQUESTS)}")
-        # Any task can map any shard, so the requests to a much-asked shard may be split.
-        requests = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = requests.mapInArrow(self._answer, f"{envelope}, {_parcel_schema(_ANSWERS)}")
-        scored = answers.groupBy("block").applyInArrow(lambda block: self._add_up(block), f"{head}, score double")
+        texts = docs.select(F.col(id_column).alias("name"), or_empty(text_column).alias("text"))
+        groups, back = self._blocks(texts)
+        requests = groups.applyInArrow(lambda group: self._request(group), PARCELS)
+        costs = back.gather(self._to_shards().serve(requests, lambda *asked: back.parcels(*self._look_up(*asked))))
+        schema = f"name {texts.schema['name'].dataType.simpleString()}, {_SCORES}"
+        scored = groups.cogroup(costs).applyInArrow(lambda group, told: self._add_up(group, told), schema)
         train_tokens = F.lit(self.vocabulary().tokens).cast("long").alias("train_tokens")
-        return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", train_tokens, "base_score", "score")
+        return scored.select(F.col("name").alias(id_column), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
     def vocabulary(self) -> Vocabulary:
         """The counts of the ids and the layout of the shards, mapped from their file."""
         return Vocabulary(**map_arrays(f"{self.folder}/vocabulary.arrow"))
 
-    def _request(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's parcels. The first also carries the documents, scored on their frequent words."""
+    def _blocks(self, texts: DataFrame) -> Blocks:
+        return into_blocks(texts, self.vocabulary(), self.folder, self.fan_out)
+
+    def _to_shards(self) -> Route:
+        return Route(self.vocabulary().shards, self.fan_out)
+
+    def _request(self, group: pa.Table) -> pa.Table:
+        """One block's lookups, as parcels for the shards."""
+        vocabulary = self.vocabulary()
+        block = Block.of(group, vocabulary)
+        token, context, earlier, word = vocabulary.lookups(block.tokens.values)
+        shard, context = vocabulary.to_shards(context)
+        asker = block.tokens.owners()[token], np.full(len(token), block.address, np.int32)
+        return pa.table(self._to_shards().parcels(shard, *asker, context, earlier, word))
+
+    def _look_up(self, shard: int, document: np.ndarray, block: np.ndarray, *trigrams: np.ndarray) -> tuple:
+        """The block, the document and the summed cost of every run of lookups by one document."""
+        vocabulary = self.vocabulary()
+        trie = TrigramTrie(map_arrays(_shard_file(self.folder, shard)), vocabulary.unigram)
+        costs, bigram_costs = trie.costs(*trigrams)
+        if shard < vocabulary.split_shards:
+            # The bigram cost comes from a lookup of its own, as this context may not know the word.
+            costs -= np.where(trigrams[1] == ANY, 0, bigram_costs)
+        starts, _ = runs(block << 32 | document)
+        return block[starts], document[starts], to_unsigned(np.add.reduceat(costs, starts))
+
+    def _add_up(self, group: pa.Table, told: pa.Table) -> pa.Table:
+        """One block's documents with their scores."""
         vocabulary = self.vocabulary()
-        blocks = (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
-        for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
-            hashes, tokens = tokenize(block["text"])
-            ids, document = read_ids(hashes, vocabulary, self.folder)[tokens.values], tokens.owners()
-            rare = ids == RARE
-            counts = vocabulary.counts_of(ids[~rare])
-            known, base_score = _tally(document[~rare], counts, vocabulary.smoothed_total, len(block))
-            heads = {"id": block["id"], "n_tokens": tokens.lengths, "n_known": known, "base_score": base_score}
-
-            token, context, earlier, word = vocabulary.lookups(ids)
-            shard, context = vocabulary.to_shards(context)
-            rare_hashes = hashes[tokens.values[rare]]
-            trigrams = by_shard(shard, document[token], context, earlier, word)
-            words = by_shard(rare_hashes % vocabulary.shards, document[rare], rare_hashes)
-            parcels = {}
-            for shard in trigrams.keys() | words.keys():
-                asker, *asked = trigrams.get(shard, (ids[:0],) * 4)
-                rare_asker, rare_asked = words.get(shard, (ids[:0],) * 2)
-                parcels[shard] = [pack(x) for x in (_gaps(asker), *asked, _gaps(rare_asker), rare_asked)]
-            in_first = np.append(0, np.full(len(parcels), len(block))).astype(np.int32)
-            documents = pa.ListArray.from_arrays(in_first, pa.record_batch(heads).to_struct_array())
-            yield _parcel_batch(parcels, _REQUESTS, block=np.full(len(parcels), number), documents=documents)
-
-    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each parcel, the cost of every document's trigrams and the counts of the rare words."""
+        _, names, tokens, known = Block.of(group, vocabulary)
+        document, rare = tokens.owners(), tokens.values == RARE
+        log_counts = np.log10(np.where(rare, known, vocabulary.counts_of(tokens.values)) + PSEUDO_COUNT)
+        among_rare = np.bincount(document[rare], log_counts[rare] - np.log10(vocabulary.smoothed_rare), len(names))
+        asker, costs = contents(told, 2)
+        return pa.table(
+            {
+                "name": names,
+                "n_tokens": tokens.lengths,
+                "n_known": np.bincount(document[known], minlength=len(names)),
+                "base_score": np.bincount(document, log_counts - np.log10(vocabulary.smoothed_total)),
+                "score": among_rare - np.bincount(asker, to_signed(costs), len(names)) / COST_STEPS,
+            }
+        )
+
+    def _count_trigrams(self, group: pa.Table) -> pa.Table:
+        """One block's distinct trigrams and their counts, as parcels for the shards."""
         vocabulary = self.vocabulary()
-        for batch in batches:
-            for start, length in zip(*runs(batch["shard"].to_numpy())):
-                shard, parcels = batch["shard"][start].as_py(), batch.slice(start, length)
-                arrays = map_arrays(_shard_file(self.folder, shard))
-                trie = TrigramTrie(arrays, vocabulary.unigram)
-                for rows in chunk_slices(parcels["words"], _PARCEL_BYTES_AT_ONCE):
-                    yield _look_up(parcels[rows], arrays, trie, shard < vocabulary.split_shards)
-
-    def _add_up(self, answers: pa.Table) -> pa.Table:
-        """One block's documents with their final scores."""
-        vocabulary, answers = self.vocabulary(), answers.sort_by("shard")
-        ids, n_tokens, known, base_score = answers["documents"].combine_chunks().flatten().flatten()
-        asker, rare_asker = (_undo_gaps(answers[name]) for name in ("document_gaps", "rare_document_gaps"))
-        costs = np.bincount(asker, _to_signed(unpack_all(answers["costs"]).values), len(ids))
-        rare_counts = unpack_all(answers["rare_counts"]).values
-        rare_known, rare_base = _tally(rare_asker, rare_counts, vocabulary.smoothed_total, len(ids))
-        _, among_rare = _tally(rare_asker, rare_counts, vocabulary.smoothed_rare, len(ids))
-        scores = {"base_score": base_score.to_numpy() + rare_base, "score": among_rare - costs / COST_STEPS}
-        return pa.table({"id": ids, "n_tokens": n_tokens, "n_known": known.to_numpy() + rare_known, **scores})
+        (context, earlier, word), which = distinct_rows(*vocabulary.trigrams(Block.of(group, vocabulary).tokens.values))
+        shard, context = vocabulary.to_shards(context)
+        history = context * vocabulary.id_count + earlier
+        return pa.table(self._to_shards().parcels(shard, history, word, np.bincount(which)))
 
 
 class _ShardCounts(NamedTuple):
-    """A shard's sorted trigrams and rare words. A ``history`` is a context and an earlier word in one number."""
+    """A shard's sorted trigrams. A ``history`` is a context and an earlier word in one number."""
 
     history: np.ndarray
     word: np.ndarray
     counts: np.ndarray
-    rare_hashes: np.ndarray
-    rare_counts: np.ndarray
+
+    @classmethod
+    def merge(cls, parcels: Iterator[pa.RecordBatch], rows_at_once: int) -> "_ShardCounts":
+        """Add the parcels up as they stream in, so that memory follows the distinct trigrams only."""
+        merged = cls(*np.zeros((3, 0), np.int64))
+        for _, *more in arrivals(parcels, rows_at_once):
+            history, word, counts = map(np.append, merged, more)
+            trigrams, which = distinct_rows(history, word)
+            merged = cls(*trigrams, np.bincount(which, counts).astype(np.int64))
+        return merged
 
     @classmethod
     def read(cls, location: str) -> "_ShardCounts":
@@ -174,21 +161,13 @@ class _ShardCounts(NamedTuple):
 
     def write(self, location: str) -> None:
         """Put the counts aside in a packed file."""
-        columns = self._replace(history=_gaps(self.history))._asdict()
+        columns = self._replace(history=np.diff(self.history, prepend=0))._asdict()
         write_arrays(location, {name: np.frombuffer(pack(x), np.uint8) for name, x in columns.items()})
 
     def trigrams(self, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
         """The contexts, earlier words and words."""
         return *np.divmod(self.history, vocabulary.id_count), self.word
 
-    def smoothed(self, bigrams: Bigrams, vocabulary: Vocabulary, discount: float) -> dict[str, np.ndarray]:
-        """The arrays of the finished shard."""
-        return {
-            **build_trie(self.trigrams(vocabulary), self.counts, bigrams, vocabulary.unigram, discount),
-            "rare_hashes": EliasFano.encode(self.rare_hashes),
-            "rare_counts": PackedInts.encode(self.rare_counts),
-        }
-
 
 def fit_language_model(
     docs: DataFrame, text_column: str = "text", folder: str | None = None, settings: ModelSettings = ModelSettings()
@@ -200,146 +179,107 @@ def fit_language_model(
     """
     if not 0 < settings.discount < 1:
         raise ValueError("a discount between 0 and 1 is needed")
-    spark, texts = docs.sparkSession, docs.select(text_column)
-    model = LanguageModel(folder or scratch_path(spark, "language-model"))
-    counts = texts.mapInArrow(_count_tokens, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-    counts = stored(counts, "token-counts")
+    spark, texts = docs.sparkSession, docs.select(F.lit(False).alias("name"), or_empty(text_column).alias("text"))
+    model = LanguageModel(folder or scratch_path(spark, "language-model"), settings.fan_out)
+    _write_vocabulary(model, texts, settings)
+    _write_shards(model, texts, settings)
+    release_shuffles(spark)
+    return model
+
+
+def _write_vocabulary(model: LanguageModel, texts: DataFrame, settings: ModelSettings) -> None:
+    counts = texts.select("text").mapInArrow(_count_tokens, "hash long, count long")
+    counts = stored(counts.groupBy("hash").agg(F.sum("count").alias("count")), "token-counts")
     words = counts.where(F.col("hash") != END_HASH)
 
     ends = counts.where(F.col("hash") == END_HASH).agg(F.sum("count")).first()[0] or 0
     tiers = words.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     tokens = ends + int(tiers["count"].to_numpy() @ tiers["words"].to_numpy())
-    shard_tokens = min(settings.shard_tokens, max(tokens // shuffle_partitions(spark), settings.context_tokens))
+    per_task = tokens // shuffle_partitions(texts.sparkSession)
+    shard_tokens = min(settings.shard_tokens, max(per_task, settings.context_tokens))
     vocabulary = Vocabulary.of(tiers, ends, settings.context_tokens, shard_tokens, settings.page_words)
     write_arrays(f"{model.folder}/vocabulary.arrow", vocabulary._asdict())
     write_ids(words, vocabulary, model.folder)
-    drafts = scratch_path(spark, "split-shards")
-
-    def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, merged = key[0].as_py(), _merge_counts(batches, settings)
-        trigrams = merged.trigrams(vocabulary)
-        if shard < vocabulary.split_shards:
-            merged.write(_shard_file(drafts, shard))
-            yield from _deal_bigrams(vocabulary, shard, trigrams)
-        else:
-            bigrams = Bigrams.of(trigrams, vocabulary.shard_edges[shard + 1] - vocabulary.shard_edges[shard])
-            write_arrays(_shard_file(model.folder, shard), merged.smoothed(bigrams, vocabulary, settings.discount))
-
-    shards, rare = vocabulary.shards, words.where(F.col("count") < MIN_COUNT)
-    trigrams = texts.mapInArrow(lambda batches: _count_trigrams(model, batches), _parcel_schema(_TRIGRAM_COUNTS))
-    rare = rare.mapInArrow(lambda batches: _deal_rare(batches, shards), _parcel_schema(_RARE_COUNTS))
-    parcels = trigrams.unionByName(rare, allowMissingColumns=True)
-    # An empty parcel for each shard, so that one without any counts is written too.
-    parcels = parcels.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
-    bigrams = parcels.groupBy("shard").applyInArrow(write_shard, f"sender long, {_parcel_schema(_BIGRAM_COUNTS)}")
-    _finish_split_shards(model, bigrams, drafts, settings.discount)
-    return model
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in chunks(batch[0] for batch in batches):
+    for texts in chunks(batch["text"] for batch in batches):
         hashes, tokens = tokenize(texts)
         counts = np.bincount(tokens.values, minlength=len(hashes))
         yield pa.record_batch({"hash": hashes[counts > 0], "count": counts[counts > 0]})
 
 
-def _count_trigrams(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vocabulary = model.vocabulary()
-    for texts in chunks(batch[0] for batch in batches):
-        hashes, tokens = tokenize(texts)
-        ids = read_ids(hashes, vocabulary, model.folder)[tokens.values]
-        (context, earlier, word), which = distinct_rows(*vocabulary.trigrams(ids))
-        shard, context = vocabulary.to_shards(context)
-        dealt = by_shard(shard, context * vocabulary.id_count + earlier, word, np.bincount(which))
-        parcels = {to: map(pack, (_gaps(history), *rest)) for to, (history, *rest) in dealt.items()}
-        yield _parcel_batch(parcels, _TRIGRAM_COUNTS)
-
-
-def _deal_rare(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes, counts = batch["hash"].to_numpy(), batch["count"].to_numpy()
-        dealt = by_shard(hashes % shards, hashes, counts)
-        yield _parcel_batch({shard: map(pack, columns) for shard, columns in dealt.items()}, _RARE_COUNTS)
-
-
-def _merge_counts(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> _ShardCounts:
-    """Merge the parcels as they stream in, so that memory follows the distinct trigrams only."""
-    history = word = counts = rare_hashes = rare_counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for rows in chunk_slices(batch["words"], 2 * settings.shard_tokens):
-            gaps, words, more, hashes, rare = (batch[name][rows].drop_null() for name in _TRIGRAM_COUNTS + _RARE_COUNTS)
-            history, word = np.append(history, _undo_gaps(gaps)), np.append(word, unpack_all(words).values)
-            (history, word), which = distinct_rows(history, word)
-            counts = np.bincount(which, np.append(counts, unpack_all(more).values))
-            rare_hashes = np.append(rare_hashes, unpack_all(hashes).values)
-            rare_counts = np.append(rare_counts, unpack_all(rare).values)
-    order = np.argsort(rare_hashes)
-    return _ShardCounts(history, word, counts.astype(np.int64), rare_hashes[order], rare_counts[order])
-
-
-def _deal_bigrams(vocabulary: Vocabulary, shard: int, trigrams: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
-    """A shard's part of each bigram's count, addressed to the context that the bigram's last word picks."""
-    context, _, word = trigrams
-    middle = vocabulary.middles_of(context + vocabulary.shard_edges[shard])
-    pairs, continuations = np.unique(middle * vocabulary.id_count + word, return_counts=True)
-    owner, _ = vocabulary.to_shards(vocabulary.contexts_of(*np.divmod(pairs, vocabulary.id_count)))
-    if parcels := {to: map(pack, (_gaps(x), n)) for to, (x, n) in by_shard(owner, pairs, continuations).items()}:
-        yield _parcel_batch(parcels, _BIGRAM_COUNTS, sender=np.full(len(parcels), shard))
-
-
-def _sum_bigrams(parcels: pa.Table) -> pa.Table:
-    """The whole counts of one shard's bigrams: all of them for the shard itself, and for each sender its own."""
-    pairs, which = np.unique(_undo_gaps(parcels["pair_gaps"]), return_inverse=True)
-    parts = unpack_all(parcels["continuations"])
-    sums = np.bincount(which, parts.values).astype(np.int64)
-    return pa.table(
-        {
-            "own": [True] + [False] * len(parcels),
-            "shard": [parcels["shard"][0].as_py(), *parcels["sender"].to_pylist()],
-            "pair_gaps": [pack(_gaps(pairs)), *parcels["pair_gaps"].to_pylist()],
-            "continuations": [pack(x) for x in (sums, *np.split(sums[which], offsets(parts.lengths)[1:-1]))],
-        }
-    )
-
-
-def _finish_split_shards(model: LanguageModel, parcels: DataFrame, drafts: str, discount: float) -> None:
-    """Add up the parcels of ``_deal_bigrams``, and smooth the counts in ``drafts`` with the sums."""
-    vocabulary = model.vocabulary()
-    sums = parcels.groupBy("shard").applyInArrow(_sum_bigrams, f"own boolean, {_parcel_schema(_BIGRAM_COUNTS)}")
-    sums = stored(sums, "bigram-counts")
+def _write_shards(model: LanguageModel, texts: DataFrame, settings: ModelSettings) -> None:
+    """A split shard puts its counts aside in a draft, and is finished once its bigrams have been added up."""
+    spark, to_shards = texts.sparkSession, model._to_shards()
+    to_split, drafts = Route(model.vocabulary().split_shards, model.fan_out), scratch_path(spark, "split-shards")
 
-    def by_middle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for gaps, continuations in zip(*batch.select(_BIGRAM_COUNTS).columns):
-                middle = np.cumsum(unpack(gaps.as_py())) // vocabulary.id_count
-                starts, kinds = runs(middle)
-                total = np.add.reduceat(unpack(continuations.as_py()), starts)
-                yield pa.record_batch({"middle": middle[starts], "total": total, "kinds": kinds})
+    def write_trie(shard: int, merged: _ShardCounts, bigrams: Bigrams, vocabulary: Vocabulary) -> None:
+        trie = build_trie(merged.trigrams(vocabulary), merged.counts, bigrams, vocabulary.unigram, settings.discount)
+        write_arrays(_shard_file(model.folder, shard), trie)
+
+    def begin(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, vocabulary = key[0].as_py(), model.vocabulary()
+        merged = _ShardCounts.merge(batches, settings.shard_tokens)
+        trigrams = merged.trigrams(vocabulary)
+        if shard < to_split.addresses:
+            merged.write(_shard_file(drafts, shard))
+            yield to_split.parcels(*_bigram_parts(vocabulary, shard, trigrams))
+        else:
+            contexts = vocabulary.shard_edges[shard + 1] - vocabulary.shard_edges[shard]
+            write_trie(shard, merged, Bigrams.of(trigrams, contexts), vocabulary)
+
+    counted = model._blocks(texts).groups.applyInArrow(lambda group: model._count_trigrams(group), PARCELS)
+    parts = to_shards.gather(counted, to_shards.everyone(spark)).applyInArrow(begin, PARCELS)
+    schema = f"{PARCELS}, middle long, total long, kinds long"
+    sums = to_split.gather(parts).applyInArrow(lambda group: _sum_bigrams(model.vocabulary(), to_split, group), schema)
+    sums = stored(sums, "bigram-counts")
 
     # One row for each split word.
-    words = sums.where("own").mapInArrow(by_middle, "middle long, total long, kinds long")
-    totals = np.zeros((2, vocabulary.split_ids), np.int64)
-    for middle, *both in words.groupBy("middle").sum("total", "kinds").collect():
+    totals = np.zeros((2, model.vocabulary().split_ids), np.int64)
+    for middle, *both in sums.where("middle IS NOT NULL").groupBy("middle").sum("total", "kinds").collect():
         totals[:, middle] = both
 
-    def write_shard(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
-        shard, arrived = key[0].as_py(), arrived.drop_null()
+    def finish(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        shard, vocabulary = key[0].as_py(), model.vocabulary()
         merged = _ShardCounts.read(_shard_file(drafts, shard))
-        bigrams = _whole_bigrams(vocabulary, shard, merged.trigrams(vocabulary), arrived, totals)
-        write_arrays(_shard_file(model.folder, shard), merged.smoothed(bigrams, vocabulary, discount))
+        bigrams = _whole_bigrams(vocabulary, shard, merged.trigrams(vocabulary), group, totals)
+        write_trie(shard, merged, bigrams, vocabulary)
         return pa.table({"shard": [shard]})
 
-    everyone = parcels.sparkSession.range(vocabulary.split_shards).toDF("shard")
-    sums = sums.unionByName(everyone, allowMissingColumns=True)
-    sums.groupBy("shard").applyInArrow(write_shard, "shard long").count()
+    whole = sums.where("address IS NOT NULL").select("address", "packed")
+    to_split.gather(whole, to_split.everyone(spark)).applyInArrow(finish, "shard long").count()
+
+
+def _bigram_parts(vocabulary: Vocabulary, shard: int, trigrams: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """For each bigram of a shard: the shard that its last word picks, the pair, this part of its count, the sender."""
+    context, _, word = trigrams
+    middle = vocabulary.middles_of(context + vocabulary.shard_edges[shard])
+    pairs, continuations = np.unique(middle * vocabulary.id_count + word, return_counts=True)
+    owner, _ = vocabulary.to_shards(vocabulary.contexts_of(*np.divmod(pairs, vocabulary.id_count)))
+    return owner, pairs, continuations, np.full_like(pairs, shard)
+
+
+def _sum_bigrams(vocabulary: Vocabulary, route: Route, group: pa.Table) -> pa.Table:
+    """The whole counts of one shard's bigrams: all for the shard itself, for each sender its own, and totals."""
+    sent, parts, senders = contents(group, 3)
+    pairs, which = np.unique(sent, return_inverse=True)
+    sums = np.bincount(which, parts).astype(np.int64)
+    receivers = np.append(senders, np.full_like(pairs, group["address"][0].as_py()))
+    parcels = route.parcels(receivers, np.append(sent, pairs), np.append(sums[which], sums))
+
+    middle = pairs // vocabulary.id_count
+    starts, kinds = runs(middle)
+    totals = {"middle": middle[starts], "total": np.add.reduceat(sums, starts), "kinds": kinds}
+    return pa.concat_tables([pa.table(parcels), pa.table(totals)], promote_options="default")
 
 
 def _whole_bigrams(
-    vocabulary: Vocabulary, shard: int, trigrams: tuple[np.ndarray, ...], sums: pa.Table, totals: np.ndarray
+    vocabulary: Vocabulary, shard: int, trigrams: tuple[np.ndarray, ...], group: pa.Table, totals: np.ndarray
 ) -> Bigrams:
     """The bigrams in which a split shard's trigrams end, and those that pick its contexts, with all their counts."""
-    pairs, first = np.unique(_undo_gaps(sums["pair_gaps"]), return_index=True)
-    continuations = unpack_all(sums["continuations"]).values[first]
+    pairs, sums = contents(group, 2)
+    pairs, first = np.unique(pairs, return_index=True)
     middles = vocabulary.middles_of(np.arange(*vocabulary.shard_edges[shard : shard + 2]))
 
     middle, last = np.divmod(pairs, vocabulary.id_count)
@@ -347,63 +287,7 @@ def _whole_bigrams(
     (context, _, word), own = trigrams, owner == shard
     (context, word), _ = distinct_rows(np.append(context, picked[own]), np.append(word, last[own]))
     places = np.searchsorted(pairs, middles[context] * vocabulary.id_count + word)
-    return Bigrams(context, word, continuations[places], *totals[:, middles])
-
-
-def _look_up(requests: pa.RecordBatch, arrays: dict[str, np.ndarray], trie: TrigramTrie, split: bool) -> pa.RecordBatch:
-    contexts, earlier, words = (unpack_all(requests[name]) for name in ("contexts", "earlier", "words"))
-    costs, bigram_costs = trie.costs(contexts.values, earlier.values, words.values)
-    if split:
-        # The bigram cost comes from a lookup of its own, as this context may not know the word.
-        costs -= np.where(earlier.values == ANY, 0, bigram_costs)
-    hashes = unpack_all(requests["rare_hashes"])
-    place, known = EliasFano(arrays["rare_hashes"]).successor(hashes.values)
-    counts = np.zeros(len(place), np.int64)
-    counts[known] = PackedInts(arrays["rare_counts"])[place[known]]
-
-    askers, sums = [], []
-    for gaps, own_costs in zip(requests["document_gaps"].to_pylist(), np.split(costs, offsets(words.lengths)[1:-1])):
-        document = np.cumsum(unpack(gaps))
-        starts, _ = runs(document)
-        askers.append(pack(_gaps(document[starts])))
-        sums.append(pack(_to_unsigned(np.add.reduceat(own_costs, starts))))
-    rare_counts = [pack(own) for own in np.split(counts, offsets(hashes.lengths)[1:-1])]
-    answers = dict(zip(_ANSWERS, (askers, sums, requests["rare_document_gaps"], rare_counts)))
-    return pa.record_batch({name: requests[name] for name in ("block", "documents", "shard")} | answers)
-
-
-def _tally(document: np.ndarray, counts: np.ndarray, total: float, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per document, its tokens that have a count, and the log10 of all their smoothed shares of ``total``."""
-    shares = np.log10((counts + PSEUDO_COUNT) / total)
-    return np.bincount(document[counts > 0], minlength=size), np.bincount(document, shares, size).astype(float)
-
-
-def _to_unsigned(values: np.ndarray) -> np.ndarray:
-    """Move the sign to the lowest bit, so that numbers near 0 pack well."""
-    return values << 1 ^ values >> 63
-
-
-def _to_signed(values: np.ndarray) -> np.ndarray:
-    return values >> 1 ^ -(values & 1)
-
-
-def _gaps(ascending: np.ndarray) -> np.ndarray:
-    return np.diff(ascending, prepend=0)
-
-
-def _undo_gaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The ascending numbers of every row of packed gaps, end to end."""
-    gaps = unpack_all(column)
-    totals = offsets(gaps.values)
-    return totals[1:] - np.repeat(totals[offsets(gaps.lengths)[:-1]], gaps.lengths)
-
-
-def _parcel_schema(names: Sequence[str]) -> str:
-    return ", ".join(["shard long", *(f"{name} binary" for name in names)])
-
-
-def _parcel_batch(parcels: dict, names: Sequence[str], **envelope) -> pa.RecordBatch:
-    return pa.record_batch({**envelope, "shard": list(parcels), **dict(zip(names, zip(*parcels.values())))})
+    return Bigrams(context, word, sums[first[places]], *totals[:, middles])
 
 
 def _shard_file(folder: str, shard: int) -> str:

@@ -1,11 +1,8 @@
 """The words of a language model: their ids, their counts, and where their trigrams go.
 
 Tokens are the words of a text with A-Z in lower case, followed by one end token. A word is known by a
-63-bit hash. Every word seen at least ``MIN_COUNT`` times gets an id, however many there are. The others
-share the id ``RARE`` in n-grams, which teaches the model where to expect an unknown word; their exact
-counts are kept in the model's shards.
-
-The ids lie in pages on shared storage, by hash. They are never collected, and a task maps one page at a time.
+63-bit hash. Every word seen twice or more gets an id, however many there are. Those seen once share the id
+``RARE`` in n-grams, which teaches the model where to expect an unknown word. ``word_ids`` keeps the words.
 """
 
 from typing import NamedTuple
@@ -13,17 +10,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from scorewarden.llm.arrays import Ragged, by_shard, find_sorted, hash_words, offsets, ranges, split_words
-from scorewarden.llm.mapped import map_arrays, write_arrays
+from scorewarden.llm.arrays import Ragged, hash_words, offsets, split_words
 
 # ``ANY`` is no token. As the earlier word, it asks for the bigram level.
 END, RARE, ANY = 0, 1, 2
 FIRST_WORD = 3
 END_HASH = 0
-MIN_COUNT = 2
 # Added to the count of every token, and to that of the unknown ones together.
 PSEUDO_COUNT = 0.1
 
@@ -44,7 +37,8 @@ class Vocabulary(NamedTuple):
     Each word is the middle of some trigrams, and has one context for them. A very frequent word has
     several, among which the earlier word chooses, so no word makes a shard large. A shard is the range
     of contexts between two ``shard_edges``, and such split words have the first shards to themselves.
-    ``sizes`` counts the distinct tokens, the rare ones, the pages and the ids up to the last split word.
+    ``sizes`` counts the distinct tokens, the rare ones, the pages, the ids up to the last word of the head page,
+    and those up to the last split word.
     """
 
     counts: np.ndarray
@@ -58,8 +52,8 @@ class Vocabulary(NamedTuple):
         """From the number of ``words`` that have each ``count``, and the number of training texts."""
         tiers = tiers.sort_by([("count", "descending")])
         counts, words = tiers["count"].to_numpy(), tiers["words"].to_numpy()
-        rare = counts < MIN_COUNT
-        sizes = [words.sum() + (ends > 0), words[rare].sum(), words[~rare].sum() // page_words + 1]
+        rare = counts == 1
+        sizes = [words.sum() + (ends > 0), words[rare].sum(), words.sum() // page_words + 1, FIRST_WORD + page_words]
         counts = np.append([ends, counts[rare] @ words[rare], 0], counts[~rare])
         words = np.append([1] * FIRST_WORD, words[~rare])
 
@@ -80,13 +74,18 @@ class Vocabulary(NamedTuple):
 
     @property
     def pages(self) -> int:
-        """Over how many files the ids are dealt."""
+        """Over how many files the words are dealt."""
         return int(self.sizes[2])
 
+    @property
+    def head_ids(self) -> int:
+        """The ids below this belong to the one page of frequent words that every task maps."""
+        return int(self.sizes[3])
+
     @property
     def split_ids(self) -> int:
         """How many of the first ids are treated as split words."""
-        return int(self.sizes[3])
+        return int(self.sizes[4])
 
     @property
     def split_shards(self) -> int:
@@ -161,40 +160,5 @@ class Vocabulary(NamedTuple):
         return np.diff(self.first_context) // np.diff(self.first_id)
 
 
-def write_ids(words: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
-    """Number the words, given by ``hash`` and ``count``, and write the pages. A tier goes by page, then by hash."""
-
-    def write_page(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("count", "descending"), ("hash", "ascending")])
-        hashes = rows["hash"].drop_null().to_numpy()
-        count, size, before = (x.to_numpy() for x in rows.select(["count", "size", "before"]).drop_null().columns)
-        tier = FIRST_WORD + np.searchsorted(-vocabulary.counts[FIRST_WORD:], -count)
-        ids, order = ranges(vocabulary.first_id[tier] + before, size), np.argsort(hashes)
-        write_arrays(_page_file(folder, key[0].as_py()), {"hashes": hashes[order], "ids": ids[order]})
-        return pa.table({"page": [key[0].as_py()]})
-
-    words = words.where(F.col("count") >= MIN_COUNT).withColumn("page", F.col("hash") % vocabulary.pages)
-    parts = words.groupBy("page", "count").agg(F.count("*").alias("size"))
-    parts = parts.withColumn("before", F.sum("size").over(Window.partitionBy("count").orderBy("page")) - F.col("size"))
-    rows = words.unionByName(parts, allowMissingColumns=True)
-    # An empty row for each page, so that one without any words is written too.
-    rows = rows.unionByName(words.sparkSession.range(vocabulary.pages).toDF("page"), allowMissingColumns=True)
-    rows.groupBy("page").applyInArrow(write_page, "page long").count()
-
-
-def read_ids(hashes: np.ndarray, vocabulary: Vocabulary, folder: str) -> np.ndarray:
-    """The id of each token, from the pages of ``write_ids``."""
-    ids = np.where(hashes == END_HASH, END, RARE)
-    for number, (asked,) in by_shard(hashes % vocabulary.pages, np.arange(len(hashes))).items():
-        page = map_arrays(_page_file(folder, number))
-        places = find_sorted(page["hashes"], hashes[asked])
-        ids[asked[places >= 0]] = page["ids"][places[places >= 0]]
-    return ids
-
-
 def _range_of(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.searchsorted(edges, values, side="right") - 1
-
-
-def _page_file(folder: str, page: int) -> str:
-    return f"{folder}/words-{page:08d}.arrow"

@@ -130,6 +130,17 @@ def test_counts_and_scores_stay_exact_beyond_one_page_of_words(spark):
     assert [row[1:] for row in found] == [approx(expected.row(text)) for _, text in rows]
 
 
+def test_scores_match_brute_force_when_words_trigrams_and_answers_take_several_shuffles(spark):
+    train = [*(prose(i, 40, "ta ne ri") + f" once{i}" for i in range(150)), "", None]
+    texts = [*train, *(prose(500 + i, 40, "ta ne ri new") for i in range(30))]
+    cut_up = ModelSettings(page_words=10, context_tokens=50, shard_tokens=200, fan_out=3)
+    model = fit_language_model(table(spark, list(enumerate(train)), partitions=5), settings=cut_up)
+    vocabulary, expected = model.vocabulary(), KneserNey(train)
+    assert min(vocabulary.pages, vocabulary.split_shards) > 3**2 and vocabulary.shards > 3**3
+    found = sorted(model.score(table(spark, list(enumerate(texts)), partitions=10)).collect())
+    assert [row[1:] for row in found] == [approx(expected.row(text)) for text in texts]
+
+
 def test_every_repeated_word_keeps_its_phrases_in_a_large_vocabulary(spark):
     common = [" ".join(f"w{i}" for i in range(start, start + 1000)) for start in range(0, 263_000, 1000)]
     phrase, shuffled = "a b c d e f", "d b f a e c"
