@@ -2,6 +2,8 @@
 
 import gc
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,17 +76,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder. What is written there is removed when the application ends."""
-    location = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(path)
-    files.deleteOnExit(path)
+    location, _ = _new_folder(spark, name)
     return f"{location}/{name}"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into shared Parquet, which unlike a checkpoint is compressed and prunable."""
-    path = scratch_path(rows.sparkSession, name)
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the shared one, for tables that nothing reads after the ``with`` block. It is then removed."""
+    location, remove = _new_folder(spark, name)
+    try:
+        yield location
+    finally:
+        remove()
+
+
+def stored(rows: DataFrame, name: str, scratch: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared Parquet, which unlike a checkpoint is compressed and prunable.
+
+    The table lasts as long as the application, or as the ``scratch_folder`` that it is put in.
+    """
+    path = f"{scratch}/{name}" if scratch else scratch_path(rows.sparkSession, name)
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -105,3 +116,13 @@ def use_small_batches(spark: SparkSession) -> None:
     """
     if _BATCH_BYTES_SETTING not in spark.conf.getAll:
         spark.conf.set(_BATCH_BYTES_SETTING, "8000000")
+
+
+def _new_folder(spark: SparkSession, name: str) -> tuple[str, Callable[[], bool]]:
+    """Make a folder that ends with the application at the latest. Returns it and a function that removes it."""
+    location = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return location, lambda: files.delete(path, True)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from scorewarden.llm.arrays import chunks, distinct_rows, pack, runs, unpack
 from scorewarden.llm.columns import or_empty
-from scorewarden.llm.corpus import release_shuffles, scratch_path, shuffle_partitions, stored
+from scorewarden.llm.corpus import release_shuffles, scratch_folder, scratch_path, shuffle_partitions, stored
 from scorewarden.llm.mapped import map_arrays, write_arrays
 from scorewarden.llm.ngram_trie import COST_STEPS, Bigrams, TrigramTrie, build_trie
 from scorewarden.llm.routing import FAN_OUT, PARCELS, Route, arrivals, contents, to_signed, to_unsigned
@@ -83,8 +83,8 @@ class LanguageModel:
         """The counts of the ids and the layout of the shards, mapped from their file."""
         return Vocabulary(**map_arrays(f"{self.folder}/vocabulary.arrow"))
 
-    def _blocks(self, texts: DataFrame) -> Blocks:
-        return into_blocks(texts, self.vocabulary(), self.folder, self.fan_out)
+    def _blocks(self, texts: DataFrame, scratch: str | None = None) -> Blocks:
+        return into_blocks(texts, self.vocabulary(), self.folder, self.fan_out, scratch)
 
     def _to_shards(self) -> Route:
         return Route(self.vocabulary().shards, self.fan_out)
@@ -181,15 +181,17 @@ def fit_language_model(
         raise ValueError("a discount between 0 and 1 is needed")
     spark, texts = docs.sparkSession, docs.select(F.lit(False).alias("name"), or_empty(text_column).alias("text"))
     model = LanguageModel(folder or scratch_path(spark, "language-model"), settings.fan_out)
-    _write_vocabulary(model, texts, settings)
-    _write_shards(model, texts, settings)
+    with scratch_folder(spark, "model-fit") as scratch:
+        _write_vocabulary(model, texts, settings, scratch)
+        release_shuffles(spark)
+        _write_shards(model, texts, settings, scratch)
     release_shuffles(spark)
     return model
 
 
-def _write_vocabulary(model: LanguageModel, texts: DataFrame, settings: ModelSettings) -> None:
+def _write_vocabulary(model: LanguageModel, texts: DataFrame, settings: ModelSettings, scratch: str) -> None:
     counts = texts.select("text").mapInArrow(_count_tokens, "hash long, count long")
-    counts = stored(counts.groupBy("hash").agg(F.sum("count").alias("count")), "token-counts")
+    counts = stored(counts.groupBy("hash").agg(F.sum("count").alias("count")), "token-counts", scratch)
     words = counts.where(F.col("hash") != END_HASH)
 
     ends = counts.where(F.col("hash") == END_HASH).agg(F.sum("count")).first()[0] or 0
@@ -209,10 +211,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"hash": hashes[counts > 0], "count": counts[counts > 0]})
 
 
-def _write_shards(model: LanguageModel, texts: DataFrame, settings: ModelSettings) -> None:
-    """A split shard puts its counts aside in a draft, and is finished once its bigrams have been added up."""
+def _write_shards(model: LanguageModel, texts: DataFrame, settings: ModelSettings, scratch: str) -> None:
+    """A split shard puts its counts aside in ``scratch``, and is finished once its bigrams have been added up."""
     spark, to_shards = texts.sparkSession, model._to_shards()
-    to_split, drafts = Route(model.vocabulary().split_shards, model.fan_out), scratch_path(spark, "split-shards")
+    to_split = Route(model.vocabulary().split_shards, model.fan_out)
 
     def write_trie(shard: int, merged: _ShardCounts, bigrams: Bigrams, vocabulary: Vocabulary) -> None:
         trie = build_trie(merged.trigrams(vocabulary), merged.counts, bigrams, vocabulary.unigram, settings.discount)
@@ -223,17 +225,17 @@ def _write_shards(model: LanguageModel, texts: DataFrame, settings: ModelSetting
         merged = _ShardCounts.merge(batches, settings.shard_tokens)
         trigrams = merged.trigrams(vocabulary)
         if shard < to_split.addresses:
-            merged.write(_shard_file(drafts, shard))
+            merged.write(_shard_file(scratch, shard))
             yield to_split.parcels(*_bigram_parts(vocabulary, shard, trigrams))
         else:
             contexts = vocabulary.shard_edges[shard + 1] - vocabulary.shard_edges[shard]
             write_trie(shard, merged, Bigrams.of(trigrams, contexts), vocabulary)
 
-    counted = model._blocks(texts).groups.applyInArrow(lambda group: model._count_trigrams(group), PARCELS)
+    counted = model._blocks(texts, scratch).groups.applyInArrow(lambda group: model._count_trigrams(group), PARCELS)
     parts = to_shards.gather(counted, to_shards.everyone(spark)).applyInArrow(begin, PARCELS)
     schema = f"{PARCELS}, middle long, total long, kinds long"
     sums = to_split.gather(parts).applyInArrow(lambda group: _sum_bigrams(model.vocabulary(), to_split, group), schema)
-    sums = stored(sums, "bigram-counts")
+    sums = stored(sums, "bigram-counts", scratch)
 
     # One row for each split word.
     totals = np.zeros((2, model.vocabulary().split_ids), np.int64)
@@ -242,7 +244,7 @@ def _write_shards(model: LanguageModel, texts: DataFrame, settings: ModelSetting
 
     def finish(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         shard, vocabulary = key[0].as_py(), model.vocabulary()
-        merged = _ShardCounts.read(_shard_file(drafts, shard))
+        merged = _ShardCounts.read(_shard_file(scratch, shard))
         bigrams = _whole_bigrams(vocabulary, shard, merged.trigrams(vocabulary), group, totals)
         write_trie(shard, merged, bigrams, vocabulary)
         return pa.table({"shard": [shard]})

@@ -78,7 +78,7 @@ def write_ids(words: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
     write_arrays(_head_file(folder), {"hashes": hashes[order], "ids": ids[order]})
 
 
-def into_blocks(texts: DataFrame, vocabulary: Vocabulary, folder: str, fan_out: int) -> Blocks:
+def into_blocks(texts: DataFrame, vocabulary: Vocabulary, folder: str, fan_out: int, scratch: str | None) -> Blocks:
     """The ids of every ``text``, which has a ``name`` of any type and is not NULL.
 
     The blocks are stored before anything is addressed to them, so a task that runs again finds the same ones.
@@ -94,7 +94,7 @@ def into_blocks(texts: DataFrame, vocabulary: Vocabulary, folder: str, fan_out:
 
     names = f"names array<{texts.schema['name'].dataType.simpleString()}>"
     schema = f"task long, number long, {names}, codes binary, lengths binary, asked binary"
-    blocks = stored(texts.mapInArrow(code_blocks, schema), "word-codes")
+    blocks = stored(texts.mapInArrow(code_blocks, schema), "word-codes", scratch)
     tasks, per_task = (x or 0 for x in blocks.agg(F.max("task") + 1, F.max("number") + 1).first())
     blocks = blocks.withColumn("address", (F.col("task") * per_task + F.col("number")).cast("int"))
     to_blocks = Route(tasks * per_task, fan_out)

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from scorewarden.llm.arrays import distinct_rows, pack, unpack
 from scorewarden.llm.elias_fano import EliasFano, PackedInts
 from scorewarden.llm.language_model import LanguageModel, ModelSettings, fit_language_model
 from scorewarden.llm.mapped import map_arrays
+from scorewarden.session import shared_folder
 from tests.llm.support import odd_rows, prose, table
 
 INTEGERS = st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1), max_size=200) | st.lists(st.integers(0, 99))
@@ -151,6 +154,13 @@ def test_every_repeated_word_keeps_its_phrases_in_a_large_vocabulary(spark):
     assert [row[1:] for row in found] == [approx(expected.row(text)) for text in texts]
 
 
+def test_fitting_leaves_nothing_behind_but_the_model(spark, tmp_path):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    fit_language_model(table(spark, [(1, "a b a b c")]), folder=str(tmp_path))
+    assert set(shared.iterdir()) <= before and list(tmp_path.glob("shard-*"))
+
+
 def test_an_empty_table_can_be_fitted_and_scored(spark):
     model = fit_language_model(table(spark, []))
     assert model.score(table(spark, [])).count() == 0
