@@ -15,7 +15,14 @@ from scorewarden.llm.bpe import BytePairCodec, compile_codec
 from scorewarden.llm.byte_tokenizers import ByteLevelBpe, SentencePieces
 from scorewarden.llm.clustering import cluster_vectors
 from scorewarden.llm.columns import or_empty, words_of
-from scorewarden.llm.corpus import MAX_LABELLED, labelled_sample, read_documents, read_embeddings, read_labels
+from scorewarden.llm.corpus import (
+    MAX_LABELLED,
+    labelled_sample,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    use_small_batches,
+)
 from scorewarden.llm.exact_dedup import find_exact_duplicates
 from scorewarden.llm.jaccard_join import similarity_groups
 from scorewarden.llm.language_id import fit_language_identifier
@@ -114,6 +121,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing 90% of their three-word shingles."""
+    use_small_batches(spark)
     return similarity_groups(read_documents(spark, data_dir), Similarity(shingle_words=3, percent=90))
 
 
