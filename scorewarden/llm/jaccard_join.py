@@ -9,7 +9,8 @@
 ``similar_pairs`` returns every link. ``similarity_groups`` needs only enough of them to connect the
 groups, and so stays about linear on a huge group of near copies: a sweep over each bucket tries every set
 with two promising partners. After that, a bucket is opened only if sets of different groups may link in it.
-Large open buckets are cut into tiles, so their pairs are spread over many tasks.
+The sets of a bucket that many groups crowd, as form letters do, are indexed anew under longer combinations (see
+``long_prefixes``). Open buckets that stay large are cut into tiles, so their pairs are spread over many tasks.
 
 NULL texts and texts without words have an empty set and link with nothing. A row with a NULL id cannot
 be named, so it links with nothing either. Rows that share an id are one document, which links through
@@ -26,10 +27,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewarden.llm.arrays import chunk_slices, chunks, offsets, pack, runs, unpack
+from scorewarden.llm.arrays import Ragged, chunk_slices, chunks, offsets, pack, runs, unpack
 from scorewarden.llm.columns import or_empty
 from scorewarden.llm.components import connected_components
 from scorewarden.llm.corpus import Counted, shuffle_partitions, stored
+from scorewarden.llm.long_prefixes import ENTRY, lengthened_entries
 from scorewarden.llm.prefixes import SKETCH_WORDS, Frequencies, Similarity, parity_sketches, scramble
 from scorewarden.operators.frames import checkpoint
 
@@ -38,6 +40,8 @@ _CELLS_PER_ROW = 1 << 15
 _SETS_PER_PART = 512
 _SETS_PER_TILE_SIDE = 2048
 _OFFERS_PER_SET = 4
+# Up to this many outsiders, meeting a bucket's pairs is cheaper than indexing its sets anew. No link depends on it.
+_CROWD = 256
 _PART = ["signature", "salt"]
 
 
@@ -139,6 +143,20 @@ class _Index:
         return _ordered(self.meetings(self.open_entries(sets)).where(self._sketches_agree()))
 
     def open_entries(self, sets: DataFrame) -> DataFrame:
+        """Entries such that any two sets of different components that link have a fitting pair in one bucket.
+
+        The sets of crowded buckets find each other by longer combinations, so a bucket that has no others is dropped.
+        """
+        entries = self._mixed_entries(sets)
+        crowd = Counted.of(entries.where(F.col("outsiders") > _CROWD).select("id", "component").distinct())
+        if not crowd.size:
+            return entries
+        needed = Counted.of(entries.join(crowd.to_join(), "id", "left_anti").select("signature").distinct())
+        tokens = self.texts.join(crowd.to_join(), "id").select("id", "component", _tokens(self.similarity))
+        longer = lengthened_entries(tokens, self.similarity.percent).join(self.sketches, ["id", "size"])
+        return stored(needed.attach_to(entries, "signature").unionByName(longer), "lengthened-entries")
+
+    def _mixed_entries(self, sets: DataFrame) -> DataFrame:
         """The entries that may fit one of another component, by the least size and most reach of a whole bucket.
 
         Those come from aggregates, so they hold for a salted bucket too. Members of its ``largest`` component stay
@@ -153,7 +171,8 @@ class _Index:
         outsiders = shares.join(_by_part(mixed), _PART).where(outside & _may_fit("bucket"))
         buckets = outsiders.groupBy("signature").agg(extent.alias("outsiders")).join(mixed, "signature")
         fitting = F.when(outside, _may_fit("bucket")).otherwise(_may_fit("outsiders"))
-        entries = entries.join(_by_part(buckets), _PART).where(fitting).drop("salt")
+        entries = entries.join(_by_part(buckets), _PART).where(fitting)
+        entries = entries.withColumns({side: F.col(side)["n"] for side in ("bucket", "outsiders")}).select(ENTRY)
         return stored(entries.join(self.sketches, ["id", "size"]), "open-entries")
 
     def meetings(self, entries: DataFrame) -> DataFrame:
@@ -286,6 +305,17 @@ def _describe_sets(texts: DataFrame, similarity: Similarity, frequencies: Freque
     )
 
 
+def _tokens(similarity: Similarity) -> Column:
+    """The hashed set of each ``text``."""
+
+    @F.arrow_udf("array<long>")
+    def tokens(texts: pa.Array) -> pa.Array:
+        parts = (similarity.hashed_sets(texts[rows]) for rows in chunk_slices(texts))
+        return pa.concat_arrays([Ragged(sets.values.view(np.int64), sets.lengths).to_arrow() for sets in parts])
+
+    return tokens("text").alias("tokens")
+
+
 def _bounds() -> list[Column]:
     return [F.min("size").alias("size"), F.max("reach").alias("reach")]
 
@@ -302,7 +332,7 @@ def _by_part(buckets: DataFrame) -> DataFrame:
 
 def _in_tiles(entries: DataFrame, dealt: str, copied: str) -> DataFrame:
     """Put each entry into one part of its own side, ``dealt``, and repeat it for every part of the other."""
-    parts = {side: F.expr(f"{side}.n DIV {_SETS_PER_TILE_SIDE} + 1") for side in (dealt, copied)}
+    parts = {side: F.expr(f"{side} DIV {_SETS_PER_TILE_SIDE} + 1") for side in (dealt, copied)}
     entries = entries.withColumn(dealt, F.pmod(F.xxhash64("id", "signature"), parts[dealt]))
     entries = entries.withColumn(copied, F.explode(F.sequence(F.lit(0), parts[copied] - 1)))
     address = ["signature", "outsiders", "bucket"]

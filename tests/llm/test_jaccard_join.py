@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 from scorewarden.llm import jaccard_join
 from scorewarden.llm.components import connected_components
 from scorewarden.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
+from scorewarden.llm.long_prefixes import lengthened_entries
 from scorewarden.llm.prefixes import Frequencies, Similarity
 from scorewarden.operators import frames
+from scorewarden.session import concurrently
 from tests.llm.support import in_any_order, odd_rows, prose, table
 from tests.support import from_columns
 
@@ -155,5 +157,65 @@ def test_five_times_the_near_copies_give_about_five_times_the_rows_across_the_fr
     assert joined < 5.5 and swept < 6
 
 
+def form_letters(count, blanks=12, choices=5, gap=15, longest=1):
+    """One made-up letter, with each blank filled by one of a few choices of up to ``longest`` words."""
+    rng = random.Random(count)
+
+    def part(blank):
+        choice = rng.randrange(choices)
+        filling = [f"c{blank}-{choice}-{i}" for i in range(choice % longest + 1)]
+        return [f"w{blank}-{i}" for i in range(gap)] + filling
+
+    return [" ".join(word for blank in range(blanks) for word in part(blank)) + " a b c d" for _ in range(count)]
+
+
+@pytest.fixture
+def lengthened(monkeypatch):
+    """The entries that each call gave its crowded sets."""
+    lengthen, found = jaccard_join.lengthened_entries, []
+    monkeypatch.setattr(jaccard_join, "lengthened_entries", lambda *args: found.append(lengthen(*args)) or found[-1])
+    return found
+
+
+def crowded_corpus():
+    """Letters of even and uneven lengths, edited copies that no combination parts, and repeated rows and ids."""
+    letters = [*form_letters(500, 9, 4), *form_letters(300, 14, 2, gap=3, longest=3)]
+    borderline = [edited(prose(9, 200), 3, i) for i in range(120)]
+    rows = list(enumerate([*letters, *borderline, *(edited(x, 2, 0) for x in letters[::20])], start=1000))
+    return [*rows, *rows[::50], (1001, letters[7] + " ps"), (1002, letters[600]), (None, letters[8]), *odd_rows()]
+
+
+def test_longer_combinations_lose_no_link(spark, monkeypatch, lengthened):
+    monkeypatch.setattr(jaccard_join, "_CROWD", 16)
+    sets, *_ = brute_force(crowded_corpus(), 5, 80)
+    first = {own: i for i, own in sorted((one for one in sets if one[0] is not None and one[1]), reverse=True)}
+    alike = ((x, y) for x, y in combinations(first, 2) if 180 * len(x & y) >= 80 * (len(x) + len(y)))
+    expected = {tuple(sorted((first[x], first[y]))) for x, y in alike if first[x] != first[y]}
+    found = similar_pairs(table(spark, crowded_corpus())).links
+    assert set(map(tuple, found.collect())) == expected and len(expected) > 1000
+    assert lengthened[0].select("id").distinct().count() > 800
+
+
+def test_groups_of_form_letters_match_brute_force_with_too_many_buckets_to_broadcast(spark, monkeypatch, lengthened):
+    monkeypatch.setattr(jaccard_join, "_CROWD", 64)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 500)
+    monkeypatch.setattr(frames, "HOT_GROUPS", 20)
+    rows = list(enumerate(form_letters(800, 11, 4)))
+    sets, _, smallest = brute_force(rows, 3, 90)
+    found = similarity_groups(table(spark, rows), Similarity(3, 90))
+    assert in_any_order(found.collect()) == in_any_order((i, len(own), smallest[i]) for i, own in sets)
+    assert lengthened and 100 < len(set(smallest.values())) < 700
+
+
+def test_the_share_of_form_letters_that_meet_falls_as_their_number_grows(spark):
+    def share(count):
+        letters = from_columns(spark, id=range(count), component=range(count), text=form_letters(count))
+        entries = lengthened_entries(letters.select("id", "component", jaccard_join._tokens(Similarity())), 80)
+        return entries.groupBy("signature").count().selectExpr("sum(count * (count - 1))").first()[0] / count**2
+
+    few, many = concurrently(spark, lambda: share(2000), lambda: share(10_000))
+    assert many < 0.6 * few and few < 0.2
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_groups(table(spark, [])).count() == 0
