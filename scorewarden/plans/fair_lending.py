@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewarden.features import AGE_BANDS
 from scorewarden.functions.periods import half_start
 from scorewarden.operators import cutoffs, fairness
 from scorewarden.operators.cleaning import assign_bands
+from scorewarden.operators.cross_auc import cross_auc
 from scorewarden.operators.frames import checkpoint
 from scorewarden.operators.metrics import evaluate
 from scorewarden.session import concurrently
@@ -54,6 +56,11 @@ def fairness_proportionality(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.proportionality(_banded_backtest(Tables(spark, data_dir)), _MODEL)
 
 
+def cross_band_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each model's validation AUC by the age bands of defaulter and payer, to show who bears its errors."""
+    return cross_auc(assign_bands(Tables(spark, data_dir).backtest("age")), _MODEL, list(AGE_BANDS))
+
+
 def cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how losses and the impact ratio move as a model approves 10%, 20% ... 90%."""
     scored = _banded_backtest(Tables(spark, data_dir))

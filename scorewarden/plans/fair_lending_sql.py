@@ -97,3 +97,21 @@ BLIND_SWAP_SETS = f"""
     FROM model_inventory m JOIN decided c ON c.model_id = m.model_id
     JOIN decided b ON b.model_id = m.blind_id AND b.borrower_id = c.borrower_id
     GROUP BY ALL"""
+
+CROSS_BAND_AUC = f"""
+    WITH banded AS (SELECT model_id, band, defaulted, score FROM {VALIDATION} WHERE band IS NOT NULL),
+    sizes AS (
+        SELECT model_id, name, count(*) FILTER (band = name AND defaulted = 1) AS defaulters,
+               count(*) FILTER (band = name AND defaulted = 0) AS payers
+        FROM (SELECT *, unnest(['young', 'middle', 'senior']) AS name FROM banded) GROUP BY ALL),
+    compared AS (
+        SELECT model_id, a.band AS defaulter_band, b.band AS payer_band, avg((sign(a.score - b.score) + 1) / 2) AS auc
+        FROM banded a JOIN banded b USING (model_id) WHERE a.defaulted = 1 AND b.defaulted = 0 GROUP BY ALL),
+    swapped AS (SELECT model_id, payer_band AS defaulter_band, defaulter_band AS payer_band, auc FROM compared)
+    SELECT model_id, defaulter_band, payer_band, defaulters, payers,
+           defaulters * payers / nullif(sum(defaulters * payers) OVER (PARTITION BY model_id), 0) AS pair_share,
+           compared.auc, compared.auc - swapped.auc AS gap
+    FROM (SELECT model_id, a.name AS defaulter_band, b.name AS payer_band, a.defaulters, b.payers
+          FROM sizes a JOIN sizes b USING (model_id))
+    LEFT JOIN compared USING (model_id, defaulter_band, payer_band)
+    LEFT JOIN swapped USING (model_id, defaulter_band, payer_band)"""

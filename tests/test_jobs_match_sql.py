@@ -3,6 +3,8 @@
 import pytest
 
 from scorewarden.plans import (
+    downturn,
+    downturn_sql,
     drift,
     drift_sql,
     engineering,
@@ -106,6 +108,8 @@ STATEMENTS = {
     explanation.shap_interactions: explanation_sql.TERM_INTERACTIONS,
     explanation.reason_code_validation: explanation_sql.REASON_TESTS,
     explanation.similar_borrower_check: explanation_sql.SIMILAR_BORROWERS,
+    downturn.stress_migration: downturn_sql.SEGMENT_MIGRATION,
+    fair_lending.cross_band_auc: fair_lending_sql.CROSS_BAND_AUC,
     monthly.monthly_monitoring_run: monthly_sql.MONITORING_HISTORY,
     arrivals.stream_file_intake: arrivals_sql.FILE_TALLIES,
     arrivals.stream_score_applications: arrivals_sql.SCORED_APPLICATIONS,
