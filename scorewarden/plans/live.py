@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewarden.features import LABEL
 from scorewarden.functions.periods import month_start, quarter_start
-from scorewarden.operators import comparison, cutoffs, isotonic, metrics, monitoring, outcomes
+from scorewarden.operators import comparison, cutoffs, isotonic, metrics, monitoring, outcomes, survival
 from scorewarden.operators.frames import broadcast_if_small, checkpoint
 from scorewarden.session import concurrently
 from scorewarden.sources.batches import UpsertTable
@@ -112,6 +112,20 @@ def quarterly_decay(tables: Tables, matured_before: datetime) -> DataFrame:
     return outcomes.performance_decay(live, validated, _MODEL)
 
 
+def early_concordance(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Measure each model's quarterly ranking without waiting two years for labels, from who defaulted sooner.
+
+    Uses what was reported up to ``as_of``, or else all reports. Compare quarters of like ``months`` on book.
+    """
+    tables = Tables(spark, data_dir)
+    reports = tables.read("outcome_reports")
+    until = reports.select(F.max("reported_at")).scalar() if as_of is None else F.lit(as_of)
+    scores = tables.live_scores().withColumn("quarter_start", quarter_start("scored_at"))
+    spells = checkpoint(survival.spells(scores, reports, until).drop("application_id", "scored_at"))
+    ranking = survival.concordance(spells, _MODEL_QUARTER)
+    return survival.kaplan_meier(spells, _MODEL_QUARTER).join(ranking, _MODEL_QUARTER)
+
+
 def actual_vs_predicted(
     spark: SparkSession, data_dir: str, matured_before: datetime = MATURITY_CUTOFF
 ) -> DataFrame:

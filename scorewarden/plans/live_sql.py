@@ -124,3 +124,25 @@ ISOTONIC_SCORES = f"""
            value AS calibrated_score
     FROM {LIVE} live LEFT JOIN {LABELS} USING (application_id)
     ASOF LEFT JOIN (FROM steps WHERE n > 0) s ON live.model_id = s.model_id AND score >= score_low"""
+
+CENSORED_CONCORDANCE = f"""
+    WITH spells AS (
+        SELECT model_id, quarter_start, score, coalesce(defaulted, 0) AS bad,
+               {period("month", "IF(defaulted = 1, reported_at, as_of)")} AS last_month,
+               least(greatest(date_diff('month', month_start, last_month), 0), 24) AS spell
+        FROM (SELECT *, (SELECT max(reported_at) FROM outcome_reports) AS as_of FROM {LIVE})
+        LEFT JOIN {LATEST_REPORTS} USING (application_id)
+        WHERE scored_at <= as_of AND (report_id IS NULL OR defaulted IS NOT NULL)),
+    cohorts AS (
+        SELECT model_id, quarter_start, sum(ended)::BIGINT AS n, sum(bads)::BIGINT AS defaulters,
+               max(spell)::INT AS months, 1 - product(1 - bads / at_risk) AS default_rate
+        FROM (SELECT model_id, quarter_start, spell, count(*) AS ended, sum(bad) AS bads,
+                     sum(count(*)) OVER (PARTITION BY model_id, quarter_start ORDER BY spell DESC) AS at_risk
+              FROM spells GROUP BY model_id, quarter_start, spell)
+        GROUP BY ALL),
+    compared AS (
+        SELECT model_id, quarter_start, count(*) AS pairs, avg(1 + sign(x.score - y.score)) / 2 AS concordance
+        FROM spells x JOIN spells y USING (model_id, quarter_start)
+        WHERE x.bad = 1 AND (y.spell > x.spell OR (y.spell = x.spell AND y.bad = 0)) GROUP BY ALL)
+    SELECT cohorts.*, coalesce(pairs, 0)::DOUBLE AS pairs, concordance
+    FROM cohorts LEFT JOIN compared USING (model_id, quarter_start)"""

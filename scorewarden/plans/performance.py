@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewarden.operators import cutoffs, metrics
+from scorewarden.operators import bootstrap, cutoffs, metrics
+from scorewarden.operators.outcomes import STANDARD
 from scorewarden.sources.outputs import Outputs
 from scorewarden.sources.tables import BOTH_SPLITS, Tables
 
@@ -17,6 +18,28 @@ def benchmark_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     return outputs.report("benchmark_table", metrics.benchmark_table(figures, _MODEL), *_MODEL)
 
 
+def metric_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    replicates: int = bootstrap.REPLICATES,
+    confidence: float = bootstrap.CONFIDENCE,
+) -> DataFrame:
+    """Tell whether a model meets or breaks the standard and the overfitting limit by more than sampling luck.
+
+    Train and validation rows are resampled apart, with the scores as they were submitted: nothing is refitted. An
+    interval from a handful of defaulters is too narrow. Writes the result as the report ``metric_intervals``.
+    """
+    tables, resample = Tables(spark, data_dir), [*_MODEL, "replicate"]
+    figures = bootstrap.bootstrap_metrics(tables.backtest(splits=BOTH_SPLITS), [*_MODEL, "split"], replicates)
+    figures = metrics.splits_side_by_side(figures, resample).where("validation IS NOT NULL")
+    derived = "2 * validation.auc - 1 AS gini", "train.auc - validation.auc AS auc_gap"
+    figures = figures.selectExpr(*resample, "validation.*", *derived)
+    intervals = bootstrap.percentile_intervals(figures, _MODEL, confidence)
+    judged = bootstrap.against_limits(intervals, STANDARD, {"auc_gap": metrics.MAX_AUC_GAP})
+    return Outputs.of_job(tables, "metric_intervals", output_dir).report("metric_intervals", judged, *_MODEL, "metric")
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every point of each model's validation ROC curve, which is also its KS chart."""
     return metrics.roc_curve(_validation_thresholds(spark, data_dir), _MODEL)

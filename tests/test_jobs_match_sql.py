@@ -100,6 +100,7 @@ STATEMENTS = {
     live.override_rate_by_month: live_sql.OVERRIDE_RATE_BY_MONTH,
     live.override_outcomes: live_sql.OVERRIDE_OUTCOMES,
     live.default_vintages: live_sql.DEFAULT_VINTAGES,
+    live.early_concordance: live_sql.CENSORED_CONCORDANCE,
     profiling.input_screening: profiling_sql.INPUT_SCREENING,
     explanation.monotonicity_check: explanation_sql.MONOTONICITY,
     live.champion_lift_test: live_sql.CHAMPION_LIFT,
