@@ -30,4 +30,5 @@ def _pool(steps: pa.RecordBatch, keys: Sequence[str]) -> tuple[pa.RecordBatch, n
         first, n, defaulters = first[rising], np.add.reduceat(n, rising), np.add.reduceat(defaulters, rising)
     last = np.append(first[1:], len(steps)) - 1
     merged = {"score_high": steps["score_high"].take(last), "n": n, "defaulters": defaulters}
-    return pa.record_batch({name: steps[name].take(first) for name in steps.schema.names} | merged), opens_group[first]
+    columns = {name: steps[name].take(first) for name in steps.schema.names} | merged
+    return pa.record_batch(columns, schema=steps.schema), opens_group[first]

@@ -78,3 +78,10 @@ def test_the_written_map_and_brier_scores_follow_from_the_fitted_rows(spark, sma
     brier = read_report(tmp_path / "brier_scores").set_index("model_id")
     expected = fitted.calibrated_score.apply(lambda p: (p * (1 - p)).mean())
     assert brier.brier_after.to_dict() == approx(expected.to_dict()) and (brier.brier_after <= brier.brier_before).all()
+
+
+def test_a_group_is_pooled_across_batches_whose_columns_cannot_be_null():
+    schema = pa.schema(pa.field(x, pa.int64(), False) for x in ("key", "score_low", "score_high", "n", "defaulters"))
+    tallies = pa.table([[7] * 4, [1, 2, 3, 4], [1, 2, 3, 4], [2] * 4, [0, 2, 1, 2]], schema=schema)
+    steps = pa.Table.from_batches(pooled_steps(tallies.to_batches(2), ["key"]))
+    assert [tuple(step.values()) for step in steps.to_pylist()] == [(7, 1, 1, 2, 0), (7, 2, 3, 4, 3), (7, 4, 4, 2, 2)]
