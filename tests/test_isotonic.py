@@ -85,3 +85,9 @@ def test_a_group_is_pooled_across_batches_whose_columns_cannot_be_null():
     tallies = pa.table([[7] * 4, [1, 2, 3, 4], [1, 2, 3, 4], [2] * 4, [0, 2, 1, 2]], schema=schema)
     steps = pa.Table.from_batches(pooled_steps(tallies.to_batches(2), ["key"]))
     assert [tuple(step.values()) for step in steps.to_pylist()] == [(7, 1, 1, 2, 0), (7, 2, 3, 4, 3), (7, 4, 4, 2, 2)]
+
+
+def test_a_range_of_several_arrow_batches_gets_the_exact_fit(spark):
+    scored = spark.range(25_000).selectExpr("1 AS model", "id / 25000 AS score", "int(id >= 20000) AS defaulted")
+    steps = isotonic.isotonic_steps(scored, ["model"]).select("step_no", "n", "value")
+    assert sorted(steps.collect()) == [(1, 20_000, 0.0), (2, 5000, 1.0)]
