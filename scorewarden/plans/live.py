@@ -87,18 +87,30 @@ def performance_decay(
 
     The ``decay_history`` is kept by quarter. A rerun replaces all quarters that start before the cut-off, so one
     whose labels were withdrawn disappears. Later quarters stay, and a run that is stopped changes nothing.
+    The table ``performance_decay/current`` is then written as a copy of it, for any Parquet reader.
     """
     tables = Tables(spark, data_dir)
     outputs = Outputs.of_job(tables, "performance_decay", output_dir)
     decay = checkpoint(quarterly_decay(tables, matured_before))
     last_day = (matured_before - timedelta.resolution).astimezone(UTC).date()
-    decay_history(outputs).replace(F.col("quarter_start") <= last_day, decay)
+    history = decay_history(outputs)
+    history.replace(F.col("quarter_start") <= last_day, decay)
+    outputs.table("performance_decay/current", history.read())
     return decay
 
 
 def decay_history(outputs: Outputs) -> UpsertTable:
-    """The stored table of ``performance_decay``, with one row per model and quarter."""
-    return UpsertTable(outputs, "performance_decay", _DECAY_SCHEMA, lambda rows: rows.orderBy("quarter_start", *_MODEL))
+    """The stored table of ``performance_decay``, with one row per model and quarter.
+
+    A history that an older version kept under ``performance_decay`` is carried over, with all its snapshots.
+    """
+    history, older = (
+        UpsertTable(outputs, name, _DECAY_SCHEMA, lambda rows: rows.orderBy("quarter_start", *_MODEL))
+        for name in ("decay_history", "performance_decay")
+    )
+    for batch in range(history.next_batch(), older.next_batch()):
+        history.replace(F.lit(True), older.read(before=batch + 1))
+    return history
 
 
 def quarterly_decay(tables: Tables, matured_before: datetime) -> DataFrame:
