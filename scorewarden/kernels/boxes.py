@@ -1,5 +1,6 @@
 """A k-d tree of bounding boxes: it deals points into regions, and searches the points of one region."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,10 @@ DECIMALS = 9
 _LEAF_POINTS = 48
 _QUERIES_AT_ONCE = 4096
 
+# Pairs of a point and a box. A point far from all others is within reach of most boxes.
+_TESTED_AT_ONCE = 8192
+_FOUND_AT_ONCE = 500_000
+
 
 class BoxTree(NamedTuple):
     """Parents come before their children, which are neighbours. A leaf's ``first_child`` is 0."""
@@ -60,16 +65,24 @@ class BoxTree(NamedTuple):
 
     def other_leaves_within(self, points: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point and a leaf other than its own, whose box may hold something as near as its ``distance``."""
+        return tuple(np.hstack(list(self.pairs_within(points, distance))))
+
+    def pairs_within(self, points: np.ndarray, distance: np.ndarray) -> Iterator[np.ndarray]:
+        """The ``other_leaves_within`` in parts of bounded size. The walk is depth first, so few pairs wait."""
         reach, found = (distance + 2 * 10.0**-DECIMALS) ** 2, []
-        point, node = np.arange(len(points)), np.zeros(len(points), np.int64)
-        while len(point):
+        home, size = self.leaf_of(points), 0
+        waiting = [np.stack([np.arange(len(points)), np.zeros(len(points), np.int64)])]
+        while waiting:
+            point, node = pairs = waiting.pop()
             gaps = np.maximum(np.maximum(self.low[node] - points[point], points[point] - self.high[node]), 0)
             near, child = np.einsum("ij,ij->i", gaps, gaps) < reach[point], self.first_child[node]
-            found.append(np.stack([point, node])[:, near & (child == 0)])
-            point, node = np.repeat(point[near & (child > 0)], 2), (child[near & (child > 0), None] + [0, 1]).ravel()
-        point, node = np.hstack(found)
-        elsewhere = node != self.leaf_of(points)[point]
-        return point[elsewhere], node[elsewhere]
+            found.append(pairs[:, near & (child == 0) & (node != home[point])])
+            inner = near & (child > 0)
+            deeper = np.stack([np.repeat(point[inner], 2), (child[inner, None] + [0, 1]).ravel()])
+            waiting += [deeper[:, i : i + _TESTED_AT_ONCE] for i in range(0, deeper.shape[1], _TESTED_AT_ONCE)]
+            if (size := size + found[-1].shape[1]) >= _FOUND_AT_ONCE or not waiting:
+                yield np.hstack(found)
+                found, size = [], 0
 
 
 def nearest_others(queries: np.ndarray, bounds: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +108,6 @@ def nearest_others(queries: np.ndarray, bounds: np.ndarray, points: np.ndarray)
 
     for asking in np.array_split(np.argsort(tree.leaf_of(queries)), len(queries) // _QUERIES_AT_ONCE + 1):
         search(asking, tree.leaf_of(queries[asking]))
-        query, leaves = tree.other_leaves_within(queries[asking], np.minimum(bounds[asking], distance[asking]))
-        search(asking[query], leaves)
+        for query, leaves in tree.pairs_within(queries[asking], np.minimum(bounds[asking], distance[asking])):
+            search(asking[query], leaves)
     return nearest, distance

@@ -5,7 +5,8 @@
 3. Each site finds the nearest other in its own region. That distance bounds its search.
 4. It then visits only the regions whose bounding boxes come within that distance.
 
-The sample decides only how the work is shared, never the result. A task holds one region and its visitors.
+The sample decides only how the work is shared, never the result. A task holds one region and one shift of its
+visitors, however many it has in all.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,6 +26,9 @@ from scorewarden.operators.frames import checkpoint, join_lookup
 REGION_SITES = 250_000
 MAX_REGIONS = 32_768
 
+# A region with more visitors receives them in several shifts.
+SHIFT_VISITORS = 250_000
+
 _SAMPLED_PER_REGION = 32
 
 
@@ -70,12 +74,23 @@ def _nearest_sites(sites: DataFrame, size: int) -> DataFrame:
 
     unbounded = sites.withColumn("distance", F.lit(np.inf)).groupBy("region")
     at_home = checkpoint(unbounded.applyInArrow(lambda own: search(own, own), schema))
-    visitors = at_home.withColumn("visited", F.explode(_regions_in_reach(cuts, sites)("point", "distance")))
-    meetings = visitors.drop("neighbour").groupBy("visited").cogroup(sites.groupBy("region"))
+    in_reach = _regions_in_reach(cuts, sites)("point", "distance")
+    routes = checkpoint(at_home.drop("neighbour").withColumn("visited", in_reach))
+    visitors, hosts = _in_shifts(routes.withColumn("visited", F.explode("visited")), sites)
+    meetings = visitors.groupBy("visited", "shift").cogroup(hosts.groupBy("region", "shift"))
     offers = at_home.union(meetings.applyInArrow(search, schema))
     return offers.groupBy("first").agg(F.min(_offer(F.col("neighbour"), F.col("distance"))).alias("best"))
 
 
+def _in_shifts(visitors: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the visitors of each region into a ``shift``, and repeat its hosts for every one."""
+    shifts = visitors.groupBy("visited").agg(F.ceil(F.count("*") / SHIFT_VISITORS).alias("shifts"))
+    shifts = F.broadcast(checkpoint(shifts))
+    visitors = visitors.join(shifts, "visited").withColumn("shift", F.pmod(F.xxhash64("first"), "shifts"))
+    every_shift = shifts.selectExpr("visited AS region", "explode(sequence(0, shifts - 1)) AS shift")
+    return visitors.drop("shifts"), hosts.join(F.broadcast(every_shift), "region")
+
+
 def _sampled_tree(sites: DataFrame, size: int) -> BoxTree:
     """A tree with at least a region per core, if there are enough sites."""
     regions = min(max(size // REGION_SITES + 1, sites.sparkSession.sparkContext.defaultParallelism), MAX_REGIONS)

@@ -1,5 +1,7 @@
 """Nearest neighbours against measuring every pair."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -57,3 +59,24 @@ def test_neighbours_across_regions_match_brute_force_with_a_hot_point_and_near_t
 def test_no_rows_a_sole_row_and_only_equal_rows(spark, count, expected):
     rows = spark.range(count).selectExpr("id", "1D AS x")
     assert sorted(nearest_neighbours(rows, ["x"], "id").collect()) == expected
+
+
+def test_a_region_receives_its_visitors_in_bounded_shifts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHIFT_VISITORS", 40)
+    dealt, in_shifts = [], neighbours._in_shifts
+    monkeypatch.setattr(neighbours, "_in_shifts", lambda *sides: dealt.extend(in_shifts(*sides)) or dealt)
+    points = np.random.default_rng(2).normal(size=(1000, 6))
+    rows = from_columns(spark, key=range(len(points)), **dict(zip("uvwxyz", points.T.copy())))
+    found = sorted(nearest_neighbours(rows, list("uvwxyz"), "key").collect())
+    assert [row.neighbour.key for row in found] == brute_force(points)[0].tolist()
+    shifts = dealt[0].groupBy("visited", "shift").count().collect()
+    assert max(row["count"] for row in shifts) < 80 and max(row.shift for row in shifts) > 1
+
+
+def test_memory_stays_small_when_every_box_is_within_reach():
+    points = np.random.default_rng(3).normal(size=(4000, 16))
+    tracemalloc.start()
+    nearest_others(points, np.full(len(points), np.inf), points)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 120e6
