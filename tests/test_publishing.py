@@ -144,6 +144,15 @@ def test_a_very_large_ensemble_is_walked_to_the_same_doubles(spark, awkward_dir,
         Release(tables, max_trees=5).with_tree_score(tables.borrowers())
 
 
+def test_an_ensemble_of_a_trained_champions_size_is_not_compiled(spark):
+    splits = [trees.Node("x", i + 0.5, 22 + i, i + 1 if i < 21 else 44, None, 23 - i) for i in range(22)]
+    leaves = [trees.Node(None, None, None, None, float(i), 1) for i in range(23)]
+    ensemble = trees.TreeEnsemble([splits + leaves] * 100, ["x"])
+    scored = trees.with_log_odds(spark.range(23).selectExpr("double(id) AS x"), ensemble)
+    assert len(scored._jdf.queryExecution().analyzed().toString()) < 5000
+    assert sorted(scored.collect()) == [(x, 100 * x) for x in range(23)]
+
+
 def test_training_does_not_depend_on_row_order_or_partitioning(spark, medium_dir):
     # Over 10,000 rows, from which MLlib starts to sample the candidate splits.
     borrowers = Tables(spark, medium_dir).borrowers()
