@@ -12,7 +12,7 @@ from scorewarden.models.champion import ChampionSettings, saved_ensemble, with_c
 from scorewarden.models.release import Release
 from scorewarden.operators import attribution, sensitivity
 from scorewarden.operators.cleaning import assign_bands
-from scorewarden.operators.frames import cached, dealt_out, spread
+from scorewarden.operators.frames import dealt_out, spread
 from scorewarden.operators.interactions import interaction_summary
 from scorewarden.operators.neighbours import nearest_neighbours
 from scorewarden.operators.reasons import counterfactuals, feature_reasons, reason_summary
@@ -158,12 +158,11 @@ def write_explanations(rows: DataFrame, champion: PipelineModel, outputs: Output
     scored = with_champion_log_odds(rows, champion)
 
     def rank_terms() -> DataFrame:
-        with cached(attribution.shap_values(scored, ensemble, ["borrower_id"])) as explained:
-            _write_attributions(explained, ensemble, outputs)
-            effects = attribution.term_effects(explained, ensemble)
-            ranked = attribution.shap_importance(effects, top=None)
-            ranked = ranked.selectExpr("*", f"place <= {attribution.TOP_TERMS} AS among_top")
-            return outputs.report("term_importance", ranked, "place")
+        written = _write_attributions(attribution.shap_values(scored, ensemble, ["borrower_id"]), ensemble, outputs)
+        effects = attribution.term_effects(attribution.by_term_number(written, ensemble), ensemble)
+        ranked = attribution.shap_importance(effects, top=None)
+        ranked = ranked.selectExpr("*", f"place <= {attribution.TOP_TERMS} AS among_top")
+        return outputs.report("term_importance", ranked, "place")
 
     top_risk = attribution.shap_top_risk(scored, ensemble, "borrower_id")
     importance, riskiest = concurrently(
