@@ -10,7 +10,8 @@ from pytest import approx
 from scorewarden.kernels.pooling import pooled_steps
 from scorewarden.operators import isotonic
 from scorewarden.plans.live import isotonic_recalibration
-from tests.support import from_columns, read_report, to_pandas
+from scorewarden.plans.live_sql import ISOTONIC_SCORES
+from tests.support import assert_same_rows, from_columns, read_report, run_sql, to_pandas
 
 
 def max_min_fit(n, defaulters):
@@ -91,3 +92,8 @@ def test_a_range_of_several_arrow_batches_gets_the_exact_fit(spark):
     scored = spark.range(25_000).selectExpr("1 AS model", "id / 25000 AS score", "int(id >= 20000) AS defaulted")
     steps = isotonic.isotonic_steps(scored, ["model"]).select("step_no", "n", "value")
     assert sorted(steps.collect()) == [(1, 20_000, 0.0), (2, 5000, 1.0)]
+
+
+def test_the_medium_tables_are_recalibrated_as_the_sql_states(spark, medium_dir, tmp_path):
+    found = isotonic_recalibration(spark, medium_dir, tmp_path).toArrow()
+    assert_same_rows(found, run_sql(ISOTONIC_SCORES, medium_dir))
